@@ -50,7 +50,12 @@ FIXED_COHORTS = (
 )
 
 # The groups that also have one cohort per value of a feature, and those compared with all other values.
-VALUE_GROUPS = {"payment": "payment_mode", "membership": "shield_member", "family": "family", "channel": "sales_channel"}
+VALUE_GROUPS = {
+    "payment": "payment_mode",
+    "membership": "shield_member",
+    "family": "family",
+    "channel": "sales_channel",
+}
 ONE_AGAINST_REST = ("family", "channel")
 
 
@@ -59,13 +64,15 @@ def cohort_stats(features: DataFrame) -> DataFrame:
 
     Orders with the same cohorts are summed first, and only these sums are dealt out to the cohorts.
     """
-    membership = [F.expr(f"{cohort.condition} AS in_{number}") for number, cohort in enumerate(FIXED_COHORTS)]
-    profiles = features.groupBy(*VALUE_GROUPS.values(), *membership).agg(
+    bits = " + ".join(f"if({cohort.condition}, {1 << bit}, 0)" for bit, cohort in enumerate(FIXED_COHORTS))
+    profiles = features.groupBy(*VALUE_GROUPS.values(), F.expr(f"{bits} AS fixed")).agg(
         F.count("*").alias("orders"), F.sum("returned").alias("returned")
     )
     tags = [f"'{group}', {feature}" for group, feature in VALUE_GROUPS.items()]
-    tags += [f"'{cohort.group}', if(in_{number}, '{cohort.name}', NULL)" for number, cohort in enumerate(FIXED_COHORTS)]
-    tagged = profiles.selectExpr(f"stack({len(tags)}, {', '.join(tags)}) AS (reason_group, cohort)", "orders", "returned")
+    for bit, cohort in enumerate(FIXED_COHORTS):
+        tags.append(f"'{cohort.group}', if(bit_get(fixed, {bit}) = 1, '{cohort.name}', NULL)")
+    each_tag = f"stack({len(tags)}, {', '.join(tags)}) AS (reason_group, cohort)"
+    tagged = profiles.selectExpr(each_tag, "orders", "returned")
     always = [{"reason_group": cohort.group, "cohort": cohort.name} for cohort in FIXED_COHORTS]
     empty = literal_table(features.sparkSession, always, "reason_group string, cohort string")
     counts = (

@@ -1,19 +1,19 @@
 """Matching an order with a cohort of past orders and a cohort to compare it with."""
 
-from __future__ import annotations
-
-from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boomerang.decisions.cohorts import FIXED_COHORTS, ONE_AGAINST_REST, VALUE_GROUPS
 from boomerang.errors import ModelError
+from boomerang.functions.literals import literal
 from boomerang.functions.text import strip
 from boomerang.models.encoding import collect_model_sized
 from boomerang.operators.features import HISTORY_FEATURES
 from boomerang.operators.joins import Dictionary, translate
+from boomerang.operators.reports import unfold
 
 # The features behind each reason. Of two equally strong reasons the earlier one is shown.
 REASON_GROUPS = {
@@ -49,16 +49,19 @@ WORDINGS = {
 }
 VALUE_WORDINGS = {"payment": "orders paid by {}", "family": "{} orders", "channel": "orders from the {} channel"}
 
+# The key of the comparison that applies when no other does.
+OTHERWISE = None
+
 EVIDENCE_TYPE = (
-    "struct<cohort string, compared_with string, cohort_count bigint, cohort_rate double,"
+    "struct<reason_group string, cohort string, compared_with string, cohort_count bigint, cohort_rate double,"
     " compared_count bigint, compared_rate double, sentence string>"
 )
 
 
 class Figures(NamedTuple):
-    """What is known about a cohort."""
+    """What is known about a cohort. One without a name stands for any value that training never saw."""
 
-    name: str
+    name: str | None
     wording: str
     order_count: int
     return_rate: float | None
@@ -68,73 +71,92 @@ class Figures(NamedTuple):
         return f"{share} of {self.order_count} {self.wording}"
 
 
+class Comparison(NamedTuple):
+    """The evidence for one reason: an order's own cohort, and the cohort that it is compared with."""
+
+    group: str
+    own: Figures
+    other: Figures
+
+    @property
+    def sentence(self) -> str:
+        """What was observed, without claiming a cause."""
+        return f"So far, {self.own} came back, compared with {self.other}."
+
+
 class ReasonStats:
-    """Stored cohort statistics, turned into lookups that attach evidence to orders without a shuffle.
+    """Stored cohort statistics, as a numbered list of all `comparisons` that an order can be given.
 
-    There are a few fixed cohorts and one per category of the model, so they are as small as the model.
-    Each sentence is worded once per cohort, not once per order.
+    There are a few fixed cohorts and one per category of the model, so the list is as small as the
+    model. Orders carry only numbers into it, and each sentence is worded once, not once per order.
     """
 
     def __init__(self, stats: DataFrame):
-        self._rows: Mapping[tuple[str, str], Row] = {
-            (row.reason_group, row.cohort): row for row in collect_model_sized(stats)
-        }
+        self._rows = {(row.reason_group, row.cohort): row for row in collect_model_sized(stats)}
         if ("overall", "all") not in self._rows:
             raise ModelError("The stored reason statistics lack the overall return rate.")
+        self.comparisons: list[Comparison] = []
+        self._numbers: dict[str, dict[str | None, int]] = {}
+        for group in REASON_GROUPS:
+            choices = self._choices(group)
+            self._numbers[group] = {key: number for number, key in enumerate(choices, len(self.comparisons))}
+            self.comparisons += [Comparison(group, *pair) for pair in choices.values()]
 
     def attach(self, features: DataFrame) -> DataFrame:
-        """Add a struct `evidence_GROUP` for every reason group."""
-        lookups = {
-            "payment": self._payment(),
-            "membership": self._membership(),
-            **{group: self._against_the_rest(group) for group in ONE_AGAINST_REST},
-            **{group: self._against_counterpart(group) for group in COUNTERPARTS},
-        }
-        attached = translate(features, {f"evidence_{group}": lookups[group] for group in REASON_GROUPS})
-        # All unseen values of a group share one lookup entry, but each cohort is named after its own value.
-        return attached.withColumns(
+        """Add `comparison_GROUP`, a position in `comparisons`, for every reason group."""
+        lookups = {}
+        for group, numbers in self._numbers.items():
+            listed = {key: number for key, number in numbers.items() if key is not OTHERWISE}
+            lookups[f"comparison_{group}"] = Dictionary(_key(group), listed, "int", numbers[OTHERWISE])
+        return translate(features, lookups)
+
+    def per_group(self, features: DataFrame) -> DataFrame:
+        """One row per order and reason group, with both cohorts, their figures and the sentence."""
+        evidence = [
             {
-                f"evidence_{group}": F.col(f"evidence_{group}").withField("cohort", lookups[group].key)
-                for group in ONE_AGAINST_REST
+                "reason_group": comparison.group,
+                "cohort": comparison.own.name,
+                "compared_with": comparison.other.name,
+                "cohort_count": comparison.own.order_count,
+                "cohort_rate": comparison.own.return_rate,
+                "compared_count": comparison.other.order_count,
+                "compared_rate": comparison.other.return_rate,
+                "sentence": comparison.sentence,
             }
+            for comparison in self.comparisons
+        ]
+        picks = ({"number": F.col(f"comparison_{group}"), "key": _key(group)} for group in REASON_GROUPS)
+        found = literal(evidence, f"array<{EVIDENCE_TYPE}>")[F.col("number")]
+        return (
+            unfold(self.attach(features), picks, keep=["order_id"])
+            .withColumn("found", found)
+            .select("order_id", "found.*", "key")
+            .withColumn("cohort", F.coalesce("cohort", "key"))
+            .drop("key")
         )
 
-    def per_group(self, features: DataFrame) -> DataFrame:
-        """One row per order and reason group, with the fields of its evidence."""
-        wide = self.attach(features).selectExpr("order_id", *(f"evidence_{name} AS {name}" for name in REASON_GROUPS))
-        return wide.unpivot("order_id", None, "reason_group", "found").select("order_id", "reason_group", "found.*")
-
-    def _payment(self) -> Dictionary:
-        cash, prepaid = self._figures("payment", "cod"), self._figures("payment", "prepaid_all")
-        by_mode = {mode: _evidence(self._figures("payment", mode), cash) for mode in self._values("payment")}
-        by_mode["cod"] = _evidence(cash, prepaid)
-        return Dictionary(strip("payment_mode"), by_mode, EVIDENCE_TYPE, _evidence(prepaid, cash))
-
-    def _membership(self) -> Dictionary:
-        members, others = self._figures("membership", "Y"), self._figures("membership", "N")
-        by_flag = dict.fromkeys("Yy", _evidence(members, others))
-        return Dictionary(strip("shield_member"), by_flag, EVIDENCE_TYPE, _evidence(others, members))
-
-    def _against_the_rest(self, group: str) -> Dictionary:
-        by_value = {}
-        for value in self._values(group):
-            row = self._rows[group, value]
-            rest = Figures("others", "other orders", row.other_count, row.other_rate)
-            by_value[value] = _evidence(self._figures(group, value), rest)
+    def _choices(self, group: str) -> dict[str | None, tuple[Figures, Figures]]:
+        """An order's own and compared cohort, by the text that `_key` gives for it."""
         overall = self._figures("overall", "all")
-        unseen = Figures("", f"orders in this new {group}, going by the overall rate,", 0, overall.return_rate)
-        return Dictionary(strip(VALUE_GROUPS[group]), by_value, EVIDENCE_TYPE, _evidence(unseen, overall))
-
-    def _against_counterpart(self, group: str) -> Dictionary:
-        by_cohort = {
-            name: _evidence(self._figures(group, name), self._figures("overall" if other == "all" else group, other))
+        figures = partial(self._figures, group)
+        seen = {cohort: row for (cohort_group, cohort), row in self._rows.items() if cohort_group == group}
+        if group == "payment":
+            cash, prepaid = figures("cod"), figures("prepaid_all")
+            return {mode: (figures(mode), cash) for mode in seen} | {"cod": (cash, prepaid), OTHERWISE: (prepaid, cash)}
+        if group == "membership":
+            return dict.fromkeys("Yy", (figures("Y"), figures("N"))) | {OTHERWISE: (figures("N"), figures("Y"))}
+        if group in ONE_AGAINST_REST:
+            unseen = Figures(None, f"orders in this new {group}, going by the overall rate,", 0, overall.return_rate)
+            return {
+                value: (figures(value), Figures("others", "other orders", row.other_count, row.other_rate))
+                for value, row in seen.items()
+            } | {OTHERWISE: (unseen, overall)}
+        pairs = {
+            name: (figures(name), overall if other == "all" else figures(other))
             for name, other in COUNTERPARTS[group].items()
         }
-        _, remaining = by_cohort.popitem()
-        return Dictionary(_first_cohort(group, list(by_cohort)), by_cohort, EVIDENCE_TYPE, remaining)
-
-    def _values(self, group: str) -> list[str]:
-        return [cohort for cohort_group, cohort in self._rows if cohort_group == group]
+        _, pairs[OTHERWISE] = pairs.popitem()
+        return pairs
 
     def _figures(self, group: str, name: str) -> Figures:
         wording = WORDINGS.get((group, name)) or VALUE_WORDINGS[group].format(name)
@@ -142,20 +164,10 @@ class ReasonStats:
         return Figures(name, wording, row.order_count, row.return_rate) if row else Figures(name, wording, 0, None)
 
 
-def _first_cohort(group: str, names: list[str]) -> Column:
+def _key(group: str) -> Column:
+    """What decides an order's cohort in a group: its stripped value, or the first fixed cohort that it is in."""
+    if group in VALUE_GROUPS:
+        return strip(VALUE_GROUPS[group])
     conditions = {cohort.name: cohort.condition for cohort in FIXED_COHORTS if cohort.group == group}
-    cases = " ".join(f"WHEN {conditions[name]} THEN '{name}'" for name in names)
+    cases = " ".join(f"WHEN {conditions[name]} THEN '{name}'" for name in COUNTERPARTS[group])
     return F.expr(f"CASE {cases} END")
-
-
-def _evidence(own: Figures, other: Figures) -> dict:
-    """The sentence reports what was observed and claims no cause."""
-    return {
-        "cohort": own.name,
-        "compared_with": other.name,
-        "cohort_count": own.order_count,
-        "cohort_rate": own.return_rate,
-        "compared_count": other.order_count,
-        "compared_rate": other.return_rate,
-        "sentence": f"So far, {own} came back, compared with {other}.",
-    }

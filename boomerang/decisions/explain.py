@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boomerang.decisions.evidence import REASON_GROUPS, ReasonStats
+from boomerang.decisions.evidence import REASON_GROUPS, Comparison, ReasonStats
 from boomerang.decisions.labels import with_labels
+from boomerang.functions.literals import literal
 from boomerang.functions.numbers import sql_double
 from boomerang.models.logistic import LogisticModel
 from boomerang.operators.reports import with_empty_groups
@@ -18,6 +19,7 @@ REASON_COLUMNS = ("groups_up", "groups_down", "reasons_up", "reasons_down")
 
 # What becomes of a candidate reason: the first gate that stops it, or `qualified`.
 VERDICTS = ("weak", "small_gap", "small_cohort", "contradictions", "qualified")
+WEAK, CONTRADICTED, QUALIFIED = map(VERDICTS.index, ("weak", "contradictions", "qualified"))
 VERDICT_COLUMNS = tuple(f"verdict_{group}" for group in REASON_GROUPS)
 
 
@@ -33,6 +35,20 @@ class ReasonRules:
     most_up: int = 3
     most_down: int = 2
 
+    def verdict(self, comparison: Comparison, direction: int) -> str:
+        """What becomes of a strong contribution that raises (+1) or lowers (-1) the risk, given this evidence."""
+        group, own, other = comparison
+        if own.return_rate is None or other.return_rate is None:
+            return "small_gap"
+        # Rates have five places, so rounding makes their difference exact.
+        gap = round(own.return_rate - other.return_rate, 5)
+        if abs(gap) < self.min_rate_gap:
+            return "small_gap"
+        is_small = min(own.order_count, other.order_count) < self.min_cohort_size
+        if is_small and (group, own.name) != self.exempt_from_size:
+            return "small_cohort"
+        return "qualified" if gap * direction > 0 else "contradictions"
+
 
 def with_contributions(features: DataFrame, model: LogisticModel) -> DataFrame:
     """Score the rows and add `contribution_GROUP` for every reason group, and `contribution_ungrouped`."""
@@ -54,23 +70,30 @@ def contribution_table(features: DataFrame, model: LogisticModel) -> DataFrame:
 def explain(
     features: DataFrame, model: LogisticModel, stats: ReasonStats, rules: ReasonRules = ReasonRules()
 ) -> DataFrame:
-    """Add the score with its labels, the `REASON_COLUMNS`, and the number of `contradictions`."""
-    judged = stats.attach(with_contributions(features, model)).selectExpr(
-        "*", *(f"{_verdict(group, rules)} AS verdict_{group}" for group in REASON_GROUPS)
+    """Add the score with its labels, the `REASON_COLUMNS`, and the number of `contradictions`.
+
+    The `VERDICT_COLUMNS` give each group's verdict as a position in `VERDICTS`.
+    """
+    candidates = stats.attach(with_contributions(features, model))
+    verdicts = [[VERDICTS.index(rules.verdict(evidence, way)) for way in (-1, +1)] for evidence in stats.comparisons]
+    judged = candidates.withColumn("_verdicts", literal(verdicts, "array<array<int>>")).selectExpr(
+        *candidates.columns, *(f"{_verdict(group, rules)} AS verdict_{group}" for group in REASON_GROUPS)
     )
-    contradictions = " + ".join(f"int(verdict_{group} = 'contradictions')" for group in REASON_GROUPS)
     ranked = judged.selectExpr(
-        "*",
+        *features.columns,
+        "score",
+        *VERDICT_COLUMNS,
+        " + ".join(f"int({verdict} = {CONTRADICTED})" for verdict in VERDICT_COLUMNS) + " AS contradictions",
         f"{_strongest('>', rules.most_up)} AS up",
         f"{_strongest('<', rules.most_down)} AS down",
-        f"{contradictions} AS contradictions",
-    )
-    explained = ranked.selectExpr(
-        "*",
-        *(f"array_join({side}.name, ',') AS groups_{side}" for side in ("up", "down")),
-        *(f"{side}.sentence AS reasons_{side}" for side in ("up", "down")),
     )
-    return with_labels(explained.drop("up", "down"))
+    groups = literal([comparison.group for comparison in stats.comparisons], "array<string>")
+    sentences = literal([comparison.sentence for comparison in stats.comparisons], "array<string>")
+    worded = {
+        **{f"groups_{side}": F.array_join(F.transform(side, lambda at: groups[at]), ",") for side in ("up", "down")},
+        **{f"reasons_{side}": F.transform(side, lambda at: sentences[at]) for side in ("up", "down")},
+    }
+    return with_labels(ranked.withColumns(worded).drop("up", "down"))
 
 
 def gate_counts(explained: DataFrame) -> DataFrame:
@@ -83,7 +106,8 @@ def gate_counts(explained: DataFrame) -> DataFrame:
         .selectExpr(f"stack({len(REASON_GROUPS)}, {candidates}) AS (name, verdict, is_shown)", "count")
         .withColumn("reason_group", F.expr("explode(array(name, 'all'))"))
     )
-    conditions = {"candidates": "true", **{name: f"verdict = '{name}'" for name in VERDICTS}, "shown": "is_shown"}
+    by_verdict = {name: f"verdict = {code}" for code, name in enumerate(VERDICTS)}
+    conditions = {"candidates": "true", **by_verdict, "shown": "is_shown"}
     return (
         with_empty_groups(outcomes, reason_group=[*REASON_GROUPS, "all"])
         .groupBy("reason_group")
@@ -92,29 +116,19 @@ def gate_counts(explained: DataFrame) -> DataFrame:
 
 
 def _verdict(group: str, rules: ReasonRules) -> str:
-    contribution, evidence = f"contribution_{group}", f"evidence_{group}"
-    gap = f"({evidence}.cohort_rate - {evidence}.compared_rate)"
-    # Rates have five places. The allowance keeps a gap of exactly the minimum from failing in binary.
-    wide_gap = f"abs({gap}) > {sql_double(rules.min_rate_gap - 1e-9)}"
-    small_cohort = f"least({evidence}.cohort_count, {evidence}.compared_count) < {rules.min_cohort_size}"
-    exempt_group, exempt_cohort = rules.exempt_from_size
-    if group == exempt_group:
-        small_cohort += f" AND {evidence}.cohort != '{exempt_cohort}'"
-    return f"""CASE
-        WHEN abs({contribution}) < {sql_double(rules.min_contribution)} THEN 'weak'
-        WHEN ({wide_gap}) IS NOT TRUE THEN 'small_gap'
-        WHEN {small_cohort} THEN 'small_cohort'
-        WHEN sign({contribution}) != sign({gap}) THEN 'contradictions'
-        ELSE 'qualified'
-    END"""
+    is_weak = f"abs(contribution_{group}) < {sql_double(rules.min_contribution)}"
+    return f"if({is_weak}, {WEAK}, _verdicts[comparison_{group}][int(contribution_{group} > 0)])"
 
 
 def _strongest(direction: str, limit: int) -> str:
-    """The qualified groups that push one way, strongest first, as structs with a `name` and a `sentence`."""
-    candidates = ", ".join(
-        f"if(verdict_{group} = 'qualified' AND contribution_{group} {direction} 0, struct("
-        f"-abs(contribution_{group}) AS weakness, {place} AS place, '{group}' AS name,"
-        f" evidence_{group}.sentence AS sentence), NULL)"
-        for place, group in enumerate(REASON_GROUPS)
+    """The comparisons of the qualified groups that push one way, strongest first.
+
+    Comparisons are numbered in the order of their groups, which is also the order that breaks ties.
+    """
+    pushes = {group: f"verdict_{group} = {QUALIFIED} AND contribution_{group} {direction} 0" for group in REASON_GROUPS}
+    ranking = ", ".join(
+        f"struct(if({condition}, -abs(contribution_{group}), 1) AS weakness, comparison_{group} AS comparison)"
+        for group, condition in pushes.items()
     )
-    return f"slice(sort_array(array_compact(array({candidates}))), 1, {limit})"
+    count = " + ".join(f"int({condition})" for condition in pushes.values())
+    return f"slice(sort_array(array({ranking})).comparison, 1, least({count}, {limit}))"

@@ -13,10 +13,10 @@ from boomerang.functions.literals import literal
 from boomerang.functions.text import strip
 from boomerang.models.logistic import LogisticModel
 from boomerang.operators.enrich import with_customers, with_products
-from boomerang.operators.features import FEATURES, add_features, null_features
+from boomerang.operators.features import add_features, lacks_feature, prepare_orders
 from boomerang.operators.joins import lookup
 from boomerang.operators.reports import evaluated_once
-from boomerang.sources.requests import REQUIRED_FIELDS, parse_bodies
+from boomerang.sources.requests import REQUIRED_FIELDS, parse_bodies, peek_ids
 from boomerang.sources.schemas import REQUEST_FIELDS
 
 MODEL_VERSION = "1.0.0"
@@ -80,7 +80,7 @@ def validate(requests: DataFrame, customers: DataFrame, products: DataFrame) ->
     history counts together, the customer, the product.
     """
     parsed = parse_bodies(requests).withColumns({name: strip(name) for name in ("delivery_pincode", "is_gift")})
-    keys = requests.select(*(F.get_json_object("body", f"$.{key}").alias(key) for key in ("customer_id", "sku")))
+    keys = peek_ids(requests)
     known = with_products(with_customers(parsed, customers, keys_from=keys), products, keys_from=keys)
 
     codes = ["if(missing_fields = '', NULL, 'missing:' || replace(missing_fields, ',', ',missing:'))"]
@@ -125,15 +125,19 @@ def quarantined(judged: DataFrame) -> DataFrame:
     return judged.where("status = 'rejected'").select(*QUARANTINE_COLUMNS)
 
 
-def path_parity(scored_requests: DataFrame, prepared_orders: DataFrame, model: LogisticModel) -> DataFrame:
-    """Compare each accepted request's score with the batch score of the order that it names."""
-    inputs = F.struct(*REQUIRED_FIELDS)
-    batch = with_labels(model.score(prepared_orders.dropna(subset=FEATURES)))
+def path_parity(
+    requests: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame, model: LogisticModel
+) -> DataFrame:
+    """Compare each accepted request's score with the batch score of the unlabelled order that it names."""
+    inputs = f"struct({', '.join(REQUIRED_FIELDS)})"
+    as_requests = accepted(score_requests(requests, customers, products, model))
+    as_batch = with_labels(model.score(prepare_orders(orders, customers, products).where(~lacks_feature())))
     pairs = lookup(
-        accepted(scored_requests).select("request_id", "order_id", F.expr("score AS request_score"), inputs.alias("sent")),
-        batch.select("order_id", F.expr("score AS batch_score"), inputs.alias("stored")),
+        as_requests.selectExpr("request_id", "order_id", "score AS request_score", f"{inputs} AS sent"),
+        as_batch.selectExpr("order_id", "score AS batch_score", f"{inputs} AS stored"),
         "order_id",
         "inner",
+        keys_from=peek_ids(requests),
     )
     return pairs.selectExpr(
         "request_id",
@@ -146,7 +150,7 @@ def path_parity(scored_requests: DataFrame, prepared_orders: DataFrame, model: L
 
 
 def _with_features(validated: DataFrame) -> DataFrame:
-    is_incomplete = (F.col("errors") == "") & (null_features() != "")
+    is_incomplete = (F.col("errors") == "") & lacks_feature()
     errors = F.when(is_incomplete, "incomplete_features").otherwise(F.col("errors"))
     return _with_status(add_features(validated).withColumn("errors", errors))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from boomerang.economics.costs import POLICIES, Costs
 from boomerang.evaluation.bootstrap import RESAMPLES, mean_interval
 from boomerang.evaluation.lift import top_percent_cutoffs
+from boomerang.evaluation.metrics import score_curve
 from boomerang.evaluation.thresholds import EVERYONE, flag_totals
 from boomerang.operators.reports import expand, position, unfold
 from boomerang.settings import SEED
@@ -65,7 +66,7 @@ def leaderboard(sweep: DataFrame) -> DataFrame:
 
 def top_percent_sweep(scored: DataFrame, percents: Sequence[int] = TOP_PERCENTS, costs: Costs = Costs()) -> DataFrame:
     """What every policy gains by flagging a fixed share of the riskiest orders, ties included."""
-    cutoffs = dict(top_percent_cutoffs(scored, percents).select("top_pct", "score").collect())
+    cutoffs = dict(top_percent_cutoffs(score_curve(scored), percents).select("top_pct", "score").collect())
     # Without orders there is no cutoff, and any threshold flags nothing.
     thresholds = {percent: cutoffs.get(percent, 1.0) for percent in percents}
     shares = (

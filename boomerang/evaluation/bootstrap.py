@@ -105,9 +105,8 @@ def mean_interval(df: DataFrame, value: Column, resamples: int = RESAMPLES, seed
         block = block.sort_by("value")
         generator = np.random.default_rng([seed, key[0].as_py()])
         weights = generator.poisson(block["count"].to_numpy(), (resamples, len(block)))
-        return pa.table(
-            {"resample": np.arange(resamples), "total": weights @ block["value"].to_numpy(), "size": weights.sum(axis=1)}
-        )
+        totals = weights @ block["value"].to_numpy()
+        return pa.table({"resample": np.arange(resamples), "total": totals, "size": weights.sum(axis=1)})
 
     blocks = _blocks(df.groupBy(value.cast("double").alias("value")).count(), [], "value")
     sums = _per_block(blocks, []).applyInArrow(block_sums, "resample long, total double, size long")

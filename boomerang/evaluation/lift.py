@@ -13,25 +13,40 @@ from boomerang.operators.reports import expand
 LIFT_PERCENTS = (5, 10, 20, 30)
 
 
-def top_percent_cutoffs(scored: DataFrame, percents: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
-    """Per group and `top_pct`, the point of the score curve at which that share, rounded up, is reached.
+def top_percent_cutoffs(curve: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Per group and `top_pct`, the point of a score curve at which that share, rounded up, is reached.
 
     `quota` is the share as a number of orders, and `score` is the lowest score among them.
     """
     return (
-        expand(score_curve(scored, by), top_pct=percents)
+        expand(curve, top_pct=percents)
         .withColumn("quota", F.expr("(total_order_count * top_pct + 99) div 100"))
         .where("running_order_count - order_count < quota AND quota <= running_order_count")
     )
 
 
+def top_percent(scored: DataFrame, percent: int, with_ties: bool = False) -> DataFrame:
+    """The riskiest share of the rows, rounded up, numbered in `risk_rank`. Order ids must be unique.
+
+    Equal scores go by order id. With `with_ties`, all rows tied with the last one are kept as well.
+    """
+    counts = scored.groupBy("score").agg(F.count("*").alias("order_count"))
+    curve = running_totals(counts, [], ["score"], ["order_count"], descending=True)
+    cutoff = top_percent_cutoffs(curve, [percent]).first()
+    lowest, quota = (cutoff.score, cutoff.quota) if cutoff else (float("inf"), 0)
+    reaching = scored.where(F.col("score") >= lowest).selectExpr("*", "-score AS safety", "1L AS place")
+    ranked = running_totals(reaching, [], ["safety", "order_id"], ["place"])
+    ranked = ranked.selectExpr("running_place AS risk_rank", *scored.columns)
+    return ranked if with_ties else ranked.where(F.col("risk_rank") <= quota)
+
+
 def lift_at(scored: DataFrame, percents: Sequence[int] = LIFT_PERCENTS) -> DataFrame:
     """Precision, recall and lift of exactly the top percents of each `model`.
 
     Where the cut falls among equal scores, the smaller order ids are taken. Only those tied orders
     are ever ranked one by one, and in slices, since a coarse model can tie most of the table.
     """
-    cutoffs = top_percent_cutoffs(scored, percents, ["model"]).selectExpr(
+    cutoffs = top_percent_cutoffs(score_curve(scored, ["model"]), percents).selectExpr(
         "model",
         "score",
         "top_pct",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boomerang.functions.numbers import ratio
 from boomerang.operators import quantiles
 from boomerang.operators.joins import lookup
-from boomerang.operators.reports import across, position, report_sized, stack, unfold, union_all, with_empty_groups
+from boomerang.operators.reports import across, position, report_sized, stack, unfold, with_empty_groups
 from boomerang.settings import CALL_THRESHOLD
 
 PREDICTION_COLUMNS = ["order_id", "score"]

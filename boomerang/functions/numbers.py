@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 
 DECIMAL_PATTERN = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
-# Doubles of this size have no fraction left, and scaling them up could overflow.
-ALWAYS_WHOLE = 2.0**52
-
 
 def round_half_even(value: Column, places: int) -> Column:
     """Round the way NumPy and pandas do: scale, take the nearest even whole number, scale back.
@@ -18,7 +15,7 @@ def round_half_even(value: Column, places: int) -> Column:
     Spark's `round` and `bround` work on the decimal text of a double and break some ties differently.
     """
     scale = 10.0**places
-    return F.when(F.abs(value) < ALWAYS_WHOLE, F.rint(value * scale) / scale).otherwise(value)
+    return F.rint(value * scale) / scale
 
 
 def ratio(part: Column | str, whole: Column | str, if_empty: float | None = None) -> Column:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from boomerang.errors import ModelError
 from boomerang.functions.literals import literal_table
 from boomerang.functions.numbers import sql_double
 from boomerang.operators.joins import Dictionary, translate
+from boomerang.session import concurrently
 
 # A model is sent to every executor, so its number of weights is limited.
 MAX_TERMS = 200_000
@@ -59,9 +64,10 @@ class Encoder:
         return encoded.withColumn("indicators", F.expr(f"concat({', '.join(blocks)})"))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per numeric feature and per category."""
+        """One row per numeric feature and per category. Without training rows, scales are null."""
         numeric = [
-            {"term": feature, "feature": feature, **scale._asdict(), "row_count": self.row_count}
+            {"term": feature, "feature": feature, "row_count": self.row_count}
+            | (scale._asdict() if self.row_count else {})
             for feature, scale in self.scales.items()
         ]
         categories = [
@@ -83,30 +89,28 @@ class Encoder:
 
 
 def fit_encoder(rows: DataFrame, features: Sequence[str]) -> Encoder:
-    """Learn means, population standard deviations (1 for a constant) and vocabularies in one pass."""
+    """Learn means, population standard deviations (1 for a constant) and vocabularies."""
     return fit_nested_encoders(rows.withColumn("window", F.lit(0)), features, 1)[0]
 
 
 def fit_nested_encoders(rows: DataFrame, features: Sequence[str], window_count: int) -> list[Encoder]:
-    """Learn one encoder per growing training window, still in one pass.
+    """Learn one encoder per growing training window, still reading every column only once.
 
     The column `window` numbers the first window that a row belongs to. It belongs to all later ones too.
     """
     numeric, text = split_by_type(rows, features)
-    statistics = collect_model_sized(_window_statistics(rows, numeric, text, window_count), window_count)
+    moments, category_counts = concurrently(
+        rows.sparkSession, [partial(_moments, rows, numeric), partial(_category_counts, rows, text, window_count)]
+    )
     encoders = []
     for window in range(window_count):
-        scales = dict.fromkeys(numeric, Scale(0.0, 1.0))
-        vocabularies = {feature: {} for feature in text}
-        row_count = 0
-        for row in sorted(row for row in statistics if row.window == window):
-            if row.feature in scales:
-                scales[row.feature] = Scale(row.center, row.spread)
-            else:
-                vocabularies[row.feature][row.category] = row.row_count
-            if row.feature == features[0]:
-                row_count += row.row_count
-        encoders.append(Encoder(row_count, scales, vocabularies))
+        parts = [part for part in moments if part.window <= window]
+        vocabularies = {feature: Counter() for feature in text}
+        for feature, category, first_window, row_count in category_counts:
+            if first_window <= window:
+                vocabularies[feature][category] += row_count
+        scales = {feature: _pooled_scale(parts, feature) for feature in numeric}
+        encoders.append(Encoder(sum(part.row_count for part in parts), scales, vocabularies))
     return encoders
 
 
@@ -135,32 +139,29 @@ def collect_model_sized(df: DataFrame, models: int = 1) -> list[Row]:
     return rows
 
 
-def _window_statistics(rows: DataFrame, numeric: Sequence[str], text: Sequence[str], window_count: int) -> DataFrame:
-    """Sum the rows per combination of categories, and only then fan these sums out to features and windows."""
-    moments = [
-        f"named_struct('feature', '{name}', 'category', '', 'low', double(min({name})), 'high', double(max({name})),"
-        f" 'total', sum(double({name})), 'squares', sum(double({name}) * {name}))"
+def _moments(rows: DataFrame, numeric: Sequence[str]) -> list[Row]:
+    """One row per value of `window`, with its rows and the moments of each feature."""
+    moments = (
+        f"struct(avg({name}) AS mean, var_pop({name}) AS variance, min({name}) AS low, max({name}) AS high) AS {name}"
         for name in numeric
-    ] + [
-        f"named_struct('feature', '{name}', 'category', {name}, 'low', 0D, 'high', 0D, 'total', 0D, 'squares', 0D)"
-        for name in text
-    ]
-    combinations = rows.groupBy("window", *text).agg(
-        F.count("*").alias("row_count"), F.expr(f"array({', '.join(moments)}) AS moments")
-    )
-    sums = (
-        combinations.selectExpr("window", "row_count", "inline(moments)")
-        .withColumn("window", F.expr(f"explode(sequence(window, {window_count - 1}))"))
-        .groupBy("window", "feature", "category")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.expr("sum(total) / sum(row_count) AS center"),
-            F.expr("sum(squares) / sum(row_count) AS mean_square"),
-            F.expr("max(high) - min(low) AS width"),
-        )
-    )
-    # The two extremes alone account for the second term, which keeps the variance positive despite rounding.
-    variance = "greatest(mean_square - center * center, width * width / (2 * row_count))"
-    return sums.selectExpr(
-        "window", "feature", "category", "row_count", "center", f"if(width = 0, 1, sqrt({variance})) AS spread"
     )
+    return sorted(rows.groupBy("window").agg(F.count("*").alias("row_count"), *map(F.expr, moments)).collect())
+
+
+def _category_counts(rows: DataFrame, text: Sequence[str], window_count: int) -> list[Row]:
+    """Rows per feature, category and value of `window`, in that order."""
+    if not text:
+        return []
+    values = rows.unpivot("window", list(text), "feature", "category")
+    return sorted(collect_model_sized(values.groupBy("feature", "category", "window").count(), window_count))
+
+
+def _pooled_scale(parts: Sequence[Row], feature: str) -> Scale:
+    if not parts:
+        return Scale(0.0, 1.0)
+    means, variances, lows, highs = np.array([part[feature] for part in parts], dtype=float).T
+    if lows.min() == highs.max():
+        return Scale(float(lows[0]), 1.0)
+    sizes = [part.row_count for part in parts]
+    center = np.average(means, weights=sizes)
+    return Scale(float(center), math.sqrt(np.average(variances + (means - center) ** 2, weights=sizes)))

@@ -12,12 +12,12 @@ from boomerang.evaluation.metrics import RANKING_METRICS, evaluate, metric_colum
 from boomerang.functions.literals import literal, literal_table
 from boomerang.functions.numbers import cap, round_half_even
 from boomerang.functions.times import Period, month_label
-from boomerang.models.boosted import fit_boosted
+from boomerang.models.boosted import MAX_ROUNDS, fit_boosted, fit_challengers
 from boomerang.models.logistic import score_by_model
 from boomerang.models.training import Recipe, fit_logistic_models, require_model
 from boomerang.operators.features import FEATURES, HISTORY_FEATURES, PRODUCTION_FEATURES, SIGNUP_FEATURES
 from boomerang.operators.reports import across, report_sized, stack, unfold, union_all
-from boomerang.session import concurrently, spread
+from boomerang.session import concurrently
 from boomerang.settings import BACKTEST_PERIOD, CALL_THRESHOLD, FIT_PERIOD, VALIDATION_PERIOD
 
 FULL = "full"
@@ -200,18 +200,18 @@ def logistic_ablation(rows: DataFrame, ablations: Mapping[str, Sequence[str]] =
 
 
 def boosted_ablation(
-    rows: DataFrame, rounds: int, ablations: Mapping[str, Sequence[str]] = BOOSTED_ABLATIONS
+    rows: DataFrame, ablations: Mapping[str, Sequence[str]] = BOOSTED_ABLATIONS, max_rounds: int = MAX_ROUNDS
 ) -> DataFrame:
     """Validation quality of the challenger without each feature group, against the full model."""
-    validation = spread(rows.where(VALIDATION_PERIOD.contains()))
-
-    def score_with(features: Sequence[str]) -> DataFrame:
-        scored = fit_boosted(rows.where(FIT_PERIOD.contains()), features, rounds).score(validation)
-        return scored.selectExpr(f"{len(features)} AS feature_count", f"{rounds} AS rounds", "score", "returned")
-
     experiments = _remaining_features(ablations)
-    scored = concurrently(rows.sparkSession, [partial(score_with, features) for features in experiments.values()])
-    return _against_full(stack("experiment", **dict(zip(experiments, scored))), ["feature_count", "rounds"])
+    models = fit_challengers(rows, list(experiments.values()), max_rounds)
+    scored = {
+        name: model.score(rows.where(VALIDATION_PERIOD.contains())).selectExpr(
+            f"{len(features)} AS feature_count", f"{model.rounds} AS rounds", "score", "returned"
+        )
+        for (name, features), model in zip(experiments.items(), models)
+    }
+    return _against_full(stack("experiment", **scored), ["feature_count", "rounds"])
 
 
 def _remaining_features(ablations: Mapping[str, Sequence[str]]) -> dict[str, tuple[str, ...]]:

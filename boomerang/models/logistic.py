@@ -77,9 +77,16 @@ class LogisticModel:
             f"{sql_double(weight)} * {self.scales[feature].sql(feature)} AS from_{feature}"
             for feature, weight in self.numeric_weights.items()
         )
-        total = " + ".join([sql_double(self.intercept), *(f"from_{feature}" for feature in self.features)])
+        log_odds = self._sum([f"from_{feature}" for feature in self.features])
         with_parts = translate(rows, categories).selectExpr("*", *numbers)
-        return with_parts.withColumn("log_odds", F.expr(total)).withColumn("score", _probability("log_odds"))
+        return with_parts.withColumn("log_odds", F.expr(log_odds)).withColumn("score", _probability("log_odds"))
+
+    def probability_from(self, parts: Sequence[str]) -> Column:
+        """The probability of a return, given columns that hold all features' parts of the log-odds."""
+        return _probability(self._sum(parts))
+
+    def _sum(self, parts: Sequence[str]) -> str:
+        return " + ".join([sql_double(self.intercept), *parts])
 
 
 def score_by_model(rows: DataFrame, models: Sequence[LogisticModel], model_no: Column) -> DataFrame:

@@ -20,6 +20,9 @@ from boomerang.errors import ModelError
 
 MAX_PASSES = 100
 
+# The sums of each task are cut into this many pieces, which are added up in parallel.
+MAX_REDUCERS = 64
+
 # Convergence is quadratic, so after a step of this size about its square is left.
 LAST_STEP = 1e-5
 
@@ -97,12 +100,12 @@ def _sum_derivatives(design: DataFrame, width: int, fits: Sequence[Fit]) -> np.n
                 total[:-2] += scaled.T @ scaled
                 total[-2] += (probability - y) @ x
                 total[-1, 0] += (softplus - y * log_odds).sum()
-        lines = pa.ListArray.from_arrays(np.arange(0, sums.size + 1, width, dtype=np.int32), sums.ravel())
-        yield pa.record_batch({"line": np.arange(len(lines)), "values": lines})
+        pieces = np.array_split(sums.ravel(), min(MAX_REDUCERS, sums.size))
+        yield pa.record_batch({"piece": np.arange(len(pieces)), "values": pieces})
 
     totals = (
-        design.mapInArrow(sum_partition, "line long, values array<double>")
-        .groupBy("line")
+        design.mapInArrow(sum_partition, "piece long, values array<double>")
+        .groupBy("piece")
         .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("values")))).alias("values"))
     )
-    return totals.toArrow().sort_by("line")["values"].combine_chunks().flatten().to_numpy().reshape(shape)
+    return totals.toArrow().sort_by("piece")["values"].combine_chunks().flatten().to_numpy().reshape(shape)

@@ -17,7 +17,7 @@ from boomerang.models import newton
 from boomerang.models.encoding import Encoder, fit_nested_encoders
 from boomerang.models.logistic import LogisticModel
 from boomerang.operators.features import check_no_leaks
-from boomerang.session import cached, spread
+from boomerang.session import cached
 
 # Newton's work per row grows with the square of the number of weights. Wider models use MLlib's L-BFGS.
 MAX_NEWTON_WEIGHTS = 512
@@ -115,7 +115,7 @@ def _fit_together(
 
     fits = {recipe: start(recipe) for recipe in windows}
     if fits:
-        with cached(_design(spread(rows), shared, column_of)) as design:
+        with cached(_design(rows, shared, column_of)) as design:
             newton.converge(design, len(column_of) + 1, list(fits.values()))
     return {recipe: finish(recipe, fit) for recipe, fit in fits.items()}
 
@@ -138,7 +138,8 @@ def _fit_wide(rows: DataFrame, encoder: Encoder, features: Sequence[str]) -> Log
     indicators = [f"{name}_indicators" for name in indexes]
     encoded = encoder.encode(rows, keep=[LABEL])
     if indexes:
-        encoded = OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=False).fit(encoded).transform(encoded)
+        one_hot = OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=False)
+        encoded = one_hot.fit(encoded).transform(encoded)
     vectors = VectorAssembler(inputCols=numbers + indicators, outputCol="features").transform(encoded)
     # MLlib averages the loss over the rows, so the penalty is divided by their number too.
     fitted = LogisticRegression(

@@ -15,6 +15,7 @@ from boomerang.functions.text import strip
 from boomerang.functions.times import Period
 from boomerang.operators.dedupe import drop_feed_copies
 from boomerang.operators.enrich import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES, with_customers, with_products
+from boomerang.session import spread
 
 # The features in their stored order, with their types.
 FEATURE_TYPES = {
@@ -51,6 +52,14 @@ HISTORY_FEATURES = ("customer_prior_orders", "customer_prior_returns", "smoothed
 SIGNUP_FEATURES = ("customer_age_days", "signup_after_order")
 PRODUCTION_FEATURES = tuple(name for name in FEATURES if name not in SIGNUP_FEATURES)
 
+# The other features are never null, or only together with one of these. Leaving them out of the
+# completeness test spares a job from computing features that it does not use.
+NULLABLE_FEATURES = tuple(
+    name
+    for name in FEATURES
+    if name not in ("missing_address", "signup_after_order", "order_month", "order_weekday", "order_hour")
+)
+
 # The label, what is written after dispatch, free text, identifiers and raw times.
 FORBIDDEN_FEATURES = (
     "returned",
@@ -129,7 +138,7 @@ def prepare_orders(orders: DataFrame, customers: DataFrame, products: DataFrame)
 
     Labelled orders lose their feed copies first. A lookup is skipped if its columns are already there.
     """
-    prepared = drop_feed_copies(orders) if "returned" in orders.columns else orders
+    prepared = spread(drop_feed_copies(orders) if "returned" in orders.columns else orders)
     if not set(CUSTOMER_ATTRIBUTES) <= set(orders.columns):
         prepared = with_customers(prepared, customers, keys_from=orders)
     if not set(PRODUCT_ATTRIBUTES) <= set(orders.columns):
@@ -140,25 +149,24 @@ def prepare_orders(orders: DataFrame, customers: DataFrame, products: DataFrame)
 def feature_rows(prepared: DataFrame) -> DataFrame:
     """The orders that have every feature, as id, time, the features and the label if there is one."""
     label = ["returned"] if "returned" in prepared.columns else []
-    return prepared.select("order_id", "order_placed_at", *FEATURES, *label).dropna(subset=FEATURES)
+    return prepared.select("order_id", "order_placed_at", *FEATURES, *label).dropna(subset=NULLABLE_FEATURES)
 
 
 def quarantined_rows(prepared: DataFrame) -> DataFrame:
     """The orders that `feature_rows` leaves out, with the `reason` and the names of the `null_features`."""
     columns = set(prepared.columns)
     cases = [f"WHEN {flag} THEN '{flag}'" for flag in ("unknown_customer", "unknown_sku") if flag in columns]
-    return prepared.select(
+    null_names = ", ".join(f"if({_is_null(name)}, '{name}', NULL)" for name in FEATURES)
+    return prepared.where(lacks_feature()).selectExpr(
         *(name for name in ("order_id", "order_placed_at", "customer_id", "sku", "source") if name in columns),
-        F.expr(f"CASE {' '.join(cases)} WHEN qty = 0 THEN 'zero_quantity' ELSE 'missing_input' END AS reason"),
-        null_features().alias("null_features"),
-    ).where("null_features != ''")
+        f"CASE {' '.join(cases)} WHEN qty = 0 THEN 'zero_quantity' ELSE 'missing_input' END AS reason",
+        f"concat_ws(',', {null_names}) AS null_features",
+    )
 
 
-def null_features() -> Column:
-    """The names of a row's null or NaN features, joined by commas; empty if it has none."""
-    values = {name: f"nanvl({name}, NULL)" if kind == "double" else name for name, kind in FEATURE_TYPES.items()}
-    names = ", ".join(f"if({value} IS NULL, '{name}', NULL)" for name, value in values.items())
-    return F.expr(f"concat_ws(',', {names})")
+def lacks_feature() -> Column:
+    """Whether any feature of a row is null or NaN."""
+    return F.expr(" OR ".join(map(_is_null, NULLABLE_FEATURES)))
 
 
 def order_features(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -181,3 +189,7 @@ def check_feature_tables(labelled: DataFrame, unlabelled: DataFrame) -> None:
     check_no_leaks(scoring.columns)
     if training.dtypes != scoring.dtypes:
         raise SchemaError(f"Labelled features {training.dtypes} differ from unlabelled features {scoring.dtypes}.")
+
+
+def _is_null(feature: str) -> str:
+    return f"({feature} IS NULL OR isnan({feature}))" if FEATURE_TYPES[feature] == "double" else f"{feature} IS NULL"

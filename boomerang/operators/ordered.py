@@ -34,7 +34,9 @@ def running_totals(
 
     in_slice = Window.partitionBy(*by, "_slice").orderBy(F.desc("_carried"), *sort_keys)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    accumulated = union_all([sliced, carried]).select(
+    # Hashing would put several slices in some tasks and none in others. Each slice was stored as one file.
+    one_task_per_slice = union_all([sliced, carried]).repartitionById(max(len(sliced.inputFiles()), 1), "_slice")
+    accumulated = one_task_per_slice.select(
         *counts.columns,
         "_carried",
         *(F.sum(name).over(so_far).alias(f"running_{name}") for name in measures),

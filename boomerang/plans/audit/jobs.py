@@ -22,21 +22,21 @@ def audit_raw_orders(spark: SparkSession, data_dir: str, output_dir: str | None
     both = _all_orders(tables)
     sections = workspace.write_all(
         {
-            "value_ratios": lambda: plausibility.value_ratios(labelled, unlabelled, products),
+            "value_ratio_by_month": lambda: plausibility.value_ratios(labelled, unlabelled, products),
             "duplicate_conflicts": lambda: duplicates.conflicts(labelled),
             "discount_drift": lambda: drift.discount_distribution(both),
             "table_profiles": lambda: profile.table_profiles(
                 {"labelled_orders": labelled, "unlabelled_orders": unlabelled},
                 {"customer_accounts": customers, "product_catalog": products},
             ),
-            "return_rates": lambda: rates.rate_breakdown(labelled, customers, products),
+            "return_rate_breakdown": lambda: rates.rate_breakdown(labelled, customers, products),
             "duplicate_summary": lambda: duplicates.copies_by_source(labelled),
             "duplicate_examples": lambda: duplicates.example_copies(labelled),
             "null_profile": lambda: profile.null_profile(labelled, unlabelled),
             "missing_address_impact": lambda: profile.placeholder_impact(labelled, unlabelled),
             "leakage_by_nullness": lambda: profile.rates_by_nullness(labelled, unlabelled),
             "leakage_by_service_event": lambda: profile.rates_by_service_event(labelled, unlabelled),
-            "note_samples": lambda: notes.note_sample(labelled),
+            "sample_notes": lambda: notes.note_sample(labelled),
             "note_top_words": lambda: notes.top_words(labelled),
             "note_content_words": lambda: notes.content_words(labelled),
             "category_drift": lambda: drift.order_mix_shifts(both, customers),
@@ -67,6 +67,11 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str, output_dir: str | No
     return conflicts
 
 
+def duplicate_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All copies of the first five repeated order ids, to see what such copies look like."""
+    return duplicates.example_copies(Tables(spark, data_dir).labelled)
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in every column of both order tables."""
     tables = Tables(spark, data_dir)

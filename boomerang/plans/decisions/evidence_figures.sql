@@ -31,4 +31,5 @@ SELECT order_id, pick[1] AS reason_group, pick[2] AS cohort, pick[3] AS compared
     if(pick[3] = 'others', own.other_rate, other.return_rate) AS compared_rate
 FROM picked
 LEFT JOIN build_reason_stats own ON own.reason_group = pick[1] AND own.cohort = pick[2]
-LEFT JOIN build_reason_stats other ON other.reason_group = if(pick[3] = 'all', 'overall', pick[1]) AND other.cohort = pick[3]
+LEFT JOIN build_reason_stats other
+    ON other.reason_group = if(pick[3] = 'all', 'overall', pick[1]) AND other.cohort = pick[3]

@@ -8,6 +8,7 @@ from boomerang.decisions import explain, requests
 from boomerang.decisions.cohorts import cohort_stats
 from boomerang.decisions.evidence import ReasonStats
 from boomerang.decisions.labels import LABEL_COLUMNS, with_labels
+from boomerang.evaluation.lift import top_percent
 from boomerang.evaluation.monitoring import extreme_scores
 from boomerang.operators.reports import union_all
 from boomerang.operators.sampling import sample_rows
@@ -27,6 +28,11 @@ def score_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_labels(scored).select("order_id", *LABEL_COLUMNS)
 
 
+def call_list(spark: SparkSession, data_dir: str, percent: int = 10) -> DataFrame:
+    """The riskiest tenth of the unlabelled orders in calling order, for a team that cannot phone more."""
+    return top_percent(materialize(score_orders(spark, data_dir).select("order_id", "score", "risk_band")), percent)
+
+
 def reason_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unlabelled order's log-odds, broken down into the nine reason groups."""
     tables = Tables(spark, data_dir)
@@ -104,8 +110,7 @@ def request_batch_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check on all traffic that an order gets the same score as a request and in the batch."""
     tables = Tables(spark, data_dir)
     model = artifacts.load_deployed_model(tables)
-    scored = requests.score_requests(tables.requests, tables.customers, tables.products, model)
-    return requests.path_parity(scored, steps.prepared(tables, "unlabelled"), model)
+    return requests.path_parity(tables.requests, tables.unlabelled, tables.customers, tables.products, model)
 
 
 def _store_by_status(workspace: Workspace, judged: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:

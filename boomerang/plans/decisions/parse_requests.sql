@@ -19,7 +19,8 @@ WITH bodies AS (
     FROM bodies WHERE object IS NOT NULL
 ), checked AS (
     SELECT *,
-        if(regexp_full_match(raw, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*'), try_cast(raw AS DOUBLE), NULL) AS number,
+        if(regexp_full_match(raw, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*'), try_cast(raw AS DOUBLE), NULL)
+            AS number,
         coalesce(CASE kind
             WHEN 'text' THEN json_kind = 'VARCHAR' OR field = 'order_id' AND raw IS NULL
             WHEN 'time' THEN strftime(try_strptime(raw, '%Y-%m-%d %H:%M'), '%Y-%m-%d %H:%M') = raw
@@ -29,7 +30,7 @@ WITH bodies AS (
     FROM declared LEFT JOIN sent USING (request_id, field)
 ), gathered AS (
     SELECT request_id, map(list(field), list(if(is_good, raw, NULL))) AS f,
-        coalesce(string_agg(field, ',' ORDER BY place) FILTER (NOT is_good AND json_kind IS NULL), '') AS missing_fields,
+        coalesce(string_agg(field, ',' ORDER BY place) FILTER (NOT is_good AND json_kind ISNULL), '') AS missing_fields,
         coalesce(string_agg(field, ',' ORDER BY place) FILTER (NOT is_good AND json_kind NOTNULL), '') AS invalid_fields
     FROM checked GROUP BY request_id
 )

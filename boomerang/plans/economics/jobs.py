@@ -15,10 +15,10 @@ def choose_policy(spark: SparkSession, data_dir: str, output_dir: str | None = N
     membership, the winner's bootstrap interval, and why accuracy is the wrong target.
     """
     scores, workspace = _past_scores(spark, data_dir), Workspace(spark, output_dir)
-    ranking = policies.leaderboard(workspace.write("policy_sweep", policies.threshold_sweep(scores)))
+    ranking = policies.leaderboard(workspace.write("policy_threshold_sweep", policies.threshold_sweep(scores)))
     workspace.write_all(
         {
-            "winner_interval": lambda: policies.winner_interval(scores, ranking),
+            "bootstrap_policy": lambda: policies.winner_interval(scores, ranking),
             "policy_top_percent": lambda: policies.top_percent_sweep(scores),
             "hold_sensitivity": lambda: policies.hold_scenarios(scores),
             "policy_by_membership": lambda: policies.by_membership(scores),

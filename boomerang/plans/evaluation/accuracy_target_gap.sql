@@ -8,6 +8,7 @@ WITH reached AS (
 )
 SELECT recall_pct, return_rate, 0.05 - return_rate * (1 - recall_pct / 100) AS allowed_false_share,
     if(allowed_false_share > 0,
-       return_rate * recall_pct / 100 / (return_rate * recall_pct / 100 + allowed_false_share), NULL) AS needed_precision,
+       return_rate * recall_pct / 100 / (return_rate * recall_pct / 100 + allowed_false_share), NULL)
+        AS needed_precision,
     highest AS threshold, reached_precision, coalesce(reached_precision >= needed_precision, false) AS reachable
 FROM reached

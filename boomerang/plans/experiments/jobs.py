@@ -13,13 +13,13 @@ from boomerang.evaluation import bootstrap, calibration, lift, metrics, monitori
 from boomerang.functions.numbers import round_half_even
 from boomerang.models import experiments
 from boomerang.models.boosted import MAX_ROUNDS, fit_challenger, trace_early_stopping
-from boomerang.models.importance import permutation_importance
+from boomerang.models.importance import logistic_importance, permutation_importance
 from boomerang.models.training import fit_logistic
 from boomerang.operators.dedupe import drop_feed_copies
 from boomerang.operators.features import FEATURES
 from boomerang.operators.reports import union_all
 from boomerang.plans import steps
-from boomerang.session import concurrently, materialize, spread
+from boomerang.session import concurrently, materialize
 from boomerang.settings import FIT_PERIOD, VALIDATION_PERIOD
 from boomerang.sources import artifacts
 from boomerang.sources.tables import Tables
@@ -38,10 +38,9 @@ def compare_models(
     """
     rows, workspace = _features(spark, data_dir), Workspace(spark, output_dir)
     fit_rows, return_rate = rows.where(FIT_PERIOD.contains()).selectExpr("count(*)", "avg(returned)").first()
-    logistic, boosted = concurrently(
-        spark, [partial(fit_logistic, rows, FEATURES, FIT_PERIOD.end), partial(fit_challenger, rows, FEATURES, max_rounds)]
-    )
-    validation = spread(rows.where(VALIDATION_PERIOD.contains())).withColumn("baseline_score", F.lit(return_rate))
+    fits = [partial(fit_logistic, rows, FEATURES, FIT_PERIOD.end), partial(fit_challenger, rows, FEATURES, max_rounds)]
+    logistic, boosted = concurrently(spark, fits)
+    validation = rows.where(VALIDATION_PERIOD.contains()).withColumn("baseline_score", F.lit(return_rate))
     validation = logistic.score(validation).withColumnRenamed("score", "logistic_score")
     validation = boosted.score(validation).withColumnRenamed("score", "boosted_score")
     score_columns = {model: f"{model}_score" for model in ("baseline", "logistic", "boosted")}
@@ -81,7 +80,7 @@ def boosted_validation_scores(spark: SparkSession, data_dir: str, max_rounds: in
     """The challenger's score for every validation order, after training on the fit period."""
     rows = _features(spark, data_dir)
     model = fit_challenger(rows, FEATURES, max_rounds)
-    return model.score(spread(rows.where(VALIDATION_PERIOD.contains()))).select(
+    return model.score(rows.where(VALIDATION_PERIOD.contains())).select(
         "order_id", "returned", round_half_even(F.col("score"), 6).alias("score"), F.lit(model.rounds).alias("rounds")
     )
 
@@ -111,17 +110,19 @@ def backtest_logistic(spark: SparkSession, data_dir: str, output_dir: str | None
 def backtest_to_policy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from raw orders to a ranking of the policies, priced on fresh out-of-sample scores.
 
-    Writes `backtest_scores` and `policy_sweep`.
+    Writes `backtest_scores` and `policy_threshold_sweep`.
     """
     workspace = Workspace(spark, output_dir)
     backtest = experiments.monthly_backtest(_features(spark, data_dir))
     scores = workspace.write("backtest_scores", backtest.stored_scores())
     priced = scores.withColumnRenamed("order_value_inr_fixed", "order_value_inr")
-    ranking = policies.leaderboard(workspace.write("policy_sweep", policies.threshold_sweep(priced)))
+    ranking = policies.leaderboard(workspace.write("policy_threshold_sweep", policies.threshold_sweep(priced)))
     return ranking.selectExpr("policy", f"{scores.count()}L AS scored_rows", "* EXCEPT (policy)")
 
 
-def backtest_boosted(spark: SparkSession, data_dir: str, rounds: int = experiments.BOOSTED_BACKTEST_ROUNDS) -> DataFrame:
+def backtest_boosted(
+    spark: SparkSession, data_dir: str, rounds: int = experiments.BOOSTED_BACKTEST_ROUNDS
+) -> DataFrame:
     """The challenger's quality in six successive periods, to see whether it is steady."""
     return experiments.boosted_backtest(_features(spark, data_dir), rounds=rounds)
 
@@ -151,8 +152,7 @@ def ablate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ablate_boosted(spark: SparkSession, data_dir: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """What each broad feature group adds to the challenger, found by retraining without it."""
-    rows = _features(spark, data_dir)
-    return experiments.boosted_ablation(rows, trace_early_stopping(rows, FEATURES, max_rounds=max_rounds).rounds)
+    return experiments.boosted_ablation(_features(spark, data_dir), max_rounds=max_rounds)
 
 
 def permutation_importance_boosted(spark: SparkSession, data_dir: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -168,7 +168,7 @@ def permutation_importance_deployed(spark: SparkSession, data_dir: str) -> DataF
     tables = Tables(spark, data_dir)
     model = artifacts.load_deployed_model(tables)
     validation = materialize(steps.labelled_features(tables).where(VALIDATION_PERIOD.contains()))
-    return permutation_importance(validation, model.score, model.features)
+    return logistic_importance(validation, model)
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: kept_orders
 WITH cells AS (
-    SELECT coalesce(timing, 'Total') AS signup_timing, coalesce(shield_member, 'Total') AS membership, count(*) AS orders
+    SELECT coalesce(timing, 'Total') AS signup_timing, coalesce(shield_member, 'Total') AS membership,
+        count(*) AS orders
     FROM (
         SELECT if(signup_date > order_placed_at::DATE, 'after_order', 'not_after') AS timing, shield_member
         FROM kept_orders JOIN customer_accounts USING (customer_id)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from boomerang.audit import drift, plausibility, rates
-from boomerang.audit.datasets import both_datasets
+from boomerang.audit.datasets import DATASETS, both_datasets
 from boomerang.functions.times import month_label
 from boomerang.operators import dedupe
 from boomerang.operators.enrich import with_customers, with_products
+from boomerang.operators.features import quarantined_rows
 from boomerang.plans import steps
 from boomerang.sources.tables import ORDER_INPUTS, Tables
 from boomerang.sources.workspace import Workspace
@@ -33,6 +34,12 @@ def prepare_features(spark: SparkSession, data_dir: str, output_dir: str | None
     return features
 
 
+def quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that can be neither learned from nor scored, each with the reason and its null features."""
+    tables = Tables(spark, data_dir)
+    return both_datasets(*(quarantined_rows(steps.prepared(tables, dataset)) for dataset in DATASETS))
+
+
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates, size and return rate of the fit and validation periods."""
     return rates.split_summary(dedupe.drop_feed_copies(Tables(spark, data_dir).labelled))

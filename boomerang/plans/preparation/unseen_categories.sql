@@ -8,6 +8,8 @@ WITH seen AS (
 SELECT feature, count(*) FILTER (trained) AS labelled_values, count(*) FILTER (scored) AS unlabelled_values,
     count(*) FILTER (NOT trained) AS unseen_count,
     coalesce(list(value ORDER BY value) FILTER (NOT trained), []) AS unseen_values
-FROM (SELECT unnest(['payment_mode', 'sales_channel', 'family', 'is_gift', 'shield_member', 'state', 'city']) AS feature)
+FROM (
+    SELECT unnest(['payment_mode', 'sales_channel', 'family', 'is_gift', 'shield_member', 'state', 'city']) AS feature
+)
 LEFT JOIN seen USING (feature)
 GROUP BY feature

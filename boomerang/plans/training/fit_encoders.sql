@@ -4,5 +4,11 @@ SELECT feature || '=' || category AS term, feature, category,
     NULL::DOUBLE AS center, NULL::DOUBLE AS spread, count(*) AS row_count
 FROM text_feature_values WHERE dataset = 'labelled' GROUP BY feature, category
 UNION ALL
-SELECT feature, feature, NULL, NULL, avg(value), if(min(value) = max(value), 1, stddev_pop(value)), count(*)
-FROM numeric_feature_values WHERE dataset = 'labelled' GROUP BY feature
+SELECT feature, feature, NULL, NULL, avg(value), if(min(value) = max(value), 1, stddev_pop(value)), count(value)
+FROM (
+    SELECT column_name AS feature FROM (DESCRIBE prepare_features)
+    WHERE column_type IN ('INTEGER', 'DOUBLE')
+        AND feature NOT IN ('returned', 'customer_age_days', 'signup_after_order')
+)
+LEFT JOIN (FROM numeric_feature_values WHERE dataset = 'labelled') USING (feature)
+GROUP BY feature

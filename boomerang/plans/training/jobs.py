@@ -94,9 +94,10 @@ def _publish_predictions(features: DataFrame, tables: Tables, workspace: Workspa
     """
     scored = with_labels(artifacts.load_model(workspace).score(features))
     with cached(scored.select(monitoring.PREDICTION_COLUMNS)) as predictions:
-        check = workspace.write("prediction_check", monitoring.prediction_check(predictions, tables.expected_keys)).first()
+        findings = monitoring.prediction_check(predictions, tables.expected_keys)
+        check = workspace.write("prediction_check", findings).first()
         if check.repeated_ids or check.missing_scores or check.out_of_range_scores or not check.columns_ok:
             raise ModelError(f"The predictions are unsound and were not written: {check.asDict()}")
         if not check.passed:
-            log.warning("%d expected orders have no prediction, %d predictions are unexpected.", check.missing_ids, check.unexpected_ids)
+            log.warning("Predictions: %d expected ids missing, %d unexpected.", check.missing_ids, check.unexpected_ids)
         return workspace.write("predictions", predictions)

@@ -17,9 +17,13 @@ T = TypeVar("T")
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The JVM never compiles longer methods, so Spark should split wide projections instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs reuse many plan fragments, and a cached class is already warm.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates plan-building time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -27,8 +31,9 @@ SESSION_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
-# Spark does not cut a file into splits smaller than this.
+# Spark does not cut a file into smaller splits than the first size, yet the second is already worth a task.
 SMALLEST_SPLIT_BYTES = 4 << 20
+SMALLEST_TASK_BYTES = 128 << 10
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -102,7 +107,8 @@ def spread(df: DataFrame) -> DataFrame:
 
     A large input already has enough splits and is returned as it is, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or estimated_bytes(df) >= cores * SMALLEST_SPLIT_BYTES:
+    if df.isStreaming:
         return df
-    return df.repartition(cores)
+    size, cores = estimated_bytes(df), df.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // SMALLEST_TASK_BYTES)
+    return df.repartition(tasks) if tasks > 1 and size < cores * SMALLEST_SPLIT_BYTES else df

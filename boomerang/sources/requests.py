@@ -1,5 +1,8 @@
 """Parsing the JSON bodies of scoring requests."""
 
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +12,20 @@ from boomerang.operators.reports import evaluated_once
 from boomerang.session import spread
 from boomerang.sources.schemas import REQUEST_FIELDS
 
+ID_FIELDS = ("order_id", "customer_id", "sku")
 OPTIONAL_FIELDS = ("order_id",)
 REQUIRED_FIELDS = tuple(name for name in REQUEST_FIELDS if name not in OPTIONAL_FIELDS)
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The steps that read a JSON value as each type. A value that does not fit becomes null.
+READERS: Mapping[str, Sequence[Callable[[Column], Column]]] = {
+    "string": [lambda value: F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))],
+    "timestamp_ntz": [lambda value: value.try_cast("string"), parse_minute],
+    "double": [lambda value: value.try_cast("string"), parse_number],
+    "int": [lambda value: value.try_cast("string"), parse_number, whole_number],
+}
+
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """Add `well_formed`, the typed request fields, and the lists `missing_fields` and `invalid_fields`.
@@ -21,17 +33,19 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     A field is invalid if it is there but is not of its type: text must be a JSON string, and numbers
     may also come as decimal strings. After a malformed body everything is null. No body raises an error.
     """
-    # Variants keep each value's JSON type, and tell a field that is null from one that is absent.
-    objects = evaluated_once(requests, {"_json": _object_and_seal(F.col("body"))})
-    sealed = "size(_json) = 2 AND get(_json, 0) IS NOT NULL AND get(_json, 1).seal = string(xxhash64(body))"
-    objects = objects.withColumn("_object", F.expr(f"if({sealed}, get(_json, 0), NULL)"))
-    texts = objects.selectExpr(
-        *requests.columns,
-        "_object",
-        *(f"{_text(f'_object.{name}', data_type)} AS {name}" for name, data_type in REQUEST_FIELDS.items()),
+    objects = evaluated_once(spread(requests), {"_items": _with_seal(F.col("body"))}).withColumn(
+        "_object", F.expr("if(get(_items, 1).seal = string(xxhash64(body)), get(_items, 0), NULL)")
     )
-    typed = texts.withColumns(
-        {name: _typed(F.col(name), data_type) for name, data_type in REQUEST_FIELDS.items() if data_type != "string"}
+    # The fields of one type are read as one array, so each reader appears in the plan only once.
+    fields_by_type = {kind: [name for name in REQUEST_FIELDS if REQUEST_FIELDS[name] == kind] for kind in READERS}
+    values = objects.withColumns(
+        {
+            f"_{kind}": reduce(F.transform, READERS[kind], F.array(*(f"_object.{name}" for name in names)))
+            for kind, names in fields_by_type.items()
+        }
+    )
+    typed = values.selectExpr(
+        "*", *(f"_{kind}[{fields_by_type[kind].index(name)}] AS {name}" for name, kind in REQUEST_FIELDS.items())
     )
 
     def names_where(conditions: dict[str, str]) -> str:
@@ -51,23 +65,18 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     )
 
 
-def _object_and_seal(body: Column) -> Column:
-    """Parse the body as the first element of a list whose second element holds the body's own hash.
+def peek_ids(requests: DataFrame) -> DataFrame:
+    """The order, customer and product that each body seems to name: cheap, unchecked, and enough to spot hot keys."""
+    return requests.select(*(F.get_json_object("body", f"$.{name}").alias(name) for name in ID_FIELDS))
+
+
+def _with_seal(body: Column) -> Column:
+    """Parse the body as the first item of a list whose second item holds the body's own hash.
 
     Spark's JSON parser stops after the first value and would accept trailing text. The hash is only
-    found in second place if the whole body was exactly one value.
+    found in second place if the whole body was exactly one value. Fields are parsed as variants, which
+    keep their JSON type and tell a field that is null from one that is absent.
     """
     fields = ", ".join(f"{name} variant" for name in REQUEST_FIELDS)
     listed = F.concat(F.lit("["), body, F.lit(',{"seal":"'), F.xxhash64(body).cast("string"), F.lit('"}]'))
     return F.from_json(listed, f"array<struct<{fields}, seal string>>", STRICT_JSON)
-
-
-def _text(variant: str, data_type: str) -> str:
-    text = f"try_cast({variant} AS string)"
-    return f"if(schema_of_variant({variant}) = 'STRING', {text}, NULL)" if data_type == "string" else text
-
-
-def _typed(text: Column, data_type: str) -> Column:
-    if data_type == "timestamp_ntz":
-        return parse_minute(text)
-    return whole_number(parse_number(text)) if data_type == "int" else parse_number(text)

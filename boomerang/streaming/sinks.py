@@ -43,7 +43,12 @@ class UpsertTable:
     """
 
     def __init__(
-        self, workspace: Workspace, name: str, schema: str, merge: Callable[[DataFrame], DataFrame], max_pending: int = 0
+        self,
+        workspace: Workspace,
+        name: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame],
+        max_pending: int = 0,
     ):
         self._workspace = workspace
         self._name = name

@@ -1,5 +1,6 @@
 """Running the cross-check SQL, comparing tables, and building small inputs."""
 
+import json
 import math
 import os
 from collections.abc import Iterator, Mapping, Sequence
@@ -8,12 +9,13 @@ from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from boomerang.plans import crosscheck
-from boomerang.sources.schemas import TABLES, ddl
+from boomerang.sources.schemas import REQUEST_FIELDS, TABLES, ddl
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -70,6 +72,12 @@ def order(**changes) -> dict:
     return ORDER | changes
 
 
+def request_body(**changes) -> str:
+    """The JSON request for a valid order, with some fields changed or added."""
+    fields = {name: ORDER[name] for name in REQUEST_FIELDS} | {"order_placed_at": "2026-07-01 10:00"}
+    return json.dumps(fields | changes)
+
+
 def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
     """Rows under the declared schema of an input table."""
     schema = pa.schema([(column, ARROW_TYPES[data_type]) for column, data_type in TABLES[name].items()])
@@ -110,6 +118,12 @@ def expected(name: str, data_dir: str) -> pa.Table:
     return run_sql(crosscheck.statement(name), data_dir)
 
 
+def feature_frame(data_dir: str, dataset: str = "labelled") -> pd.DataFrame:
+    """The feature rows of one dataset, according to the cross-check SQL."""
+    features = expected("prepare_features", data_dir).to_pandas()
+    return features[features["dataset"] == dataset]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Require the same columns and the same rows in any order, with floats equal within the tolerance."""
     actual, wanted = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, wanted))
