@@ -7,51 +7,41 @@ from boomerang.operators.joins import count_by_key, lookup
 from boomerang.operators.reports import unfold, with_empty_groups
 
 
-def repeated_keys(df: DataFrame, key: str) -> DataFrame:
-    """The keys that occur more than once."""
-    return df.groupBy(key).count().where("count > 1").select(key)
-
-
-def repeated_rows(df: DataFrame, key: str) -> DataFrame:
+def repeated_rows(df: DataFrame, key: str = "order_id") -> DataFrame:
     """The rows whose key occurs more than once, such as copied orders or the orders of repeat customers."""
-    return lookup(df, repeated_keys(df, key), key, "left_semi")
+    return lookup(df, df.groupBy(key).count().where("count > 1").select(key), key, "left_semi")
 
 
-def example_copies(orders: DataFrame, id_count: int = 5) -> DataFrame:
-    """All copies of the first few repeated order ids."""
-    examples = repeated_keys(orders, "order_id").orderBy("order_id").limit(id_count)
-    return orders.join(F.broadcast(examples), "order_id", "left_semi")
+def example_copies(copies: DataFrame, id_count: int = 5) -> DataFrame:
+    """Of the `repeated_rows`, those of the first few order ids."""
+    examples = copies.select("order_id").distinct().orderBy("order_id").take(id_count)
+    return copies.where(F.col("order_id").isin([row.order_id for row in examples]))
 
 
-def copies_by_source(orders: DataFrame) -> DataFrame:
-    """Rows and distinct ids among the repeated orders, per source and in total."""
-    per_source = repeated_rows(orders.select("order_id", "source"), "order_id")
+def copies_by_source(copies: DataFrame) -> DataFrame:
+    """Rows and distinct ids among the `repeated_rows`, per source and in total."""
     scopes = [{"is_total": False, "source": F.col("source")}, {"is_total": True, "source": "all"}]
-    rows = with_empty_groups(unfold(per_source, scopes, keep=["order_id"]), is_total=[True], source=["all"])
+    rows = with_empty_groups(unfold(copies, scopes, keep=["order_id"]), is_total=[True], source=["all"])
     return rows.groupBy("is_total", "source").agg(
         F.count("order_id").alias("repeated_rows"), F.count_distinct("order_id").alias("repeated_ids")
     )
 
 
-def conflicts(orders: DataFrame) -> DataFrame:
-    """For every repeated id, its sources and the columns in which its copies disagree.
+def conflicts(copies: DataFrame) -> DataFrame:
+    """For every id among the `repeated_rows`, its sources and the columns in which its copies disagree.
 
     Copies disagree if a column's extremes differ or only some are null, so no copies are ever paired.
     """
-    compared = [name for name in orders.columns if name not in ("order_id", "source")]
+    compared = [name for name in copies.columns if name not in ("order_id", "source")]
     differing = ", ".join(
         f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)" for name in compared
     )
-    per_id = (
-        repeated_rows(orders, "order_id")
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("copies"),
-            F.expr("array_join(sort_array(collect_set(source)), ',') AS sources"),
-            F.expr(f"array_compact(array({differing})) AS differing"),
-            F.expr("NOT min(order_value_inr) <=> max(order_value_inr) AS value_conflict"),
-            F.expr("NOT min(returned) <=> max(returned) AS label_conflict"),
-        )
+    per_id = copies.groupBy("order_id").agg(
+        F.count("*").alias("copies"),
+        F.expr("array_join(sort_array(collect_set(source)), ',') AS sources"),
+        F.expr(f"array_compact(array({differing})) AS differing"),
+        F.expr("NOT min(order_value_inr) <=> max(order_value_inr) AS value_conflict"),
+        F.expr("NOT min(returned) <=> max(returned) AS label_conflict"),
     )
     return per_id.selectExpr(
         "order_id",

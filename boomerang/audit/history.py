@@ -9,6 +9,15 @@ from boomerang.operators.ordered import running_totals
 from boomerang.operators.quantiles import average_rank
 from boomerang.operators.reports import unfold, union_all, with_empty_groups
 
+HISTORY_COLUMNS = (
+    "customer_id",
+    "order_id",
+    "order_placed_at",
+    "customer_prior_orders",
+    "customer_prior_returns",
+    "returned",
+    "sales_channel",
+)
 SIGNUP_AFTER_ORDER = "signup_date > date(order_placed_at)"
 
 
@@ -68,15 +77,7 @@ def inverted_histories(orders: DataFrame, per_customer: DataFrame, customer_coun
     return (
         orders.where("customer_prior_orders IS NOT NULL")
         .join(F.broadcast(examples), "customer_id", "left_semi")
-        .select(
-            "customer_id",
-            "order_id",
-            "order_placed_at",
-            "customer_prior_orders",
-            "customer_prior_returns",
-            "returned",
-            "sales_channel",
-        )
+        .select(*HISTORY_COLUMNS)
     )
 
 

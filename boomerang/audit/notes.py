@@ -22,23 +22,27 @@ def note_sample(orders: DataFrame, size: int = 30, seed: int = SEED) -> DataFram
     return sample_rows(notes, size, ["returned"], seed).select("returned", "sample_no", "order_id", "delivery_note")
 
 
-def top_words(orders: DataFrame, limit: int = 20) -> DataFrame:
-    """The most frequent words per outcome, with their occurrences per hundred notes."""
+def ranked_words(orders: DataFrame, limit: int = 100) -> DataFrame:
+    """The most frequent words per outcome, with their exact `occurrences` and `word_rank`."""
+    counts = _words(orders).groupBy("returned", "word").agg(F.count("*").alias("occurrences"))
+    return top_per_group(counts, ["returned"], [F.desc("occurrences"), "word"], limit, "word_rank")
+
+
+def top_words(ranked: DataFrame, orders: DataFrame, limit: int = 20) -> DataFrame:
+    """The first of the `ranked_words`, with their occurrences per hundred notes of the orders."""
     notes_per_outcome = _with_note(orders).groupBy("returned").agg(F.count("*").alias("note_count"))
     return (
-        _ranked_words(orders, limit)
+        ranked.where(F.col("word_rank") <= limit)
         .join(notes_per_outcome, "returned")
         .selectExpr("returned", "word_rank", "word", "occurrences", "100 * occurrences / note_count AS per_100_notes")
     )
 
 
-def content_words(
-    orders: DataFrame, stop_words: Sequence[str] = STOP_WORDS, pool: int = 100, limit: int = 15
-) -> DataFrame:
-    """The leading words of both outcomes side by side, after removing stop words from the top `pool`."""
-    content = report_sized(_ranked_words(orders, pool)).where(~F.col("word").isin(*stop_words))
-    ranked = top_per_group(content, ["returned"], ["word_rank"], limit, "word_rank")
-    return ranked.groupBy("word_rank").agg(
+def content_words(ranked: DataFrame, stop_words: Sequence[str] = STOP_WORDS, limit: int = 15) -> DataFrame:
+    """The first of the `ranked_words` that are not stop words, with both outcomes side by side."""
+    content = report_sized(ranked).where(~F.col("word").isin(*stop_words))
+    leading = top_per_group(content, ["returned"], ["word_rank"], limit, "word_rank")
+    return leading.groupBy("word_rank").agg(
         *(
             F.expr(f"max({column}) FILTER (WHERE returned = {label}) AS {side}_{column}")
             for side, label in (("returned", 1), ("not_returned", 0))
@@ -75,8 +79,3 @@ def _with_note(orders: DataFrame) -> DataFrame:
 def _words(orders: DataFrame) -> DataFrame:
     notes = spread(_with_note(orders))
     return notes.select("returned", F.explode(words("delivery_note")).alias("word"))
-
-
-def _ranked_words(orders: DataFrame, limit: int) -> DataFrame:
-    counts = _words(orders).groupBy("returned", "word").agg(F.count("*").alias("occurrences"))
-    return top_per_group(counts, ["returned"], [F.desc("occurrences"), "word"], limit, "word_rank")

@@ -18,6 +18,7 @@ UPPER_LIMITS = {"discount_pct": 50.0, "qty": 5.0}
 
 # A check's offenders are listed while they are few enough to read one by one.
 MAX_LISTED = 20
+OFFENDER_COLUMNS = ("order_id", "order_placed_at", "customer_id", "sku")
 
 
 def value_ratios(
@@ -133,7 +134,7 @@ def _placed_before(event: str) -> Column:
 
 def _few_offenders(both: DataFrame, checks: Mapping[str, Column], details: list[str]) -> DataFrame:
     """Take one row more than can be listed from each check, and keep the checks where that row is absent."""
-    shown = ["order_id", "order_placed_at", "customer_id", "sku", *details]
+    shown = [*OFFENDER_COLUMNS, *details]
     failed = F.explode(F.array(*(F.when(fails, name) for name, fails in checks.items())))
     offenders = both.select("dataset", failed.alias("check_name"), *shown).dropna(subset="check_name")
     check = ["dataset", "check_name"]

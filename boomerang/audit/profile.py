@@ -9,8 +9,7 @@ from boomerang.audit.datasets import both_datasets, side_by_side
 from boomerang.functions.numbers import ratio
 from boomerang.operators.reports import across, report_sized, stack, unfold
 from boomerang.settings import NO_ADDRESS_PINCODE
-
-POST_DISPATCH_COLUMNS = ("last_service_event_type", "pickup_scheduled_at")
+from boomerang.sources.schemas import POST_DISPATCH_COLUMNS
 
 
 def table_profiles(order_tables: Mapping[str, DataFrame], lookup_tables: Mapping[str, DataFrame]) -> DataFrame:

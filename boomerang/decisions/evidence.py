@@ -67,8 +67,7 @@ class Figures(NamedTuple):
     return_rate: float | None
 
     def __str__(self) -> str:
-        share = "an unknown share" if self.return_rate is None else f"{100 * self.return_rate:.1f}%"
-        return f"{share} of {self.order_count} {self.wording}"
+        return f"{_percent(self.return_rate)} of {self.order_count} {self.wording}"
 
 
 class Comparison(NamedTuple):
@@ -81,6 +80,9 @@ class Comparison(NamedTuple):
     @property
     def sentence(self) -> str:
         """What was observed, without claiming a cause."""
+        if self.own.name is None:
+            assumed = _percent(self.own.return_rate)
+            return f"With 0 {self.own.wording} so far, {assumed} is assumed: {self.other} came back."
         return f"So far, {self.own} came back, compared with {self.other}."
 
 
@@ -146,7 +148,7 @@ class ReasonStats:
         if group == "membership":
             return dict.fromkeys("Yy", (figures("Y"), figures("N"))) | {OTHERWISE: (figures("N"), figures("Y"))}
         if group in ONE_AGAINST_REST:
-            unseen = Figures(None, f"orders in this new {group}, going by the overall rate,", 0, overall.return_rate)
+            unseen = Figures(None, f"orders from this {group}", 0, overall.return_rate)
             return {
                 value: (figures(value), Figures("others", "other orders", row.other_count, row.other_rate))
                 for value, row in seen.items()
@@ -171,3 +173,7 @@ def _key(group: str) -> Column:
     conditions = {cohort.name: cohort.condition for cohort in FIXED_COHORTS if cohort.group == group}
     cases = " ".join(f"WHEN {conditions[name]} THEN '{name}'" for name in COUNTERPARTS[group])
     return F.expr(f"CASE {cases} END")
+
+
+def _percent(rate: float | None) -> str:
+    return "an unknown share" if rate is None else f"{100 * rate:.1f}%"

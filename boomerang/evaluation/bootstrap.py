@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from boomerang.evaluation.metrics import LOG_LOSS_MARGIN, score_counts
+from boomerang.functions.numbers import repeatable_sum
 from boomerang.operators.ordered import running_totals
 from boomerang.operators.reports import report_sized
 from boomerang.session import task_count
@@ -81,14 +82,19 @@ def metric_intervals(scored: DataFrame, resamples: int = RESAMPLES, seed: int =
     sum_schema = f"{size_schema}, pairs_won double, precision double, squared_error double, log_likelihood double"
     sums = _per_block(blocks, ["model"]).cogroup(_per_block(above, ["model"])).applyInArrow(block_sums, sum_schema)
 
-    metrics = sums.groupBy("model", "resample").agg(
-        F.expr("sum(returned) > 0 AND sum(kept) > 0 AS is_usable"),
-        F.expr("try_divide(sum(pairs_won), sum(returned) * sum(kept)) AS roc_auc"),
-        F.expr("if(sum(kept) > 0, try_divide(sum(precision), sum(returned)), NULL) AS average_precision"),
-        F.expr("try_divide(sum(squared_error), sum(returned + kept)) AS brier"),
-        F.expr("try_divide(-sum(log_likelihood), sum(returned + kept)) AS log_loss"),
+    estimates = (
+        _add_up_blocks(sums, ["model", "resample"])
+        .selectExpr(
+            "model",
+            "resample",
+            "returned > 0 AND kept > 0 AS is_usable",
+            "try_divide(pairs_won, returned * kept) AS roc_auc",
+            "if(kept > 0, try_divide(precision, returned), NULL) AS average_precision",
+            "try_divide(squared_error, returned + kept) AS brier",
+            "try_divide(-log_likelihood, returned + kept) AS log_loss",
+        )
+        .unpivot(["model", "resample", "is_usable"], None, "metric", "estimate")
     )
-    estimates = report_sized(metrics).unpivot(["model", "resample", "is_usable"], None, "metric", "estimate")
     resampled = F.expr(f"if(resample != {ORIGINAL} AND is_usable, estimate, NULL)")
     return estimates.groupBy("model", "metric").agg(
         F.expr(f"max(estimate) FILTER (WHERE resample = {ORIGINAL}) AS point_estimate"),
@@ -110,12 +116,12 @@ def mean_interval(df: DataFrame, value: Column, resamples: int = RESAMPLES, seed
 
     blocks = _blocks(df.groupBy(value.cast("double").alias("value")).count(), [], "value")
     sums = _per_block(blocks, []).applyInArrow(block_sums, "resample long, total double, size long")
-    means = report_sized(sums.groupBy("resample").agg(F.expr("try_divide(sum(total), sum(size)) AS mean")))
-    return means.agg(
+    mean = F.try_divide("total", "size")
+    return _add_up_blocks(sums, ["resample"]).agg(
         F.lit(resamples).alias("resamples"),
-        F.avg("mean").alias("boot_mean"),
-        F.stddev_pop("mean").alias("std_error"),
-        *_interval(F.col("mean")),
+        F.avg(mean).alias("boot_mean"),
+        F.stddev_pop(mean).alias("std_error"),
+        *_interval(mean),
     )
 
 
@@ -130,5 +136,11 @@ def _per_block(df: DataFrame, by: Sequence[str]) -> GroupedData:
     return df.repartition(task_count(df.sparkSession), *by, "block").groupBy(*by, "block")
 
 
+def _add_up_blocks(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per resample, in a fixed order, so that even the last bits of the result are repeatable."""
+    totals = (repeatable_sum(name).alias(name) for name in sums.drop("block", *keys).columns)
+    return report_sized(sums.groupBy(*keys).agg(*totals)).sortWithinPartitions(*keys)
+
+
 def _interval(estimate: Column) -> list[Column]:
     return [F.percentile(estimate, 0.025).alias("ci_low"), F.percentile(estimate, 0.975).alias("ci_high")]

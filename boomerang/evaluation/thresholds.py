@@ -2,19 +2,37 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boomerang.evaluation.metrics import score_curve
-from boomerang.functions.numbers import highest_reached, ratio
+from boomerang.functions.numbers import highest_reached, ratio, repeatable_sum
 from boomerang.operators.reports import expand, position, report_sized, with_empty_groups
 
 # The audience that holds every order. Any other audience is a value of the membership flag.
 EVERYONE = "all"
 
+ACCURACY_THRESHOLDS = tuple(percent / 100 for percent in range(1, 100))
 RECALL_PERCENTS = (60, 70, 80, 85, 90, 95, 100)
 
 
+def condense(
+    scored: DataFrame, thresholds: Sequence[float], keep: Sequence[Column | str] = (), flags: Sequence[str] = ()
+) -> DataFrame:
+    """Merge the orders that none of the thresholds tells apart into a few rows with a `weight`.
+
+    `score` becomes the highest threshold reached, and `order_value_inr` the merged orders' total.
+    Orders that differ in outcome, in `keep`, or in which of the membership `flags` they have stay
+    apart. `flag_totals` gives the same result on these rows, so several reports can share one scan.
+    """
+    membership = [F.when(F.col("shield_member").isin(*flags), F.col("shield_member")).alias("shield_member")]
+    weight = "weight" if "weight" in scored.columns else "1"
+    value = "order_value_inr" if "order_value_inr" in scored.columns else "0D"
+    return scored.groupBy(
+        highest_reached("score", thresholds).alias("score"), "returned", *keep, *(membership if flags else [])
+    ).agg(F.expr(f"sum({weight}) AS weight"), F.expr(f"sum({value}) AS order_value_inr"))
+
+
 def flag_totals(
     scored: DataFrame, thresholds: Sequence[float], audiences: Sequence[str] = (EVERYONE,), by: Sequence[str] = ()
 ) -> DataFrame:
@@ -22,33 +40,29 @@ def flag_totals(
 
     They are `flagged_count`, `flagged_returns` and, if orders have a value, the `kept_value` of those
     not returned. `order_count` and `return_count` cover all orders. `by` is for small sets such as months.
-    Orders are summed between neighbouring thresholds first, so the grid multiplies only these few sums.
+    Orders are condensed first, so the grid of thresholds and audiences multiplies only a few rows.
     """
-    value = "order_value_inr" if "order_value_inr" in scored.columns else "0D"
     flags = [audience for audience in audiences if audience != EVERYONE]
-    membership = F.when(F.col("shield_member").isin(flags), F.col("shield_member")) if flags else F.lit(EVERYONE)
-    steps = scored.groupBy(*by, highest_reached("score", thresholds).alias("step"), membership.alias("flag")).agg(
-        F.count("*").alias("orders"),
-        F.sum("returned").alias("returned"),
-        # As decimals the steps add up alike in any order, so thresholds that flag the same orders tie exactly.
-        F.expr(f"CAST(sum({value} * (1 - returned)) AS decimal(38, 12)) AS value"),
-    )
+    steps = condense(scored, thresholds, by, flags)
     if not by:
         steps = with_empty_groups(steps)
     grid = expand(report_sized(steps), threshold=sorted(set(map(float, thresholds))), audience=audiences)
-    flagged = f"FILTER (WHERE step >= threshold AND audience IN (flag, '{EVERYONE}'))"
-    return grid.groupBy(*by, "threshold", "audience").agg(
-        F.expr("coalesce(sum(orders), 0) AS order_count"),
-        F.expr("coalesce(sum(returned), 0) AS return_count"),
-        F.expr(f"coalesce(sum(orders) {flagged}, 0) AS flagged_count"),
-        F.expr(f"coalesce(sum(returned) {flagged}, 0) AS flagged_returns"),
-        F.expr(f"coalesce(double(sum(value) {flagged}), 0) AS kept_value"),
+    is_covered = f"audience IN ('{EVERYONE}', shield_member)" if flags else "true"
+    flagged = f"score >= threshold AND {is_covered}"
+    totals = grid.groupBy(*by, "threshold", "audience").agg(
+        F.expr("sum(weight) AS order_count"),
+        F.expr("sum(weight * returned) AS return_count"),
+        F.expr(f"sum(weight) FILTER (WHERE {flagged}) AS flagged_count"),
+        F.expr(f"sum(weight * returned) FILTER (WHERE {flagged}) AS flagged_returns"),
+        # Thresholds that flag the same orders must tie exactly.
+        repeatable_sum(F.expr(f"if({flagged} AND returned = 0, order_value_inr, 0)")).alias("kept_value"),
     )
+    return totals.fillna(0, ["order_count", "return_count", "flagged_count", "flagged_returns"])
 
 
 def accuracy_by_threshold(scored: DataFrame) -> DataFrame:
     """Accuracy at every whole-percent threshold, next to that of never predicting a return."""
-    totals = flag_totals(scored, [percent / 100 for percent in range(1, 100)]).selectExpr(
+    totals = flag_totals(scored, ACCURACY_THRESHOLDS).selectExpr(
         "*", "order_count - return_count - flagged_count + 2 * flagged_returns AS correct_count"
     )
     return totals.select(

@@ -24,6 +24,12 @@ def ratio(part: Column | str, whole: Column | str, if_empty: float | None = None
     return quotient if if_empty is None else F.coalesce(quotient, F.lit(float(if_empty)))
 
 
+def repeatable_sum(value: Column | str) -> Column:
+    """A sum of doubles that is the same to the last bit in whatever order they arrive. Meant for few rows."""
+    column = F.col(value) if isinstance(value, str) else value
+    return F.sum(column.cast("decimal(38, 14)")).cast("double")
+
+
 def cap(value: Column, upper: float) -> Column:
     """Limit a value from above. Unlike with `least`, a null stays null."""
     return F.when(value > upper, upper).otherwise(value)

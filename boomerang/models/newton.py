@@ -1,9 +1,8 @@
 """Penalised logistic regression by Newton's method, for many models in the same passes over the data.
 
-Each pass is one Spark aggregation of every model's loss, gradient and Hessian. About seven passes
-reach the optimum to nine digits. That matters here: with every category encoded, some directions
-are held only by the penalty. Quasi-Newton solvers stop far from the optimum along them, which
-shifts both the reasons shown for an order and the scores of unseen categories.
+Each pass is one Spark aggregation of every model's loss, gradient and Hessian, and about six passes
+reach the optimum. With every category encoded, some directions are held only by the penalty. There
+MLlib's L-BFGS needs hundreds of passes per model, and still misses the sixth place of some scores.
 """
 
 from collections.abc import Iterator, Sequence

@@ -16,6 +16,7 @@ from boomerang.functions.times import Period
 from boomerang.operators.dedupe import drop_feed_copies
 from boomerang.operators.enrich import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES, with_customers, with_products
 from boomerang.session import spread
+from boomerang.sources.schemas import POST_DISPATCH_COLUMNS
 
 # The features in their stored order, with their types.
 FEATURE_TYPES = {
@@ -63,8 +64,7 @@ NULLABLE_FEATURES = tuple(
 # The label, what is written after dispatch, free text, identifiers and raw times.
 FORBIDDEN_FEATURES = (
     "returned",
-    "last_service_event_type",
-    "pickup_scheduled_at",
+    *POST_DISPATCH_COLUMNS,
     "delivery_note",
     "order_id",
     "customer_id",
@@ -136,8 +136,10 @@ def add_features(orders: DataFrame, repair_places: int | None = None) -> DataFra
 def prepare_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Raw orders with all features added, ready for `feature_rows` and `quarantined_rows`.
 
-    Labelled orders lose their feed copies first. A lookup is skipped if its columns are already there.
+    Notes and post-dispatch columns are dropped, and labelled orders lose their feed copies. A lookup
+    is skipped if its columns are already there.
     """
+    orders = orders.drop("delivery_note", *POST_DISPATCH_COLUMNS)
     prepared = spread(drop_feed_copies(orders) if "returned" in orders.columns else orders)
     if not set(CUSTOMER_ATTRIBUTES) <= set(orders.columns):
         prepared = with_customers(prepared, customers, keys_from=orders)

@@ -7,6 +7,7 @@ from boomerang.audit.datasets import both_datasets
 from boomerang.evaluation.monitoring import valid_scores
 from boomerang.operators.quantiles import sketch_quantiles
 from boomerang.operators.reports import stack
+from boomerang.session import cached
 from boomerang.sources.tables import ORDER_INPUTS, Tables
 from boomerang.sources.workspace import Workspace
 
@@ -20,30 +21,31 @@ def audit_raw_orders(spark: SparkSession, data_dir: str, output_dir: str | None
     tables.require(*ORDER_INPUTS)
     labelled, unlabelled, customers, products = tables.labelled, tables.unlabelled, tables.customers, tables.products
     both = _all_orders(tables)
-    sections = workspace.write_all(
-        {
-            "value_ratio_by_month": lambda: plausibility.value_ratios(labelled, unlabelled, products),
-            "duplicate_conflicts": lambda: duplicates.conflicts(labelled),
-            "discount_drift": lambda: drift.discount_distribution(both),
-            "table_profiles": lambda: profile.table_profiles(
-                {"labelled_orders": labelled, "unlabelled_orders": unlabelled},
-                {"customer_accounts": customers, "product_catalog": products},
-            ),
-            "return_rate_breakdown": lambda: rates.rate_breakdown(labelled, customers, products),
-            "duplicate_summary": lambda: duplicates.copies_by_source(labelled),
-            "duplicate_examples": lambda: duplicates.example_copies(labelled),
-            "null_profile": lambda: profile.null_profile(labelled, unlabelled),
-            "missing_address_impact": lambda: profile.placeholder_impact(labelled, unlabelled),
-            "leakage_by_nullness": lambda: profile.rates_by_nullness(labelled, unlabelled),
-            "leakage_by_service_event": lambda: profile.rates_by_service_event(labelled, unlabelled),
-            "sample_notes": lambda: notes.note_sample(labelled),
-            "note_top_words": lambda: notes.top_words(labelled),
-            "note_content_words": lambda: notes.content_words(labelled),
-            "category_drift": lambda: drift.order_mix_shifts(both, customers),
-            "discount_band_drift": lambda: drift.band_shifts(both),
-            "worst_history_violations": lambda: plausibility.worst_history_violations(both),
-        }
-    )
+    with cached(duplicates.repeated_rows(labelled)) as copies, cached(notes.ranked_words(labelled)) as words:
+        sections = workspace.write_all(
+            {
+                "value_ratio_by_month": lambda: plausibility.value_ratios(labelled, unlabelled, products),
+                "duplicate_conflicts": lambda: duplicates.conflicts(copies),
+                "note_top_words": lambda: notes.top_words(words, labelled),
+                "discount_drift": lambda: drift.discount_distribution(both),
+                "table_profiles": lambda: profile.table_profiles(
+                    {"labelled_orders": labelled, "unlabelled_orders": unlabelled},
+                    {"customer_accounts": customers, "product_catalog": products},
+                ),
+                "return_rate_breakdown": lambda: rates.rate_breakdown(labelled, customers, products),
+                "sample_notes": lambda: notes.note_sample(labelled),
+                "category_drift": lambda: drift.order_mix_shifts(both, customers),
+                "discount_band_drift": lambda: drift.band_shifts(both),
+                "null_profile": lambda: profile.null_profile(labelled, unlabelled),
+                "missing_address_impact": lambda: profile.placeholder_impact(labelled, unlabelled),
+                "leakage_by_nullness": lambda: profile.rates_by_nullness(labelled, unlabelled),
+                "leakage_by_service_event": lambda: profile.rates_by_service_event(labelled, unlabelled),
+                "worst_history_violations": lambda: plausibility.worst_history_violations(both),
+                "duplicate_summary": lambda: duplicates.copies_by_source(copies),
+                "duplicate_examples": lambda: duplicates.example_copies(copies),
+                "note_content_words": lambda: notes.content_words(words),
+            }
+        )
     workspace.write("duplicate_totals", duplicates.conflict_totals(sections["duplicate_conflicts"]))
     return sections["table_profiles"]
 
@@ -56,20 +58,20 @@ def return_rate_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows share their order id with another, and which sources deliver them."""
-    return duplicates.copies_by_source(Tables(spark, data_dir).labelled)
+    return duplicates.copies_by_source(_copies(spark, data_dir))
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """For each repeated order id, the columns in which its copies disagree. Also writes `duplicate_totals`."""
     workspace = Workspace(spark, output_dir)
-    conflicts = workspace.write("duplicate_conflicts", duplicates.conflicts(Tables(spark, data_dir).labelled))
+    conflicts = workspace.write("duplicate_conflicts", duplicates.conflicts(_copies(spark, data_dir)))
     workspace.write("duplicate_totals", duplicates.conflict_totals(conflicts))
     return conflicts
 
 
 def duplicate_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """All copies of the first five repeated order ids, to see what such copies look like."""
-    return duplicates.example_copies(Tables(spark, data_dir).labelled)
+    return duplicates.example_copies(_copies(spark, data_dir))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,12 +117,13 @@ def worst_history_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def note_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty commonest words in the delivery notes of returned and of kept orders."""
-    return notes.top_words(Tables(spark, data_dir).labelled)
+    orders = Tables(spark, data_dir).labelled
+    return notes.top_words(notes.ranked_words(orders), orders)
 
 
 def note_content_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen commonest words of each outcome side by side, without stop words."""
-    return notes.content_words(Tables(spark, data_dir).labelled)
+    return notes.content_words(notes.ranked_words(Tables(spark, data_dir).labelled))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,3 +166,7 @@ def approx_drift_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _all_orders(tables: Tables) -> DataFrame:
     return both_datasets(tables.labelled, tables.unlabelled)
+
+
+def _copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return duplicates.repeated_rows(Tables(spark, data_dir).labelled)

@@ -1,9 +1,12 @@
 """Pricing the policies on the logged out-of-sample scores, in rupees per typical month."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boomerang.economics import calls, policies
 from boomerang.evaluation import thresholds
+from boomerang.session import cached
+from boomerang.settings import CALL_THRESHOLD
 from boomerang.sources.tables import Tables
 from boomerang.sources.workspace import Workspace
 
@@ -15,18 +18,19 @@ def choose_policy(spark: SparkSession, data_dir: str, output_dir: str | None = N
     membership, the winner's bootstrap interval, and why accuracy is the wrong target.
     """
     scores, workspace = _past_scores(spark, data_dir), Workspace(spark, output_dir)
-    ranking = policies.leaderboard(workspace.write("policy_threshold_sweep", policies.threshold_sweep(scores)))
-    workspace.write_all(
-        {
-            "bootstrap_policy": lambda: policies.winner_interval(scores, ranking),
+    grid = [*policies.THRESHOLDS, *policies.HOLD_THRESHOLDS, *policies.MEMBERSHIP_THRESHOLDS]
+    with cached(thresholds.condense(scores, [*grid, *thresholds.ACCURACY_THRESHOLDS], flags=["Y", "N"])) as condensed:
+        sweep = policies.threshold_sweep(condensed)
+        sections = {
+            "bootstrap_policy": lambda: policies.winner_interval(scores, policies.leaderboard(sweep)),
             "policy_top_percent": lambda: policies.top_percent_sweep(scores),
-            "hold_sensitivity": lambda: policies.hold_scenarios(scores),
-            "policy_by_membership": lambda: policies.by_membership(scores),
-            "accuracy_sweep": lambda: thresholds.accuracy_by_threshold(scores),
             "accuracy_target_gap": lambda: thresholds.precision_for_accuracy(scores),
+            "policy_threshold_sweep": sweep,
+            "hold_sensitivity": lambda: policies.hold_scenarios(condensed),
+            "policy_by_membership": lambda: policies.by_membership(condensed),
+            "accuracy_sweep": lambda: thresholds.accuracy_by_threshold(condensed),
         }
-    )
-    return ranking
+        return policies.leaderboard(workspace.write_all(sections)["policy_threshold_sweep"])
 
 
 def stress_call_policy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,15 +38,17 @@ def stress_call_policy(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Also writes the break-even prevention rate, the completion and return-cost scenarios, and each month's gain.
     """
-    scores = _past_scores(spark, data_dir)
-    sections = {
-        "prevention_sensitivity": lambda: calls.prevention_scenarios(scores),
-        "min_prevention_rate": lambda: calls.lowest_paying_prevention(scores),
-        "completion_sensitivity": lambda: calls.completion_scenarios(scores),
-        "return_cost_sensitivity": lambda: calls.return_cost_scenarios(scores),
-        "monthly_call_stability": lambda: calls.month_by_month(scores),
-    }
-    return Workspace(spark, output_dir).write_all(sections)["prevention_sensitivity"]
+    month = F.trunc("order_placed_at", "month").alias("order_placed_at")
+    grid = [CALL_THRESHOLD, *calls.THRESHOLDS]
+    with cached(thresholds.condense(_past_scores(spark, data_dir), grid, keep=[month])) as condensed:
+        sections = {
+            "prevention_sensitivity": lambda: calls.prevention_scenarios(condensed),
+            "min_prevention_rate": lambda: calls.lowest_paying_prevention(condensed),
+            "completion_sensitivity": lambda: calls.completion_scenarios(condensed),
+            "return_cost_sensitivity": lambda: calls.return_cost_scenarios(condensed),
+            "monthly_call_stability": lambda: calls.month_by_month(condensed),
+        }
+        return Workspace(spark, output_dir).write_all(sections)["prevention_sensitivity"]
 
 
 def policy_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boomerang.audit import drift, history
 from boomerang.operators.dedupe import drop_feed_copies
 from boomerang.plans import steps
+from boomerang.session import cached
 from boomerang.sources.tables import Tables
 from boomerang.sources.workspace import Workspace
 
@@ -12,20 +13,20 @@ from boomerang.sources.workspace import Workspace
 def diagnose_customer_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the signup, counter and correlation diagnostics, and return their summary in one row."""
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    kept, customer_orders = drop_feed_copies(tables.labelled), steps.kept_with_customers(tables)
-    counters = workspace.write_all(
-        {
-            "customer_counters": lambda: history.counter_behaviour(kept),
-            "history_correlations": lambda: history.label_correlations(kept),
-            "signup_crosstab": lambda: history.late_signups_by_membership(customer_orders),
-            "membership_date_ranges": lambda: history.membership_spans(customer_orders, tables.customers),
+    needed = steps.kept_with_customers(tables).select(*history.HISTORY_COLUMNS, "shield_member", "signup_date")
+    with cached(needed) as orders:
+        diagnostics = {
+            "customer_counters": lambda: history.counter_behaviour(orders),
+            "history_correlations": lambda: history.label_correlations(orders),
+            "signup_crosstab": lambda: history.late_signups_by_membership(orders),
+            "membership_date_ranges": lambda: history.membership_spans(orders, tables.customers),
         }
-    )["customer_counters"]
-    findings = {
-        "inversion_examples": history.inverted_histories(kept, counters),
-        "history_summary": history.trust_summary(customer_orders, counters),
-    }
-    return workspace.write_all(findings)["history_summary"]
+        counters = workspace.write_all(diagnostics)["customer_counters"]
+        findings = {
+            "inversion_examples": history.inverted_histories(orders, counters),
+            "history_summary": history.trust_summary(orders, counters),
+        }
+        return workspace.write_all(findings)["history_summary"]
 
 
 def signup_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

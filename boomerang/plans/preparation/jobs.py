@@ -9,6 +9,7 @@ from boomerang.operators import dedupe
 from boomerang.operators.enrich import with_customers, with_products
 from boomerang.operators.features import quarantined_rows
 from boomerang.plans import steps
+from boomerang.session import cached
 from boomerang.sources.tables import ORDER_INPUTS, Tables
 from boomerang.sources.workspace import Workspace
 
@@ -21,16 +22,19 @@ def prepare_features(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     tables.require(*ORDER_INPUTS)
-    features = both_datasets(*steps.store_features(tables, workspace))
-    workspace.write_all(
-        {
-            "split_summary": lambda: rates.split_summary(dedupe.drop_feed_copies(tables.labelled)),
-            "dedupe_effect": lambda: dedupe.dedupe_effect(tables.labelled),
-            "unseen_categories": lambda: drift.unseen_values(features),
-            "extreme_values": lambda: plausibility.extreme_value_counts(steps.kept_and_unlabelled(tables)),
-            "causality_violations": lambda: plausibility.causality_counts(_dated_orders(tables)),
-        }
-    )
+    datasets = steps.checked_datasets(tables)
+    with cached(datasets["labelled"]) as labelled, cached(datasets["unlabelled"]) as unlabelled:
+        features = both_datasets(*steps.store_features(workspace, datasets))
+        orders = both_datasets(labelled, unlabelled)
+        workspace.write_all(
+            {
+                "dedupe_effect": lambda: dedupe.dedupe_effect(tables.labelled),
+                "unseen_categories": lambda: drift.unseen_values(features),
+                "split_summary": lambda: rates.split_summary(labelled),
+                "extreme_values": lambda: plausibility.extreme_value_counts(orders),
+                "causality_violations": lambda: plausibility.causality_counts(orders),
+            }
+        )
     return features
 
 
@@ -66,24 +70,23 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def extreme_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count implausibly high discounts and quantities. Writes the offenders of checks that have few."""
     orders = steps.kept_and_unlabelled(Tables(spark, data_dir))
-    sections = {
-        "extreme_values": plausibility.extreme_value_counts(orders),
-        "extreme_value_orders": plausibility.extreme_value_orders(orders),
-    }
-    return Workspace(spark, output_dir).write_all(sections)["extreme_values"]
+    with cached(orders.select("dataset", *plausibility.OFFENDER_COLUMNS, *plausibility.UPPER_LIMITS)) as amounts:
+        sections = {
+            "extreme_values": plausibility.extreme_value_counts(amounts),
+            "extreme_value_orders": plausibility.extreme_value_orders(amounts),
+        }
+        return Workspace(spark, output_dir).write_all(sections)["extreme_values"]
 
 
 def causality_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count orders placed before signup or product launch. Writes the offenders of checks that have few."""
-    orders = _dated_orders(Tables(spark, data_dir))
-    sections = {
-        "causality_violations": plausibility.causality_counts(orders),
-        "causality_violation_orders": plausibility.causality_orders(orders),
-    }
-    return Workspace(spark, output_dir).write_all(sections)["causality_violations"]
-
-
-def _dated_orders(tables: Tables) -> DataFrame:
+    tables = Tables(spark, data_dir)
     raw = both_datasets(tables.labelled, tables.unlabelled)
     orders = with_customers(steps.kept_and_unlabelled(tables), tables.customers, ["signup_date"], keys_from=raw)
-    return with_products(orders, tables.products, ["launch_date"], keys_from=raw)
+    orders = with_products(orders, tables.products, ["launch_date"], keys_from=raw)
+    with cached(orders.select("dataset", *plausibility.OFFENDER_COLUMNS, "signup_date", "launch_date")) as dated:
+        sections = {
+            "causality_violations": plausibility.causality_counts(dated),
+            "causality_violation_orders": plausibility.causality_orders(dated),
+        }
+        return Workspace(spark, output_dir).write_all(sections)["causality_violations"]

@@ -1,6 +1,6 @@
 """Steps that several jobs begin with."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -42,12 +42,17 @@ def unlabelled_features(tables: Tables) -> DataFrame:
     return feature_rows(prepared(tables, "unlabelled"))
 
 
-def store_features(tables: Tables, workspace: Workspace, datasets: Sequence[str] = DATASETS) -> list[DataFrame]:
-    """Check that both datasets yield the same leak-free features, then store and return those asked for."""
-    orders = {dataset: prepared(tables, dataset) for dataset in DATASETS}
-    check_feature_tables(*map(feature_rows, orders.values()))
-    saves = [partial(artifacts.save_features, workspace, dataset, orders[dataset]) for dataset in datasets]
-    return concurrently(tables.spark, saves)
+def checked_datasets(tables: Tables) -> dict[str, DataFrame]:
+    """Both `prepared` datasets by name, after checking that they yield the same leak-free features."""
+    datasets = {dataset: prepared(tables, dataset) for dataset in DATASETS}
+    check_feature_tables(*map(feature_rows, datasets.values()))
+    return datasets
+
+
+def store_features(workspace: Workspace, datasets: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Store the features and quarantines of `prepared` datasets side by side, and return the features."""
+    saves = [partial(artifacts.save_features, workspace, name, orders) for name, orders in datasets.items()]
+    return concurrently(workspace.spark, saves)
 
 
 def ensure_reason_stats(tables: Tables, workspace: Workspace) -> None:

@@ -10,7 +10,7 @@ from boomerang.decisions.explain import REASON_COLUMNS, explain
 from boomerang.decisions.labels import LABEL_COLUMNS, with_labels
 from boomerang.errors import ModelError
 from boomerang.evaluation import monitoring
-from boomerang.models.encoding import fit_encoder
+from boomerang.models.encoding import Encoder, fit_encoder
 from boomerang.models.logistic import weight_report
 from boomerang.models.training import fit_logistic
 from boomerang.operators.features import FEATURES, PRODUCTION_FEATURES, TEXT_FEATURES
@@ -46,7 +46,10 @@ def rebuild_release(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     tables.require(*ORDER_INPUTS, "expected_keys")
-    steps.store_features(tables, workspace, [name for name in DATASETS if not artifacts.has_features(workspace, name)])
+    unfinished = [dataset for dataset in DATASETS if not artifacts.has_features(workspace, dataset)]
+    if unfinished:
+        prepared = steps.checked_datasets(tables)
+        steps.store_features(workspace, {dataset: prepared[dataset] for dataset in unfinished})
     labelled, unlabelled = (artifacts.load_features(workspace, dataset) for dataset in DATASETS)
     if not workspace.has(artifacts.REASON_STATS):
         artifacts.save_reason_stats(workspace, cohort_stats(labelled))
@@ -70,13 +73,13 @@ def build_reason_stats(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def fit_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaling statistics and category vocabularies of the production features."""
-    return fit_encoder(steps.labelled_features(Tables(spark, data_dir)), PRODUCTION_FEATURES).to_table(spark)
+    return _production_encoder(Tables(spark, data_dir)).to_table(spark)
 
 
 def encode_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabelled orders as model inputs, encoded with what the labelled orders taught."""
     tables = Tables(spark, data_dir)
-    encoder = fit_encoder(steps.labelled_features(tables), PRODUCTION_FEATURES)
+    encoder = _production_encoder(tables)
     return encoder.with_indicators(encoder.encode(steps.unlabelled_features(tables), keep=["order_id"]))
 
 
@@ -86,6 +89,11 @@ def coefficient_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return weight_report(fit_logistic(rows, FEATURES).to_terms(spark), TEXT_FEATURES)
 
 
+def _production_encoder(tables: Tables) -> Encoder:
+    with cached(steps.labelled_features(tables).select(*PRODUCTION_FEATURES)) as rows:
+        return fit_encoder(rows, PRODUCTION_FEATURES)
+
+
 def _publish_predictions(features: DataFrame, tables: Tables, workspace: Workspace) -> DataFrame:
     """Score with the stored model and write the predictions, unless they are unsound.
 

@@ -24,6 +24,11 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs reuse many plan fragments, and a cached class is already warm.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streaming state has one entry per order id, which outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates plan-building time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -60,7 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Name a folder on shared storage that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    return f"{shared_folder(spark).rstrip('/')}/boomerang-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -72,10 +77,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep `df` on the executors while the block runs. Lost partitions are recomputed."""
-    df.persist()
-    try:
+    """Keep `df` on the executors while the block runs. Lost partitions are recomputed.
+
+    A frame that the caller has already cached stays cached.
+    """
+    if df.is_cached:
         yield df
+        return
+    try:
+        yield df.persist()
     finally:
         df.unpersist()
 

@@ -26,7 +26,7 @@ def save_features(workspace: Workspace, dataset: str, prepared: DataFrame) -> Da
 
     The features come last, so `has_features` vouches for both tables.
     """
-    with cached(prepared.drop("delivery_note", "last_service_event_type", "pickup_scheduled_at")) as rows:
+    with cached(prepared) as rows:
         workspace.write(f"{dataset}_quarantine", quarantined_rows(rows))
         by_month = feature_rows(rows).withColumn("placed_month", month_label())
         workspace.write(f"{dataset}_features", by_month, partition_by=["placed_month"])

@@ -32,6 +32,9 @@ UNLABELLED_ORDERS: Schema = {
 
 LABELLED_ORDERS: Schema = {**UNLABELLED_ORDERS, "returned": "int"}
 
+# These are filled in after dispatch and give the outcome away.
+POST_DISPATCH_COLUMNS = ("last_service_event_type", "pickup_scheduled_at")
+
 # An order table may bring its value raw, already repaired, both ways or not at all.
 ORDER_VALUES: Schema = {"order_value_inr": "double", "order_value_inr_fixed": "double"}
 

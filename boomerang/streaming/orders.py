@@ -21,7 +21,7 @@ class MonthlyReturnRates:
     """Monthly counts in which a feed row stands only until another row with its order id arrives.
 
     Spark's state store keeps a few sums per order id. There is no watermark, since a copy may come
-    at any time; use the RocksDB state store for long histories. Subtracting a batch's own rows from the
+    at any time, so `build_session` keeps the state in RocksDB. Subtracting a batch's own rows from the
     updated sums gives the state before it, so a batch corrects the months without reading older orders.
     """
 

@@ -15,6 +15,8 @@ from boomerang.sources.workspace import Workspace
 BACKLOG_BATCHES = 3
 MAX_BATCH_BYTES = 256 << 30
 
+REPLAY_FILE_BYTES = 32 << 20
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -22,7 +24,7 @@ def read_stream(tables: Tables, name: str, workspace: Workspace, batches: int =
     """Stream a table under its declared schema.
 
     A folder of Parquet files is followed where it lies, so files added later arrive as new batches.
-    A single file cannot arrive bit by bit: it is replayed from a copy cut into `batches` files.
+    A single file cannot arrive bit by bit: it is replayed from a copy that is cut into `batches`.
     """
     spark, path = tables.spark, tables.path(name)
     reader = spark.readStream.schema(ddl(TABLES[name]))
@@ -30,10 +32,11 @@ def read_stream(tables: Tables, name: str, workspace: Workspace, batches: int =
         backlog = estimated_bytes(spark.read.schema(ddl(TABLES[name])).parquet(path))
         batch_bytes = min(backlog // batches, MAX_BATCH_BYTES) or MAX_BATCH_BYTES
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
-    replay = f"replay_{name}"
+    replay, rows = f"replay_{name}", tables.read(name)
+    files_per_batch = 1 + estimated_bytes(rows) // (batches * REPLAY_FILE_BYTES)
     if not workspace.has(replay):
-        workspace.write(replay, tables.read(name).repartition(batches))
-    return reader.option("maxFilesPerTrigger", 1).parquet(workspace.path(replay))
+        workspace.write(replay, rows.repartition(batches * files_per_batch))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(workspace.path(replay))
 
 
 def start(

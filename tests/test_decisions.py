@@ -180,7 +180,8 @@ def test_reasons_are_the_evidence_sentences_with_both_rates_and_counts(spark, ro
     for row in records(jobs.reason_evidence(spark, rough_dir)):
         sentences[row["order_id"], row["reason_group"]] = row["sentence"]
         for side in ("cohort", "compared"):
-            assert f"{100 * row[f'{side}_rate']:.1f}% of {row[f'{side}_count']} " in row["sentence"]
+            assert f" {100 * row[f'{side}_rate']:.1f}% " in row["sentence"]
+            assert f" {row[f'{side}_count']} " in row["sentence"]
     for row in records(jobs.explain_orders(spark, rough_dir)):
         for side in ("up", "down"):
             groups = filter(None, row[f"groups_{side}"].split(","))
