@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from boomerang import plans
 from boomerang.errors import BoomerangError
@@ -53,9 +54,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         result = args.job(spark, args.data, **outputs)
         if args.output:
+            result = _without_lists(result) if args.format == "csv" else result
             result = Workspace(spark, args.output).write(f"results/{args.job.__name__}", result, args.format)
         result.show(args.show, truncate=60)
     except BoomerangError as error:
         print(f"boomerang: {error}", file=sys.stderr)
         return 1
     return 0
+
+
+def _without_lists(df: DataFrame) -> DataFrame:
+    """CSV has no lists, so they are written as JSON text."""
+    return df.withColumns({name: F.to_json(name) for name, data_type in df.dtypes if data_type.startswith("array")})

@@ -12,11 +12,11 @@ from boomerang.evaluation.metrics import RANKING_METRICS, evaluate, metric_colum
 from boomerang.functions.literals import literal, literal_table
 from boomerang.functions.numbers import cap, round_half_even
 from boomerang.functions.times import Period, month_label
-from boomerang.models.boosted import MAX_ROUNDS, fit_boosted, fit_challengers
+from boomerang.models.boosted import MAX_ROUNDS, fit_boosted, trace_early_stopping
 from boomerang.models.logistic import score_by_model
 from boomerang.models.training import Recipe, fit_logistic_models, require_model
 from boomerang.operators.features import FEATURES, HISTORY_FEATURES, PRODUCTION_FEATURES, SIGNUP_FEATURES
-from boomerang.operators.reports import across, report_sized, stack, unfold, union_all
+from boomerang.operators.reports import across, report_sized, unfold, union_all
 from boomerang.session import concurrently
 from boomerang.settings import BACKTEST_PERIOD, CALL_THRESHOLD, FIT_PERIOD, VALIDATION_PERIOD
 
@@ -203,15 +203,15 @@ def boosted_ablation(
     rows: DataFrame, ablations: Mapping[str, Sequence[str]] = BOOSTED_ABLATIONS, max_rounds: int = MAX_ROUNDS
 ) -> DataFrame:
     """Validation quality of the challenger without each feature group, against the full model."""
-    experiments = _remaining_features(ablations)
-    models = fit_challengers(rows, list(experiments.values()), max_rounds)
-    scored = {
-        name: model.score(rows.where(VALIDATION_PERIOD.contains())).selectExpr(
-            f"{len(features)} AS feature_count", f"{model.rounds} AS rounds", "score", "returned"
-        )
-        for (name, features), model in zip(experiments.items(), models)
-    }
-    return _against_full(stack("experiment", **scored), ["feature_count", "rounds"])
+    rounds = trace_early_stopping(rows, FEATURES, max_rounds=max_rounds).rounds
+
+    def score_experiment(name: str, features: Sequence[str]) -> DataFrame:
+        model = fit_boosted(rows.where(FIT_PERIOD.contains()), features, rounds)
+        details = {"experiment": F.lit(name), "feature_count": F.lit(len(features)), "rounds": F.lit(rounds)}
+        return model.score(rows.where(VALIDATION_PERIOD.contains())).withColumns(details)
+
+    experiments = [partial(score_experiment, *experiment) for experiment in _remaining_features(ablations).items()]
+    return _against_full(union_all(concurrently(rows.sparkSession, experiments)), ["feature_count", "rounds"])
 
 
 def _remaining_features(ablations: Mapping[str, Sequence[str]]) -> dict[str, tuple[str, ...]]:

@@ -29,8 +29,9 @@ def lookup(
     A dimension within the session's broadcast threshold is broadcast by Spark. Beyond it both sides
     are shuffled, and the rows of hot or null keys are salted over many tasks. Hot keys are sought
     in `keys_from`, which may be any cheaper table with about the same keys as `facts`.
+    A stream cannot be sampled, so salting one means calling this on each micro-batch.
     """
-    if fits_broadcast(dimension):
+    if facts.isStreaming or fits_broadcast(dimension):
         return facts.join(dimension, key, how)
     if fits_broadcast(facts):
         return facts.join(dimension.join(facts.select(key), key, "left_semi"), key, how)

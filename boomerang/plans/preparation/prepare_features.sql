@@ -1,2 +1,3 @@
 -- uses: orders_with_features
-SELECT * EXCLUDE (customer_id, sku, source) FROM orders_with_features WHERE COLUMNS(* EXCLUDE (returned)) IS NOT NULL
+SELECT * FROM (SELECT * EXCLUDE (customer_id, sku, source) FROM orders_with_features)
+WHERE COLUMNS(* EXCLUDE (returned)) IS NOT NULL

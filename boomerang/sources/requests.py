@@ -16,7 +16,7 @@ ID_FIELDS = ("order_id", "customer_id", "sku")
 OPTIONAL_FIELDS = ("order_id",)
 REQUIRED_FIELDS = tuple(name for name in REQUEST_FIELDS if name not in OPTIONAL_FIELDS)
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
 # The steps that read a JSON value as each type. A value that does not fit becomes null.
 READERS: Mapping[str, Sequence[Callable[[Column], Column]]] = {
@@ -33,9 +33,7 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     A field is invalid if it is there but is not of its type: text must be a JSON string, and numbers
     may also come as decimal strings. After a malformed body everything is null. No body raises an error.
     """
-    objects = evaluated_once(spread(requests), {"_items": _with_seal(F.col("body"))}).withColumn(
-        "_object", F.expr("if(get(_items, 1).seal = string(xxhash64(body)), get(_items, 0), NULL)")
-    )
+    objects = _with_object(spread(requests))
     # The fields of one type are read as one array, so each reader appears in the plan only once.
     fields_by_type = {kind: [name for name in REQUEST_FIELDS if REQUEST_FIELDS[name] == kind] for kind in READERS}
     values = objects.withColumns(
@@ -70,13 +68,18 @@ def peek_ids(requests: DataFrame) -> DataFrame:
     return requests.select(*(F.get_json_object("body", f"$.{name}").alias(name) for name in ID_FIELDS))
 
 
-def _with_seal(body: Column) -> Column:
-    """Parse the body as the first item of a list whose second item holds the body's own hash.
+def _with_object(requests: DataFrame) -> DataFrame:
+    """Add `_object`, the request fields of a body that is exactly one JSON object, or else null.
 
-    Spark's JSON parser stops after the first value and would accept trailing text. The hash is only
-    found in second place if the whole body was exactly one value. Fields are parsed as variants, which
-    keep their JSON type and tell a field that is null from one that is absent.
+    Fields are variants, which keep their JSON type and tell a null from an absent field. Spark's parser
+    stops after the first value and would accept trailing text. So the body is parsed in a list between
+    two seals with its own hash, which it cannot contain: both are in place only if it was one whole value.
     """
     fields = ", ".join(f"{name} variant" for name in REQUEST_FIELDS)
-    listed = F.concat(F.lit("["), body, F.lit(',{"seal":"'), F.xxhash64(body).cast("string"), F.lit('"}]'))
-    return F.from_json(listed, f"array<struct<{fields}, seal string>>", STRICT_JSON)
+    seal = F.xxhash64("body").cast("string")
+    seal_item = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
+    sealed = F.concat(F.lit('{"items":['), F.concat_ws(",", seal_item, "body", seal_item), F.lit("]}"))
+    parsed = F.from_json(sealed, f"items array<struct<{fields}, seal string>>, damaged string", STRICT_JSON)
+    before, request, after = (F.get("_json.items", place) for place in range(3))
+    is_whole = F.isnull("_json.damaged") & (before.seal == seal) & (after.seal == seal)
+    return evaluated_once(requests, {"_json": parsed}).withColumn("_object", F.when(is_whole, request))

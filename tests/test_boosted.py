@@ -48,26 +48,32 @@ def test_the_challenger_ranks_nearly_as_well_as_the_logistic_model(spark):
     assert brute_force.roc_auc(scores["returned"], scores["score"]) > logistic - 0.05
 
 
-def test_cutting_a_model_back_equals_training_fewer_trees_on_any_layout(rows, model):
+def test_the_trees_do_not_depend_on_the_layout_of_the_rows(rows, model):
     reordered = rows.where(FIT_PERIOD.contains()).repartition(5)
-    assert_same_rows(model.first(2).score(rows), boosted.fit_boosted(reordered, FEATURES, 2).score(rows))
+    assert_same_rows(boosted.fit_boosted(reordered, FEATURES, 4).score(rows), model.score(rows))
 
 
-def test_the_loss_curve_is_the_log_loss_of_each_shorter_model(rows, model):
+def test_the_loss_curve_is_the_log_loss_of_each_shorter_fit(rows, model):
     validation = rows.where(VALIDATION_PERIOD.contains())
-    scored = [model.first(count).score(validation).toPandas() for count in (1, 4)]
+    shorter = boosted.fit_boosted(rows.where(FIT_PERIOD.contains()), FEATURES, 2)
+    scored = [fitted.score(validation).toPandas() for fitted in (shorter, model)]
     wanted = [brute_force.log_loss(frame["returned"], frame["score"]) for frame in scored]
-    assert model.loss_by_round(validation)[::3] == pytest.approx(wanted)
+    assert model.loss_by_round(validation)[1::2] == pytest.approx(wanted)
+
+
+def test_a_short_fit_that_is_still_improving_is_followed_by_the_long_one(rows, monkeypatch):
+    monkeypatch.setattr(boosted, "SHORT_FIT_ROUNDS", 1)
+    assert len(boosted.trace_early_stopping(rows, FEATURES, max_rounds=3).losses) == 3
 
 
 def test_a_stored_model_scores_unseen_categories_like_the_original(spark, rows, model, tmp_path):
     with pytest.raises(MissingInputError):
         artifacts.load_challenger(spark, f"{tmp_path}/challenger")
-    artifacts.save_challenger(model.first(3), f"{tmp_path}/challenger")
+    artifacts.save_challenger(model, f"{tmp_path}/challenger")
     unseen = rows.withColumn("payment_mode", F.lit("barter"))
     reloaded = artifacts.load_challenger(spark, f"{tmp_path}/challenger").score(unseen)
     assert reloaded.where("score BETWEEN 0 AND 1").count() == rows.count()
-    assert_same_rows(reloaded, model.first(3).score(unseen))
+    assert_same_rows(reloaded, model.score(unseen))
 
 
 def test_training_needs_both_outcomes(rows):

@@ -1,5 +1,8 @@
 """Every job whose result SQL can state, against that SQL."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from boomerang.cli import find_jobs
@@ -27,14 +30,21 @@ def check(spark, job: str, data_dir: str) -> None:
     assert_same_rows(result.select(wanted.column_names) if job in PARTLY_STATED else result, wanted)
 
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_sql_on_rough_tables(spark, rough_dir, job):
-    check(spark, job, rough_dir)
+@pytest.fixture(scope="class")
+def running_checks(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """Start all selected checks of the class side by side: on small tables a job mostly waits."""
+    selected = (item.callspec.params for item in request.session.items if item.cls is request.cls)
+    cases = [(params["job"], params["tables"]) for params in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(job, tables): pool.submit(check, spark, job, request.getfixturevalue(tables)) for job, tables in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_sql_on_empty_tables(spark, empty_dir, job):
-    check(spark, job, empty_dir)
+class TestEveryStatedJob:
+    @pytest.mark.parametrize("job", STATEMENTS)
+    @pytest.mark.parametrize("tables", ["rough_dir", "empty_dir"])
+    def test_job_matches_sql(self, running_checks, job, tables):
+        running_checks[job, tables].result()
 
 
 @pytest.mark.parametrize(

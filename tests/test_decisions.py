@@ -1,6 +1,7 @@
 """Parsing, judging and explaining. All request bodies here, broken or not, are made up for the tests."""
 
 import json
+import random
 from datetime import datetime
 
 import pandas as pd
@@ -56,6 +57,28 @@ def test_only_one_whole_json_object_is_well_formed(spark):
         assert {row[name] for name in (*REQUIRED_FIELDS, "order_id", "missing_fields", "invalid_fields")} == {None}
 
 
+def test_randomly_damaged_bodies_are_judged_like_a_strict_parser_judges_them(spark):
+    chance = random.Random(4)
+    pieces = [*'{}[]",:\\ \n0.-e', "", "null", "NaN", '"qty":', '{"a":1,"a":2}', '[{"a":{"b":1,"b":2}}]']
+
+    def damage(body: str) -> str:
+        start = chance.randrange(len(body) + 1)
+        return body[:start] + chance.choice(pieces) + body[start + chance.randrange(4) :]
+
+    def sent_fields(body: str) -> dict | None:
+        try:
+            value = json.loads(body, parse_constant=int)
+        except ValueError:
+            return None
+        return value if isinstance(value, dict) else None
+
+    bodies = [damage(GOOD) for _ in range(6000)] + [damage(damage(GOOD)) for _ in range(6000)]
+    for row in records(parse_bodies(as_requests(spark, bodies))):
+        sent = sent_fields(row["body"])
+        missing = None if sent is None else ",".join(name for name in REQUIRED_FIELDS if name not in sent)
+        assert (row["well_formed"], row["missing_fields"]) == (sent is not None, missing), row["body"]
+
+
 def test_fields_are_read_strictly_by_type(spark):
     cases = [
         ("qty", 2.0, 2),
