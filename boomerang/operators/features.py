@@ -133,14 +133,18 @@ def add_features(orders: DataFrame, repair_places: int | None = None) -> DataFra
     )
 
 
-def prepare_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def prepare_orders(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, period: Period | None = None
+) -> DataFrame:
     """Raw orders with all features added, ready for `feature_rows` and `quarantined_rows`.
 
-    Notes and post-dispatch columns are dropped, and labelled orders lose their feed copies. A lookup
-    is skipped if its columns are already there.
+    Notes and post-dispatch columns are dropped, and labelled orders lose their feed copies. A `period`
+    applies after that, since a copy may bear another date, and before the lookups. A lookup is skipped
+    if its columns are already there.
     """
     orders = orders.drop("delivery_note", *POST_DISPATCH_COLUMNS)
-    prepared = spread(drop_feed_copies(orders) if "returned" in orders.columns else orders)
+    kept = drop_feed_copies(orders) if "returned" in orders.columns else orders
+    prepared = spread(kept if period is None else kept.where(period.contains()))
     if not set(CUSTOMER_ATTRIBUTES) <= set(orders.columns):
         prepared = with_customers(prepared, customers, keys_from=orders)
     if not set(PRODUCT_ATTRIBUTES) <= set(orders.columns):
@@ -171,9 +175,11 @@ def lacks_feature() -> Column:
     return F.expr(" OR ".join(map(_is_null, NULLABLE_FEATURES)))
 
 
-def order_features(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def order_features(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, period: Period | None = None
+) -> DataFrame:
     """Go from raw orders to their complete feature rows."""
-    return feature_rows(prepare_orders(orders, customers, products))
+    return feature_rows(prepare_orders(orders, customers, products, period))
 
 
 def check_no_leaks(features: Sequence[str]) -> None:

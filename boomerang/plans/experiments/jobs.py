@@ -13,14 +13,14 @@ from boomerang.evaluation import bootstrap, calibration, lift, metrics, monitori
 from boomerang.functions.numbers import round_half_even
 from boomerang.models import experiments
 from boomerang.models.boosted import MAX_ROUNDS, fit_challenger, trace_early_stopping
+from boomerang.models.contest import SCORE_COLUMNS, run_contest
 from boomerang.models.importance import logistic_importance, permutation_importance
-from boomerang.models.training import fit_logistic
 from boomerang.operators.dedupe import drop_feed_copies
 from boomerang.operators.features import FEATURES
 from boomerang.operators.reports import union_all
 from boomerang.plans import steps
-from boomerang.session import concurrently, materialize
-from boomerang.settings import FIT_PERIOD, VALIDATION_PERIOD
+from boomerang.session import cached, concurrently, materialize
+from boomerang.settings import VALIDATION_PERIOD
 from boomerang.sources import artifacts
 from boomerang.sources.tables import Tables
 from boomerang.sources.workspace import Workspace
@@ -36,39 +36,19 @@ def compare_models(
     Writes the validation scores, lift tables and bootstrap intervals of both trained models, and the
     challenger's calibration and slice reports.
     """
-    rows, workspace = _features(spark, data_dir), Workspace(spark, output_dir)
-    fit_rows, return_rate = rows.where(FIT_PERIOD.contains()).selectExpr("count(*)", "avg(returned)").first()
-    fits = [partial(fit_logistic, rows, FEATURES, FIT_PERIOD.end), partial(fit_challenger, rows, FEATURES, max_rounds)]
-    logistic, boosted = concurrently(spark, fits)
-    validation = rows.where(VALIDATION_PERIOD.contains()).withColumn("baseline_score", F.lit(return_rate))
-    validation = logistic.score(validation).withColumnRenamed("score", "logistic_score")
-    validation = boosted.score(validation).withColumnRenamed("score", "boosted_score")
-    score_columns = {model: f"{model}_score" for model in ("baseline", "logistic", "boosted")}
-    exact = materialize(validation.select("order_id", "returned", *score_columns.values(), *metrics.SLICE_COLUMNS))
-
-    rounded = exact.withColumns({name: round_half_even(F.col(name), 6) for name in score_columns.values()})
-    trained = metrics.by_model(rounded, score_columns).where("model != 'baseline'")
+    contest = run_contest(_features(spark, data_dir), max_rounds)
+    scores = contest.stored_scores()
+    trained = metrics.by_model(scores, SCORE_COLUMNS).where("model != 'baseline'")
     challenger = trained.where("model = 'boosted'")
-
-    def comparison() -> DataFrame:
-        measured = ["order_count", "return_count", *metrics.QUALITY_METRICS]
-        return metrics.evaluate(metrics.by_model(exact, score_columns), ["model"], measured).selectExpr(
-            "model",
-            f"{fit_rows}L AS fit_rows",
-            "order_count AS validation_rows",
-            "return_count AS validation_returns",
-            *metrics.QUALITY_METRICS,
-        )
-
     sections = {
+        "model_comparison": contest.quality,
+        "validation_scores": scores.drop(*metrics.SLICE_COLUMNS),
         "validation_intervals": lambda: bootstrap.metric_intervals(trained),
         "validation_lift": lambda: lift.lift_at(trained),
-        "validation_scores": rounded.drop(*metrics.SLICE_COLUMNS),
         "boosted_calibration": lambda: calibration.calibration_bins(challenger),
         "boosted_slices": lambda: metrics.evaluate_slices(challenger, ["model"]),
-        "model_comparison": comparison,
     }
-    return workspace.write_all(sections)["model_comparison"]
+    return Workspace(spark, output_dir).write_all(sections)["model_comparison"]
 
 
 def pick_boosting_rounds(spark: SparkSession, data_dir: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -133,16 +113,18 @@ def diagnose_extreme_history(spark: SparkSession, data_dir: str, output_dir: str
     Writes the history distributions, the heavy-returner cohorts, and the share and profiles of very high scores.
     """
     tables = Tables(spark, data_dir)
-    orders, past, current = steps.kept_and_unlabelled(tables), tables.past_scores, tables.current_scores
-    sections = {
-        "capped_backtests": lambda: experiments.capped_history_backtest(materialize(steps.labelled_features(tables))),
-        "prior_returns_distribution": lambda: drift.prior_return_levels(orders),
-        "prior_orders_tail": lambda: drift.prior_order_tail(orders),
-        "heavy_returner_cohorts": lambda: drift.heavy_returners(orders),
-        "high_score_share": lambda: monitoring.high_score_shares(past, current),
-        "highest_scores": lambda: monitoring.extreme_profiles(current, steps.unlabelled_features(tables), lowest=0),
-    }
-    return Workspace(spark, output_dir).write_all(sections)["capped_backtests"]
+    past, current = tables.past_scores, tables.current_scores
+    history = ["dataset", "customer_prior_orders", "customer_prior_returns", "returned"]
+    with cached(steps.kept_and_unlabelled(tables).select(history)) as orders:
+        sections = {
+            "capped_backtests": lambda: experiments.capped_history_backtest(_features(spark, data_dir)),
+            "prior_returns_distribution": lambda: drift.prior_return_levels(orders),
+            "prior_orders_tail": lambda: drift.prior_order_tail(orders),
+            "heavy_returner_cohorts": lambda: drift.heavy_returners(orders),
+            "high_score_share": lambda: monitoring.high_score_shares(past, current),
+            "highest_scores": lambda: monitoring.extreme_profiles(current, steps.unlabelled_features(tables), lowest=0),
+        }
+        return Workspace(spark, output_dir).write_all(sections)["capped_backtests"]
 
 
 def ablate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +149,7 @@ def permutation_importance_deployed(spark: SparkSession, data_dir: str) -> DataF
     """How much the deployed model relies on each feature, by the validation ROC-AUC lost when it is shuffled."""
     tables = Tables(spark, data_dir)
     model = artifacts.load_deployed_model(tables)
-    validation = materialize(steps.labelled_features(tables).where(VALIDATION_PERIOD.contains()))
+    validation = materialize(steps.labelled_features(tables, VALIDATION_PERIOD))
     return logistic_importance(validation, model)
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 
 from boomerang.audit.datasets import DATASETS, both_datasets
 from boomerang.decisions.cohorts import cohort_stats
+from boomerang.functions.times import Period
 from boomerang.operators.dedupe import drop_feed_copies
 from boomerang.operators.enrich import with_customers
-from boomerang.operators.features import check_feature_tables, feature_rows, prepare_orders
+from boomerang.operators.features import check_feature_tables, feature_rows, order_features, prepare_orders
 from boomerang.session import concurrently
 from boomerang.sources import artifacts
 from boomerang.sources.tables import Tables
@@ -32,14 +33,14 @@ def prepared(tables: Tables, dataset: str) -> DataFrame:
     return prepare_orders(orders, tables.customers, tables.products)
 
 
-def labelled_features(tables: Tables) -> DataFrame:
-    """The complete feature rows of the deduplicated labelled orders."""
-    return feature_rows(prepared(tables, "labelled"))
+def labelled_features(tables: Tables, period: Period | None = None) -> DataFrame:
+    """The complete feature rows of the deduplicated labelled orders, or of those placed in a period."""
+    return order_features(tables.labelled, tables.customers, tables.products, period)
 
 
 def unlabelled_features(tables: Tables) -> DataFrame:
     """The complete feature rows of the orders to be scored."""
-    return feature_rows(prepared(tables, "unlabelled"))
+    return order_features(tables.unlabelled, tables.customers, tables.products)
 
 
 def checked_datasets(tables: Tables) -> dict[str, DataFrame]:

@@ -85,7 +85,7 @@ def encode_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coefficient_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardised weights and odds ratios of a model with all features, fitted on the fit period."""
-    rows = materialize(steps.labelled_features(Tables(spark, data_dir)).where(FIT_PERIOD.contains()))
+    rows = materialize(steps.labelled_features(Tables(spark, data_dir), FIT_PERIOD))
     return weight_report(fit_logistic(rows, FEATURES).to_terms(spark), TEXT_FEATURES)
 
 

@@ -88,4 +88,7 @@ def _conversion(column: str, stored: str, declared: str) -> str:
     if declared == "double":
         # Text exports spell a missing number NaN, which Spark would rank above every threshold.
         return f"nanvl(CAST({column} AS double), NULL) AS {column}"
+    if (stored, declared) == ("string", "int"):
+        # pandas writes 6.0 for 6 as soon as a column has a gap. A real fraction still fails the cast.
+        return f"CAST(regexp_replace({column}, '[.]0*$', '') AS int) AS {column}"
     return f"CAST({column} AS {declared}) AS {column}"

@@ -33,9 +33,9 @@ def parse_lines(spark, lines: list[str]) -> list[dict]:
 
 def test_csv_tables_keep_leading_zeros_padding_and_line_breaks(spark, tmp_path):
     note = ' ring "twice",\nthen wait '
-    lines = [",".join(ORDER), csv_line(delivery_note=note, discount_pct="NaN")]
+    lines = [",".join(ORDER), csv_line(delivery_note=note, discount_pct="NaN", qty="10.0")]
     (tmp_path / "labelled_orders.csv").write_text("\n".join(lines))
-    wanted = arrow_table("labelled_orders", [order(delivery_note=note, discount_pct=None)])
+    wanted = arrow_table("labelled_orders", [order(delivery_note=note, discount_pct=None, qty=10)])
     assert_same_rows(Tables(spark, tmp_path).labelled, wanted)
 
 
