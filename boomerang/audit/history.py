@@ -7,7 +7,7 @@ from boomerang.functions.numbers import ratio
 from boomerang.operators.features import HISTORY_FEATURES, smoothed_return_rate, split_name
 from boomerang.operators.ordered import running_totals
 from boomerang.operators.quantiles import average_rank
-from boomerang.operators.reports import unfold, union_all, with_empty_groups
+from boomerang.operators.reports import expand, union_all, with_empty_groups
 
 HISTORY_COLUMNS = (
     "customer_id",
@@ -102,15 +102,15 @@ def late_signups_by_membership(customer_orders: DataFrame) -> DataFrame:
     timing = F.expr(f"if({SIGNUP_AFTER_ORDER}, 'after_order', 'not_after') AS timing")
     counts = customer_orders.dropna(subset="shield_member").groupBy("shield_member", timing).count()
     memberships = counts.withColumn("membership", F.expr("explode(array(shield_member, 'Total'))"))
-    own_count = "if(signup_timing IN (timing, 'Total'), count, 0)"
+    grid = expand(memberships, signup_timing=["after_order", "not_after", "Total"])
     cells = (
-        unfold(memberships, ({"signup_timing": name} for name in ("after_order", "not_after", "Total")), keep=["*"])
+        with_empty_groups(grid, signup_timing=["Total"], membership=["Total"])
         .groupBy("signup_timing", "membership")
-        .agg(F.expr(f"sum({own_count}) AS order_count"))
+        .agg(F.expr("sum(if(signup_timing IN (timing, 'Total'), coalesce(count, 0), 0)) AS order_count"))
     )
     # At most three rows: a timing that no order has gets no line in the table.
-    occurring = cells.where("order_count > 0").select("signup_timing").distinct()
-    return cells.join(F.broadcast(occurring), "signup_timing", "left_semi")
+    lines = cells.where("order_count > 0 OR signup_timing = 'Total'").select("signup_timing").distinct()
+    return cells.join(F.broadcast(lines), "signup_timing", "left_semi")
 
 
 def membership_spans(customer_orders: DataFrame, customers: DataFrame) -> DataFrame:

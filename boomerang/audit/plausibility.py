@@ -31,6 +31,7 @@ def value_ratios(
     orders = with_products(both_datasets(labelled, unlabelled), products, ["list_price_inr"])
     other_months = F.when((F.col("dataset") == "labelled") & ~suspect.contains(), "other_months")
     rows = orders.withColumn("period", F.explode(F.array(month_label(), other_months))).dropna(subset="period")
+    rows = with_empty_groups(rows, dataset=["labelled"], period=["other_months"])
     ratios = quantiles.histogram(rows, ratio("order_value_inr", discounted_list_total()), ["dataset", "period"])
     statistics = {
         "mean_ratio": quantiles.mean(),

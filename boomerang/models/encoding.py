@@ -140,9 +140,9 @@ def collect_model_sized(df: DataFrame, models: int = 1) -> list[Row]:
 
 
 def _moments(rows: DataFrame, numeric: Sequence[str]) -> list[Row]:
-    """One row per value of `window`, with its rows and the moments of each feature."""
+    """One row per value of `window`, with its rows and each feature's sum, sum of squares and extremes."""
     moments = (
-        f"struct(avg({name}) AS mean, var_pop({name}) AS variance, min({name}) AS low, max({name}) AS high) AS {name}"
+        f"array(sum(double({name})), sum(double({name}) * {name}), min({name}), max({name})) AS {name}"
         for name in numeric
     )
     return sorted(rows.groupBy("window").agg(F.count("*").alias("row_count"), *map(F.expr, moments)).collect())
@@ -159,9 +159,11 @@ def _category_counts(rows: DataFrame, text: Sequence[str], window_count: int) ->
 def _pooled_scale(parts: Sequence[Row], feature: str) -> Scale:
     if not parts:
         return Scale(0.0, 1.0)
-    means, variances, lows, highs = np.array([part[feature] for part in parts], dtype=float).T
-    if lows.min() == highs.max():
+    sums, squares, lows, highs = np.array([part[feature] for part in parts], dtype=float).T
+    row_count, width = sum(part.row_count for part in parts), highs.max() - lows.min()
+    if width == 0:
         return Scale(float(lows[0]), 1.0)
-    sizes = [part.row_count for part in parts]
-    center = np.average(means, weights=sizes)
-    return Scale(float(center), math.sqrt(np.average(variances + (means - center) ** 2, weights=sizes)))
+    center = float(sums.sum() / row_count)
+    # The two extremes alone give the second variance, which keeps the result positive despite rounding.
+    variance = max(squares.sum() / row_count - center**2, width**2 / (2 * row_count))
+    return Scale(center, math.sqrt(variance))

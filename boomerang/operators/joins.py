@@ -26,10 +26,11 @@ def lookup(
 ) -> DataFrame:
     """Join `facts` to a `dimension` that has one row per key: left, inner, left_semi or left_anti.
 
-    A dimension within the session's broadcast threshold is broadcast by Spark. Beyond it both sides
-    are shuffled, and the rows of hot or null keys are salted over many tasks. Hot keys are sought
-    in `keys_from`, which may be any cheaper table with about the same keys as `facts`.
-    A stream cannot be sampled, so salting one means calling this on each micro-batch.
+    A dimension within the session's broadcast threshold is broadcast by Spark. If only the facts are
+    that small, as in a micro-batch, their keys first thin out the dimension. Otherwise both sides are
+    shuffled, and the rows of hot or null keys are salted over many tasks. Hot keys are sought in
+    `keys_from`, which may be any cheaper table with about the same keys as `facts`. A streaming frame
+    can be neither measured nor sampled and gets a plain join, so the streams call this per batch.
     """
     if facts.isStreaming or fits_broadcast(dimension):
         return facts.join(dimension, key, how)

@@ -13,5 +13,6 @@ SELECT dataset, period, count(ratio) AS ratio_count,
 FROM (
     FROM ratios
     UNION ALL SELECT dataset, 'other_months', ratio FROM ratios WHERE dataset = 'labelled' AND period != '2025-10'
+    UNION ALL SELECT 'labelled', 'other_months', NULL
 )
 GROUP BY dataset, period

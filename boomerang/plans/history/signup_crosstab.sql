@@ -7,7 +7,7 @@ WITH cells AS (
         FROM kept_orders JOIN customer_accounts USING (customer_id)
         WHERE shield_member IS NOT NULL
     )
-    GROUP BY CUBE (timing, shield_member) HAVING orders > 0
+    GROUP BY CUBE (timing, shield_member)
 ), grid AS (
     SELECT DISTINCT unnest(timings) AS signup_timing, membership
     FROM (SELECT list(signup_timing) OVER () AS timings, membership FROM cells)

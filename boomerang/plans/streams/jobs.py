@@ -12,6 +12,9 @@ from boomerang.streaming.orders import MonthlyReturnRates
 from boomerang.streaming.requests import DailyMonitor, DecisionLog, Deployment, LatestDecisions
 from boomerang.streaming.runner import read_stream
 
+# A failure while catching up repeats at most one of these steps.
+BATCHES = 3
+
 
 def decide_request_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer requests as they arrive, each exactly once, and return all answers so far.
@@ -22,7 +25,7 @@ def decide_request_stream(spark: SparkSession, data_dir: str, output_dir: str |
     deployment = _deployment(tables)
     steps.ensure_reason_stats(tables, workspace)
     answers = DecisionLog(workspace)
-    answers.start(read_stream(tables, "scoring_requests", workspace), deployment).awaitTermination()
+    answers.start(read_stream(tables, "scoring_requests", workspace, BATCHES), deployment).awaitTermination()
     return answers.read()
 
 
@@ -31,7 +34,7 @@ def stream_latest_decisions(spark: SparkSession, data_dir: str, output_dir: str
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     deployment = _deployment(tables)
     latest = LatestDecisions(workspace)
-    latest.start(read_stream(tables, "scoring_requests", workspace), deployment).awaitTermination()
+    latest.start(read_stream(tables, "scoring_requests", workspace, BATCHES), deployment).awaitTermination()
     return latest.read()
 
 
@@ -41,7 +44,7 @@ def stream_daily_decision_monitor(spark: SparkSession, data_dir: str, output_dir
     deployment = _deployment(tables)
     usual_share = tables.past_scores.agg(F.avg((F.col("score") >= CALL_THRESHOLD).cast("int"))).first()[0]
     monitor = DailyMonitor(workspace)
-    monitor.start(read_stream(tables, "scoring_requests", workspace), deployment).awaitTermination()
+    monitor.start(read_stream(tables, "scoring_requests", workspace, BATCHES), deployment).awaitTermination()
     return monitor.read(usual_share)
 
 
@@ -49,7 +52,7 @@ def stream_monthly_return_rate(spark: SparkSession, data_dir: str, output_dir: s
     """Keep deduplicated monthly return rates while copies of orders arrive late and in any order."""
     workspace = Workspace(spark, output_dir)
     rates = MonthlyReturnRates(workspace)
-    rates.start(read_stream(Tables(spark, data_dir), "labelled_orders", workspace)).awaitTermination()
+    rates.start(read_stream(Tables(spark, data_dir), "labelled_orders", workspace, BATCHES)).awaitTermination()
     return rates.read()
 
 

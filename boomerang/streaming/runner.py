@@ -11,26 +11,26 @@ from boomerang.sources.schemas import TABLES, ddl
 from boomerang.sources.tables import Tables
 from boomerang.sources.workspace import Workspace
 
-# A backlog is worked off in at least this many batches, none of them larger than the limit.
-BACKLOG_BATCHES = 3
 MAX_BATCH_BYTES = 256 << 30
-
 REPLAY_FILE_BYTES = 32 << 20
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def read_stream(tables: Tables, name: str, workspace: Workspace, batches: int = BACKLOG_BATCHES) -> DataFrame:
+def read_stream(tables: Tables, name: str, workspace: Workspace, batches: int = 1) -> DataFrame:
     """Stream a table under its declared schema.
 
     A folder of Parquet files is followed where it lies, so files added later arrive as new batches.
-    A single file cannot arrive bit by bit: it is replayed from a copy that is cut into `batches`.
+    A single file or a CSV table is replayed from a copy in the workspace. To catch up in smaller,
+    separately committed steps, `batches` limits each batch to that fraction of the table's present size.
     """
     spark, path = tables.spark, tables.path(name)
     reader = spark.readStream.schema(ddl(TABLES[name]))
     if path.endswith(".parquet") and Files(spark, path).is_folder(path):
-        backlog = estimated_bytes(spark.read.schema(ddl(TABLES[name])).parquet(path))
-        batch_bytes = min(backlog // batches, MAX_BATCH_BYTES) or MAX_BATCH_BYTES
+        batch_bytes = MAX_BATCH_BYTES
+        if batches > 1:
+            present = estimated_bytes(spark.read.schema(ddl(TABLES[name])).parquet(path))
+            batch_bytes = min(batch_bytes, present // batches + 1)
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
     replay, rows = f"replay_{name}", tables.read(name)
     files_per_batch = 1 + estimated_bytes(rows) // (batches * REPLAY_FILE_BYTES)

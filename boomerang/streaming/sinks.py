@@ -39,7 +39,7 @@ class UpsertTable:
 
     `merge` reduces any rows to one per key, whatever their order or grouping. A batch stores only
     its own changes, and readers merge them into the last snapshot. After `max_pending` such batches
-    the next one stores a new snapshot, so neither writing nor reading slows down as batches add up.
+    the next one stores a new snapshot, which bounds the number of parts that a reader has to merge.
     """
 
     def __init__(

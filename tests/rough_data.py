@@ -28,6 +28,8 @@ ODD_ORDERS = [
     {"payment_mode": ""},
     {"delivery_note": "Don't 'quote' CAFÉ ref_7 " * 40},
     {"customer_id": "c1", "sku": "P1 "},
+    # More categories than a lookup holds inline.
+    *({"sales_channel": f"kiosk {number}", "returned": number % 2} for number in range(70)),
 ]
 
 

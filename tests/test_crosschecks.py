@@ -47,6 +47,22 @@ class TestEveryStatedJob:
         running_checks[job, tables].result()
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "sample_notes",
+        "approx_frequent_words",
+        "approx_ranking_metrics",
+        "bootstrap_metrics",
+        "backtest_logistic",
+        "permutation_importance_deployed",
+        "decide_request_stream",
+    ],
+)
+def test_job_without_sql_returns_nothing_from_empty_tables(spark, empty_dir, job):
+    assert JOBS[job](spark, empty_dir).collect() == []
+
+
 @pytest.mark.parametrize(
     "job",
     [
