@@ -64,6 +64,15 @@ class OrderHistory:
         upserts = self._upserts().drop("line_id")
         return lookup(base, upserts.select("order_id"), "order_id", "left_anti").unionByName(upserts)
 
+    def compact(self) -> None:
+        """Fold the upserts into a new base, for when they have grown large. Their lines are then forgotten.
+
+        Stopping halfway is harmless: applied to the new base once more, the upserts change no order.
+        """
+        if self._workspace.has(UPSERTS):
+            self.start(self.read())
+            self._workspace.write(UPSERTS, self._upserts().limit(0))
+
     def _base(self) -> DataFrame:
         return self._workspace.read(BASE, ddl(LABELLED_ORDERS))
 

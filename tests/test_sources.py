@@ -146,6 +146,15 @@ def test_merging_in_batches_or_again_gives_the_same_history(spark, sample_dir, t
     assert_same_rows(jobs.merge_order_exports(spark, sample_dir, tmp_path), wanted)
 
 
+def test_compacting_keeps_the_orders_even_if_all_lines_come_again(spark, sample_dir, tmp_path):
+    jobs.merge_order_exports(spark, sample_dir, tmp_path)
+    history = OrderHistory(Workspace(spark, tmp_path))
+    history.compact()
+    wanted = expected("merge_order_exports", sample_dir).drop_columns("merge_action")
+    assert_same_rows(history.read().where("merge_action = 'unchanged'").drop("merge_action"), wanted)
+    assert_same_rows(jobs.merge_order_exports(spark, sample_dir, tmp_path).drop("merge_action"), wanted)
+
+
 def test_the_command_line_runs_a_job_and_stores_its_result(spark, sample_dir, tmp_path, capsys):
     assert cli.main(["dedupe_effect", "--data", sample_dir, "--output", str(tmp_path)]) == 0
     assert "dropped" in capsys.readouterr().out
