@@ -1,6 +1,5 @@
 """The Spark session, and the few execution aids that jobs share."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -10,8 +9,6 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from boomerang.errors import BoomerangError
-
 T = TypeVar("T")
 
 SESSION_SETTINGS = {
@@ -52,14 +49,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and make sure Spark checkpoints there.
 
-    It is `spark.checkpoint.dir`. Only a single-machine session may leave that unset.
+    It is `spark.checkpoint.dir`, or else `_scratch` in the session's warehouse.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise BoomerangError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="boomerang-")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -13,7 +13,7 @@ CSV_OPTIONS = {
 
 
 class Files:
-    """Read-only access to the file system that holds `root`."""
+    """Access to the file system that holds `root`. Nothing is ever overwritten or removed."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -32,3 +32,12 @@ class Files:
         if not self.is_folder(folder):
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
+
+    def create(self, path: str, content: bytes) -> str:
+        """Write a small file that does not exist yet, and return its full URI."""
+        stream = self._system.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return self._system.makeQualified(self._path(path)).toUri().toString()
