@@ -4,19 +4,21 @@ The texts of a batch are laid end to end as bytes or words. `offsets` says where
 one more entry for the end of the last.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Working arrays take some tens of bytes per byte of text, so batches are handled in chunks of this size.
-CHUNK_BYTES = 1 << 19
+# Working arrays take some tens of bytes per byte of text. In chunks of this size they stay in the processor's cache.
+CHUNK_BYTES = 1 << 16
 CHUNK_ROWS = 1 << 12
 
 # Odd multipliers with well-spread bits, from the SplitMix64 generator.
 MULTIPLIERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9))
 
+BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
+
 
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut rows into runs of at most `max_bytes` and `CHUNK_ROWS`. A longer text stays whole, in a run of its own."""
@@ -59,6 +61,23 @@ def count_per_row(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(flags), offsets))
 
 
+def sum_per_row(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each row's whole numbers."""
+    return np.diff(offsets_of(values)[offsets])
+
+
+def byte_histograms(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How often each row holds each of the 256 byte values."""
+    n_rows = len(offsets) - 1
+    cells = np.repeat(256 * np.arange(n_rows), np.diff(offsets)) + data
+    return np.bincount(cells, minlength=256 * n_rows).reshape(n_rows, 256)
+
+
+def bit_counts(planes: Iterable[np.ndarray], offsets: np.ndarray) -> np.ndarray:
+    """How often each bit is set in each row, for values given as planes of bytes from the lowest up."""
+    return np.hstack([byte_histograms(plane, offsets) @ BITS_OF_BYTE for plane in planes])
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenation of `arange(start, start + length)` over all pairs."""
     offsets = offsets_of(lengths)

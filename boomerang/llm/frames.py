@@ -19,6 +19,7 @@ from boomerang.sources.files import Files
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 DOCUMENT_KEY = ["id", "variant"]
 LAST_ID = (1 << 63) - 1
+UNDETERMINED = "und"
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -72,6 +73,11 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit("")))
 
 
+def language() -> Column:
+    """The `lang` column, where documents without one form a language of their own."""
+    return F.coalesce("lang", F.lit(UNDETERMINED))
+
+
 def whole_row() -> Column:
     """All columns as one struct, `row`, in which they cannot clash with an operator's working columns."""
     return F.struct("*").alias("row")
@@ -103,15 +109,15 @@ class KeyedCorpus:
 
     @classmethod
     def of(cls, docs: DataFrame) -> "KeyedCorpus":
-        """`rows` has the key, `text` and `row` of every input row, and `documents` each key and text once.
+        """`rows` has the key, `text` and `row` of every input row, and `documents` one such row per key.
 
-        Only the ids are shuffled, and the texts of ids that repeat.
+        Only the ids are shuffled, and the rows whose id repeats.
         """
         identifier = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id")
         rows = docs.select(identifier, F.coalesce("text", F.lit("")).alias("text"), whole_row())
         repeated = stage(rows.groupBy("id").count().where("count > 1"))
-        marked = lookup(rows, repeated, "id")
-        variant = F.expr("if(count IS NULL, 0, xxhash64(text))").alias("variant")
-        single = marked.where("count IS NULL").select("id", variant, "text")
-        several = marked.where("count IS NOT NULL").select("id", variant, "text").distinct()
-        return cls(marked.select("id", variant, "text", "row"), single.unionByName(several))
+        marked = lookup(rows, repeated, "id").withColumn("variant", F.expr("if(count IS NULL, 0, xxhash64(text))"))
+        single = marked.where("count IS NULL").drop("count")
+        several = marked.where("count IS NOT NULL").groupBy(*DOCUMENT_KEY, "text")
+        chosen = several.agg(F.min_by("row", F.to_json("row")).alias("row"))
+        return cls(marked.drop("count"), single.unionByName(chosen))
