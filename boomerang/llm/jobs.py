@@ -1,21 +1,103 @@
 """Each operator applied to a whole table with its production settings, reporting digests in place of texts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boomerang.llm.decontamination import find_contamination
+from boomerang.llm.language_id import fit_language_filters, identify_languages
+from boomerang.llm.packing import pack_pieces
+from boomerang.llm.personal_data import DETECTORS, find_personal_data
+from boomerang.llm.quality_ranker import classify_quality
+from boomerang.llm.quality_rules import apply_quality_rules
+from boomerang.llm.simhash import near_duplicate_groups
 from boomerang.llm.substring_dedup import remove_repeated_passages
 from boomerang.llm.suffix_dedup import remove_repeated_bytes
 from boomerang.llm.tables import read_table
+from boomerang.llm.text_stats import STATISTICS
+from boomerang.llm.tokenization import cut_pieces, tokenizer_file
+from boomerang.llm.url_filter import Rule, filter_urls, judge_content
+
+TOKENIZER = "byte_bpe_50k.json"
+QUALITY_THRESHOLD = 0.3
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what is left of each document once passages of 20 words that occurred earlier are removed."""
-    deduped = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    deduped = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return deduped.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page's URL, by the rules or else by how its host's pages have turned out."""
+    pages = read_table(spark, data_dir, "pages")
+    return filter_urls(pages.select("page_id", "url"), judge_content(pages), URL_RULES).drop("url")
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Lay out all documents in sequences of 2,048 tokens, and report each piece's place and checksum."""
+    pieces = cut_pieces(read_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER, tokenizer_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the documents that hold 13 consecutive words of a benchmark item, with up to two of them changed."""
+    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "contaminated", F.size("item_ids").alias("n_items"), "n_overlap_tokens")
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what is left of each document once every 400-byte string that occurs twice is removed everywhere."""
-    deduped = remove_repeated_bytes(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    deduped = remove_repeated_bytes(read_table(spark, data_dir, "documents"))
     n_spans = F.size("removed_spans").cast("long").alias("n_spans")
     return deduped.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality. A fifth of the labels is held out, so that the scores can be checked."""
+    held_out = _in_fold(0, of=5)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = classify_quality(read_table(spark, data_dir, "documents"), labels, QUALITY_THRESHOLD)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's plainly written identifiers, and list their spans together with the disguised ones."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    plain = "filter(spans, span -> NOT span.disguised)"
+    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter({plain}, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in DETECTORS),
+        f"sha2({listed.format(plain)}, 256) AS base_sha256",
+        f"{listed.format('spans')} AS spans",
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language. A quarter is held out from training, so that the predictions can be checked."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    predicted = identify_languages(docs, fit_language_filters(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each document by its length, its repetitions, and its perplexity under a model of its language."""
+    judged = apply_quality_rules(read_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "perplexity", "band")
+
+
+def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose fingerprints over four-word shingles are linked by steps of at most four bits."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a row's `doc_id` falls in this fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
