@@ -10,13 +10,14 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from boomerang.errors import ModelError
-from boomerang.functions.literals import literal_table
 from boomerang.functions.numbers import sql_double
-from boomerang.operators.joins import Dictionary, translate
+from boomerang.operators.joins import Dictionary, lookup, translate
+from boomerang.operators.ordered import running_totals
+from boomerang.operators.reports import unfold, union_all
 from boomerang.session import concurrently
 
 # A model is sent to every executor, so its number of weights is limited.
@@ -55,37 +56,52 @@ class Encoder:
             *(f"idx_{feature}" for feature in self.vocabularies),
         )
 
-    def with_indicators(self, encoded: DataFrame) -> DataFrame:
-        """Add `indicators` to encoded rows: one character per known category, 1 where the row has it."""
-        blocks = (
-            f"rpad(if(idx_{feature} < 0, '', repeat('0', idx_{feature}) || '1'), {len(values)}, '0')"
-            for feature, values in self.vocabularies.items()
-        )
-        return encoded.withColumn("indicators", F.expr(f"concat({', '.join(blocks)})"))
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per numeric feature and per category. Without training rows, scales are null."""
-        numeric = [
-            {"term": feature, "feature": feature, "row_count": self.row_count}
-            | (scale._asdict() if self.row_count else {})
-            for feature, scale in self.scales.items()
-        ]
-        categories = [
-            {
-                "term": f"{feature}={value}",
-                "feature": feature,
-                "category": value,
-                "category_index": index,
-                "row_count": count,
-            }
-            for feature, values in self.vocabularies.items()
-            for index, (value, count) in enumerate(values.items())
-        ]
-        schema = (
-            "term string, feature string, category string, category_index int, "
-            "center double, spread double, row_count bigint"
-        )
-        return literal_table(spark, numeric + categories, schema)
+
+def encoder_table(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """What an `Encoder` holds, as a table of any size: one row per numeric feature and per category.
+
+    Without training rows, scales are null.
+    """
+    numeric, text = split_by_type(rows, features)
+    moments = rows.selectExpr(
+        "count(*) AS row_count",
+        *(f"if(min({n}) = max({n}), array(min({n}), 1D), array(avg({n}), stddev_pop({n}))) AS {n}" for n in numeric),
+    )
+    scales = ({"feature": name, "center": F.col(name)[0], "spread": F.col(name)[1]} for name in numeric)
+    values = rows.unpivot([], text, "feature", "category").groupBy("feature", "category")
+    counted = values.agg(F.count("*").alias("row_count"), F.lit(1).alias("categories"))
+    indexed = running_totals(counted, ["feature"], ["category"], ["categories"])
+    return union_all([unfold(moments, scales, keep=["row_count"]), indexed]).selectExpr(
+        "concat_ws('=', feature, category) AS term",
+        "feature",
+        "category",
+        "int(running_categories - 1) AS category_index",
+        "center",
+        "spread",
+        "row_count",
+    )
+
+
+def encode_with_table(rows: DataFrame, table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Encode rows as `Encoder.encode` does, by joining a stored `encoder_table`.
+
+    Also adds `indicators`: one character per known category, 1 where the row has it.
+    """
+    numeric, text = split_by_type(rows, features)
+    summaries = table.groupBy("feature").agg(F.max("center"), F.max("spread"), F.count("category")).collect()
+    scales = {feature: Scale(center or 0.0, spread or 1.0) for feature, center, spread, _ in summaries}
+    sizes = Counter({feature: size for feature, *_, size in summaries})
+    indexed = rows
+    for name in text:
+        positions = table.where(F.col("feature") == name).selectExpr(f"category AS {name}", f"category_index AS idx_{name}")
+        indexed = lookup(indexed, positions, name, keys_from=rows)
+    blocks = (f"rpad(nvl(repeat('0', idx_{name}) || '1', ''), {sizes[name]}, '0')" for name in text)
+    return indexed.selectExpr(
+        *keep,
+        *(f"{scales[name].sql(name)} AS z_{name}" for name in numeric),
+        *(f"nvl(idx_{name}, {UNSEEN}) AS idx_{name}" for name in text),
+        f"concat({', '.join(blocks)}) AS indicators",
+    )
 
 
 def fit_encoder(rows: DataFrame, features: Sequence[str]) -> Encoder:
@@ -140,11 +156,8 @@ def collect_model_sized(df: DataFrame, models: int = 1) -> list[Row]:
 
 
 def _moments(rows: DataFrame, numeric: Sequence[str]) -> list[Row]:
-    """One row per value of `window`, with its rows and each feature's sum, sum of squares and extremes."""
-    moments = (
-        f"array(sum(double({name})), sum(double({name}) * {name}), min({name}), max({name})) AS {name}"
-        for name in numeric
-    )
+    """One row per value of `window`, with its rows and each feature's mean, variance and extremes."""
+    moments = (f"array(avg({name}), var_pop({name}), min({name}), max({name})) AS {name}" for name in numeric)
     return sorted(rows.groupBy("window").agg(F.count("*").alias("row_count"), *map(F.expr, moments)).collect())
 
 
@@ -159,11 +172,9 @@ def _category_counts(rows: DataFrame, text: Sequence[str], window_count: int) ->
 def _pooled_scale(parts: Sequence[Row], feature: str) -> Scale:
     if not parts:
         return Scale(0.0, 1.0)
-    sums, squares, lows, highs = np.array([part[feature] for part in parts], dtype=float).T
-    row_count, width = sum(part.row_count for part in parts), highs.max() - lows.min()
-    if width == 0:
+    means, variances, lows, highs = np.array([part[feature] for part in parts], dtype=float).T
+    if highs.max() == lows.min():
         return Scale(float(lows[0]), 1.0)
-    center = float(sums.sum() / row_count)
-    # The two extremes alone give the second variance, which keeps the result positive despite rounding.
-    variance = max(squares.sum() / row_count - center**2, width**2 / (2 * row_count))
-    return Scale(center, math.sqrt(variance))
+    sizes = [part.row_count for part in parts]
+    center = float(np.average(means, weights=sizes))
+    return Scale(center, math.sqrt(np.average(variances + (means - center) ** 2, weights=sizes)))

@@ -1,12 +1,16 @@
 """Penalised logistic regression by Newton's method, for many models in the same passes over the data.
 
 Each pass is one Spark aggregation of every model's loss, gradient and Hessian, and about six passes
-reach the optimum. With every category encoded, some directions are held only by the penalty. There
-MLlib's L-BFGS needs hundreds of passes per model, and still misses the sixth place of some scores.
+reach the optimum at any width. Rows and Hessians stay sparse: a row adds only to the entries of its own
+numbers and categories, and two categories have an entry only if they occur together. The Newton step is
+then found by conjugate gradients, which need no further pass. With every category encoded, some directions
+are held only by the penalty. There MLlib's L-BFGS needs hundreds of passes per model, and still misses the
+sixth place of some scores.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +23,8 @@ from boomerang.errors import ModelError
 
 MAX_PASSES = 100
 
-# The sums of each task are cut into this many pieces, which are added up in parallel.
-MAX_REDUCERS = 64
+# The sums of one pass, over all models, meet in one place. This many take 400 MB.
+MAX_SUMS = 50_000_000
 
 # Convergence is quadratic, so after a step of this size about its square is left.
 LAST_STEP = 1e-5
@@ -28,6 +32,18 @@ LAST_STEP = 1e-5
 # A loss may rise by this share through rounding alone.
 LOSS_NOISE = 1e-11
 
+# Conjugate gradients stop once the residual has shrunk to this share.
+STEP_RESIDUAL = 1e-11
+MAX_STEP_ITERATIONS = 10_000
+
+
+class Entries(NamedTuple):
+    """The lower triangle of a symmetric matrix."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
 
 @dataclass
 class Fit:
@@ -41,7 +57,7 @@ class Fit:
     _best_loss: float = np.inf
     _best_weights: np.ndarray | None = field(default=None, repr=False)
 
-    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
+    def advance(self, loss: float, gradient: np.ndarray, hessian: Entries) -> None:
         """Take a Newton step from the current weights, or go half the way back if the last one overshot."""
         loss += self.penalties @ self.weights**2 / 2
         if not loss <= self._best_loss * (1 + LOSS_NOISE):
@@ -49,8 +65,12 @@ class Fit:
                 raise ModelError("The training rows hold missing or infinite feature values.")
             self.weights = (self.weights + self._best_weights) / 2
             return
-        curvature = hessian[np.ix_(self.columns, self.columns)] + np.diag(self.penalties)
-        step = np.linalg.solve(curvature, gradient[self.columns] + self.penalties * self.weights)
+        own = np.full(len(gradient), -1)
+        own[self.columns] = np.arange(len(self.columns))
+        rows, columns = own[hessian.rows], own[hessian.columns]
+        used = (rows >= 0) & (columns >= 0)
+        curvature = Entries(rows[used], columns[used], hessian.values[used])
+        step = solve(curvature, self.penalties, gradient[self.columns] + self.penalties * self.weights)
         self._best_loss, self._best_weights = loss, self.weights
         self.weights = self.weights - step
         self.is_done = bool(np.abs(step).max() < LAST_STEP)
@@ -60,51 +80,92 @@ def converge(design: DataFrame, width: int, fits: Sequence[Fit]) -> None:
     """Advance all `fits` to their optimum.
 
     `design` has `window`, the label `returned`, the leading design columns as the array `numbers`,
-    and in the array `ones` the positions of the later columns that are 1. There are `width` in all.
+    and in the rising array `ones` the positions of the later columns that are 1. There are `width` in all.
     """
     for _ in range(MAX_PASSES):
         unfinished = [fit for fit in fits if not fit.is_done]
         if not unfinished:
             return
-        for fit, sums in zip(unfinished, _sum_derivatives(design, width, unfinished)):
-            fit.advance(loss=sums[-1, 0], gradient=sums[-2], hessian=sums[:-2])
+        rows, columns, sums = _sum_derivatives(design, width, unfinished)
+        in_hessian = rows < width
+        for fit, values in zip(unfinished, sums.T):
+            last_row = np.bincount(columns[~in_hessian], values[~in_hessian], width + 1)
+            fit.advance(last_row[-1], last_row[:-1], Entries(rows[in_hessian], columns[in_hessian], values[in_hessian]))
     raise ModelError(f"The logistic fit did not converge in {MAX_PASSES} passes.")
 
 
-def _sum_derivatives(design: DataFrame, width: int, fits: Sequence[Fit]) -> np.ndarray:
-    """One matrix per fit: the rows of its Hessian, then its gradient, then its loss."""
-    windows = [fit.window for fit in fits]
-    weights = np.zeros((len(fits), width))
-    for row, fit in zip(weights, fits):
-        row[fit.columns] = fit.weights
-    shape = (len(fits), width + 2, width)
+def solve(matrix: Entries, ridge: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Solve (matrix + diag(ridge)) x = target by conjugate gradients, preconditioned with the diagonal."""
+    size, on_diagonal = len(target), matrix.rows == matrix.columns
+    diagonal = ridge + np.bincount(matrix.rows[on_diagonal], matrix.values[on_diagonal], size)
+    rows, columns, values = (part[~on_diagonal] for part in matrix)
+
+    solution, residual, direction = np.zeros(size), target.copy(), target / diagonal
+    norm = first_norm = residual @ direction
+    for _ in range(MAX_STEP_ITERATIONS):
+        if not norm > STEP_RESIDUAL**2 * first_norm:
+            break
+        product = diagonal * direction + np.bincount(rows, values * direction[columns], size)
+        product += np.bincount(columns, values * direction[rows], size)
+        length = norm / (direction @ product)
+        solution += length * direction
+        residual -= length * product
+        previous_norm, norm = norm, residual @ (residual / diagonal)
+        direction = residual / diagonal + norm / previous_norm * direction
+    return solution
+
+
+def _sum_derivatives(design: DataFrame, width: int, fits: Sequence[Fit]) -> Entries:
+    """The Hessians, with one value per fit in each entry. An extra row holds the gradients, and at its end the losses."""
+    windows, stride = np.array([fit.window for fit in fits]), width + 1
+    weights = np.zeros((width, len(fits)))
+    for column, fit in zip(weights.T, fits):
+        column[fit.columns] = fit.weights
+
+    # Closures over plain arrays, so that executors need NumPy but not this package.
+    def sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distinct, groups = np.unique(keys, return_inverse=True)
+        return distinct, np.column_stack([np.bincount(groups, column) for column in values.T])
+
+    def entries_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        numbers, ones = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("numbers", "ones"))
+        features, dense = ones.T.astype(np.int64), np.arange(numbers.shape[1])
+        labels, seen = batch["returned"].to_numpy()[:, None], batch["window"].to_numpy()[:, None] <= windows
+        log_odds = sum((weights[categories] for categories in features), numbers @ weights[dense])
+        softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
+        probability = np.exp(log_odds - softplus)
+        errors = np.asfortranarray(seen * (probability - labels))
+        curvatures = np.asfortranarray(seen * probability * (1 - probability))
+
+        yield [width * stride + width], (seen * (softplus - labels * log_odds)).sum(axis=0, keepdims=True)
+        yield width * stride + dense, numbers.T @ errors
+        for row in dense:
+            yield row * stride + dense[: row + 1], (numbers[:, : row + 1] * numbers[:, [row]]).T @ curvatures
+        for place, categories in enumerate(features):
+            yield sum_by(width * stride + categories, errors)
+            for others in features[: place + 1]:
+                yield sum_by(categories * stride + others, curvatures)
+            order = np.argsort(categories)
+            for members in np.split(order, np.flatnonzero(np.diff(categories[order])) + 1):
+                yield categories[members[0]] * stride + dense, numbers[members].T @ curvatures[members]
 
-    # A closure over plain arrays, so that executors need NumPy but not this package.
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
+        totals = []
         for batch in batches:
-            batch = batch.sort_by("window")
-            numbers, ones = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("numbers", "ones"))
-            inputs = np.zeros((len(batch), width))
-            inputs[:, : numbers.shape[1]] = numbers
-            np.put_along_axis(inputs, ones, 1.0, axis=1)
-            labels = batch["returned"].to_numpy()
-            row_counts = np.searchsorted(batch["window"].to_numpy(), windows, side="right")
-            for total, model_weights, count in zip(sums, weights, row_counts):
-                x, y = inputs[:count], labels[:count]
-                log_odds = x @ model_weights
-                softplus = np.logaddexp(0, log_odds)
-                probability = np.exp(log_odds - softplus)
-                scaled = x * np.sqrt(probability * (1 - probability))[:, None]
-                total[:-2] += scaled.T @ scaled
-                total[-2] += (probability - y) @ x
-                total[-1, 0] += (softplus - y * log_odds).sum()
-        pieces = np.array_split(sums.ravel(), min(MAX_REDUCERS, sums.size))
-        yield pa.record_batch({"piece": np.arange(len(pieces)), "values": pieces})
-
-    totals = (
-        design.mapInArrow(sum_partition, "piece long, values array<double>")
-        .groupBy("piece")
+            totals = [sum_by(*map(np.concatenate, zip(*totals, *entries_of(batch))))]
+        for keys, values in totals:
+            lists = pa.ListArray.from_arrays(np.arange(0, values.size + 1, len(windows)), values.ravel())
+            yield pa.record_batch({"entry": keys, "values": lists})
+
+    sums = (
+        design.mapInArrow(sum_partition, "entry long, values array<double>")
+        .groupBy("entry")
         .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("values")))).alias("values"))
+        .limit(MAX_SUMS // len(fits) + 1)
+        .toArrow()
     )
-    return totals.toArrow().sort_by("piece")["values"].combine_chunks().flatten().to_numpy().reshape(shape)
+    if len(sums) > MAX_SUMS // len(fits):
+        raise ModelError("Too many pairs of categories occur together: text features seem to hold identifiers.")
+    sums = sums.sort_by("entry")
+    values = sums["values"].combine_chunks().flatten().to_numpy().reshape(-1, len(fits))
+    return Entries(*np.divmod(sums["entry"].to_numpy(), stride), values)

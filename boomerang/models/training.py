@@ -6,8 +6,6 @@ from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +17,6 @@ from boomerang.models.logistic import LogisticModel
 from boomerang.operators.features import check_no_leaks
 from boomerang.session import cached
 
-# Newton's work per row grows with the square of the number of weights. Wider models use MLlib's L-BFGS.
-MAX_NEWTON_WEIGHTS = 512
-
 LABEL = "returned"
 
 # A term is a numeric feature with None, or a text feature with one of its values.
@@ -49,9 +44,7 @@ def require_model(models: dict[Recipe, LogisticModel], recipe: Recipe) -> Logist
     return models[recipe]
 
 
-def fit_logistic_models(
-    rows: DataFrame, recipes: Iterable[Recipe], max_newton_weights: int = MAX_NEWTON_WEIGHTS
-) -> dict[Recipe, LogisticModel]:
+def fit_logistic_models(rows: DataFrame, recipes: Iterable[Recipe]) -> dict[Recipe, LogisticModel]:
     """Fit a model per recipe, each with its own scaling and categories, in shared passes over the rows.
 
     A recipe whose training rows do not hold both outcomes gets no model.
@@ -67,12 +60,7 @@ def fit_logistic_models(
     encoders = fit_nested_encoders(rows, [LABEL, *features], len(ends))
     windows = {recipe: ends.index(recipe.train_end) for recipe in recipes}
     windows = {recipe: window for recipe, window in windows.items() if 0 < encoders[window].scales[LABEL].center < 1}
-    if len(_terms(encoders[-1], features)) <= max_newton_weights:
-        return _fit_together(rows, features, encoders, windows)
-    return {
-        recipe: _fit_wide(rows.where(F.col("window") <= window), encoders[window], recipe.features)
-        for recipe, window in windows.items()
-    }
+    return _fit_together(rows, features, encoders, windows)
 
 
 def _fit_together(
@@ -131,23 +119,6 @@ def _design(rows: DataFrame, encoder: Encoder, column_of: dict[Term, int]) -> Da
     )
 
 
-def _fit_wide(rows: DataFrame, encoder: Encoder, features: Sequence[str]) -> LogisticModel:
-    """Fit one model on sparse vectors with MLlib."""
-    numbers = [f"z_{feature}" for feature in features if feature in encoder.scales]
-    indexes = [f"idx_{feature}" for feature in features if feature in encoder.vocabularies]
-    indicators = [f"{name}_indicators" for name in indexes]
-    encoded = encoder.encode(rows, keep=[LABEL])
-    if indexes:
-        one_hot = OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=False)
-        encoded = one_hot.fit(encoded).transform(encoded)
-    vectors = VectorAssembler(inputCols=numbers + indicators, outputCol="features").transform(encoded)
-    # MLlib averages the loss over the rows, so the penalty is divided by their number too.
-    fitted = LogisticRegression(
-        labelCol=LABEL, regParam=1 / encoder.row_count, standardization=False, maxIter=1000, tol=1e-12
-    ).fit(vectors)
-    return _model(encoder, _terms(encoder, features), fitted.intercept, fitted.coefficients.toArray())
-
-
 def _terms(encoder: Encoder, features: Sequence[str]) -> list[Term]:
     """The numeric features, then the categories of each text feature."""
     numeric = [(feature, None) for feature in features if feature in encoder.scales]
