@@ -13,9 +13,10 @@ def round_half_even(value: Column, places: int) -> Column:
     """Round the way NumPy and pandas do: scale, take the nearest even whole number, scale back.
 
     Spark's `round` and `bround` work on the decimal text of a double and break some ties differently.
+    A value too large to have that many places is left alone, since scaling it could overflow.
     """
     scale = 10.0**places
-    return F.rint(value * scale) / scale
+    return F.when(F.abs(value) < 2**52 / scale, F.rint(value * scale) / scale).otherwise(value)
 
 
 def ratio(part: Column | str, whole: Column | str, if_empty: float | None = None) -> Column:
@@ -61,6 +62,10 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(number) < float("inf")), number)
 
 
-def whole_number(number: Column) -> Column:
-    """The number as an int; null if it has a fraction or does not fit."""
-    return F.when(number == F.rint(number), number.try_cast("int"))
+def parse_whole_number(text: Column) -> Column:
+    """A decimal number as an int; null if it does not fit or has a fraction, even one too small for a double."""
+    significant = F.rtrim(F.replace(F.regexp_extract(text, "[0-9.]+", 0), F.lit(".")), F.lit("0"))
+    before_point = F.regexp_extract(text, "(?=[0-9.])[0-9]*", 0)
+    exponent = F.coalesce(F.regexp_extract(text, "[eE]([+-]?[0-9]+)", 1).try_cast("double"), F.lit(0))
+    is_whole = (significant == "") | (F.length(significant) <= F.length(before_point) + exponent)
+    return F.when(text.rlike(r"\A[0-9]+\z") | is_whole, parse_number(text).try_cast("int"))

@@ -21,8 +21,6 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs reuse many plan fragments, and a cached class is already warm.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Otherwise an object with a repeated key, sent as a field's value, makes its whole request malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state has one entry per order id, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boomerang.functions.numbers import parse_number, whole_number
+from boomerang.functions.numbers import parse_number, parse_whole_number
 from boomerang.functions.times import parse_minute
 from boomerang.operators.reports import evaluated_once
 from boomerang.session import spread
@@ -18,12 +18,30 @@ REQUIRED_FIELDS = tuple(name for name in REQUEST_FIELDS if name not in OPTIONAL_
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
-# The steps that read a JSON value as each type. A value that does not fit becomes null.
+# Spark's parser would blur 1 with "1", null with an absent field, and long decimals with the nearest double.
+# So beforehand every string gets a mark at its start, and each number or null after a name is put in quotes
+# without one. Neither step changes whether the text is valid JSON.
+MARK = "_"
+STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+NUMBER_OR_NULL = r"null|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+TOKENS = rf'(?s)"({STRING_CONTENT})(?:(")(\s*:\s*)({NUMBER_OR_NULL})|("?))'
+MARKED_TOKENS = f'"{MARK}$1$2$3$2$4$2$5'
+
+
+def _string(value: Column) -> Column:
+    return F.when(value.startswith(MARK), F.substr(value, F.lit(2)))
+
+
+def _string_or_number(value: Column) -> Column:
+    return F.coalesce(_string(value), value)
+
+
+# The steps that read a marked JSON value as each type. A value that does not fit becomes null.
 READERS: Mapping[str, Sequence[Callable[[Column], Column]]] = {
-    "string": [lambda value: F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))],
-    "timestamp_ntz": [lambda value: value.try_cast("string"), parse_minute],
-    "double": [lambda value: value.try_cast("string"), parse_number],
-    "int": [lambda value: value.try_cast("string"), parse_number, whole_number],
+    "string": [_string],
+    "timestamp_ntz": [_string, parse_minute],
+    "double": [_string_or_number, parse_number],
+    "int": [_string_or_number, parse_whole_number],
 }
 
 
@@ -53,7 +71,7 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     missing = {name: f"_object.{name} IS NULL" for name in REQUIRED_FIELDS}
     invalid = {name: f"{name} IS NULL AND _object.{name} IS NOT NULL" for name in REQUEST_FIELDS}
     for name in OPTIONAL_FIELDS:
-        invalid[name] += f" AND NOT is_variant_null(_object.{name})"
+        invalid[name] += f" AND _object.{name} != 'null'"
     return typed.selectExpr(
         *requests.columns,
         "_object IS NOT NULL AS well_formed",
@@ -71,15 +89,17 @@ def peek_ids(requests: DataFrame) -> DataFrame:
 def _with_object(requests: DataFrame) -> DataFrame:
     """Add `_object`, the request fields of a body that is exactly one JSON object, or else null.
 
-    Fields are variants, which keep their JSON type and tell a null from an absent field. Spark's parser
-    stops after the first value and would accept trailing text. So the body is parsed in a list between
-    two seals with its own hash, which it cannot contain: both are in place only if it was one whole value.
+    Fields are marked text. Spark's parser stops after the first value and would accept trailing text. So
+    the body is parsed in a list between two seals with its own hash, which it cannot contain: both are in
+    place only if it was one whole value.
     """
-    fields = ", ".join(f"{name} variant" for name in REQUEST_FIELDS)
+    fields = ", ".join(f"{MARK}{name} string" for name in REQUEST_FIELDS)
     seal = F.xxhash64("body").cast("string")
     seal_item = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
-    sealed = F.concat(F.lit('{"items":['), F.concat_ws(",", seal_item, "body", seal_item), F.lit("]}"))
+    marked = F.regexp_replace("body", TOKENS, MARKED_TOKENS)
+    sealed = F.concat(F.lit('{"items":['), F.concat_ws(",", seal_item, marked, seal_item), F.lit("]}"))
     parsed = F.from_json(sealed, f"items array<struct<{fields}, seal string>>, damaged string", STRICT_JSON)
     before, request, after = (F.get("_json.items", place) for place in range(3))
     is_whole = F.isnull("_json.damaged") & (before.seal == seal) & (after.seal == seal)
-    return evaluated_once(requests, {"_json": parsed}).withColumn("_object", F.when(is_whole, request))
+    renamed = request.cast(f"struct<{', '.join(f'{name} string' for name in REQUEST_FIELDS)}, seal string>")
+    return evaluated_once(requests, {"_json": parsed}).withColumn("_object", F.when(is_whole, renamed))
