@@ -9,6 +9,10 @@ class MissingInputError(BoomerangError, FileNotFoundError):
     """A table, model or statistics file that a job needs does not exist."""
 
 
+class ChangedInputError(BoomerangError):
+    """An input is no longer the one from which the outputs so far were made."""
+
+
 class SchemaError(BoomerangError, ValueError):
     """A table lacks columns that it must have, or has columns that it must not."""
 

@@ -1,5 +1,7 @@
 """Looking at files on whichever file system Spark is configured for."""
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 # RFC 4180 text with a header line. Notes may hold quotes, padding and line breaks.
@@ -33,6 +35,18 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or []]
+
+    def fingerprint(self, path: str) -> str:
+        """A digest of the name, size and time of a file, or of every file under a folder."""
+        listing, files = self._system.listFiles(self._path(path), True), []
+        while listing.hasNext():
+            status = listing.next()
+            files.append((status.getPath().getName(), status.getLen(), status.getModificationTime()))
+        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
+
     def create(self, path: str, content: bytes) -> str:
         """Write a small file that does not exist yet, and return its full URI."""
         stream = self._system.create(self._path(path), False)

@@ -11,6 +11,37 @@ from boomerang.sources.schemas import OPTIONAL_COLUMNS, TABLES
 # The tables that features are built from.
 ORDER_INPUTS = ("labelled_orders", "unlabelled_orders", "customer_accounts", "product_catalog")
 
+# Only free text holds line breaks. The CSV files of other tables can be split among tasks.
+FREE_TEXT_COLUMNS = {"delivery_note", "body", "line_text"}
+
+# A record with too few or too many fields stops the job, whichever columns it reads, and so does a file
+# whose header differs. `load_csv_deliveries` sets broken records aside instead.
+STRICT_CSV = {"mode": "FAILFAST", "columnPruning": "false", "enforceSchema": "false"}
+
+
+def csv_options(name: str) -> dict[str, str]:
+    """How the CSV files of an input table are read."""
+    return CSV_OPTIONS | STRICT_CSV | {"multiLine": str(not FREE_TEXT_COLUMNS.isdisjoint(TABLES[name]))}
+
+
+def as_declared(stored: DataFrame, name: str) -> DataFrame:
+    """Rows read from files, under a table's declared schema. Columns are matched by name, and types never guessed.
+
+    A value that is not of its type stops the job, with its file and column.
+    """
+    stored_types = dict(stored.dtypes)
+    optional = OPTIONAL_COLUMNS.get(name, {})
+    absent = [column for column in TABLES[name] if column not in stored_types and column not in optional]
+    if absent:
+        raise SchemaError(f"Table {name} lacks the columns {', '.join(absent)}.")
+    return stored.selectExpr(
+        *(
+            _conversion(column, stored_types[column], declared)
+            for column, declared in {**TABLES[name], **optional}.items()
+            if column in stored_types
+        )
+    )
+
 
 def _table(name: str) -> cached_property:
     return cached_property(lambda tables: tables.read(name))
@@ -56,23 +87,15 @@ class Tables:
         """The table with the columns that it really has. From CSV they are all text."""
         path = self.path(name)
         reader = self.spark.read
-        return reader.options(**CSV_OPTIONS).csv(path) if path.endswith(".csv") else reader.parquet(path)
+        return reader.options(**csv_options(name)).csv(path) if path.endswith(".csv") else reader.parquet(path)
 
     def read(self, name: str) -> DataFrame:
-        """The table under its declared schema. Columns are matched by name and types are never guessed."""
-        stored = self.as_stored(name)
-        stored_types = dict(stored.dtypes)
-        optional = OPTIONAL_COLUMNS.get(name, {})
-        absent = [column for column in TABLES[name] if column not in stored_types and column not in optional]
-        if absent:
-            raise SchemaError(f"Table {name} lacks the columns {', '.join(absent)}.")
-        return stored.selectExpr(
-            *(
-                _conversion(column, stored_types[column], declared)
-                for column, declared in {**TABLES[name], **optional}.items()
-                if column in stored_types
-            )
-        )
+        """The table under its declared schema."""
+        return as_declared(self.as_stored(name), name)
+
+    def fingerprint(self, name: str) -> str:
+        """A digest that changes whenever a file of the table is added, removed or rewritten."""
+        return self._files.fingerprint(self.path(name))
 
     def _find(self, name: str) -> str | None:
         paths = (f"{self.data_dir}/{name}.{suffix}" for suffix in ("parquet", "csv"))
@@ -85,10 +108,9 @@ class Tables:
 def _conversion(column: str, stored: str, declared: str) -> str:
     if stored == declared:
         return column
-    if declared == "double":
-        # Text exports spell a missing number NaN, which Spark would rank above every threshold.
-        return f"nanvl(CAST({column} AS double), NULL) AS {column}"
-    if (stored, declared) == ("string", "int"):
-        # pandas writes 6.0 for 6 as soon as a column has a gap. A real fraction still fails the cast.
-        return f"CAST(regexp_replace({column}, '[.]0*$', '') AS int) AS {column}"
-    return f"CAST({column} AS {declared}) AS {column}"
+    # pandas writes 6.0 for 6 as soon as a column has a gap. A real fraction still fails the cast.
+    source = f"regexp_replace({column}, '[.]0*$', '')" if (stored, declared) == ("string", "int") else column
+    complaint = f"raise_error(concat(_metadata.file_path, ': {column} must be {declared}, not ', {column}))"
+    typed = f"if({column} IS NULL, NULL, coalesce(try_cast({source} AS {declared}), {complaint}))"
+    # Text exports spell a missing number NaN, which Spark would rank above every threshold.
+    return f"nanvl({typed}, NULL) AS {column}" if declared == "double" else f"{typed} AS {column}"

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from boomerang.errors import MissingInputError
+from boomerang.errors import ChangedInputError, MissingInputError
 from boomerang.session import concurrently, scratch_folder
 from boomerang.sources.files import CSV_OPTIONS, Files
 
@@ -42,6 +42,12 @@ class Workspace:
         """The sorted names inside a table's folder."""
         return self._files.children(f"{self.root}/{name}")
 
+    def child_paths(self, name: str) -> list[str]:
+        """The newest finished version of every table inside a folder, from one listing."""
+        markers = (path.split("/")[-3:-1] for path in self._files.matches(f"{self.root}/{name}/*/v[0-9]*/_SUCCESS"))
+        newest = dict(sorted(markers, key=lambda marker: int(marker[1][1:])))
+        return [f"{self.root}/{name}/{child}/{version}" for child, version in newest.items()]
+
     def read(self, name: str, schema: StructType | str | None = None, file_format: str = "parquet") -> DataFrame:
         """Read the table's newest finished version."""
         return self._load(self.path(name), schema, file_format)
@@ -50,7 +56,7 @@ class Workspace:
         self, name: str, df: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Store `df` as the table's next version and return it as read from there."""
-        path = f"{self.root}/{name}/v{max(self._versions(name), default=0) + 1}"
+        path = self._next_path(name)
         writer = df.write.format(file_format).options(**_options(file_format)).partitionBy(*partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
         return self._load(path, df.schema, file_format)
@@ -64,6 +70,23 @@ class Workspace:
 
         return dict(zip(tables, concurrently(self.spark, [partial(store, name) for name in tables])))
 
+    def write_folder(self, name: str, save: Callable[[str], None]) -> None:
+        """Have `save` fill the folder of the next version with something other than a table."""
+        path = self._next_path(name)
+        save(path)
+        self._files.create(f"{path}/_SUCCESS", b"")
+
+    def pin_input(self, name: str, fingerprint: str) -> None:
+        """Record the state of an input that stored outputs depend on, and refuse any other state from then on."""
+        recorded = self.children(f"inputs/{name}")
+        if not recorded:
+            self._files.create(f"{self.root}/inputs/{name}/{fingerprint}", b"")
+        elif recorded != [fingerprint]:
+            raise ChangedInputError(f"{name} has changed since {self.root} was begun. Choose a new output folder.")
+
+    def _next_path(self, name: str) -> str:
+        return f"{self.root}/{name}/v{max(self._versions(name), default=0) + 1}"
+
     def _versions(self, name: str) -> list[int]:
         matches = map(VERSION_FOLDER.fullmatch, self.children(name))
         return sorted((int(match[1]) for match in matches if match), reverse=True)

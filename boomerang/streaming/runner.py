@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from boomerang.session import estimated_bytes
 from boomerang.sources.files import Files
 from boomerang.sources.schemas import TABLES, ddl
-from boomerang.sources.tables import Tables
+from boomerang.sources.tables import Tables, as_declared, csv_options
 from boomerang.sources.workspace import Workspace
 
 MAX_BATCH_BYTES = 256 << 30
@@ -20,22 +20,29 @@ BatchHandler = Callable[[DataFrame, int], None]
 def read_stream(tables: Tables, name: str, workspace: Workspace, batches: int = 1) -> DataFrame:
     """Stream a table under its declared schema.
 
-    A folder of Parquet files is followed where it lies, so files added later arrive as new batches.
-    A single file or a CSV table is replayed from a copy in the workspace. To catch up in smaller,
-    separately committed steps, `batches` limits each batch to that fraction of the table's present size.
+    A folder of Parquet or CSV files is followed where it lies, so files added later arrive as new batches.
+    A single file is replayed from a copy in the workspace, and refused once it has changed. To catch up in
+    smaller, separately committed steps, `batches` limits each batch to that fraction of the table's present size.
     """
-    spark, path = tables.spark, tables.path(name)
-    reader = spark.readStream.schema(ddl(TABLES[name]))
-    if path.endswith(".parquet") and Files(spark, path).is_folder(path):
-        batch_bytes = MAX_BATCH_BYTES
-        if batches > 1:
-            present = estimated_bytes(spark.read.schema(ddl(TABLES[name])).parquet(path))
-            batch_bytes = min(batch_bytes, present // batches + 1)
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    spark, path, schema = tables.spark, tables.path(name), ddl(TABLES[name])
+    if not Files(spark, path).is_folder(path):
+        return _replay(tables, name, workspace, batches)
+    batch_bytes = MAX_BATCH_BYTES
+    if batches > 1:
+        batch_bytes = min(batch_bytes, estimated_bytes(spark.read.text(path)) // batches + 1)
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    if path.endswith(".parquet"):
+        return reader.schema(schema).parquet(path)
+    return as_declared(reader.schema(tables.as_stored(name).schema).options(**csv_options(name)).csv(path), name)
+
+
+def _replay(tables: Tables, name: str, workspace: Workspace, batches: int) -> DataFrame:
+    workspace.pin_input(name, tables.fingerprint(name))
     replay, rows = f"replay_{name}", tables.read(name)
     files_per_batch = 1 + estimated_bytes(rows) // (batches * REPLAY_FILE_BYTES)
     if not workspace.has(replay):
         workspace.write(replay, rows.repartition(batches * files_per_batch))
+    reader = tables.spark.readStream.schema(ddl(TABLES[name]))
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(workspace.path(replay))
 
 

@@ -29,9 +29,7 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """Everything that finished batches have stored."""
-        parts = (f"{self._name}/{part}" for part in self._workspace.children(self._name))
-        paths = [self._workspace.path(part) for part in parts if self._workspace.has(part)]
-        return self._workspace.spark.read.schema(self._schema).parquet(*paths)
+        return self._workspace.spark.read.schema(self._schema).parquet(*self._workspace.child_paths(self._name))
 
 
 class UpsertTable:
