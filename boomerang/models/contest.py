@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from boomerang.evaluation.metrics import QUALITY_METRICS, SLICE_COLUMNS, by_model, evaluate
 from boomerang.functions.numbers import round_half_even
-from boomerang.models.boosted import MAX_ROUNDS, fit_challenger
+from boomerang.models.boosted import MAX_ROUNDS, BoostedModel, StoppingTrace, fit_challenger
 from boomerang.models.training import fit_logistic
 from boomerang.operators.features import FEATURES
 from boomerang.session import concurrently, materialize
@@ -19,10 +19,12 @@ SCORE_COLUMNS = {"baseline": "baseline_score", "logistic": "logistic_score", "bo
 
 @dataclass(frozen=True)
 class Contest:
-    """The validation orders with the unrounded `SCORE_COLUMNS`, and how many rows the models learned from."""
+    """The validation orders with the unrounded `SCORE_COLUMNS`, the number of fit rows, and the challenger."""
 
     scored: DataFrame
     fit_rows: int
+    challenger: BoostedModel
+    trace: StoppingTrace
 
     def stored_scores(self) -> DataFrame:
         """The validation orders with their scores to six places."""
@@ -45,7 +47,8 @@ def run_contest(rows: DataFrame, max_rounds: int = MAX_ROUNDS) -> Contest:
     fit_rows, return_rate = rows.where(FIT_PERIOD.contains()).selectExpr("count(*)", "avg(returned)").first()
     fits = [partial(fit_logistic, rows, FEATURES, FIT_PERIOD.end), partial(fit_challenger, rows, FEATURES, max_rounds)]
     scored = rows.where(VALIDATION_PERIOD.contains()).withColumn(SCORE_COLUMNS["baseline"], F.lit(return_rate))
-    for name, model in zip(("logistic", "boosted"), concurrently(rows.sparkSession, fits)):
+    logistic, (challenger, trace) = concurrently(rows.sparkSession, fits)
+    for name, model in (("logistic", logistic), ("boosted", challenger)):
         scored = model.score(scored).withColumnRenamed("score", SCORE_COLUMNS[name])
     columns = ["order_id", "returned", *SCORE_COLUMNS.values(), *SLICE_COLUMNS]
-    return Contest(materialize(scored.select(columns)), fit_rows)
+    return Contest(materialize(scored.select(columns)), fit_rows, challenger, trace)

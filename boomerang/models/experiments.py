@@ -12,7 +12,7 @@ from boomerang.evaluation.metrics import RANKING_METRICS, evaluate, metric_colum
 from boomerang.functions.literals import literal, literal_table
 from boomerang.functions.numbers import cap, round_half_even
 from boomerang.functions.times import Period, month_label
-from boomerang.models.boosted import MAX_ROUNDS, fit_boosted, trace_early_stopping
+from boomerang.models.boosted import MAX_ROUNDS, TrainingSet, trace_early_stopping
 from boomerang.models.logistic import score_by_model
 from boomerang.models.training import Recipe, fit_logistic_models, require_model
 from boomerang.operators.features import FEATURES, HISTORY_FEATURES, PRODUCTION_FEATURES, SIGNUP_FEATURES
@@ -163,22 +163,26 @@ def boosted_backtest(
         )
         for period in periods
     )
+    train_rows = {
+        period: orders
+        for period, (orders, returns, test_rows) in zip(periods, rows.agg(*sizes).first())
+        if test_rows and 0 < returns < orders
+    }
 
-    def score_period(period: Period, train_rows: int) -> DataFrame:
-        model = fit_boosted(rows.where(period.history().contains()), FEATURES, rounds)
-        return model.score(rows.where(period.contains())).selectExpr(
+    def score_period(training: TrainingSet, period: Period) -> DataFrame:
+        return training.fit(rounds, period.start).score(rows.where(period.contains())).selectExpr(
             f"DATE '{period.start}' AS period_start",
             f"DATE '{period.end}' AS period_end",
-            f"{train_rows}L AS train_rows",
+            f"{train_rows[period]}L AS train_rows",
             "score",
             "returned",
         )
 
-    folds = [
-        partial(score_period, period, train_rows)
-        for period, (train_rows, train_returns, test_rows) in zip(periods, rows.agg(*sizes).first())
-        if test_rows and 0 < train_returns < train_rows
-    ]
+    folds = []
+    if train_rows:
+        history = Period(None, max(period.start for period in train_rows))
+        training = TrainingSet(rows.where(history.contains()), FEATURES)
+        folds = [partial(score_period, training, period) for period in train_rows]
     schema = "period_start date, period_end date, train_rows bigint, score double, returned int"
     scored = union_all([literal_table(rows.sparkSession, [], schema), *concurrently(rows.sparkSession, folds)])
     metrics = ["order_count", "return_rate", *RANKING_METRICS, "brier"]
@@ -200,13 +204,20 @@ def logistic_ablation(rows: DataFrame, ablations: Mapping[str, Sequence[str]] =
 
 
 def boosted_ablation(
-    rows: DataFrame, ablations: Mapping[str, Sequence[str]] = BOOSTED_ABLATIONS, max_rounds: int = MAX_ROUNDS
+    rows: DataFrame,
+    ablations: Mapping[str, Sequence[str]] = BOOSTED_ABLATIONS,
+    max_rounds: int = MAX_ROUNDS,
+    rounds: int | None = None,
 ) -> DataFrame:
-    """Validation quality of the challenger without each feature group, against the full model."""
-    rounds = trace_early_stopping(rows, FEATURES, max_rounds=max_rounds).rounds
+    """Validation quality of the challenger without each feature group, against the full model.
+
+    All models get `rounds` trees, or else as many as early stopping chooses for the full one.
+    """
+    training = TrainingSet(rows.where(FIT_PERIOD.contains()), FEATURES)
+    rounds = rounds or trace_early_stopping(training, rows, max_rounds=max_rounds).rounds
 
     def score_experiment(name: str, features: Sequence[str]) -> DataFrame:
-        model = fit_boosted(rows.where(FIT_PERIOD.contains()), features, rounds)
+        model = training.fit(rounds, features=features)
         details = {"experiment": F.lit(name), "feature_count": F.lit(len(features)), "rounds": F.lit(rounds)}
         return model.score(rows.where(VALIDATION_PERIOD.contains())).withColumns(details)
 

@@ -1,34 +1,34 @@
 """Storing and loading what one job hands to the next: features, models, statistics and scores."""
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boomerang.decisions.cohorts import STATS_SCHEMA
 from boomerang.decisions.evidence import ReasonStats
-from boomerang.errors import MissingInputError
 from boomerang.functions.times import Period, month_label
-from boomerang.models.boosted import BoostedModel
+from boomerang.models.boosted import BoostedModel, StoppingTrace
 from boomerang.models.logistic import LogisticModel
 from boomerang.operators.features import FEATURE_TYPES, TEXT_FEATURES, feature_rows, quarantined_rows
 from boomerang.session import cached
-from boomerang.sources.files import Files
 from boomerang.sources.schemas import MODEL_TERMS, ddl
 from boomerang.sources.tables import Tables
 from boomerang.sources.workspace import Workspace
 
 MODEL = "model"
+CHALLENGER = "challenger"
 REASON_STATS = "reason_stats"
 
 
 def save_features(workspace: Workspace, dataset: str, prepared: DataFrame) -> DataFrame:
     """Store the quarantined orders of a dataset, then its feature rows by month, and return those.
 
-    The features come last, so `has_features` vouches for both tables.
+    The features come last, so `has_features` vouches for both tables. They are gathered by month, with
+    large months split again, so the number of files follows the data and not the tasks.
     """
     with cached(prepared) as rows:
         workspace.write(f"{dataset}_quarantine", quarantined_rows(rows))
-        by_month = feature_rows(rows).withColumn("placed_month", month_label())
+        by_month = feature_rows(rows).withColumn("placed_month", month_label()).hint("rebalance", "placed_month")
         workspace.write(f"{dataset}_features", by_month, partition_by=["placed_month"])
     return load_features(workspace, dataset)
 
@@ -64,16 +64,15 @@ def load_deployed_model(tables: Tables) -> LogisticModel:
     return LogisticModel.from_terms(tables.model_terms, TEXT_FEATURES)
 
 
-def save_challenger(model: BoostedModel, path: str) -> None:
-    """Store a boosted model, with its category indexes, in a folder that does not exist yet."""
-    model.pipeline.save(path)
+def save_challenger(workspace: Workspace, model: BoostedModel, trace: StoppingTrace) -> None:
+    """Store a boosted model with its category indexes, and as `stopping_trace` how its size was chosen."""
+    workspace.write("stopping_trace", trace.to_table(workspace.spark))
+    workspace.write_folder(CHALLENGER, model.pipeline.save)
 
 
-def load_challenger(spark: SparkSession, path: str) -> BoostedModel:
-    """The boosted model stored at `path`."""
-    if not Files(spark, path).exists(f"{path}/metadata"):
-        raise MissingInputError(f"No boosted model at {path}: train and save one first.")
-    return BoostedModel(PipelineModel.load(path))
+def load_challenger(workspace: Workspace) -> BoostedModel:
+    """The boosted model that a job stored."""
+    return BoostedModel(PipelineModel.load(workspace.path(CHALLENGER)))
 
 
 def save_reason_stats(workspace: Workspace, stats: DataFrame) -> DataFrame:
