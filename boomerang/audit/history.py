@@ -1,10 +1,11 @@
 """Whether signup dates and the customer history reported with each order can be trusted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boomerang.functions.numbers import ratio
 from boomerang.operators.features import HISTORY_FEATURES, smoothed_return_rate, split_name
+from boomerang.operators.joins import hot_keys
 from boomerang.operators.ordered import running_totals
 from boomerang.operators.quantiles import average_rank
 from boomerang.operators.reports import expand, union_all, with_empty_groups
@@ -25,17 +26,24 @@ def counter_behaviour(orders: DataFrame) -> DataFrame:
     """Per customer, how the reported number of prior orders moves from one order to the next.
 
     A true running count equals the number of earlier orders (`exact_orders`), always rises by one
-    (`step_pairs`) and never falls (`inversion_count`). A guest account may hold a large share of all
-    orders, so its sequence is walked in slices.
+    (`step_pairs`) and never falls (`inversion_count`). An ordinary customer takes one shuffle. A guest
+    account may hold a large share of all orders, so such a sequence is walked in slices, with the same result.
     """
     sequence = ["order_placed_at", "order_id", "counter"]
-    steps = (
-        orders.where("customer_prior_orders IS NOT NULL")
-        .withColumnRenamed("customer_prior_orders", "counter")
-        .groupBy("customer_id", *sequence)
-        .agg(F.count("*").alias("copies"))
-    )
-    walked = running_totals(steps, ["customer_id"], sequence, ["copies"], previous=["counter"])
+    counted = orders.where("customer_prior_orders IS NOT NULL").withColumnRenamed("customer_prior_orders", "counter")
+    crowded = hot_keys(counted, "customer_id")
+    is_crowded = F.col("customer_id").isin(crowded).eqNullSafe(True)
+
+    in_order = Window.partitionBy("customer_id").orderBy(sequence)
+    walk = {"running_copies": F.row_number().over(in_order), "previous_counter": F.lag("counter").over(in_order)}
+    walks = [counted.where(~is_crowded).withColumns({"copies": F.lit(1), **walk})]
+    if crowded:
+        steps = counted.where(is_crowded).groupBy("customer_id", *sequence).agg(F.count("*").alias("copies"))
+        walks.append(running_totals(steps, ["customer_id"], sequence, ["copies"], previous=["counter"]))
+    return union_all(map(_sum_up_walk, walks))
+
+
+def _sum_up_walk(walked: DataFrame) -> DataFrame:
     return walked.groupBy("customer_id").agg(
         F.sum("copies").alias("order_count"),
         F.expr("count_if(counter < previous_counter) AS inversion_count"),
