@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DAY_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 MINUTE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 
 
@@ -44,6 +45,11 @@ def month_label(column: Column | str = "order_placed_at") -> Column:
     return F.date_format(column, "yyyy-MM")
 
 
+def parse_day(text: Column) -> Column:
+    """A real date written exactly as `yyyy-MM-dd`; null for anything else."""
+    return F.when(text.rlike(DAY_PATTERN), text.try_cast("date"))
+
+
 def parse_minute(text: Column) -> Column:
     """A real time written exactly as `yyyy-MM-dd HH:mm`; null for anything else."""
     return F.when(text.rlike(MINUTE_PATTERN), text.try_cast("timestamp_ntz"))

@@ -1,13 +1,18 @@
 """Loading CSV order exports, and merging them into the order history."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from boomerang.errors import MissingInputError
 from boomerang.operators.dedupe import drop_feed_copies
-from boomerang.operators.reports import stack
-from boomerang.session import cached
+from boomerang.operators.reports import stack, union_all
+from boomerang.session import cached, concurrently, materialize
 from boomerang.sources import exports
+from boomerang.sources.deliveries import DELIVERED_TABLES, delivery_report, read_deliveries
+from boomerang.sources.files import Files
 from boomerang.sources.history import OrderHistory
-from boomerang.sources.schemas import LABELLED_ORDERS
+from boomerang.sources.schemas import LABELLED_ORDERS, TABLES
 from boomerang.sources.tables import Tables
 from boomerang.sources.workspace import Workspace
 
@@ -36,6 +41,28 @@ def merge_order_exports(spark: SparkSession, data_dir: str, output_dir: str | No
     return history.read()
 
 
+def load_csv_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load delivered CSV files into typed tables, set broken records aside, and report what each delivery brought.
+
+    The data folder has one subfolder per table, and in it a file or a folder of files per delivery. Writes each
+    table under its name, `TABLE_rejects` and `delivery_report`. A rerun replaces them, so no file counts twice.
+    """
+    folder, workspace = str(data_dir).rstrip("/"), Workspace(spark, output_dir)
+    absent = [table for table in DELIVERED_TABLES if not Files(spark, folder).children(f"{folder}/{table}")]
+    if absent:
+        raise MissingInputError(f"Missing input {', '.join(absent)}: no such folder of deliveries in {folder}.")
+
+    def load(table: str) -> DataFrame:
+        records = materialize(read_deliveries(spark, folder, table))
+        workspace.write(table, records.where("status = 'accepted'").select(*TABLES[table]))
+        rejected = records.where("status = 'rejected'")
+        workspace.write(f"{table}_rejects", rejected.select("file_name", "line_no", "record_text", "reason"))
+        return delivery_report(records, table)
+
+    reports = concurrently(spark, [partial(load, table) for table in DELIVERED_TABLES])
+    return workspace.write("delivery_report", union_all(reports))
+
+
 def _ingest(tables: Tables, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
     with cached(exports.parse_export_lines(tables.export_lines)) as parsed:
         stored = workspace.write_all(

@@ -1,16 +1,17 @@
 """Parsing the lines of delivered CSV order exports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boomerang.functions.numbers import parse_number
-from boomerang.functions.times import parse_minute
+from boomerang.functions.times import parse_day, parse_minute
 from boomerang.operators.reports import evaluated_once
 from boomerang.session import spread
-from boomerang.sources.schemas import LABELLED_ORDERS, ddl
+from boomerang.sources.schemas import LABELLED_ORDERS, REQUIRED_COLUMNS, TABLES, ddl
 
 HEADER_START = "order_id,"
-REQUIRED_COLUMNS = ("order_id", "order_placed_at", "customer_id", "sku", "source", "returned")
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
@@ -22,22 +23,30 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     # Fields are split as text and typed afterwards: Spark's CSV types would let NaN and loose times through.
     text_schema = ddl(dict.fromkeys([*LABELLED_ORDERS, "misshapen"], "string"))
     fields = F.from_csv("line_text", text_schema, {"escape": '"', "columnNameOfCorruptRecord": "misshapen"})
-    typed = evaluated_once(records, {"fields": fields}).withColumns(
-        {name: _typed(F.col(f"fields.{name}"), data_type) for name, data_type in LABELLED_ORDERS.items()}
-    )
+    misshapen = F.when(F.col("fields.misshapen").isNotNull(), "field_count")
+    return typed_records(evaluated_once(records, {"fields": fields}), "labelled_orders", misshapen, lines.columns)
+
 
-    faults = ["WHEN fields.misshapen IS NOT NULL THEN 'field_count'"]
-    for name, data_type in LABELLED_ORDERS.items():
-        if name in REQUIRED_COLUMNS:
+def typed_records(records: DataFrame, table: str, misshapen: Column, keep: Sequence[str]) -> DataFrame:
+    """Turn the texts in the struct `fields` into a table's columns, with a `status` and the first `reason` against it.
+
+    `misshapen` is the reason why a record could not be split into these fields, or null.
+    """
+    schema = TABLES[table]
+    typed = records.withColumns({name: _typed(F.col(f"fields.{name}"), kind) for name, kind in schema.items()})
+    faults = []
+    for name, data_type in schema.items():
+        if name in REQUIRED_COLUMNS[table]:
             faults.append(f"WHEN fields.{name} IS NULL THEN 'empty:{name}'")
         if data_type != "string":
             faults.append(f"WHEN fields.{name} IS NOT NULL AND {name} IS NULL THEN 'invalid:{name}'")
-    faults.append("WHEN returned NOT IN (0, 1) THEN 'invalid:returned'")
-    return typed.withColumn("reason", F.expr(f"CASE {' '.join(faults)} END")).selectExpr(
-        *lines.columns,
+    if "returned" in schema:
+        faults.append("WHEN returned NOT IN (0, 1) THEN 'invalid:returned'")
+    return typed.withColumn("reason", F.coalesce(misshapen, F.expr(f"CASE {' '.join(faults)} END"))).selectExpr(
+        *keep,
         "if(reason IS NULL, 'accepted', 'rejected') AS status",
         "reason",
-        *(f"if(reason IS NULL, {name}, NULL) AS {name}" for name in LABELLED_ORDERS),
+        *(f"if(reason IS NULL, {name}, NULL) AS {name}" for name in schema),
     )
 
 
@@ -52,6 +61,5 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def _typed(text: Column, data_type: str) -> Column:
-    if data_type == "timestamp_ntz":
-        return parse_minute(text)
-    return parse_number(text) if data_type == "double" else text.try_cast(data_type)
+    strict_parsers = {"timestamp_ntz": parse_minute, "date": parse_day, "double": parse_number}
+    return strict_parsers[data_type](text) if data_type in strict_parsers else text.try_cast(data_type)

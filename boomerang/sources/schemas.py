@@ -84,6 +84,15 @@ TABLES: Mapping[str, Schema] = {
     "current_scores": {"order_id": "string", "score": "double"},
 }
 
+# The columns without which a delivered record is rejected.
+REQUIRED_COLUMNS: Mapping[str, tuple[str, ...]] = {
+    "labelled_orders": ("order_id", "order_placed_at", "customer_id", "sku", "source", "returned"),
+    "unlabelled_orders": ("order_id", "order_placed_at", "customer_id", "sku", "source"),
+    "customer_accounts": ("customer_id",),
+    "product_catalog": ("sku",),
+    "expected_keys": ("order_id",),
+}
+
 OPTIONAL_COLUMNS: Mapping[str, Schema] = {"labelled_orders": ORDER_VALUES, "unlabelled_orders": ORDER_VALUES}
 
 
