@@ -15,6 +15,7 @@ from boomerang.operators.reports import across, top_per_group, unfold, with_empt
 from boomerang.settings import MISPRICED_PERIOD
 
 UPPER_LIMITS = {"discount_pct": 50.0, "qty": 5.0}
+CHECKS = ("before_signup", "before_launch", *UPPER_LIMITS)
 
 # A check's offenders are listed while they are few enough to read one by one.
 MAX_LISTED = 20
@@ -129,6 +130,19 @@ def causality_orders(dated: DataFrame) -> DataFrame:
     return _few_offenders(dated, checks, ["signup_date", "launch_date"])
 
 
+def all_offenders(dated: DataFrame, limits: Mapping[str, float] = UPPER_LIMITS) -> DataFrame:
+    """One row per order and check that it fails, however many there are. Orders need their repaired value."""
+    checks = {f"before_{event}": _placed_before(event) for event in ("signup", "launch")}
+    checks |= {name: F.col(name) > limit for name, limit in limits.items()}
+    details = ["signup_date", "launch_date", "qty", "discount_pct", "order_value_inr_fixed", "returned"]
+    return _offenders(dated, checks, [*OFFENDER_COLUMNS, *details])
+
+
+def _offenders(both: DataFrame, checks: Mapping[str, Column], shown: list[str]) -> DataFrame:
+    failed = F.explode(F.array(*(F.when(fails, name) for name, fails in checks.items())))
+    return both.select("dataset", failed.alias("check_name"), *shown).dropna(subset="check_name")
+
+
 def _placed_before(event: str) -> Column:
     return F.expr(f"date(order_placed_at) < {event}_date")
 
@@ -136,8 +150,7 @@ def _placed_before(event: str) -> Column:
 def _few_offenders(both: DataFrame, checks: Mapping[str, Column], details: list[str]) -> DataFrame:
     """Take one row more than can be listed from each check, and keep the checks where that row is absent."""
     shown = [*OFFENDER_COLUMNS, *details]
-    failed = F.explode(F.array(*(F.when(fails, name) for name, fails in checks.items())))
-    offenders = both.select("dataset", failed.alias("check_name"), *shown).dropna(subset="check_name")
+    offenders = _offenders(both, checks, shown)
     check = ["dataset", "check_name"]
     first = top_per_group(offenders, check, shown, MAX_LISTED + 1, "offender_no")
     return first.withColumn("_found", across(F.count("*"), check)).where(f"_found <= {MAX_LISTED}").drop("_found")

@@ -39,6 +39,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--data", required=True, help="folder with the input tables")
         command.add_argument("--output", help="folder for the job's tables; its result goes to results/JOB")
+        for parameter in _other_folders(job):
+            command.add_argument(f"--{parameter.removesuffix('_dir')}", dest=parameter, help="an earlier job's output")
         command.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"], help="of the result")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
         command.add_argument("--master", help="Spark master, if spark-submit does not set one")
@@ -52,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
     outputs = {"output_dir": args.output} if "output_dir" in inspect.signature(args.job).parameters else {}
     try:
-        result = args.job(spark, args.data, **outputs)
+        result = args.job(spark, args.data, **outputs, **{name: vars(args)[name] for name in _other_folders(args.job)})
         if args.output:
             result = _without_lists(result) if args.format == "csv" else result
             result = Workspace(spark, args.output).write(f"results/{args.job.__name__}", result, args.format)
@@ -63,6 +65,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _other_folders(job: Callable[..., DataFrame]) -> list[str]:
+    """The job's folder parameters besides its data and its output."""
+    names = inspect.signature(job).parameters
+    return [name for name in names if name.endswith("_dir") and name not in ("data_dir", "output_dir")]
+
+
 def _without_lists(df: DataFrame) -> DataFrame:
     """CSV has no lists, so they are written as JSON text."""
     return df.withColumns({name: F.to_json(name) for name, data_type in df.dtypes if data_type.startswith("array")})

@@ -1,9 +1,10 @@
 """How a return probability is shown, and what is recommended."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boomerang.functions.numbers import round_half_even
+from boomerang.operators.reports import with_empty_groups
 from boomerang.settings import CALL_THRESHOLD
 
 # Each band with the probability at which it ends.
@@ -19,6 +20,11 @@ DISPLAY_CEILING = 0.60
 LABEL_COLUMNS = ("score", "display_score", "risk_band", "recommended_action")
 
 
+def risk_band(score: Column) -> Column:
+    """The band of an unrounded probability."""
+    return F.coalesce(*(F.when(score < end, band) for band, end in RISK_BANDS.items()))
+
+
 def with_labels(scored: DataFrame, threshold: float = CALL_THRESHOLD) -> DataFrame:
     """Add display text, risk band and action from the unrounded `score`, then round it to six places."""
     score = F.col("score")
@@ -27,7 +33,22 @@ def with_labels(scored: DataFrame, threshold: float = CALL_THRESHOLD) -> DataFra
         {
             "score": round_half_even(score, 6),
             "display_score": F.when(score >= DISPLAY_CEILING, f"{DISPLAY_CEILING:.0%} or more").otherwise(percent),
-            "risk_band": F.coalesce(*(F.when(score < end, band) for band, end in RISK_BANDS.items())),
+            "risk_band": risk_band(score),
             "recommended_action": F.when(score >= threshold, CALL_ACTION).when(score < threshold, DISPATCH_ACTION),
         }
     )
+
+
+def band_changes(scored: DataFrame) -> DataFrame:
+    """For every pair of bands, the orders that move between them from `deployed_score` to `new_score`, and how far."""
+    banded = scored.withColumns({f"{model}_band": risk_band(F.col(f"{model}_score")) for model in ("deployed", "new")})
+    called_bands = [band for band, end in RISK_BANDS.items() if end > CALL_THRESHOLD]
+    was_called, is_called = F.col("deployed_band").isin(called_bands), F.col("new_band").isin(called_bands)
+    change = F.when(was_called == is_called, "none").when(is_called, "call_added").otherwise("call_dropped")
+    every_pair = with_empty_groups(banded, deployed_band=RISK_BANDS, new_band=RISK_BANDS)
+    return every_pair.groupBy("deployed_band", "new_band", change.alias("action_change")).agg(
+        F.count("new_score").alias("order_count"),
+        F.avg("deployed_score").alias("mean_deployed_score"),
+        F.avg("new_score").alias("mean_new_score"),
+        F.expr("max(abs(new_score - deployed_score)) AS max_abs_shift"),
+    )

@@ -6,7 +6,7 @@ Scored orders have `score`, `returned`, `order_value_inr` and `shield_member`.
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boomerang.economics.costs import POLICIES, Costs
@@ -14,8 +14,8 @@ from boomerang.evaluation.bootstrap import RESAMPLES, mean_interval
 from boomerang.evaluation.lift import top_percent_cutoffs
 from boomerang.evaluation.metrics import score_curve
 from boomerang.evaluation.thresholds import EVERYONE, flag_totals
-from boomerang.operators.reports import expand, position, unfold
-from boomerang.settings import SEED
+from boomerang.operators.reports import across, expand, monthly_and_pooled, position, unfold
+from boomerang.settings import CALL_THRESHOLD, SEED
 
 # The scenarios of the standard reports. 0.1118 is the break-even probability of a call.
 THRESHOLDS = (0.05, 0.08, 0.10, 0.1118, 0.12, 0.15, 0.20, 0.25, 0.30, 0.40, 0.50)
@@ -47,6 +47,46 @@ def threshold_sweep(scored: DataFrame, thresholds: Sequence[float] = THRESHOLDS,
     )
 
 
+def walk_forward(
+    scored: DataFrame, thresholds: Sequence[float] = THRESHOLDS, first: float = CALL_THRESHOLD, costs: Costs = Costs()
+) -> DataFrame:
+    """Price every policy month by month at the threshold that was best over all earlier months, and pooled.
+
+    The first month uses `first`. Beside each stands the period's own best threshold, which only hindsight knows.
+    Ties go to the lowest threshold. Orders also need `order_placed_at`.
+    """
+    audiences = sorted({policy.audience for policy in POLICIES.values()})
+    totals = flag_totals(monthly_and_pooled(scored), [*thresholds, first], audiences, by=["period"])
+    # The period `pooled` sorts after every month, so it is never among the earlier ones.
+    earlier = Window.partitionBy("policy", "threshold").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    priced = _price(totals, costs).where("audience = policy_audience")
+    priced = priced.withColumn("earlier_net", F.sum("total_net").over(earlier))
+
+    def is_best(amount: str) -> Column:
+        return position(comparable(amount).desc(), "threshold", within=["policy", "period"]) == 1
+
+    is_month = F.col("period") != "pooled"
+    is_used = is_month & F.when(F.isnull("earlier_net"), F.col("threshold") == first).otherwise(is_best("earlier_net"))
+    marked = priced.withColumns({"is_used": is_used, "is_hindsight": is_best("total_net")})
+
+    def as_used(name: str) -> Column:
+        used = F.sum(F.when(F.col("is_used"), F.col(name)))
+        return F.when(is_month, across(used, ["policy", "period"])).otherwise(across(used, ["policy"]))
+
+    report = marked.select(
+        "policy",
+        "period",
+        F.col("order_count").alias("test_rows"),
+        F.when(is_month, as_used("threshold")).alias("threshold"),
+        as_used("flagged_count").alias("flagged_count"),
+        costs.monthly(as_used("total_net")).alias("monthly_net"),
+        F.col("threshold").alias("hindsight_threshold"),
+        costs.monthly("total_net").alias("hindsight_net"),
+        "is_hindsight",
+    )
+    return report.where("is_hindsight").drop("is_hindsight")
+
+
 def leaderboard(sweep: DataFrame) -> DataFrame:
     """Each policy of a `threshold_sweep` at its best threshold, ranked.
 

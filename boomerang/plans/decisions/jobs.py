@@ -13,6 +13,7 @@ from boomerang.evaluation.monitoring import extreme_scores
 from boomerang.operators.reports import union_all
 from boomerang.operators.sampling import sample_rows
 from boomerang.plans import steps
+from boomerang.plans.training.jobs import build_reason_stats
 from boomerang.session import cached, materialize
 from boomerang.sources import artifacts
 from boomerang.sources.requests import parse_bodies
@@ -53,16 +54,18 @@ def explain_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return explained.select("order_id", "score", *explain.REASON_COLUMNS, "contradictions")
 
 
-def audit_explanations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def audit_explanations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stats_dir: str | None = None
+) -> DataFrame:
     """Count the candidate reasons that each gate suppresses, above all those that past orders contradict.
 
-    Uses the reason statistics in the output folder, building them first if there are none. Writes the
+    Needs the reason statistics in `stats_dir`, or else in the output folder. Writes the
     explanations of the five highest and three lowest scoring orders, and of three sampled ones.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     model = artifacts.load_deployed_model(tables)
-    steps.ensure_reason_stats(tables, workspace)
-    explained = explain.explain(steps.unlabelled_features(tables), model, artifacts.load_reason_stats(workspace))
+    stats = artifacts.load_reason_stats(Workspace(spark, stats_dir or workspace.root))
+    explained = explain.explain(steps.unlabelled_features(tables), model, stats)
     shown = ["order_id", *LABEL_COLUMNS, *explain.REASON_COLUMNS]
     explained = materialize(explained.select(*shown, *explain.VERDICT_COLUMNS))
     sampled_ids = sample_rows(explained.select("order_id"), 3)
@@ -74,6 +77,13 @@ def audit_explanations(spark: SparkSession, data_dir: str, output_dir: str | Non
     return workspace.write_all(sections)["reason_gates"]
 
 
+def audit_explanations_from_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run `build_reason_stats`, and then `audit_explanations` with those statistics."""
+    folder = Workspace(spark, output_dir).root
+    build_reason_stats(spark, data_dir, folder)
+    return audit_explanations(spark, data_dir, folder)
+
+
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed fields of every request, with malformed bodies and missing or invalid fields told apart."""
     return parse_bodies(Tables(spark, data_dir).requests).drop("received_at", "body")
@@ -91,21 +101,29 @@ def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored.select("request_id", "status", "errors", "message")
 
 
-def decide_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def decide_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stats_dir: str | None = None
+) -> DataFrame:
     """Answer every request with a score, an action and reasons, or with why it was rejected.
 
-    Uses the reason statistics in the output folder, building them first if there are none.
+    Needs the reason statistics in `stats_dir`, or else in the output folder.
     Writes `request_decisions` and `request_quarantine`.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     model = artifacts.load_deployed_model(tables)
-    steps.ensure_reason_stats(tables, workspace)
-    stats = artifacts.load_reason_stats(workspace)
+    stats = artifacts.load_reason_stats(Workspace(spark, stats_dir or workspace.root))
     answers = requests.decide(tables.requests, tables.customers, tables.products, model, stats)
     stored = _store_by_status(workspace, answers, "request_decisions", requests.DECISION_COLUMNS)
     return stored.select(*requests.DECISION_COLUMNS)
 
 
+def decide_requests_from_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run `build_reason_stats`, and then `decide_requests` with those statistics."""
+    folder = Workspace(spark, output_dir).root
+    build_reason_stats(spark, data_dir, folder)
+    return decide_requests(spark, data_dir, folder)
+
+
 def request_batch_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check on all traffic that an order gets the same score as a request and in the batch."""
     tables = Tables(spark, data_dir)

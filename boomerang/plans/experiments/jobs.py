@@ -1,5 +1,11 @@
-"""Model experiments. Each builds the labelled features once, on shared storage, for all its fits."""
+"""Model experiments.
 
+Each builds the labelled features once for all its fits, or reads them from `features_dir`, the output of
+`prepare_features`. Jobs on the challenger train it, or take it from `challenger_dir`, the output of
+`compare_models`.
+"""
+
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +17,17 @@ from boomerang.economics import policies
 from boomerang.errors import BoomerangError
 from boomerang.evaluation import bootstrap, calibration, lift, metrics, monitoring
 from boomerang.functions.numbers import round_half_even
+from boomerang.functions.times import Period
 from boomerang.models import experiments
-from boomerang.models.boosted import MAX_ROUNDS, fit_challenger, trace_early_stopping
+from boomerang.models.boosted import MAX_ROUNDS, BoostedModel, TrainingSet, fit_challenger, trace_early_stopping
 from boomerang.models.contest import SCORE_COLUMNS, run_contest
-from boomerang.models.importance import logistic_importance, permutation_importance
+from boomerang.models.importance import boosted_importance, logistic_importance
 from boomerang.operators.dedupe import drop_feed_copies
-from boomerang.operators.features import FEATURES
+from boomerang.operators.features import FEATURES, PRODUCTION_FEATURES
 from boomerang.operators.reports import union_all
 from boomerang.plans import steps
 from boomerang.session import cached, concurrently, materialize
-from boomerang.settings import VALIDATION_PERIOD
+from boomerang.settings import FIT_PERIOD, VALIDATION_PERIOD
 from boomerang.sources import artifacts
 from boomerang.sources.tables import Tables
 from boomerang.sources.workspace import Workspace
@@ -29,14 +36,20 @@ LISTED_FEATURES = 15
 
 
 def compare_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_rounds: int = MAX_ROUNDS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_rounds: int = MAX_ROUNDS,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Fit a constant baseline, the logistic model and the boosted challenger, and compare them on later orders.
 
     Writes the validation scores, lift tables and bootstrap intervals of both trained models, and the
-    challenger's calibration and slice reports.
+    challenger itself with its stopping trace, calibration and slice reports.
     """
-    contest = run_contest(_features(spark, data_dir), max_rounds)
+    contest = run_contest(_features(spark, data_dir, features_dir), max_rounds)
+    workspace = Workspace(spark, output_dir)
+    artifacts.save_challenger(workspace, contest.challenger, contest.trace)
     scores = contest.stored_scores()
     trained = metrics.by_model(scores, SCORE_COLUMNS).where("model != 'baseline'")
     challenger = trained.where("model = 'boosted'")
@@ -48,24 +61,35 @@ def compare_models(
         "boosted_calibration": lambda: calibration.calibration_bins(challenger),
         "boosted_slices": lambda: metrics.evaluate_slices(challenger, ["model"]),
     }
-    return Workspace(spark, output_dir).write_all(sections)["model_comparison"]
+    return workspace.write_all(sections)["model_comparison"]
 
 
-def pick_boosting_rounds(spark: SparkSession, data_dir: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def pick_boosting_rounds(
+    spark: SparkSession, data_dir: str, max_rounds: int = MAX_ROUNDS, features_dir: str | None = None
+) -> DataFrame:
     """The holdout loss after each boosting round, and the number of trees at which to stop."""
-    return trace_early_stopping(_features(spark, data_dir), FEATURES, max_rounds=max_rounds).to_table(spark)
+    rows = _features(spark, data_dir, features_dir, FIT_PERIOD)
+    return trace_early_stopping(TrainingSet(rows, FEATURES), rows, max_rounds=max_rounds).to_table(spark)
 
 
-def boosted_validation_scores(spark: SparkSession, data_dir: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def boosted_validation_scores(
+    spark: SparkSession,
+    data_dir: str,
+    max_rounds: int = MAX_ROUNDS,
+    features_dir: str | None = None,
+    challenger_dir: str | None = None,
+) -> DataFrame:
     """The challenger's score for every validation order, after training on the fit period."""
-    rows = _features(spark, data_dir)
-    model = fit_challenger(rows, FEATURES, max_rounds)
+    rows = _features(spark, data_dir, features_dir)
+    model = _challenger(rows, challenger_dir, max_rounds)
     return model.score(rows.where(VALIDATION_PERIOD.contains())).select(
         "order_id", "returned", round_half_even(F.col("score"), 6).alias("score"), F.lit(model.rounds).alias("rounds")
     )
 
 
-def backtest_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def backtest_logistic(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Refit the logistic model for each month on earlier orders only, and report its monthly and pooled quality.
 
     Writes the feature table with its quarantine, `backtest_scores`, `backtest_quality` and `skipped_months`.
@@ -79,21 +103,39 @@ def backtest_logistic(spark: SparkSession, data_dir: str, output_dir: str | None
         if lost:
             raise BoomerangError(f"Features and quarantine do not match the orders, for example {lost.order_id}.")
 
-    _, backtest = concurrently(spark, [check_all_orders_accounted_for, partial(experiments.monthly_backtest, rows)])
-    quality = workspace.write_all(
-        {"backtest_scores": backtest.stored_scores(), "backtest_quality": backtest.quality}
-    )["backtest_quality"]
-    workspace.write("skipped_months", backtest.skipped_months(quality))
-    return quality
+    run_backtest = partial(experiments.monthly_backtest, rows, {experiments.FULL: features})
+    _, backtest = concurrently(spark, [check_all_orders_accounted_for, run_backtest])
+    return _store_backtest(workspace, backtest)["backtest_quality"]
+
+
+def backtest_production_policy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, features_dir: str | None = None
+) -> DataFrame:
+    """Backtest the production model, and price each policy with thresholds chosen on earlier months only.
+
+    Writes `backtest_scores`, `backtest_quality`, `skipped_months` and the pooled `policy_threshold_sweep`.
+    """
+    workspace, rows = Workspace(spark, output_dir), _features(spark, data_dir, features_dir)
+    backtest = experiments.monthly_backtest(rows, {experiments.FULL: PRODUCTION_FEATURES})
+    scores = _store_backtest(workspace, backtest)["backtest_scores"]
+    priced = scores.withColumnRenamed("order_value_inr_fixed", "order_value_inr")
+    workspace.write("policy_threshold_sweep", policies.threshold_sweep(priced))
+    return policies.walk_forward(priced)
 
 
-def backtest_to_policy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def backtest_to_policy(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features: Sequence[str] = FEATURES,
+    features_dir: str | None = None,
+) -> DataFrame:
     """Go from raw orders to a ranking of the policies, priced on fresh out-of-sample scores.
 
     Writes `backtest_scores` and `policy_threshold_sweep`.
     """
     workspace = Workspace(spark, output_dir)
-    backtest = experiments.monthly_backtest(_features(spark, data_dir))
+    backtest = experiments.monthly_backtest(_features(spark, data_dir, features_dir), {experiments.FULL: features})
     scores = workspace.write("backtest_scores", backtest.stored_scores())
     priced = scores.withColumnRenamed("order_value_inr_fixed", "order_value_inr")
     ranking = policies.leaderboard(workspace.write("policy_threshold_sweep", policies.threshold_sweep(priced)))
@@ -101,13 +143,18 @@ def backtest_to_policy(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def backtest_boosted(
-    spark: SparkSession, data_dir: str, rounds: int = experiments.BOOSTED_BACKTEST_ROUNDS
+    spark: SparkSession,
+    data_dir: str,
+    rounds: int = experiments.BOOSTED_BACKTEST_ROUNDS,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """The challenger's quality in six successive periods, to see whether it is steady."""
-    return experiments.boosted_backtest(_features(spark, data_dir), rounds=rounds)
+    return experiments.boosted_backtest(_features(spark, data_dir, features_dir), rounds=rounds)
 
 
-def diagnose_extreme_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def diagnose_extreme_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, features_dir: str | None = None
+) -> DataFrame:
     """Repeat the monthly backtest with prior returns capped, to see whether serial returners distort the model.
 
     Writes the history distributions, the heavy-returner cohorts, and the share and profiles of very high scores.
@@ -117,7 +164,7 @@ def diagnose_extreme_history(spark: SparkSession, data_dir: str, output_dir: str
     history = ["dataset", "customer_prior_orders", "customer_prior_returns", "returned"]
     with cached(steps.kept_and_unlabelled(tables).select(history)) as orders:
         sections = {
-            "capped_backtests": lambda: experiments.capped_history_backtest(_features(spark, data_dir)),
+            "capped_backtests": lambda: experiments.capped_history_backtest(_features(spark, data_dir, features_dir)),
             "prior_returns_distribution": lambda: drift.prior_return_levels(orders),
             "prior_orders_tail": lambda: drift.prior_order_tail(orders),
             "heavy_returner_cohorts": lambda: drift.heavy_returners(orders),
@@ -127,31 +174,56 @@ def diagnose_extreme_history(spark: SparkSession, data_dir: str, output_dir: str
         return Workspace(spark, output_dir).write_all(sections)["capped_backtests"]
 
 
-def ablate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def ablate_logistic(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """What each feature group adds to the logistic model, found by refitting without it."""
-    return experiments.logistic_ablation(_features(spark, data_dir))
+    return experiments.logistic_ablation(_features(spark, data_dir, features_dir))
 
 
-def ablate_boosted(spark: SparkSession, data_dir: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def ablate_boosted(
+    spark: SparkSession,
+    data_dir: str,
+    max_rounds: int = MAX_ROUNDS,
+    features_dir: str | None = None,
+    challenger_dir: str | None = None,
+) -> DataFrame:
     """What each broad feature group adds to the challenger, found by retraining without it."""
-    return experiments.boosted_ablation(_features(spark, data_dir), max_rounds=max_rounds)
+    rounds = artifacts.load_challenger(Workspace(spark, challenger_dir)).rounds if challenger_dir else None
+    return experiments.boosted_ablation(_features(spark, data_dir, features_dir), max_rounds=max_rounds, rounds=rounds)
 
 
-def permutation_importance_boosted(spark: SparkSession, data_dir: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def permutation_importance_boosted(
+    spark: SparkSession,
+    data_dir: str,
+    max_rounds: int = MAX_ROUNDS,
+    features_dir: str | None = None,
+    challenger_dir: str | None = None,
+) -> DataFrame:
     """The fifteen features whose shuffling costs the challenger the most validation ROC-AUC."""
-    rows = _features(spark, data_dir)
-    model = fit_challenger(rows, FEATURES, max_rounds)
-    importance = permutation_importance(rows.where(VALIDATION_PERIOD.contains()), model.score, FEATURES)
+    rows = _features(spark, data_dir, features_dir)
+    model = _challenger(rows, challenger_dir, max_rounds)
+    importance = boosted_importance(rows.where(VALIDATION_PERIOD.contains()), model)
     return importance.where(F.col("importance_rank") <= LISTED_FEATURES)
 
 
-def permutation_importance_deployed(spark: SparkSession, data_dir: str) -> DataFrame:
+def permutation_importance_deployed(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """How much the deployed model relies on each feature, by the validation ROC-AUC lost when it is shuffled."""
-    tables = Tables(spark, data_dir)
-    model = artifacts.load_deployed_model(tables)
-    validation = materialize(steps.labelled_features(tables, VALIDATION_PERIOD))
-    return logistic_importance(validation, model)
+    model = artifacts.load_deployed_model(Tables(spark, data_dir))
+    return logistic_importance(_features(spark, data_dir, features_dir, VALIDATION_PERIOD), model)
+
+
+def _features(spark: SparkSession, data_dir: str, features_dir: str | None, period: Period | None = None) -> DataFrame:
+    if features_dir:
+        return artifacts.load_features(Workspace(spark, features_dir), "labelled", period)
+    return materialize(steps.labelled_features(Tables(spark, data_dir), period))
+
+
+def _challenger(rows: DataFrame, challenger_dir: str | None, max_rounds: int) -> BoostedModel:
+    if challenger_dir:
+        return artifacts.load_challenger(Workspace(rows.sparkSession, challenger_dir))
+    return fit_challenger(rows, FEATURES, max_rounds)[0]
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(steps.labelled_features(Tables(spark, data_dir)))
+def _store_backtest(workspace: Workspace, backtest: experiments.Backtest) -> dict[str, DataFrame]:
+    stored = workspace.write_all({"backtest_scores": backtest.stored_scores(), "backtest_quality": backtest.quality})
+    workspace.write("skipped_months", backtest.skipped_months(stored["backtest_quality"]))
+    return stored

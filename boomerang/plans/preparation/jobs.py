@@ -1,13 +1,14 @@
 """Building the feature tables, and the sanity checks on the deduplicated orders behind them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boomerang.audit import drift, plausibility, rates
 from boomerang.audit.datasets import DATASETS, both_datasets
 from boomerang.functions.times import month_label
 from boomerang.operators import dedupe
-from boomerang.operators.enrich import with_customers, with_products
-from boomerang.operators.features import quarantined_rows
+from boomerang.operators.features import quarantined_rows, repaired_value
+from boomerang.operators.reports import with_empty_groups
 from boomerang.plans import steps
 from boomerang.session import cached
 from boomerang.sources.tables import ORDER_INPUTS, Tables
@@ -18,7 +19,8 @@ def prepare_features(spark: SparkSession, data_dir: str, output_dir: str | None
     """Turn raw orders into the 24 dispatch-time features, and return the rows of both datasets.
 
     Feed copies are dropped, the mispriced month is repaired, and an order that lacks any feature is
-    quarantined. Writes both feature tables, both quarantines, the split summary and the sanity checks.
+    quarantined. Writes both feature tables, both quarantines, the split summary, and the sanity checks with
+    the orders that fail them.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     tables.require(*ORDER_INPUTS)
@@ -33,6 +35,7 @@ def prepare_features(spark: SparkSession, data_dir: str, output_dir: str | None
                 "split_summary": lambda: rates.split_summary(labelled),
                 "extreme_values": lambda: plausibility.extreme_value_counts(orders),
                 "causality_violations": lambda: plausibility.causality_counts(orders),
+                "implausible_orders": lambda: plausibility.all_offenders(orders),
             }
         )
     return features
@@ -80,13 +83,24 @@ def extreme_values(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def causality_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count orders placed before signup or product launch. Writes the offenders of checks that have few."""
-    tables = Tables(spark, data_dir)
-    raw = both_datasets(tables.labelled, tables.unlabelled)
-    orders = with_customers(steps.kept_and_unlabelled(tables), tables.customers, ["signup_date"], keys_from=raw)
-    orders = with_products(orders, tables.products, ["launch_date"], keys_from=raw)
+    orders = steps.dated_orders(Tables(spark, data_dir))
     with cached(orders.select("dataset", *plausibility.OFFENDER_COLUMNS, "signup_date", "launch_date")) as dated:
         sections = {
             "causality_violations": plausibility.causality_counts(dated),
             "causality_violation_orders": plausibility.causality_orders(dated),
         }
         return Workspace(spark, output_dir).write_all(sections)["causality_violations"]
+
+
+def implausible_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List every order placed before signup or launch, or with an extreme discount or quantity.
+
+    Writes `implausible_orders`, and each check's count as `implausible_counts`.
+    """
+    workspace, orders = Workspace(spark, output_dir), steps.dated_orders(Tables(spark, data_dir))
+    if "order_value_inr_fixed" not in orders.columns:
+        orders = orders.withColumn("order_value_inr_fixed", repaired_value(places=2))
+    offenders = workspace.write("implausible_orders", plausibility.all_offenders(orders))
+    checks = with_empty_groups(offenders, dataset=DATASETS, check_name=plausibility.CHECKS)
+    workspace.write("implausible_counts", checks.groupBy("dataset", "check_name").agg(F.count("order_id").alias("orders")))
+    return offenders

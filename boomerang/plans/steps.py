@@ -6,10 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from boomerang.audit.datasets import DATASETS, both_datasets
-from boomerang.decisions.cohorts import cohort_stats
 from boomerang.functions.times import Period
 from boomerang.operators.dedupe import drop_feed_copies
-from boomerang.operators.enrich import with_customers
+from boomerang.operators.enrich import with_customers, with_products
 from boomerang.operators.features import check_feature_tables, feature_rows, order_features, prepare_orders
 from boomerang.session import concurrently
 from boomerang.sources import artifacts
@@ -56,7 +55,8 @@ def store_features(workspace: Workspace, datasets: Mapping[str, DataFrame]) -> l
     return concurrently(workspace.spark, saves)
 
 
-def ensure_reason_stats(tables: Tables, workspace: Workspace) -> None:
-    """Build the reason statistics from the labelled orders, unless the workspace already has some."""
-    if not workspace.has(artifacts.REASON_STATS):
-        artifacts.save_reason_stats(workspace, cohort_stats(labelled_features(tables)))
+def dated_orders(tables: Tables) -> DataFrame:
+    """`kept_and_unlabelled` with the customer's signup date and the product's launch date."""
+    raw = both_datasets(tables.labelled, tables.unlabelled)
+    orders = with_customers(kept_and_unlabelled(tables), tables.customers, ["signup_date"], keys_from=raw)
+    return with_products(orders, tables.products, ["launch_date"], keys_from=raw)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boomerang.plans import steps
+from boomerang.plans.training.jobs import build_reason_stats
 from boomerang.settings import CALL_THRESHOLD
 from boomerang.sources import artifacts
 from boomerang.sources.tables import Tables
@@ -16,19 +16,28 @@ from boomerang.streaming.runner import read_stream
 BATCHES = 3
 
 
-def decide_request_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def decide_request_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stats_dir: str | None = None
+) -> DataFrame:
     """Answer requests as they arrive, each exactly once, and return all answers so far.
 
-    Uses the reason statistics in the output folder, building them first if there are none.
+    Needs the reason statistics in `stats_dir`, or else in the output folder.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     deployment = _deployment(tables)
-    steps.ensure_reason_stats(tables, workspace)
+    stats = artifacts.load_reason_stats(Workspace(spark, stats_dir or workspace.root))
     answers = DecisionLog(workspace)
-    answers.start(read_stream(tables, "scoring_requests", workspace, BATCHES), deployment).awaitTermination()
+    answers.start(read_stream(tables, "scoring_requests", workspace, BATCHES), deployment, stats).awaitTermination()
     return answers.read()
 
 
+def decide_request_stream_from_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run `build_reason_stats`, and then `decide_request_stream` with those statistics."""
+    folder = Workspace(spark, output_dir).root
+    build_reason_stats(spark, data_dir, folder)
+    return decide_request_stream(spark, data_dir, folder)
+
+
 def stream_latest_decisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the current decision of every order up to date as requests are sent, retried and amended."""
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)

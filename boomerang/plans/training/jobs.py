@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from boomerang.audit.datasets import DATASETS
 from boomerang.decisions.cohorts import cohort_stats
 from boomerang.decisions.explain import REASON_COLUMNS, explain
-from boomerang.decisions.labels import LABEL_COLUMNS, with_labels
+from boomerang.decisions.labels import LABEL_COLUMNS, band_changes, with_labels
 from boomerang.errors import ModelError
 from boomerang.evaluation import monitoring
-from boomerang.models.encoding import Encoder, fit_encoder
+from boomerang.models.encoding import encode_with_table, encoder_table
 from boomerang.models.logistic import weight_report
 from boomerang.models.training import fit_logistic
 from boomerang.operators.features import FEATURES, PRODUCTION_FEATURES, TEXT_FEATURES
@@ -42,10 +42,12 @@ def rebuild_release(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Go from raw orders to features, reason statistics, a model, predictions and explained decisions.
 
     Every stage reads what earlier stages stored, and a stage that has finished is not run again. So a
-    stopped run is continued by repeating it, and a new release needs a new output folder.
+    stopped run is continued by repeating it. Once an input has changed, it needs a new output folder.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     tables.require(*ORDER_INPUTS, "expected_keys")
+    for name in (*ORDER_INPUTS, "expected_keys"):
+        workspace.pin_input(name, tables.fingerprint(name))
     unfinished = [dataset for dataset in DATASETS if not artifacts.has_features(workspace, dataset)]
     if unfinished:
         prepared = steps.checked_datasets(tables)
@@ -65,6 +67,17 @@ def rebuild_release(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def compare_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a retrained model replaces the deployed one, count the orders whose risk band or action would change."""
+    tables = Tables(spark, data_dir)
+    deployed = artifacts.load_deployed_model(tables)
+    retrained = fit_logistic(materialize(steps.labelled_features(tables)), PRODUCTION_FEATURES)
+    scored = steps.unlabelled_features(tables)
+    for name, model in (("deployed_score", deployed), ("new_score", retrained)):
+        scored = model.score(scored).selectExpr(*scored.columns, f"score AS {name}")
+    return band_changes(scored)
+
+
 def build_reason_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store, as JSON, the size and return rate of every cohort that a reason can refer to."""
     features = steps.labelled_features(Tables(spark, data_dir))
@@ -73,14 +86,14 @@ def build_reason_stats(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def fit_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaling statistics and category vocabularies of the production features."""
-    return _production_encoder(Tables(spark, data_dir)).to_table(spark)
+    return _production_encoders(Tables(spark, data_dir))
 
 
 def encode_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabelled orders as model inputs, encoded with what the labelled orders taught."""
     tables = Tables(spark, data_dir)
-    encoder = _production_encoder(tables)
-    return encoder.with_indicators(encoder.encode(steps.unlabelled_features(tables), keep=["order_id"]))
+    encoders = _production_encoders(tables)
+    return encode_with_table(steps.unlabelled_features(tables), encoders, PRODUCTION_FEATURES, keep=["order_id"])
 
 
 def coefficient_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +102,9 @@ def coefficient_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return weight_report(fit_logistic(rows, FEATURES).to_terms(spark), TEXT_FEATURES)
 
 
-def _production_encoder(tables: Tables) -> Encoder:
+def _production_encoders(tables: Tables) -> DataFrame:
     with cached(steps.labelled_features(tables).select(*PRODUCTION_FEATURES)) as rows:
-        return fit_encoder(rows, PRODUCTION_FEATURES)
+        return materialize(encoder_table(rows, PRODUCTION_FEATURES))
 
 
 def _publish_predictions(features: DataFrame, tables: Tables, workspace: Workspace) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boomerang.decisions import requests
+from boomerang.decisions.evidence import ReasonStats
 from boomerang.decisions.labels import CALL_ACTION
 from boomerang.functions.numbers import ratio
 from boomerang.models.logistic import LogisticModel
 from boomerang.operators.reports import union_all
 from boomerang.session import cached
-from boomerang.sources.artifacts import load_reason_stats
 from boomerang.sources.workspace import Workspace
 from boomerang.streaming import runner
 from boomerang.streaming.sinks import AppendTable, UpsertTable
@@ -50,9 +50,10 @@ class DecisionLog:
             " message string, body string",
         )
 
-    def start(self, stream: DataFrame, deployment: Deployment, interval: str | None = None) -> StreamingQuery:
-        """Begin or resume answering. The workspace must hold reason statistics."""
-        stats = load_reason_stats(self._workspace)
+    def start(
+        self, stream: DataFrame, deployment: Deployment, stats: ReasonStats, interval: str | None = None
+    ) -> StreamingQuery:
+        """Begin or resume answering."""
 
         def answer(batch: DataFrame, batch_id: int) -> None:
             answers = requests.decide(batch, deployment.customers, deployment.products, deployment.model, stats)

@@ -61,17 +61,32 @@ def test_the_loss_curve_is_the_log_loss_of_each_shorter_fit(rows, model):
     assert model.loss_by_round(validation)[1::2] == pytest.approx(wanted)
 
 
-def test_a_short_fit_that_is_still_improving_is_followed_by_the_long_one(rows, monkeypatch):
-    monkeypatch.setattr(boosted, "SHORT_FIT_ROUNDS", 1)
-    assert len(boosted.trace_early_stopping(rows, FEATURES, max_rounds=3).losses) == 3
+def test_a_shared_training_set_hides_later_days_and_left_out_features(rows):
+    flipped = rows.withColumn("returned", F.when(FIT_PERIOD.contains(), F.col("returned")).otherwise(1 - F.col("returned")))
+    features = ["payment_mode", "discount_pct"]
+    first, second = (boosted.TrainingSet(table, FEATURES).fit(2, FIT_PERIOD.end, features) for table in (rows, flipped))
+    assert_same_rows(first.score(rows.select(features)), second.score(rows.select(features)))
+
+
+def test_too_many_categories_are_refused(rows, monkeypatch):
+    monkeypatch.setattr(boosted, "MAX_CATEGORIES", 3)
+    with pytest.raises(ModelError, match="too many for trees"):
+        boosted.TrainingSet(rows, FEATURES)
+
+
+def test_indexing_beforehand_and_changing_unused_features_change_no_score(rows, model):
+    indexed = model.index(rows).withColumns(dict.fromkeys(model.unused_features, F.lit(0.0)))
+    assert model.unused_features
+    assert_same_rows(model.score_indexed(indexed).select("order_id", "score"), model.score(rows).select("order_id", "score"))
 
 
 def test_a_stored_model_scores_unseen_categories_like_the_original(spark, rows, model, tmp_path):
+    workspace = Workspace(spark, tmp_path)
     with pytest.raises(MissingInputError):
-        artifacts.load_challenger(spark, f"{tmp_path}/challenger")
-    artifacts.save_challenger(model, f"{tmp_path}/challenger")
+        artifacts.load_challenger(workspace)
+    artifacts.save_challenger(workspace, model, boosted.StoppingTrace(1, 1, [0.5], [True]))
     unseen = rows.withColumn("payment_mode", F.lit("barter"))
-    reloaded = artifacts.load_challenger(spark, f"{tmp_path}/challenger").score(unseen)
+    reloaded = artifacts.load_challenger(workspace).score(unseen)
     assert reloaded.where("score BETWEEN 0 AND 1").count() == rows.count()
     assert_same_rows(reloaded, model.score(unseen))
 
@@ -106,6 +121,9 @@ def test_the_comparison_agrees_with_its_written_scores(spark, sample_dir, tmp_pa
     assert [workspace.read(name).count() for name in ("validation_lift", "validation_intervals")] == [8, 8]
     assert workspace.read("boosted_calibration").agg(F.sum("order_count")).first()[0] == len(validation)
     assert workspace.read("boosted_slices").agg(F.sum("order_count")).first()[0] == 4 * len(validation)
+    reused = jobs.boosted_validation_scores(spark, sample_dir, challenger_dir=tmp_path).toPandas()
+    assert sorted(reused["score"]) == sorted(written["boosted_score"])
+    assert reused["rounds"][0] == workspace.read("stopping_trace").where("chosen").first().round_no
 
 
 def test_the_backtest_trains_each_period_on_all_earlier_orders(spark, sample_dir):
@@ -118,6 +136,28 @@ def test_the_backtest_trains_each_period_on_all_earlier_orders(spark, sample_dir
         assert row["test_rows"] == (days < row["period_end"]).sum() - row["train_rows"]
 
 
+def test_the_backtest_ranks_nearly_as_well_as_the_logistic_model(spark):
+    data_dir = data_folder("sf0.01")
+    features = feature_frame(data_dir)
+    days = features["order_placed_at"].dt.date
+    large = records(jobs.backtest_boosted(spark, data_dir, rounds=40).where("train_rows >= 10000 AND test_rows >= 1000"))
+    assert len(large) >= 4
+    for row in large:
+        tested = features[(days >= row["period_start"]) & (days < row["period_end"])]
+        logistic = DenseLogistic(features[days < row["period_start"]], FEATURES).score(tested)
+        assert row["roc_auc"] == pytest.approx(brute_force.roc_auc(tested["returned"], logistic), abs=0.05)
+
+
+def test_every_ablation_ranks_nearly_as_well_as_the_logistic_model(spark):
+    data_dir = data_folder("sf0.01")
+    fit_rows, validation = fit_and_validation(data_dir)
+    rows = materialize(steps.labelled_features(Tables(spark, data_dir)))
+    for row in records(experiments.boosted_ablation(rows, rounds=40)):
+        kept = [name for name in FEATURES if name not in experiments.BOOSTED_ABLATIONS.get(row["experiment"], ())]
+        logistic = DenseLogistic(fit_rows, kept).score(validation)
+        assert row["roc_auc"] == pytest.approx(brute_force.roc_auc(validation["returned"], logistic), abs=0.05)
+
+
 def test_periods_without_both_outcomes_in_training_are_left_out(rows):
     assert experiments.boosted_backtest(rows.where("returned = 0")).isEmpty()
 

@@ -18,6 +18,7 @@ PARTLY_STATED = {
     "validate_requests": "request_errors",
 }
 STATEMENTS = {name: name for name in JOBS if crosscheck.has_statement(name)} | PARTLY_STATED
+STATEMENTS["audit_explanations_from_history"] = STATEMENTS.pop("audit_explanations")
 
 # Operators that pair all rows or call Python per row.
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -56,7 +57,8 @@ class TestEveryStatedJob:
         "bootstrap_metrics",
         "backtest_logistic",
         "permutation_importance_deployed",
-        "decide_request_stream",
+        "decide_request_stream_from_history",
+        "backtest_production_policy",
     ],
 )
 def test_job_without_sql_returns_nothing_from_empty_tables(spark, empty_dir, job):

@@ -12,9 +12,12 @@ from boomerang.decisions.cohorts import cohort_stats
 from boomerang.decisions.evidence import Comparison, Figures, ReasonStats
 from boomerang.decisions.explain import ReasonRules, explain
 from boomerang.decisions.labels import CALL_ACTION, DISPATCH_ACTION, with_labels
+from boomerang.errors import MissingInputError
 from boomerang.models.logistic import LogisticModel
 from boomerang.operators.features import order_features
 from boomerang.plans.decisions import jobs
+from boomerang.plans.streams import jobs as streams
+from boomerang.plans.training.jobs import build_reason_stats
 from boomerang.sources import artifacts
 from boomerang.sources.requests import REQUIRED_FIELDS, parse_bodies
 from boomerang.sources.tables import Tables
@@ -106,6 +109,16 @@ def test_fields_are_read_strictly_by_type(spark):
         assert (row[field], row["invalid_fields"]) == (wanted, field if wanted is None else ""), sent
 
 
+def test_whole_numbers_are_judged_by_their_digits_and_objects_are_merely_invalid(spark):
+    whole = {"20e-1": 2, "0.02E+2": 2, "2." + "0" * 60: 2, '" +2. "': 2, "-0.0": 0, "0e-999": 0, "1e1": 10}
+    invalid = ["2.00000000000000000001", "2." + "0" * 60 + "1", '"1.99999999999999999999"', "1e-999", '{"a":1,"a":2}']
+    cases = whole | dict.fromkeys(invalid)
+    bodies = [GOOD.replace('"qty": 1', f'"qty": {sent}') for sent in cases]
+    parsed = records(parse_bodies(as_requests(spark, bodies)), "request_id")
+    wanted = [(value, "qty" if value is None else "") for value in cases.values()]
+    assert [(row["qty"], row["invalid_fields"]) for row in parsed] == wanted
+
+
 def test_names_match_exactly_and_the_last_repeat_counts(spark):
     [row] = records(parse_bodies(as_requests(spark, [GOOD.replace('"sku"', '"SKU"')[:-1] + ', "qty": 4}'])))
     assert (row["qty"], row["missing_fields"]) == (4, "sku")
@@ -154,6 +167,39 @@ def test_extreme_but_valid_requests_are_scored_and_incomplete_ones_are_not(spark
     assert [incomplete[name] for name in ("status", "errors", "score")] == ["rejected", "incomplete_features", None]
 
 
+def test_a_huge_value_under_opposite_weights_gets_a_score_and_stops_no_stream(spark, tmp_path):
+    signs = {"order_value_inr_fixed": 1, "price_per_unit": -1}
+    terms = [term | {"coef": signs.get(term["term"], term["coef"])} for term in sample_rows("model_terms")]
+    request = {"request_id": 1, "received_at": datetime(2026, 7, 1), "body": request_body(order_value_inr=1e307)}
+    data_dir = write_tables(
+        tmp_path, model_terms=terms, scoring_requests=[request], customer_accounts=[CUSTOMER], product_catalog=[PRODUCT]
+    )
+    day = streams.stream_daily_decision_monitor(spark, data_dir).first()
+    assert day.accepted_count == 1 and 0 <= day.mean_score <= 1
+
+
+@pytest.mark.parametrize("job", [jobs.decide_requests, jobs.audit_explanations, streams.decide_request_stream])
+def test_reasons_come_from_stored_statistics_and_never_from_the_history(spark, sample_dir, tmp_path, job):
+    with pytest.raises(MissingInputError, match="reason_stats"):
+        job(spark, sample_dir, tmp_path / "output")
+    assert not (tmp_path / "output").exists()
+    build_reason_stats(spark, sample_dir, tmp_path / "stats")
+    assert job(spark, write_tables(tmp_path / "data", labelled_orders=None), stats_dir=tmp_path / "stats").count() > 0
+
+
+def test_the_audit_writes_the_explanations_of_extreme_and_of_sampled_orders(spark, sample_dir, tmp_path):
+    jobs.audit_explanations_from_history(spark, sample_dir, tmp_path)
+    workspace, wanted = Workspace(spark, tmp_path), expected("listed_reason_groups", sample_dir).to_pylist()
+    extreme, sampled = (records(workspace.read(f"{kind}_explanations"), "order_id") for kind in ("extreme", "sampled"))
+    scores = sorted(expected("score_orders", sample_dir)["score"].to_pylist())
+    assert sorted(row["score"] for row in extreme) == scores[:3] + scores[-5:]
+    assert len({row["order_id"] for row in sampled}) == 3
+    groups = {row["order_id"]: (row["groups_up"], row["groups_down"]) for row in wanted}
+    assert all((row["groups_up"], row["groups_down"]) == groups[row["order_id"]] for row in extreme + sampled)
+    jobs.audit_explanations(spark, sample_dir, tmp_path)
+    assert records(workspace.read("sampled_explanations"), "order_id") == sampled
+
+
 def test_labels_follow_the_unrounded_score(spark):
     labels = {
         0.0799999: (0.08, "8%", "Low", DISPATCH_ACTION),
@@ -212,7 +258,7 @@ def test_reasons_are_the_evidence_sentences_with_both_rates_and_counts(spark, ro
 
 
 def test_every_request_is_answered_as_its_order_would_be_in_a_batch(spark, sample_dir, tmp_path):
-    answers = jobs.decide_requests(spark, sample_dir, tmp_path)
+    answers = jobs.decide_requests_from_history(spark, sample_dir, tmp_path)
     accepted = answers.where("status = 'accepted'")
     assert_same_rows(accepted.select("request_id", "score"), expected("request_scores", sample_dir).drop_columns("p"))
 

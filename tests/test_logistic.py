@@ -8,13 +8,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from boomerang.economics.policies import THRESHOLDS
 from boomerang.errors import MissingInputError, ModelError, SchemaError
-from boomerang.models import encoding, experiments
+from boomerang.models import encoding, experiments, newton
 from boomerang.models.importance import logistic_importance
+from boomerang.models.logistic import LogisticModel
 from boomerang.models.training import Recipe, fit_logistic, fit_logistic_models
 from boomerang.operators.features import FEATURES, PRODUCTION_FEATURES
 from boomerang.plans.experiments import jobs
+from boomerang.plans.preparation.jobs import prepare_features
 from boomerang.plans.training import jobs as training
+from boomerang.session import materialize
 from boomerang.sources import artifacts
 from boomerang.sources.tables import Tables
 from boomerang.sources.workspace import Workspace
@@ -93,14 +97,48 @@ def test_reported_weights_are_those_of_the_exact_optimum(spark, sample_dir):
     assert report["category"].notna().tolist() == report["term"].str.contains("=").tolist()
 
 
-@pytest.mark.parametrize("max_newton_weights, tolerance", [(512, 1e-9), (0, 1e-4)])
-def test_both_solvers_cope_with_constant_and_extreme_features(spark, max_newton_weights, tolerance):
-    rows, recipe = toy_rows(spark), Recipe(TOY_FEATURES, date(2026, 1, 1))
-    model = fit_logistic_models(rows, [recipe], max_newton_weights)[recipe]
+def test_the_fit_copes_with_constant_and_extreme_features(spark):
+    rows = toy_rows(spark)
+    model = fit_logistic(rows, TOY_FEATURES, date(2026, 1, 1))
     scored = model.score(rows.withColumn("kind", F.expr("if(useful = 1, 'unseen', kind)"))).toPandas()
     wanted = DenseLogistic(rows.toPandas().query("order_placed_at < '2026-01-01'"), TOY_FEATURES)
     assert model.scales["constant"] == (0.1, 1)
-    assert scored["score"].to_numpy() == pytest.approx(wanted.score(scored), abs=tolerance)
+    assert scored["score"].to_numpy() == pytest.approx(wanted.score(scored), abs=1e-9)
+
+
+def test_thousands_of_categories_reach_the_same_optimum_in_shared_passes(spark, monkeypatch):
+    rows = toy_rows(spark, 4200).withColumn("city", F.lit(""))
+    table = rows.toPandas().assign(city=lambda frame: (frame.index % 2003).astype(str))
+    features, passes, sum_derivatives = ("useful", "kind", "city"), [], newton._sum_derivatives
+    monkeypatch.setattr(newton, "_sum_derivatives", lambda *args: passes.append(args) or sum_derivatives(*args))
+    recipes = [Recipe(features, date(2025, month, 1)) for month in (10, 11, 12)] + [Recipe(features)]
+    rows = spark.createDataFrame(table, rows.schema)
+    model = fit_logistic_models(rows, recipes)[recipes[-1]]
+    assert len(model.category_weights["city"]) == 2003 and len(passes) <= 8
+
+    # At the optimum each weight equals the summed errors of its rows, and the intercept's errors cancel.
+    scored = model.score(rows).toPandas()
+    errors = scored["returned"] - scored["score"]
+    useful = (scored["useful"] - table["useful"].mean()) / table["useful"].std(ddof=0)
+    assert [errors.sum(), errors @ useful] == pytest.approx([0, model.numeric_weights["useful"]], abs=1e-8)
+    for feature, weights in model.category_weights.items():
+        assert errors.groupby(scored[feature]).sum().to_dict() == pytest.approx(weights, abs=1e-8)
+
+
+def test_a_small_spread_around_a_huge_mean_is_measured(spark):
+    rows = spark.range(1000).selectExpr("int(id % 3) AS window", "1e9 + id % 2 AS amount")
+    assert encoding.fit_nested_encoders(rows, ["amount"], 3)[-1].scales["amount"].spread == pytest.approx(0.5)
+
+
+def test_the_encoder_table_holds_more_values_than_a_model_may(spark):
+    features = ("amount", "city")
+    rows = spark.range(250_000).selectExpr("id % 2 AS amount", "lpad(string(id), 6, '0') AS city")
+    table = materialize(encoding.encoder_table(rows, features))
+    assert table.where("category_index = int(category)").count() == 250_000 > encoding.MAX_TERMS
+    new_rows = spark.createDataFrame([(1, "249998"), (0, "unseen")], "amount long, city string")
+    unseen, known = records(encoding.encode_with_table(new_rows, table, features), "idx_city")
+    assert known == {"z_amount": pytest.approx(1), "idx_city": 249_998, "indicators": "0" * 249_998 + "10"}
+    assert unseen == {"z_amount": pytest.approx(-1), "idx_city": -1, "indicators": "0" * 250_000}
 
 
 def test_unusable_training_rows_are_refused(spark, monkeypatch):
@@ -227,3 +265,55 @@ def test_a_constant_feature_has_no_importance_and_the_layout_does_not_matter(spa
     assert by_feature["useful"]["importance_rank"] == 1
     assert (by_feature["constant"]["mean_drop"], by_feature["constant"]["std_drop"]) == (0, 0)
     assert_same_rows(logistic_importance(rows.repartition(3), model, repeats=3), ranking)
+
+
+def test_a_drop_finer_than_any_binning_is_measured(spark):
+    rows = spark.range(180_000).selectExpr("id % 300 AS a", "id div 300 % 2 AS b", "int(id div 300 % 2) AS returned")
+    model = LogisticModel(-3.0, dict.fromkeys("ab", encoding.Scale(0, 1)), {"a": 0.015, "b": 1e-6}, {})
+    drops = {row["feature"]: row["mean_drop"] for row in records(logistic_importance(rows, model, repeats=2))}
+    assert drops["b"] == pytest.approx(1 / 600, abs=1e-4)
+
+
+def test_experiments_read_stored_features_with_one_file_per_month(spark, sample_dir, tmp_path):
+    prepare_features(spark, sample_dir, tmp_path)
+    workspace = Workspace(spark, tmp_path)
+    assert len(artifacts.load_features(workspace, "labelled").inputFiles()) == 15
+    assert workspace.read("implausible_orders").count() == len(expected("implausible_orders", sample_dir))
+    stored = jobs.ablate_logistic(spark, tmp_path / "no data", features_dir=tmp_path)
+    assert_same_rows(stored, jobs.ablate_logistic(spark, sample_dir))
+
+
+def test_releases_are_compared_band_by_band(spark, sample_dir):
+    unlabelled = feature_frame(sample_dir, "unlabelled")
+    unlabelled = unlabelled.assign(new=DenseLogistic(feature_frame(sample_dir), PRODUCTION_FEATURES).score(unlabelled))
+    orders = unlabelled.merge(expected("score_orders", sample_dir).to_pandas(), on="order_id")
+    bands = ["Low", "Medium", "High", "Very high"]
+    new_band = pd.cut(orders["new"], [0, 0.08, 0.12, 0.25, 2], right=False, labels=bands)
+    changes = records(training.compare_releases(spark, sample_dir))
+    assert len(changes) == 16
+    for row in changes:
+        moved = orders[(orders["risk_band"] == row["deployed_band"]) & (new_band == row["new_band"])]
+        calls = (row["new_band"] in bands[2:]) - (row["deployed_band"] in bands[2:])
+        figures = [moved["score"].mean(), moved["new"].mean(), (moved["new"] - moved["score"]).abs().max()]
+        assert (row["order_count"], row["action_change"]) == (len(moved), ["none", "call_added", "call_dropped"][calls])
+        assert list(row.values())[-3:] == (pytest.approx(figures, abs=1e-6) if len(moved) else [None] * 3)
+
+
+def test_each_month_is_priced_at_the_best_threshold_of_the_months_before(spark, sample_dir):
+    rows = dense_backtest(feature_frame(sample_dir), PRODUCTION_FEATURES)
+    returned, lost_margin = rows["returned"], 0.12 * 0.15 * rows["order_value_inr_fixed"]
+    call, hold = 402.5 * returned - 45, 138 * returned - lost_margin * (1 - returned)
+    gains = {"call": call, "hold": hold, "hold_call": hold + 354.2 * returned - 45}
+    report = {(row["policy"], row["period"]): row for row in records(jobs.backtest_production_policy(spark, sample_dir))}
+    assert len(report) == 5 * 9
+    for policy in {policy for policy, _ in report}:
+        eligible = (rows["shield_member"] == "N") | (policy in gains)
+        flags = pd.DataFrame({threshold: eligible & (rows["score"].round(6) >= threshold) for threshold in THRESHOLDS})
+        nets = flags.mul(gains[policy.removesuffix("_non_members")], axis=0).groupby(rows["period"]).sum()
+        counts = flags.groupby(rows["period"]).sum()
+        used = nets.cumsum().round(6).idxmax(axis=1).shift(fill_value=0.12)
+        for period, months in [*((month, [month]) for month in nets.index), ("pooled", nets.index)]:
+            size, own = rows["period"].isin(months).sum(), nets.loc[months].sum().round(6)
+            flagged, net = (sum(table.loc[month, used[month]] for month in months) for table in (counts, nets))
+            wanted = [size, used.get(period), flagged, net * 700 / size, own.idxmax(), own.max() * 700 / size]
+            assert list(report[policy, period].values())[2:] == pytest.approx(wanted)

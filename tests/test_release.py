@@ -2,10 +2,10 @@
 
 import pytest
 
-from boomerang.errors import MissingInputError
+from boomerang.errors import ChangedInputError, MissingInputError
 from boomerang.plans.training.jobs import rebuild_release
 from boomerang.sources.workspace import Workspace
-from tests.support import assert_same_rows, expected, records, write_tables
+from tests.support import assert_same_rows, expected, records, sample_rows, write_tables
 
 
 def test_a_missing_input_is_named_before_anything_is_written(spark, tmp_path):
@@ -14,6 +14,18 @@ def test_a_missing_input_is_named_before_anything_is_written(spark, tmp_path):
     assert not (tmp_path / "release").exists()
 
 
+def test_a_stopped_release_is_not_continued_on_other_inputs(spark, tmp_path, monkeypatch):
+    def crash(*args, **kwargs):
+        raise InterruptedError
+
+    monkeypatch.setattr(Workspace, "write", crash)
+    with pytest.raises(InterruptedError):
+        rebuild_release(spark, write_tables(tmp_path / "data"), tmp_path / "release")
+    changed = write_tables(tmp_path / "data", labelled_orders=sample_rows("labelled_orders")[1:])
+    with pytest.raises(ChangedInputError, match="labelled_orders has changed"):
+        rebuild_release(spark, changed, tmp_path / "release")
+
+
 def test_a_release_that_crashes_at_every_stage_still_ends_up_right(spark, sample_dir, tmp_path, monkeypatch):
     release, write = tmp_path / "new" / "release", Workspace.write
     crashes = {"labelled_features", "reason_stats", "model", "predictions", "decisions"}

@@ -2,14 +2,13 @@
 
 import csv
 import io
-from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from boomerang import cli
-from boomerang.errors import BoomerangError, MissingInputError, SchemaError
+from boomerang.errors import MissingInputError, SchemaError
 from boomerang.operators.dedupe import drop_feed_copies
 from boomerang.plans.ingest import jobs
 from boomerang.session import materialize, shared_folder
@@ -17,7 +16,7 @@ from boomerang.sources import exports
 from boomerang.sources.history import OrderHistory
 from boomerang.sources.tables import Tables
 from boomerang.sources.workspace import Workspace
-from tests.support import ORDER, arrow_table, assert_same_rows, expected, frame, order, records
+from tests.support import ORDER, arrow_table, assert_same_rows, configured, expected, frame, order, records
 
 
 def csv_line(**changes) -> str:
@@ -71,10 +70,26 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(BoomerangError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+def test_without_a_shared_folder_the_warehouse_serves(spark):
+    shared_folder(spark)
+    with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with configured(spark, {"spark.checkpoint.dir": ""}):
+            assert shared_folder(spark) == f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
+
+
+@pytest.mark.parametrize(
+    "line, complaint",
+    [
+        # Deliberately damaged lines, made up for the test.
+        ("C2,Alpha", "customer_accounts.csv"),
+        ("C2,Alpha,AA,2024-01-01,N,extra", "customer_accounts.csv"),
+        ("C2,Alpha,AA,someday,N", "customer_accounts.csv: signup_date must be date, not someday"),
+    ],
+)
+def test_a_broken_csv_record_stops_a_job_and_names_its_file(spark, tmp_path, line, complaint):
+    (tmp_path / "customer_accounts.csv").write_text(f"customer_id,city,state,signup_date,shield_member\n{line}\n")
+    with pytest.raises(Exception, match=complaint):
+        Tables(spark, tmp_path).customers.select("customer_id", "signup_date").collect()
 
 
 def test_broken_export_lines_are_rejected_with_a_reason(spark):

@@ -3,36 +3,43 @@
 import random
 from pathlib import Path
 
+import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from boomerang.errors import MissingInputError
-from boomerang.plans.decisions.jobs import decide_requests
+from boomerang.errors import ChangedInputError, MissingInputError
+from boomerang.plans.decisions.jobs import decide_requests_from_history
 from boomerang.plans.streams import jobs
 from boomerang.sources.workspace import Workspace
-from boomerang.streaming.requests import DecisionLog
 from boomerang.streaming.sinks import AppendTable, UpsertTable
 from tests.rough_data import rough_tables
-from tests.support import arrow_table, assert_same_rows, expected, order, records, write_tables
+from tests.support import arrow_table, assert_same_rows, expected, order, records, sample_rows, write_tables
 
-
-def deliver(data_dir: str, table: str, rows: list[dict]) -> None:
-    folder = Path(data_dir, f"{table}.parquet")
-    folder.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"delivery-{len(list(folder.iterdir()))}.parquet")
-
-
-@pytest.mark.parametrize(
+every_stream = pytest.mark.parametrize(
     "job, table",
     [
-        (jobs.decide_request_stream, "scoring_requests"),
+        (jobs.decide_request_stream_from_history, "scoring_requests"),
         (jobs.stream_latest_decisions, "scoring_requests"),
         (jobs.stream_daily_decision_monitor, "scoring_requests"),
         (jobs.stream_monthly_return_rate, "labelled_orders"),
     ],
 )
+
+
+def batch_result(spark, job, data_dir: str):
+    is_decision_log = job is jobs.decide_request_stream_from_history
+    return decide_requests_from_history(spark, data_dir) if is_decision_log else expected(job.__name__, data_dir)
+
+
+def deliver(data_dir: str, table: str, rows: list[dict]) -> None:
+    folder = Path(data_dir, f"{table}.parquet")
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(table, rows), folder / f"delivery-{len(list(folder.iterdir()))}.parquet")
+
+
+@every_stream
 def test_a_crash_between_storing_and_committing_a_batch_changes_nothing(
     spark, rough_dir, tmp_path, monkeypatch, job, table
 ):
@@ -52,9 +59,30 @@ def test_a_crash_between_storing_and_committing_a_batch_changes_nothing(
         patch.setattr(Workspace, "write", write_then_crash)
         job(spark, data_dir, tmp_path)
 
-    is_decision_log = job is jobs.decide_request_stream
-    wanted = decide_requests(spark, rough_dir) if is_decision_log else expected(job.__name__, rough_dir)
-    assert_same_rows(job(spark, data_dir, tmp_path), wanted)
+    assert_same_rows(job(spark, data_dir, tmp_path), batch_result(spark, job, rough_dir))
+
+
+@every_stream
+def test_a_file_added_to_a_csv_folder_is_counted_once(spark, tmp_path, job, table):
+    # CSV cannot tell an empty text from a missing one.
+    rows = [row for row in sample_rows(table) if row.get("body") != ""]
+    data_dir = write_tables(tmp_path / "data", **{table: None})
+    folder = Path(data_dir, f"{table}.csv")
+    folder.mkdir()
+    for number in range(2):
+        pyarrow.csv.write_csv(arrow_table(table, rows[number::2]), folder / f"delivery-{number}.csv")
+        result = job(spark, data_dir, tmp_path)
+    assert_same_rows(result, batch_result(spark, job, write_tables(tmp_path / "whole", **{table: rows})))
+
+
+def test_a_single_file_that_has_changed_is_refused(spark, tmp_path):
+    path = tmp_path / "labelled_orders.parquet"
+    pq.write_table(arrow_table("labelled_orders", [order()]), path)
+    for _ in range(2):
+        assert jobs.stream_monthly_return_rate(spark, tmp_path, tmp_path / "output").first().raw_count == 1
+    pq.write_table(arrow_table("labelled_orders", [order(), order(order_id="O2")]), path)
+    with pytest.raises(ChangedInputError, match="labelled_orders has changed"):
+        jobs.stream_monthly_return_rate(spark, tmp_path, tmp_path / "output")
 
 
 def test_a_feed_row_is_withdrawn_once_when_copies_arrive(spark, tmp_path):
@@ -68,11 +96,6 @@ def test_a_feed_row_is_withdrawn_once_when_copies_arrive(spark, tmp_path):
     assert counts == [[(1, 1, 1.0)], [(1, 0, None), (1, 1, 0.0)], [(2, 0, None), (1, 1, 0.0)]]
 
 
-def test_answering_does_not_start_without_reason_statistics(spark, tmp_path):
-    with pytest.raises(MissingInputError, match="reason_stats"):
-        DecisionLog(Workspace(spark, tmp_path)).start(stream=None, deployment=None)
-
-
 def test_answering_does_not_start_without_a_model(spark, tmp_path):
     with pytest.raises(MissingInputError, match="model_terms"):
         jobs.decide_request_stream(spark, write_tables(tmp_path, model_terms=None))
