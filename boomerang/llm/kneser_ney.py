@@ -35,6 +35,8 @@ ROW_BITS = (arrays.CHUNK_ROWS - 1).bit_length()
 # Weights are whole multiples of this many nats, so their sum does not depend on the order of adding.
 UNIT = 2.0**-32
 SHARD_ENTRIES = 1 << 16
+# A text whose copies make up more than this share of its language's rows would be learned by heart.
+DOMINANT_SHARE = 0.001
 
 
 @dataclass(frozen=True)
@@ -82,10 +84,13 @@ class KneserNeyModel:
 
 
 def fit_kneser_ney(docs: DataFrame, order: int = 4) -> KneserNeyModel:
-    """Estimate a model from every byte of every document's `text`, per `lang`. Nothing is pruned."""
+    """Estimate a model from every byte of every document's `text`, per `lang`.
+
+    Nothing is pruned. A text with so many copies that it would dominate its language counts once.
+    """
     if not 1 <= order <= MAX_ORDER:
         raise ModelError(f"The order must be from 1 to {MAX_ORDER}.")
-    counts = count_ngrams(docs.select(language().alias("lang"), "text"), lambda texts: _ngrams(texts, order)[0])
+    counts = count_ngrams(_training_texts(docs), lambda texts: _ngrams(texts, order)[0])
     counts = counts.select(F.xxhash64("lang").alias("salt"), F.lit(order).alias("order"), "gram", "count")
     weights = _weights(_discounted(_continuation_counts(counts, order)))
 
@@ -98,6 +103,16 @@ def fit_kneser_ney(docs: DataFrame, order: int = 4) -> KneserNeyModel:
     return KneserNeyModel(order, stage(shards.selectExpr("shard", "entries.hash AS hashes", "entries.weight AS weights")))
 
 
+def _training_texts(docs: DataFrame) -> DataFrame:
+    """All rows, but each dominant text once. A language has few of those, so the texts need no shuffle."""
+    texts = docs.select(language().alias("lang"), "text").withColumn("content", F.xxhash64("lang", "text"))
+    copies = stage(texts.groupBy("lang", "content").count())
+    compared = lookup(copies.where("count > 1"), copies.groupBy("lang").agg(F.sum("count").alias("total")), "lang")
+    dominant = stage(compared.where(F.col("count") > DOMINANT_SHARE * F.col("total")).select("content"))
+    once = lookup(texts, dominant, "content", "left_semi").distinct()
+    return lookup(texts, dominant, "content", "left_anti").unionByName(once)
+
+
 def _continuation_counts(counts: DataFrame, order: int) -> DataFrame:
     """Add the shorter n-grams, counted by the different bytes before them. At a text's start, raw counts stay."""
     levels = [counts]

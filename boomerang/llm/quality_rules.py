@@ -27,20 +27,24 @@ class QualityRules:
     """The limits that a document must meet.
 
     A text's difficulty is the logarithm of its log-perplexity. A band reaches `deviations` robust standard
-    deviations to both sides of the language's median difficulty. In case near copies of one text make up much
-    of the language, it reaches at least as far as `min_reach` says for bytes and for words.
+    deviations to both sides of the language's median difficulty. Near copies of one text can make up much of
+    a language. They shrink its deviation, so a band reaches at least `min_above` upwards, per byte and per
+    word. They also become easy to predict without being bad, so it reaches at least `min_below` downwards.
     """
 
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
     deviations: float = 4.0
-    min_reach: tuple[float, float] = (0.05, 0.12)
+    min_above: tuple[float, float] = (0.05, 0.12)
+    min_below: float = 0.35
 
 
 def fit_perplexity_bands(scored: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """One row per `lang` of all scored documents. For each unit it has the band's `center` and `reach`, and the
-    `typical_words` of a text. Exact copies count once, so they cannot pull a band towards themselves.
+    """One row per `lang` of all scored documents, with a band for each of the `UNITS`.
+
+    A band has its `center`, its reach `above` and `below`, and the `typical_words` of a text. Exact copies count
+    once, so they cannot pull it towards themselves.
     """
     counted = scored.withColumn("n_words", text_function(word_counts, "long")("text"))
     texts = counted.select(language().alias("lang"), "n_words", _difficulties().alias("values")).distinct()
@@ -51,11 +55,14 @@ def fit_perplexity_bands(scored: DataFrame, rules: QualityRules = QualityRules()
     band = Window.partitionBy("lang", "unit")
     cumulative = histogram.withColumn("share", F.sum("n_texts").over(band.orderBy("value")) / F.sum("n_texts").over(band))
     lower, median, upper = (F.min(F.when(F.col("share") >= level, F.col("value"))) for level in (0.25, 0.5, 0.75))
-    reach = F.greatest(rules.deviations * (upper - lower) / QUARTILE_RANGE, F.get(F.lit(list(rules.min_reach)), "unit"))
-    typical_words = F.exp(F.sum("log_words") / F.sum("n_texts"))
-    bands = cumulative.groupBy("lang", "unit").agg(
-        F.struct(median.alias("center"), reach.alias("reach"), typical_words.alias("typical_words")).alias("band")
+    reach = F.greatest(rules.deviations * (upper - lower) / QUARTILE_RANGE, F.get(F.lit(list(rules.min_above)), "unit"))
+    limits = F.struct(
+        median.alias("center"),
+        reach.alias("above"),
+        F.greatest(reach, F.lit(rules.min_below)).alias("below"),
+        F.exp(F.sum("log_words") / F.sum("n_texts")).alias("typical_words"),
     )
+    bands = cumulative.groupBy("lang", "unit").agg(limits.alias("band"))
     by_unit = (F.expr(f"max(if(unit = {number}, band, NULL)) AS {unit}") for number, unit in enumerate(UNITS))
     return stage(bands.groupBy("lang").agg(*by_unit))
 
@@ -71,7 +78,7 @@ def apply_quality_rules(
     Adds the `perplexity` per byte; `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` and `n_repeat_words`;
     `base_failed` for too few words or too many repeated ones; `band`, which is above, below or within; and
     `kept`. A short text's perplexity is noisy, so its bands are widened by the square root of how much shorter
-    than typical it is. Texts are read three times, and not shuffled as long as the model can be broadcast.
+    than typical it is. Texts are scanned several times, but not shuffled as long as the model can be broadcast.
 
     A null text is empty and fails. A null language is a language of its own, and one without bands has no
     perplexity limits. A value on a limit passes. Repeated rows and ids, null ones too, are judged one by one,
@@ -85,18 +92,20 @@ def apply_quality_rules(
     measured = scored.select(whole_row(), "text", "perplexity", language().alias("lang"), measure("text").alias("counts"))
     rows = lookup(measured, bands, "lang").select("*", "counts.*")
 
-    # How far the text lies from each band's centre, where 1 is the band's edge.
-    distances = [
-        (_difficulties()[number] - F.col(f"{unit}.center"))
-        / F.expr(f"{unit}.reach * sqrt(greatest({unit}.typical_words / (n_words + 1), 1))")
-        for number, unit in enumerate(UNITS)
-    ]
+    distances = [_distance(_difficulties()[number], F.col(unit)) for number, unit in enumerate(UNITS)]
     band = F.when(F.greatest(*distances) > 1, "above").when(F.least(*distances) < -1, "below").otherwise("within")
     base_failed = F.expr(f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words")
     kept = ~base_failed & (band == "within")
     return unpack_row(rows, *STATISTICS, base_failed.alias("base_failed"), band.alias("band"), kept.alias("kept"))
 
 
+def _distance(difficulty: Column, band: Column) -> Column:
+    """How far a text lies from a band's centre, where 1 and -1 are the edges for a text of its length."""
+    reach = F.when(difficulty > band.center, band.above).otherwise(band.below)
+    widening = F.sqrt(F.greatest(band.typical_words / (F.col("n_words") + 1), F.lit(1)))
+    return (difficulty - band.center) / (reach * widening)
+
+
 def _difficulties() -> Column:
     """A text's difficulty in each of the `UNITS`. Its end counts as one more byte and word."""
     per_byte = F.log(F.greatest(F.log("perplexity"), F.lit(1e-9)))
