@@ -5,7 +5,8 @@ import importlib
 import inspect
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,24 +16,32 @@ from boomerang.errors import BoomerangError
 from boomerang.session import build_session
 from boomerang.sources.workspace import Workspace
 
+Job = Callable[..., DataFrame]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every `plans/AREA/jobs.py`, by name."""
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines, by name."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def find_jobs() -> dict[str, Job]:
+    """The jobs of every `plans/AREA/jobs.py`."""
     jobs = {}
     for area in pkgutil.iter_modules(plans.__path__):
         if area.ispkg:
-            module = importlib.import_module(f"{plans.__name__}.{area.name}.jobs")
-            for name, member in vars(module).items():
-                if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_"):
-                    jobs[name] = member
+            jobs |= jobs_of(importlib.import_module(f"{plans.__name__}.{area.name}.jobs"))
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser whose help texts are the jobs' docstrings."""
-    parser = argparse.ArgumentParser(prog="boomerang", description="Order-return risk jobs on PySpark.")
+    parser = argparse.ArgumentParser(prog="boomerang", description="Run one job on PySpark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -48,9 +57,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run one job and return the exit status."""
-    args = build_parser().parse_args(argv)
+    args = build_parser(jobs).parse_args(argv)
     spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
     outputs = {"output_dir": args.output} if "output_dir" in inspect.signature(args.job).parameters else {}
     try:
@@ -65,7 +74,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _other_folders(job: Callable[..., DataFrame]) -> list[str]:
+def _other_folders(job: Job) -> list[str]:
     """The job's folder parameters besides its data and its output."""
     names = inspect.signature(job).parameters
     return [name for name in names if name.endswith("_dir") and name not in ("data_dir", "output_dir")]

@@ -82,7 +82,9 @@ def encoder_table(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def encode_with_table(rows: DataFrame, table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def encode_with_table(
+    rows: DataFrame, table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """Encode rows as `Encoder.encode` does, by joining a stored `encoder_table`.
 
     Also adds `indicators`: one character per known category, 1 where the row has it.
@@ -93,7 +95,8 @@ def encode_with_table(rows: DataFrame, table: DataFrame, features: Sequence[str]
     sizes = Counter({feature: size for feature, *_, size in summaries})
     indexed = rows
     for name in text:
-        positions = table.where(F.col("feature") == name).selectExpr(f"category AS {name}", f"category_index AS idx_{name}")
+        categories = table.where(F.col("feature") == name)
+        positions = categories.selectExpr(f"category AS {name}", f"category_index AS idx_{name}")
         indexed = lookup(indexed, positions, name, keys_from=rows)
     blocks = (f"rpad(nvl(repeat('0', idx_{name}) || '1', ''), {sizes[name]}, '0')" for name in text)
     return indexed.selectExpr(

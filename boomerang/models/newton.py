@@ -116,7 +116,7 @@ def solve(matrix: Entries, ridge: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 
 def _sum_derivatives(design: DataFrame, width: int, fits: Sequence[Fit]) -> Entries:
-    """The Hessians, with one value per fit in each entry. An extra row holds the gradients, and at its end the losses."""
+    """The Hessians, with one value per fit in each entry. An extra row holds the gradients, then the losses."""
     windows, stride = np.array([fit.window for fit in fits]), width + 1
     weights = np.zeros((width, len(fits)))
     for column, fit in zip(weights.T, fits):

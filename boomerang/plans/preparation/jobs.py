@@ -102,5 +102,6 @@ def implausible_orders(spark: SparkSession, data_dir: str, output_dir: str | Non
         orders = orders.withColumn("order_value_inr_fixed", repaired_value(places=2))
     offenders = workspace.write("implausible_orders", plausibility.all_offenders(orders))
     checks = with_empty_groups(offenders, dataset=DATASETS, check_name=plausibility.CHECKS)
-    workspace.write("implausible_counts", checks.groupBy("dataset", "check_name").agg(F.count("order_id").alias("orders")))
+    counts = checks.groupBy("dataset", "check_name").agg(F.count("order_id").alias("order_count"))
+    workspace.write("implausible_counts", counts)
     return offenders

@@ -37,7 +37,8 @@ def read_deliveries(spark: SparkSession, folder: str, table: str) -> DataFrame:
     text = F.col("record_text")
     is_skipped = (F.col("line_no") == 1) | (text == "")
     split = evaluated_once(records, {"values": _fields(text)})
-    misshapen = F.when(~text.rlike(_WHOLE_RECORD), "quoting").when(F.size("values") != len(TABLES[table]), "field_count")
+    is_miscounted = F.size("values") != len(TABLES[table])
+    misshapen = F.when(~text.rlike(_WHOLE_RECORD), "quoting").when(is_miscounted, "field_count")
     fields = F.struct(*(F.get("values", place).alias(name) for place, name in enumerate(TABLES[table])))
     typed = typed_records(split.withColumn("fields", fields), table, misshapen, records.columns)
     return typed.withColumns(

@@ -62,7 +62,7 @@ def test_the_loss_curve_is_the_log_loss_of_each_shorter_fit(rows, model):
 
 
 def test_a_shared_training_set_hides_later_days_and_left_out_features(rows):
-    flipped = rows.withColumn("returned", F.when(FIT_PERIOD.contains(), F.col("returned")).otherwise(1 - F.col("returned")))
+    flipped = rows.withColumn("returned", F.abs(F.col("returned") - VALIDATION_PERIOD.contains().cast("int")))
     features = ["payment_mode", "discount_pct"]
     first, second = (boosted.TrainingSet(table, FEATURES).fit(2, FIT_PERIOD.end, features) for table in (rows, flipped))
     assert_same_rows(first.score(rows.select(features)), second.score(rows.select(features)))
@@ -77,7 +77,7 @@ def test_too_many_categories_are_refused(rows, monkeypatch):
 def test_indexing_beforehand_and_changing_unused_features_change_no_score(rows, model):
     indexed = model.index(rows).withColumns(dict.fromkeys(model.unused_features, F.lit(0.0)))
     assert model.unused_features
-    assert_same_rows(model.score_indexed(indexed).select("order_id", "score"), model.score(rows).select("order_id", "score"))
+    assert_same_rows(model.score_indexed(indexed).drop(*FEATURES), model.score(rows).drop(*FEATURES))
 
 
 def test_a_stored_model_scores_unseen_categories_like_the_original(spark, rows, model, tmp_path):
@@ -140,7 +140,8 @@ def test_the_backtest_ranks_nearly_as_well_as_the_logistic_model(spark):
     data_dir = data_folder("sf0.01")
     features = feature_frame(data_dir)
     days = features["order_placed_at"].dt.date
-    large = records(jobs.backtest_boosted(spark, data_dir, rounds=40).where("train_rows >= 10000 AND test_rows >= 1000"))
+    periods = jobs.backtest_boosted(spark, data_dir, rounds=40)
+    large = records(periods.where("train_rows >= 10000 AND test_rows >= 1000"))
     assert len(large) >= 4
     for row in large:
         tested = features[(days >= row["period_start"]) & (days < row["period_end"])]

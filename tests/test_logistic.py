@@ -304,7 +304,8 @@ def test_each_month_is_priced_at_the_best_threshold_of_the_months_before(spark,
     returned, lost_margin = rows["returned"], 0.12 * 0.15 * rows["order_value_inr_fixed"]
     call, hold = 402.5 * returned - 45, 138 * returned - lost_margin * (1 - returned)
     gains = {"call": call, "hold": hold, "hold_call": hold + 354.2 * returned - 45}
-    report = {(row["policy"], row["period"]): row for row in records(jobs.backtest_production_policy(spark, sample_dir))}
+    priced = records(jobs.backtest_production_policy(spark, sample_dir))
+    report = {(row["policy"], row["period"]): row for row in priced}
     assert len(report) == 5 * 9
     for policy in {policy for policy, _ in report}:
         eligible = (rows["shield_member"] == "N") | (policy in gains)

@@ -39,7 +39,8 @@ def test_encoders_and_encoded_orders(run):
 
 
 def test_lift_cuts_through_a_tie_by_order_id(run):
-    scores = orders(score=[0.9, 0.5, 0.5, 0.5, *[0.1] * 6], challenger_score=[0.2] * 10, returned=[1, 0, 1, 1, *[0] * 5, 1])
+    outcomes = [1, 0, 1, 1, 0, 0, 0, 0, 0, 1]
+    scores = orders(score=[0.9, 0.5, 0.5, 0.5, *[0.1] * 6], challenger_score=[0.2] * 10, returned=outcomes)
     champion = run("lift_table", "model", "top_pct", past_scores=scores)[4:]
     assert [list(row.values())[1:] for row in champion] == [
         [5, 1, 1, 1, 0.25, 2.5],
