@@ -20,6 +20,7 @@ LOOKALIKES = {
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 
 _DIGIT = rf"(?ai:{'|'.join(DIGIT_WORDS)})\b"
+_SPELLED_DIGIT = rf"\b({_DIGIT})(?:[ -](?={_DIGIT}))?"
 _DOT = r" ?[\[({<] ?(?i:dot|\.) ?[\])}>] ?|\b (?i:dot) \b"
 # A bare "at" is an everyday word, so it counts only before a name whose dot is disguised too.
 _AT = rf" ?[\[({{<] ?(?i:at|@) ?[\])}}>] ?|\b (?:@|AT) \b|\b (?i:at) (?=[\w.-]+(?:{_DOT}))"
@@ -57,7 +58,7 @@ class Transducer:
 
 @cache
 def _homoglyphs() -> dict[int, str]:
-    """The lookalikes, the digits of all scripts, and every character whose compatibility form is one ASCII character."""
+    """The lookalikes, the digits of all scripts, and all whose compatibility form is one ASCII character."""
     table = {}
     for character in map(chr, range(0x80, sys.maxunicode + 1)):
         plain = str(unicodedata.decimal(character, "")) or unicodedata.normalize("NFKC", character)
@@ -70,7 +71,7 @@ def _homoglyphs() -> dict[int, str]:
 TRANSDUCERS = (
     Transducer(re.compile(r"[\xad\u200b-\u200f\u2060\ufeff]"), lambda match: ""),
     Transducer(re.compile(r"[\xa0\u0370-\U0010ffff]+"), lambda match: match[0].translate(_homoglyphs())),
-    Transducer(re.compile(rf"\b({_DIGIT})(?:[ -](?={_DIGIT}))?"), lambda match: str(DIGIT_WORDS.index(match[1].lower()))),
+    Transducer(re.compile(_SPELLED_DIGIT), lambda match: str(DIGIT_WORDS.index(match[1].lower()))),
     Transducer(re.compile(r"\b(?i:plus) ?(?=[0-9])"), lambda match: "+"),
     Transducer(re.compile(_AT), lambda match: "@"),
     Transducer(re.compile(_DOT), lambda match: "."),

@@ -4,7 +4,6 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -21,6 +20,8 @@ DOCUMENT_KEY = ["id", "variant"]
 LAST_ID = (1 << 63) - 1
 UNDETERMINED = "und"
 
+_shipped_to: set[str] = set()
+
 
 def stage(df: DataFrame) -> DataFrame:
     """Store `df` in the shared folder, and let Spark drop the shuffle files that led to it.
@@ -36,11 +37,10 @@ def stage(df: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
-@cache
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors. From a zip file, spark-submit has already done so."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
+    package, application = Path(__file__).parents[1], spark.sparkContext.applicationId
+    if application in _shipped_to or not package.is_dir():
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -49,6 +49,7 @@ def ship_library(spark: SparkSession) -> None:
     folder = scratch_folder(spark)
     path = Files(spark, folder).create(f"{folder}/{package.name}-{Path(folder).name}.zip", content.getvalue())
     spark.sparkContext.addPyFile(path)
+    _shipped_to.add(application)
 
 
 def text_function(kernel: Callable[..., pa.Array], returns: str, max_bytes: int = CHUNK_BYTES) -> Callable[..., Column]:

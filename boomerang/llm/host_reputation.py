@@ -85,6 +85,5 @@ def _with_lineage(sites: DataFrame, compound_suffixes: Sequence[str]) -> DataFra
         suffix = F.when(listed, last_labels(count)).otherwise(suffix)
         domain = F.when(listed, last_labels(count + 1)).otherwise(domain)
     is_address = F.col("site").rlike(r"^(\[.*|[0-9.]+)$")
-    return sites.withColumns(
-        {"suffix": F.when(is_address, "").otherwise(suffix), "domain": F.when(is_address, F.col("site")).otherwise(domain)}
-    )
+    suffix, domain = F.when(is_address, "").otherwise(suffix), F.when(is_address, F.col("site")).otherwise(domain)
+    return sites.withColumns({"suffix": suffix, "domain": domain})

@@ -80,7 +80,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every document's language. A quarter is held out from training, so that the predictions can be checked."""
+    """Predict every document's language. A quarter is held out from training, so that accuracy can be checked."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
     predicted = identify_languages(docs, fit_language_filters(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

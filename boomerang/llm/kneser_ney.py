@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from boomerang.errors import ModelError
 from boomerang.llm import arrays
 from boomerang.llm.frames import language, stage, text_function, unpack_row, whole_row
-from boomerang.llm.ngrams import COUNTED_BYTES, count_ngrams
+from boomerang.llm.ngrams import count_ngrams
 from boomerang.operators.joins import lookup
 from boomerang.operators.reports import union_all
 
@@ -35,6 +35,8 @@ ROW_BITS = (arrays.CHUNK_ROWS - 1).bit_length()
 # Weights are whole multiples of this many nats, so their sum does not depend on the order of adding.
 UNIT = 2.0**-32
 SHARD_ENTRIES = 1 << 16
+# In this much text most n-grams recur, and share one search of the model.
+SORTED_BYTES = 1 << 20
 # A text whose copies make up more than this share of its language's rows would be learned by heart.
 DOMINANT_SHARE = 0.001
 
@@ -70,12 +72,12 @@ class KneserNeyModel:
         return self.shards.sparkSession.sparkContext.broadcast(ended)
 
     def _sum_in_tasks(self, rows: DataFrame) -> DataFrame:
-        total = text_function(partial(_sum_weights, order=self.order, model=self._broadcast), "long", COUNTED_BYTES // 2)
+        total = text_function(partial(_sum_weights, order=self.order, model=self._broadcast), "long", SORTED_BYTES)
         return rows.withColumn("sum", total("text", "salt"))
 
     def _sum_by_join(self, rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("content", F.unhex(F.md5(F.concat_ws(" ", "salt", "text"))))
-        needs = text_function(partial(_needed_entries, order=self.order), "array<struct<hash: long, uses: long>>", 1 << 16)
+        needs = text_function(partial(_needed_entries, order=self.order), "array<struct<hash: long, uses: long>>")
         texts = stage(rows.select("content", "text", "salt").distinct())
         needed = texts.select("content", F.inline(needs("text", "salt")))
         entries = stage(self.shards.select(F.inline(F.arrays_zip("hashes", "weights"))).toDF("hash", "weight"))
@@ -100,7 +102,8 @@ def fit_kneser_ney(docs: DataFrame, order: int = 4) -> KneserNeyModel:
     shards = entries.groupBy(F.shiftright("hash", 64 - shard_bits).alias("shard")).agg(
         F.sort_array(F.collect_list(F.struct("hash", "weight"))).alias("entries")
     )
-    return KneserNeyModel(order, stage(shards.selectExpr("shard", "entries.hash AS hashes", "entries.weight AS weights")))
+    as_arrays = shards.selectExpr("shard", "entries.hash AS hashes", "entries.weight AS weights")
+    return KneserNeyModel(order, stage(as_arrays))
 
 
 def _training_texts(docs: DataFrame) -> DataFrame:
@@ -150,7 +153,8 @@ def _weights(grams: DataFrame) -> DataFrame:
     chains = grams.selectExpr("salt", "key", "explode(sequence(1, order)) AS level")
     chains = chains.withColumn("suffix", F.expr(f"salt ^ ({suffix})"))
     steps = lookup(chains, grams.selectExpr("salt ^ key AS suffix", "share", "backoff"), "suffix", "inner")
-    listed = steps.groupBy("salt", "key").agg(F.expr("sort_array(collect_list(struct(level, share, backoff))) AS steps"))
+    shortest_first = F.expr("sort_array(collect_list(struct(level, share, backoff))) AS steps")
+    listed = steps.groupBy("salt", "key").agg(shortest_first)
     shorter = "aggregate(slice(steps, 1, size(steps) - 1), 1D / 256, (p, step) -> step.share + step.backoff * p)"
     last = "element_at(steps, -1)"
     gains = listed.selectExpr("salt", "key", f"log1p({last}.share / ({last}.backoff * {shorter})) AS weight")

@@ -49,7 +49,8 @@ class LanguageFilters:
         known = (hits / np.maximum(totals, 1) - self.false_positive_rates) / (1 - self.false_positive_rates)
         known = np.clip(known, 0, 1)
         best = np.where(np.diff(offsets) > 1, known.argmax(axis=1), len(self.languages))
-        return arrays.as_structs(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best), score=known.max(axis=1))
+        names = pa.array([*self.languages, UNDETERMINED])
+        return arrays.as_structs(lang_pred=names.take(best), score=known.max(axis=1))
 
 
 def fit_language_filters(

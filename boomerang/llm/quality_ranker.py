@@ -121,7 +121,7 @@ def quantile_cut(corpus: DataFrame, ranker: Ranker, reject_share: float | None =
 
 
 def score_quality(featured: DataFrame, ranker: Ranker, cut: float, threshold: float = 0.5) -> DataFrame:
-    """Add a `score` from 0 to 1 that rises with the utility and is `threshold` at the cut, and `predicted`, 1 from there."""
+    """Add a `score` that rises from 0 to 1 with the utility. At the cut it is `threshold`, and `predicted` turns 1."""
     score = 1 / (1 + F.exp(cut - ranker.utility() - log(threshold / (1 - threshold))))
     return featured.withColumn("score", score).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

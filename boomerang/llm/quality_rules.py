@@ -53,7 +53,8 @@ def fit_perplexity_bands(scored: DataFrame, rules: QualityRules = QualityRules()
         F.count("*").alias("n_texts"), F.sum(F.log1p("n_words")).alias("log_words")
     )
     band = Window.partitionBy("lang", "unit")
-    cumulative = histogram.withColumn("share", F.sum("n_texts").over(band.orderBy("value")) / F.sum("n_texts").over(band))
+    so_far = F.sum("n_texts").over(band.orderBy("value"))
+    cumulative = histogram.withColumn("share", so_far / F.sum("n_texts").over(band))
     lower, median, upper = (F.min(F.when(F.col("share") >= level, F.col("value"))) for level in (0.25, 0.5, 0.75))
     reach = F.greatest(rules.deviations * (upper - lower) / QUARTILE_RANGE, F.get(F.lit(list(rules.min_above)), "unit"))
     limits = F.struct(
@@ -89,8 +90,8 @@ def apply_quality_rules(
     measure = text_function(
         partial(text_statistics, repeat_window=rules.repeat_window), ", ".join(f"{name} long" for name in STATISTICS)
     )
-    measured = scored.select(whole_row(), "text", "perplexity", language().alias("lang"), measure("text").alias("counts"))
-    rows = lookup(measured, bands, "lang").select("*", "counts.*")
+    texts = scored.select(whole_row(), "text", "perplexity", language().alias("lang"))
+    rows = lookup(texts.withColumn("counts", measure("text")), bands, "lang").select("*", "counts.*")
 
     distances = [_distance(_difficulties()[number], F.col(unit)) for number, unit in enumerate(UNITS)]
     band = F.when(F.greatest(*distances) > 1, "above").when(F.least(*distances) < -1, "below").otherwise("within")

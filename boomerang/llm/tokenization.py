@@ -60,14 +60,14 @@ class WordEncoder:
         self._known: dict[bytes, bytes] = {}
 
         settings = json.loads(definition)
-        splitter = settings["pre_tokenizer"] or {}
+        splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
         self._cuts_words = (
             settings["normalizer"] is None
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
-            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in settings["added_tokens"])
-            and not any(set(token["content"]) & set(" .,") for token in settings["added_tokens"])
+            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+            and not any(set(token["content"]) & set(" .,") for token in added)
         )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -37,7 +37,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace identifiers with placeholders, and bring `n_chars` up to date."""
-    masked = F.col("row").withField("text", F.col("redacted_text")).withField("n_chars", F.expr("bigint(length(redacted_text))"))
+    text = F.col("redacted_text")
+    masked = F.col("row").withField("text", text).withField("n_chars", F.length(text).cast("long"))
     return find_personal_data(docs.select("text", whole_row())).select(masked.alias("row")).select("row.*")
 
 

@@ -36,7 +36,7 @@ def gibberish(n_words: int) -> str:
 
 def odd_rows(first_id: int = 1000) -> list[tuple]:
     """Pairs of id and text with nulls, blanks, a very long text, repeated rows and ids, and extreme ids."""
-    texts = [None, "", " \t\n\v\f\r", "x", "é ß 🙂 \x00 \x1c", prose(901, 20_000), "y" * 70_000]
+    texts = [None, "", " \t\n\v\f\r", "x", "é\xa0ß\u2003🙂 \x00 \x1c", prose(901, 20_000), "y" * 70_000]
     repeated = (first_id + 50, prose(9020, 90))
     return [
         *enumerate(texts, first_id),

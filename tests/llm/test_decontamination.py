@@ -48,7 +48,8 @@ def benchmark(spark, items=ITEMS):
 def test_every_overlap_within_the_tolerance_is_found_and_no_other(spark, as_if_large, max_broadcast_seeds):
     changes = [*combinations(range(13), 2), *list(combinations(range(13), 3))[::7]]
     texts = [" ".join("other" if at in changed else word for at, word in enumerate(ITEM[:13])) for changed in changes]
-    texts += [f"{prose(1, 40)} {', '.join(ITEM).upper()} {prose(2, 40)}", " ".join(ITEM[3:15]), "too short", ITEMS[-1][1]]
+    texts += [f"{prose(1, 40)} {', '.join(ITEM).upper()} {prose(2, 40)}"]
+    texts += [" ".join(ITEM[3:15]), "too short", ITEMS[-1][1]]
     texts += ["So: is this short made up item found whole", "Is this short made-up item found changed?"]
     rows = [*enumerate(texts), *odd_rows(), (0, "clean text under a contaminated id"), (None, texts[0])]
     found = find_contamination(documents(spark, rows), benchmark(spark), max_broadcast_seeds=max_broadcast_seeds)
@@ -73,4 +74,5 @@ def test_the_job_flags_the_planted_items_of_the_sample(spark, sample_dir):
     items = [" ".join(tokens(row["text"])[:13]) for row in sample_rows("benchmark")]
     texts = {row["doc_id"]: " ".join(tokens(row["text"])) for row in sample_rows("documents")}
     planted = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
-    assert planted and {row.doc_id for row in jobs.decontamination(spark, sample_dir).collect() if row.contaminated} == planted
+    flagged = jobs.decontamination(spark, sample_dir).where("contaminated").collect()
+    assert planted and {row.doc_id for row in flagged} == planted

@@ -19,7 +19,7 @@ from boomerang.llm.tokenization import WordEncoder, cut_pieces, tokenizer_file
 from tests.llm.support import checked_rows, documents, odd_rows, prose, with_clashes
 from tests.support import records, sample_rows
 
-FRAGMENTS = [*" \n\t.,'sé1\x85\xa0\x1c 　 中🙂", "  ", "Word", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,'sé1\x85\xa0\x1c\u2003\u3000\u1680中🙂", "  ", "Word", "'ll", "<|endoftext|>"]
 
 
 @cache

@@ -49,7 +49,7 @@ def test_plain_identifiers_are_those_of_the_simple_patterns(text):
         ("email", "ann dot lee at mail dot example dot org"),
         ("email", "ann @ example.org"),
         ("email", "аnn＠еxample．org"),
-        ("email", "a​nn​​@exam\xadple.org"),
+        ("email", "a\u200bnn\u200b\u200b@exam\xadple.org"),
         ("ip", "one nine two dot zero dot two dot seven"),
         ("ip", "192[.]0[.]2[.]7"),
         ("card", "Four one one one 1111 1111 1 1 1 ONE"),
@@ -58,7 +58,7 @@ def test_plain_identifiers_are_those_of_the_simple_patterns(text):
     ],
 )
 def test_a_disguise_maps_back_to_exactly_its_source_characters(kind, disguise):
-    text = f"🙂 one [dot] zero​ width: {disguise}, and more"
+    text = f"🙂 one [dot] zero\u200b width: {disguise}, and more"
     [span] = find_spans(text)
     assert (span.kind, text[span.start : span.end], span.disguised) == (kind, disguise, True)
     assert redact(text, [span]) == text.replace(disguise, f"[{kind.upper()}]")
@@ -88,7 +88,8 @@ def test_odd_rows_stay_as_they_are_and_result_columns_are_replaced(spark):
     rows = [*odd_rows(), (1, "é ann@example.org")]
     found = find_personal_data(documents(spark, rows).selectExpr("*", "1 AS spans"))
     for row in checked_rows(found, rows):
-        assert (row["redacted_text"], len(row["spans"])) == (("é [EMAIL]", 1) if row["doc_id"] == 1 else (row["text"], 0))
+        wanted = ("é [EMAIL]", 1) if row["doc_id"] == 1 else (row["text"], 0)
+        assert (row["redacted_text"], len(row["spans"])) == wanted
 
 
 def test_the_job_on_the_sample(spark, sample_dir):

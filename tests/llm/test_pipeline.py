@@ -1,6 +1,5 @@
 """The whole pipeline on planted cases, and every job on empty tables. All texts and identifiers are made up."""
 
-import inspect
 from pathlib import Path
 
 import numpy as np
@@ -8,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from boomerang.cli import jobs_of
 from boomerang.errors import MissingInputError, SchemaError
 from boomerang.llm import jobs
 from boomerang.llm.tables import SCHEMAS, read_table
@@ -17,7 +17,7 @@ from boomerang.sources.schemas import ddl
 from tests.llm.support import gibberish, odd_rows, prose, with_clashes
 from tests.support import records
 
-JOBS = [job for name, job in inspect.getmembers(jobs, inspect.isfunction) if job.__module__ == jobs.__name__ and name[0] != "_"]
+JOBS = list(jobs_of(jobs).values())
 
 
 def write_corpus(spark, folder: Path, **tables: list[tuple]) -> str:
@@ -33,7 +33,7 @@ def empty_corpus(spark, tmp_path_factory) -> str:
 
 def test_each_stage_acts_on_its_planted_cases_and_leaves_the_rest_alone(spark, tmp_path):
     texts = {number: prose(number, 600) for number in range(30)}
-    texts |= {31: "ka " * 200, 32: gibberish(200), 41: texts[1], 42: f"{texts[2]} kaki"}
+    texts |= {31: "ka " * 200, 32: gibberish(2000), 41: texts[1], 42: f"{texts[2]} kaki"}
     texts |= {51: f"{prose(51, 300)} {prose(500, 25)}", 61: f"{prose(61, 900)} kaki [at] tuna [dot] test"}
     rows = [(doc_id, text, "north", None, len(text or "")) for doc_id, text in [*texts.items(), *odd_rows()]]
     data_dir = write_corpus(spark, tmp_path, documents=rows, benchmark=[(1, prose(500, 25))])

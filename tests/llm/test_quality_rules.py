@@ -72,10 +72,12 @@ def test_statistics_are_exact(texts, width):
 
 @pytest.mark.parametrize("order", [1, 4, 6])
 def test_perplexities_are_the_textbooks_whether_broadcast_or_joined(spark, order):
-    training = [(1, prose(1, 60), "north"), (2, prose(2, 30), "north"), (3, prose(3, 30, "east"), None), (4, None, None)]
+    training = [(1, prose(1, 60), "north"), (2, prose(2, 30), "north")]
+    training += [(3, prose(3, 30, "east"), None), (4, None, None)]
     tested = [*training[2:], (5, prose(5, 6), "north"), (5, prose(5, 6), "north"), (6, "zé", "north"), (7, "ka", "new")]
     textbook = {lang: TextbookModel([row[1] for row in training if row[2] == lang], order) for *_, lang in tested}
-    assert sum(textbook["north"].probability(b" kaki"[6 - order :] + bytes([b])) for b in range(256)) == pytest.approx(1)
+    continuations = [b" kaki"[6 - order :] + bytes([byte]) for byte in range(256)]
+    assert sum(map(textbook["north"].probability, continuations)) == pytest.approx(1)
 
     model, docs = fit_kneser_ney(documents(spark, training), order), documents(spark, tested)
     for row in checked_rows(model.score(docs), tested):
@@ -88,7 +90,7 @@ def test_junk_goes_while_prose_and_its_many_copies_stay(spark):
     clean += [(number, prose(number, 100, "east"), None) for number in range(100, 130)]
     clean += [(200 + copy, clean[60][1]) for copy in range(70)]
     junk = {
-        300: (gibberish(100), "above", False),
+        300: (gibberish(2000), "above", False),
         301: (prose(301, 100, "south"), "below", False),
         302: (" ".join(word[:4] for word in words_of(prose(302, 200))), "below", False),
         303: (prose(303, 19), "within", True),

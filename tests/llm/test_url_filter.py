@@ -56,16 +56,18 @@ def test_hosts_are_judged_by_their_pages_and_their_kin(spark):
 def test_a_posterior_worked_by_hand_and_its_bound(spark):
     rows = [("a.shop.co.uk", page < 3) for page in range(8)] + [("192.0.2.1", None)]
     address, shop = records(host_reputation(spark.createDataFrame(rows, "site string, bad boolean")), "site")
-    assert (shop["domain"], shop["suffix"], address["domain"], address["suffix"]) == ("shop.co.uk", "co.uk", "192.0.2.1", "")
+    assert [(row["domain"], row["suffix"]) for row in (shop, address)] == [("shop.co.uk", "co.uk"), ("192.0.2.1", "")]
     # The overall rate is (3 + 1) / (8 + 2), and nothing speaks for less than the strongest prior, of 200 pages.
     assert (shop["bad_rate"], address["bad_rate"]) == pytest.approx((83 / 208, 0.4))
-    assert shop["bad_rate_bound"] == pytest.approx(np.quantile(np.random.default_rng(0).beta(83, 125, 10**6), 0.05), abs=0.003)
+    draws = np.random.default_rng(0).beta(83, 125, 10**6)
+    assert shop["bad_rate_bound"] == pytest.approx(np.quantile(draws, 0.05), abs=0.003)
 
 
 def test_the_strength_of_a_beta_prior_is_recovered(spark):
     chance = np.random.default_rng(0)
     n_pages = chance.integers(1, 60, 20_000)
-    level = pd.DataFrame({"n_pages": n_pages, "n_bad": chance.binomial(n_pages, chance.beta(3, 9, 20_000)), "prior": 0.25})
+    n_bad = chance.binomial(n_pages, chance.beta(3, 9, 20_000))
+    level = pd.DataFrame({"n_pages": n_pages, "n_bad": n_bad, "prior": 0.25})
     assert prior_strength(spark.createDataFrame(level)) == pytest.approx(12, rel=0.1)
 
 
