@@ -34,8 +34,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     is wanted. Every row gets a place of its own, repeated rows too. Which of several equally long pieces takes
     which place depends on the input's partitions, but survives retries. An empty table gives an empty result.
     """
-    # A piece's partition splits up the common lengths, and storing it fixes that split.
-    stored = stage(pieces.select(whole_row(), F.col("length").cast("long"), F.spark_partition_id().alias("part")))
+    # A piece's partition splits up the common lengths. Storing the pieces fixes that split, and their order in it.
+    origin = F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("arrival")
+    stored = stage(pieces.select(whole_row(), F.col("length").cast("long"), *origin))
     sizes = stored.groupBy("length", "part").count()
     before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
     sizes = stage(sizes.withColumn("before", before))
@@ -45,7 +46,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     schema = ", ".join(f"{name} long" for name in Placement._fields)
     placements = pieces.sparkSession.createDataFrame(place_lengths(histogram, capacity), schema)
-    in_part = Window.partitionBy("length", "part").orderBy(F.xxhash64(F.to_json("row")))
+    in_part = Window.partitionBy("length", "part").orderBy("arrival")
     placed = (
         stored.join(sizes, ["length", "part"])
         .withColumn("rank", F.col("before") + F.row_number().over(in_part) - 1)
