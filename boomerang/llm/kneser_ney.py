@@ -40,10 +40,15 @@ SORTED_BYTES = 1 << 20
 # A text whose copies make up more than this share of its language's rows would be learned by heart.
 DOMINANT_SHARE = 0.001
 
+MISSING_ENTRIES = "array<struct<hash: long, uses: long>>"
+
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A model whose `shards` table holds sorted arrays of `hashes` and their `weights`, rising with `shard`."""
+    """A model whose `shards` table holds sorted arrays of `hashes` and their `weights`.
+
+    A shard's `tier` says how often the corpus uses each of its entries, as a power of two.
+    """
 
     order: int
     shards: DataFrame
@@ -52,36 +57,43 @@ class KneserNeyModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add each whole text's `perplexity` per byte under the model of its `lang`.
 
+        The most used tiers, up to `max_broadcast_entries` of 16 bytes each, are searched in every task. If the
+        model has more, the few n-grams that are not found there are joined to the rest, with the same result.
+
         A null text is empty, so only its end is predicted. A null language is `und`, and one that the model
-        has never seen gives 256. A model within `max_broadcast_entries`, of 16 bytes each, is searched in
-        every task. A larger one is joined to the documents' n-grams, with the same result.
+        has never seen gives 256.
         """
+        common, rare = self._split
+        total = text_function(partial(_sum_weights, order=self.order, model=common), "long", SORTED_BYTES)
         rows = docs.select(whole_row(), "text", F.xxhash64(language()).alias("salt"))
-        summed = self._sum_by_join(rows) if self._broadcast is None else self._sum_in_tasks(rows)
+        rows = rows.withColumn("rare_sum", F.lit(0)) if rare is None else self._with_rare_sum(rows)
+        weight = total("text", "salt") + F.coalesce("rare_sum", F.lit(0))
         predicted = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-        return unpack_row(summed, F.exp(log(256) - UNIT * F.col("sum") / predicted).alias("perplexity"))
+        return unpack_row(rows, F.exp(log(256) - UNIT * weight / predicted).alias("perplexity"))
 
     @cached_property
-    def _broadcast(self) -> Broadcast | None:
-        if (self.shards.agg(F.sum(F.size("hashes"))).first()[0] or 0) > self.max_broadcast_entries:
-            return None
-        shards = self.shards.toArrow().sort_by("shard")
+    def _split(self) -> tuple[Broadcast, DataFrame | None]:
+        """The highest tiers as one pair of sorted arrays, and the other entries, if any, as a table."""
+        sizes = self.shards.groupBy("tier").agg(F.sum(F.size("hashes"))).collect()
+        room, is_common = self.max_broadcast_entries, F.lit(True)
+        for tier, size in sorted(sizes, reverse=True):
+            if (room := room - size) < 0:
+                is_common = F.col("tier") > tier
+                break
+        shards = self.shards.where(is_common).toArrow()
         hashes, weights = (shards[name].combine_chunks().flatten().to_numpy() for name in ("hashes", "weights"))
+        merged = np.argsort(hashes, kind="stable")
         # The last entry catches searches that run off the end.
-        ended = np.append(hashes, np.iinfo(np.int64).max), np.append(weights, 0)
-        return self.shards.sparkSession.sparkContext.broadcast(ended)
-
-    def _sum_in_tasks(self, rows: DataFrame) -> DataFrame:
-        total = text_function(partial(_sum_weights, order=self.order, model=self._broadcast), "long", SORTED_BYTES)
-        return rows.withColumn("sum", total("text", "salt"))
-
-    def _sum_by_join(self, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("content", F.unhex(F.md5(F.concat_ws(" ", "salt", "text"))))
-        needs = text_function(partial(_needed_entries, order=self.order), "array<struct<hash: long, uses: long>>")
-        texts = stage(rows.select("content", "text", "salt").distinct())
-        needed = texts.select("content", F.inline(needs("text", "salt")))
-        entries = stage(self.shards.select(F.inline(F.arrays_zip("hashes", "weights"))).toDF("hash", "weight"))
-        sums = lookup(needed, entries, "hash").groupBy("content").agg(F.expr("nvl(sum(uses * weight), 0) AS sum"))
+        ended = np.append(hashes[merged], np.iinfo(np.int64).max), np.append(weights[merged], 0)
+        rare = self.shards.where(~is_common).select(F.inline(F.arrays_zip("hashes", "weights"))).toDF("hash", "weight")
+        return self.shards.sparkSession.sparkContext.broadcast(ended), stage(rare) if room < 0 else None
+
+    def _with_rare_sum(self, rows: DataFrame) -> DataFrame:
+        common, rare = self._split
+        misses = text_function(partial(_missing_entries, order=self.order, model=common), MISSING_ENTRIES)
+        rows = rows.withColumn("content", F.unhex(F.sha2(F.concat_ws(" ", "salt", "text"), 224)))
+        missing = stage(rows.select("content", F.inline(misses("text", "salt"))).distinct())
+        sums = lookup(missing, rare, "hash", "inner").groupBy("content").agg(F.expr("sum(uses * weight) AS rare_sum"))
         return lookup(rows, stage(sums), "content")
 
 
@@ -93,16 +105,17 @@ def fit_kneser_ney(docs: DataFrame, order: int = 4) -> KneserNeyModel:
     if not 1 <= order <= MAX_ORDER:
         raise ModelError(f"The order must be from 1 to {MAX_ORDER}.")
     counts = count_ngrams(_training_texts(docs), lambda texts: _ngrams(texts, order)[0])
-    counts = counts.select(F.xxhash64("lang").alias("salt"), F.lit(order).alias("order"), "gram", "count")
+    counts = counts.selectExpr("xxhash64(lang) AS salt", f"{order} AS order", "gram", "count", "count AS uses")
     weights = _weights(_discounted(_continuation_counts(counts, order)))
 
     hashed = F.arrow_udf(_hash_column, "long")("key", "salt").alias("hash")
-    entries = stage(weights.select(hashed, F.round(F.col("weight") / UNIT).cast("long").alias("weight")))
-    shard_bits = max((entries.count() // SHARD_ENTRIES).bit_length(), 1)
-    shards = entries.groupBy(F.shiftright("hash", 64 - shard_bits).alias("shard")).agg(
+    weight, tier = F.round(F.col("weight") / UNIT).cast("long"), F.floor(F.log2("uses"))
+    entries = stage(weights.select(hashed, weight.alias("weight"), tier.alias("tier")))
+    n_shards = entries.count() // SHARD_ENTRIES + 1
+    shards = entries.groupBy("tier", F.pmod("hash", n_shards)).agg(
         F.sort_array(F.collect_list(F.struct("hash", "weight"))).alias("entries")
     )
-    as_arrays = shards.selectExpr("shard", "entries.hash AS hashes", "entries.weight AS weights")
+    as_arrays = shards.selectExpr("tier", "entries.hash AS hashes", "entries.weight AS weights")
     return KneserNeyModel(order, stage(as_arrays))
 
 
@@ -120,9 +133,9 @@ def _continuation_counts(counts: DataFrame, order: int) -> DataFrame:
     """Add the shorter n-grams, counted by the different bytes before them. At a text's start, raw counts stay."""
     levels = [counts]
     for shorter in range(order - 1, 0, -1):
-        suffixes = levels[-1].selectExpr("salt", f"{shorter} AS order", f"gram % {256**shorter} AS gram", "count")
-        counted = F.expr(f"sum(if(gram div {256 ** (shorter - 1)} = {BEGIN}, count, 1)) AS count")
-        levels.append(suffixes.groupBy("salt", "order", "gram").agg(counted))
+        suffixes = levels[-1].groupBy("salt", (F.col("gram") % 256**shorter).alias("gram"))
+        counted = F.expr(f"sum(if(gram div {256 ** (shorter - 1)} % 256 = {BEGIN}, count, 1)) AS count")
+        levels.append(suffixes.agg(F.lit(shorter).alias("order"), counted, F.sum("uses").alias("uses")))
     return stage(union_all(levels).withColumn("table", F.xxhash64("salt", "order")))
 
 
@@ -140,6 +153,7 @@ def _discounted(counts: DataFrame) -> DataFrame:
         lookup(counts, stage(tallies.select("table", F.array(*discounts).alias("discounts"))), "table").select(
             "salt",
             "order",
+            "uses",
             F.expr("shiftleft(1L, 8 * order) + gram").alias("key"),
             ((F.col("count") - discount) / total).alias("share"),
             (F.sum(discount).over(context) / total).alias("backoff"),
@@ -150,16 +164,16 @@ def _discounted(counts: DataFrame) -> DataFrame:
 def _weights(grams: DataFrame) -> DataFrame:
     """Gains under the `key` of each n-gram, a 1 followed by its bytes, and log-backoffs under negated context keys."""
     suffix = "shiftleft(1L, 8 * level) + key % shiftleft(1L, 8 * level)"
-    chains = grams.selectExpr("salt", "key", "explode(sequence(1, order)) AS level")
+    chains = grams.selectExpr("salt", "key", "uses", "explode(sequence(1, order)) AS level")
     chains = chains.withColumn("suffix", F.expr(f"salt ^ ({suffix})"))
     steps = lookup(chains, grams.selectExpr("salt ^ key AS suffix", "share", "backoff"), "suffix", "inner")
     shortest_first = F.expr("sort_array(collect_list(struct(level, share, backoff))) AS steps")
-    listed = steps.groupBy("salt", "key").agg(shortest_first)
+    listed = steps.groupBy("salt", "key", "uses").agg(shortest_first)
     shorter = "aggregate(slice(steps, 1, size(steps) - 1), 1D / 256, (p, step) -> step.share + step.backoff * p)"
     last = "element_at(steps, -1)"
-    gains = listed.selectExpr("salt", "key", f"log1p({last}.share / ({last}.backoff * {shorter})) AS weight")
+    gains = listed.selectExpr("salt", "key", "uses", f"log1p({last}.share / ({last}.backoff * {shorter})) AS weight")
     contexts = grams.groupBy("salt", (-F.shiftright("key", 8)).alias("key"))
-    return gains.unionByName(contexts.agg(F.log(F.max("backoff")).alias("weight")))
+    return gains.unionByName(contexts.agg(F.sum("uses").alias("uses"), F.log(F.max("backoff")).alias("weight")))
 
 
 def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -203,9 +217,12 @@ def _sum_weights(texts: pa.Array, salts: pa.Array, order: int, model: Broadcast)
     return pa.array(sums)
 
 
-def _needed_entries(texts: pa.Array, salts: pa.Array, order: int) -> pa.Array:
-    grams, offsets = _ngrams(texts, order)
-    entries = np.stack(_entries_of(grams, salts.to_numpy()[arrays.row_numbers(offsets)], order), axis=1)
-    hashes, uses = zip(*(np.unique(row, return_counts=True) for row in np.split(entries, offsets[1:-1])))
+def _missing_entries(texts: pa.Array, salts: pa.Array, order: int, model: Broadcast) -> pa.Array:
+    """The entries that each text asks for and the broadcast arrays lack, with how often it does."""
+    (grams, offsets), (known, _) = _ngrams(texts, order), model.value
+    wanted = np.stack(_entries_of(grams, salts.to_numpy()[arrays.row_numbers(offsets)], order), axis=1).ravel()
+    is_missing = known[np.searchsorted(known, wanted)] != wanted
+    rows = np.split(wanted[is_missing], np.cumsum(arrays.count_per_row(is_missing, 2 * order * offsets))[:-1])
+    hashes, uses = zip(*(np.unique(row, return_counts=True) for row in rows))
     structs = arrays.as_structs(hash=np.concatenate(hashes), uses=np.concatenate(uses))
     return arrays.as_lists(structs, arrays.offsets_of([len(row) for row in hashes]))

@@ -82,7 +82,7 @@ def test_perplexities_are_the_textbooks_whether_broadcast_or_joined(spark, order
     model, docs = fit_kneser_ney(documents(spark, training), order), documents(spark, tested)
     for row in checked_rows(model.score(docs), tested):
         assert row["perplexity"] == pytest.approx(textbook[row["lang"]].perplexity(row["text"]))
-    assert_same_rows(dataclasses.replace(model, max_broadcast_entries=0).score(docs), model.score(docs), tolerance=0)
+    assert_same_rows(dataclasses.replace(model, max_broadcast_entries=20).score(docs), model.score(docs), tolerance=0)
 
 
 def test_junk_goes_while_prose_and_its_many_copies_stay(spark):
@@ -91,8 +91,7 @@ def test_junk_goes_while_prose_and_its_many_copies_stay(spark):
     clean += [(200 + copy, clean[60][1]) for copy in range(70)]
     junk = {
         300: (gibberish(2000), "above", False),
-        301: (prose(301, 100, "south"), "below", False),
-        302: (" ".join(word[:4] for word in words_of(prose(302, 200))), "below", False),
+        301: (prose(301, 60).replace(" ", f" {'=' * 30} "), "below", False),
         303: (prose(303, 19), "within", True),
         304: (f"{prose(304, 16)} {prose(305, 68)} {prose(304, 16)}", "within", True),
     }
