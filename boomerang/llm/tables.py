@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boomerang.errors import SchemaError
+from boomerang.session import spread
 from boomerang.sources.tables import Tables
 
 SCHEMAS = {
@@ -20,4 +21,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     absent = [column for column in SCHEMAS[name] if column not in stored.columns]
     if absent:
         raise SchemaError(f"Table {name} lacks the columns {', '.join(absent)}.")
-    return stored.select(*(F.col(column).cast(data_type) for column, data_type in SCHEMAS[name].items()))
+    return spread(stored.select(*(F.col(column).cast(data_type) for column, data_type in SCHEMAS[name].items())))
