@@ -32,10 +32,11 @@ def decide_request_stream(
 
 
 def decide_request_stream_from_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run `build_reason_stats`, and then `decide_request_stream` with those statistics."""
-    folder = Workspace(spark, output_dir).root
-    build_reason_stats(spark, data_dir, folder)
-    return decide_request_stream(spark, data_dir, folder)
+    """Run `build_reason_stats`, and then `decide_request_stream`. A resumed stream keeps its first statistics."""
+    workspace = Workspace(spark, output_dir)
+    if not workspace.has(artifacts.REASON_STATS):
+        build_reason_stats(spark, data_dir, workspace.root)
+    return decide_request_stream(spark, data_dir, workspace.root)
 
 
 def stream_latest_decisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
