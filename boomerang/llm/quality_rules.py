@@ -14,6 +14,7 @@ from boomerang.llm.frames import language, stage, text_function, unpack_row, who
 from boomerang.llm.kneser_ney import KneserNeyModel, fit_kneser_ney
 from boomerang.llm.text_stats import STATISTICS, text_statistics, word_counts
 from boomerang.operators.joins import lookup
+from boomerang.operators.reports import evaluated_once
 
 UNITS = ("byte", "word")
 # Difficulties are counted in steps of this size, so a language's histogram has some thousand rows at most.
@@ -47,8 +48,8 @@ def fit_perplexity_bands(scored: DataFrame, rules: QualityRules = QualityRules()
     once, so they cannot pull it towards themselves.
     """
     counted = scored.withColumn("n_words", text_function(word_counts, "long")("text"))
-    texts = counted.select(language().alias("lang"), "n_words", _difficulties().alias("values")).distinct()
-    values = texts.select("lang", "n_words", F.posexplode("values").alias("unit", "value"))
+    texts = stage(counted.select(language().alias("lang"), "n_words", _difficulties().alias("values")))
+    values = texts.distinct().select("lang", "n_words", F.posexplode("values").alias("unit", "value"))
     histogram = values.groupBy("lang", "unit", (F.round(F.col("value") / STEP) * STEP).alias("value")).agg(
         F.count("*").alias("n_texts"), F.sum(F.log1p("n_words")).alias("log_words")
     )
@@ -90,8 +91,10 @@ def apply_quality_rules(
     measure = text_function(
         partial(text_statistics, repeat_window=rules.repeat_window), ", ".join(f"{name} long" for name in STATISTICS)
     )
-    texts = scored.select(whole_row(), "text", "perplexity", language().alias("lang"))
-    rows = lookup(texts.withColumn("counts", measure("text")), bands, "lang").select("*", "counts.*")
+    measured = scored.select(whole_row(), "text", language().alias("lang"), measure("text").alias("counts"))
+    # Otherwise a filter on the verdict would start a second Python worker per task, to measure the texts again.
+    figures = {"perplexity": F.col("row.perplexity"), **{name: F.col("counts")[name] for name in STATISTICS}}
+    rows = lookup(evaluated_once(measured, figures), bands, "lang")
 
     distances = [_distance(_difficulties()[number], F.col(unit)) for number, unit in enumerate(UNITS)]
     band = F.when(F.greatest(*distances) > 1, "above").when(F.least(*distances) < -1, "below").otherwise("within")
