@@ -16,6 +16,7 @@ from boomerang.session import materialize, scratch_folder
 from boomerang.sources.files import Files
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 DOCUMENT_KEY = ["id", "variant"]
 LAST_ID = (1 << 63) - 1
 UNDETERMINED = "und"
@@ -37,8 +38,13 @@ def stage(df: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors. From a zip file, spark-submit has already done so."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Keep the batches for Python workers small, unless the session sets their size, and send them this library.
+
+    If it was imported from a zip file, spark-submit has already sent that.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "4m")
     package, application = Path(__file__).parents[1], spark.sparkContext.applicationId
     if application in _shipped_to or not package.is_dir():
         return
@@ -54,7 +60,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def text_function(kernel: Callable[..., pa.Array], returns: str, max_bytes: int = CHUNK_BYTES) -> Callable[..., Column]:
     """A column function that runs `kernel` on Arrow arrays, in chunks sized by the texts of its first argument."""
-    ship_library(SparkSession.active())
+    _prepare_workers(SparkSession.active())
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
         parts = chunks(columns[0], max_bytes)
@@ -65,7 +71,7 @@ def text_function(kernel: Callable[..., pa.Array], returns: str, max_bytes: int
 
 def map_batches(df: DataFrame, kernel: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """`mapInArrow` with a function of this library."""
-    ship_library(df.sparkSession)
+    _prepare_workers(df.sparkSession)
     return df.mapInArrow(kernel, schema)
 
 
