@@ -29,14 +29,13 @@ from boomerang.operators.reports import union_all
 
 # These bytes never occur in UTF-8, and mark a text's two ends.
 BEGIN, END = 0xFF, 0xFE
-# An n-gram's bytes and a row number of its chunk share 64 bits.
-MAX_ORDER = 6
-ROW_BITS = (arrays.CHUNK_ROWS - 1).bit_length()
+# An n-gram's bytes and a leading 1 share 64 bits.
+MAX_ORDER = 7
 # Weights are whole multiples of this many nats, so their sum does not depend on the order of adding.
 UNIT = 2.0**-32
 SHARD_ENTRIES = 1 << 16
-# In this much text most n-grams recur, and share one search of the model.
-SORTED_BYTES = 1 << 20
+# A task remembers the total weights of up to 2 ** RECENT_BITS n-grams, so most need no search.
+RECENT_BITS = 19
 # A text whose copies make up more than this share of its language's rows would be learned by heart.
 DOMINANT_SHARE = 0.001
 
@@ -64,7 +63,7 @@ class KneserNeyModel:
         has never seen gives 256.
         """
         common, rare = self._split
-        total = text_function(partial(_sum_weights, order=self.order, model=common), "long", SORTED_BYTES)
+        total = text_function(_WeightSums(self.order, common), "long")
         rows = docs.select(whole_row(), "text", F.xxhash64(language()).alias("salt"))
         rows = rows.withColumn("rare_sum", F.lit(0)) if rare is None else self._with_rare_sum(rows)
         weight = total("text", "salt") + F.coalesce("rare_sum", F.lit(0))
@@ -200,21 +199,34 @@ def _entries_of(grams: np.ndarray, salts: np.ndarray, order: int) -> list[np.nda
     return [_entry_hashes(entry, salts) for key in keys for entry in (key, -(key >> 8))]
 
 
-def _sum_weights(texts: pa.Array, salts: pa.Array, order: int, model: Broadcast) -> pa.Array:
-    """Sort the chunk's n-grams, so that each is searched once per language, and sum the weights per text."""
-    (grams, offsets), (hashes, weights), salts = _ngrams(texts, order), model.value, salts.to_numpy()
-    by_language = np.argsort(salts)
-    uses = np.sort(grams << ROW_BITS | np.repeat(np.argsort(by_language), np.diff(offsets)))
-    grams, rows = uses >> ROW_BITS, by_language[uses & (arrays.CHUNK_ROWS - 1)]
-    firsts = np.flatnonzero(arrays.run_starts(grams) | arrays.run_starts(salts[rows]))
-
-    found = np.zeros(len(firsts), np.int64)
-    for wanted in _entries_of(grams[firsts], salts[rows[firsts]], order):
-        places = np.searchsorted(hashes, wanted)
-        found += np.where(hashes[places] == wanted, weights[places], 0)
-    sums = np.zeros(len(texts), np.int64)
-    np.add.at(sums, rows, np.repeat(found, np.diff(firsts, append=len(rows))))
-    return pa.array(sums)
+@dataclass
+class _WeightSums:
+    """Sums the weights that the broadcast arrays hold for each text."""
+
+    order: int
+    model: Broadcast
+
+    def __call__(self, texts: pa.Array, salts: pa.Array) -> pa.Array:
+        grams, offsets = _ngrams(texts, self.order)
+        salts = np.repeat(salts.to_numpy(), np.diff(offsets))
+        tags = _entry_hashes(grams, salts)
+        slots = tags >> (64 - RECENT_BITS)
+        known = self._recent.take(slots, axis=0)
+        new = np.flatnonzero(known[:, 0] != tags)
+        self._recent[slots[new]] = known[new] = np.column_stack([tags[new], self._search(grams[new], salts[new])])
+        return pa.array(arrays.sum_per_row(known[:, 1], offsets))
+
+    @cached_property
+    def _recent(self) -> np.ndarray:
+        """In each slot, the hash and the total weight of the last n-gram that fell there."""
+        return np.zeros((1 << RECENT_BITS, 2), np.int64)
+
+    def _search(self, grams: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        (hashes, weights), totals = self.model.value, np.zeros(len(grams), np.int64)
+        for wanted in _entries_of(grams, salts, self.order):
+            places = np.searchsorted(hashes, wanted)
+            totals += np.where(hashes[places] == wanted, weights[places], 0)
+        return totals
 
 
 def _missing_entries(texts: pa.Array, salts: pa.Array, order: int, model: Broadcast) -> pa.Array:
