@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from boomerang.errors import ModelError
 from boomerang.llm.frames import DOCUMENT_KEY, KeyedCorpus, stage, unpack_row
+from boomerang.operators.joins import lookup
 
 
 def _ones(mask: str) -> list[int]:
@@ -74,9 +75,9 @@ def find_contamination(
     """
     corpus = KeyedCorpus.of(docs)
     windows = stage(_benchmark_windows(benchmark, rule))
-    seeds = stage(windows.select("seed").distinct())
-    seeds = F.broadcast(seeds) if seeds.count() <= max_broadcast_seeds else seeds
-    overlaps = _verify(_hit_contexts(corpus.documents, seeds, rule), windows, rule)
+    seeds = windows.select("seed")
+    find_hits = _hits_by_broadcast if seeds.count() <= max_broadcast_seeds else _hits_by_shuffle
+    overlaps = _verify(find_hits(corpus.documents, seeds, rule), windows, rule)
 
     tokens = overlaps.select("*", F.explode(F.sequence("start", F.col("end") - 1)).alias("token"))
     found = tokens.groupBy(*DOCUMENT_KEY).agg(
@@ -91,33 +92,44 @@ def find_contamination(
 
 
 def _benchmark_windows(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Each `window` of each item, once for every `seed` in it, with that seed's `shift` from the window's start."""
+    """For each `seed`, the `candidates`: every item's `window` that holds it, and its `shift` in that window."""
     items = benchmark.select("item_id", rule.tokens()).where(F.size("tokens") >= rule.min_item_tokens)
     starts = items.select("*", _positions("tokens", rule.window).alias("start"))
     windows = starts.select("item_id", F.slice("tokens", F.col("start") + 1, rule.window).alias("window")).distinct()
     shifted = windows.select("*", _positions("window", min(map(len, rule.masks))).alias("shift"))
-    return shifted.select("*", rule.seeds("window", "shift"))
+    seeded = shifted.select("*", rule.seeds("window", "shift"))
+    return seeded.groupBy("seed").agg(F.collect_list(F.struct("item_id", "window", "shift")).alias("candidates"))
 
 
-def _hit_contexts(documents: DataFrame, seeds: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Each `position` and `seed` that the benchmark shares, with the tokens around it from `context_start` on."""
+def _corpus_seeds(documents: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Every `seed` at every `position` of each document's `tokens`."""
     tokenized = documents.select(*DOCUMENT_KEY, rule.tokens())
     positions = tokenized.select("*", _positions("tokens", min(map(len, rule.masks))).alias("position"))
-    hits = positions.select(*DOCUMENT_KEY, "position", rule.seeds("tokens", "position")).join(seeds, "seed", "left_semi")
+    return positions.select("*", rule.seeds("tokens", "position"))
+
+
+def _hits_by_broadcast(documents: DataFrame, seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The `_corpus_seeds` that the benchmark shares. All of this is one generated stage, so tokens are not copied."""
+    return _corpus_seeds(documents, rule).join(F.broadcast(seeds), "seed", "left_semi")
+
+
+def _hits_by_shuffle(documents: DataFrame, seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The same rows. The tokens stay out of the shuffle, and are made again for the documents with hits."""
+    hits = lookup(_corpus_seeds(documents, rule).drop("tokens"), seeds, "seed", "left_semi")
     listed = stage(hits.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("position", "seed")).alias("hits")))
-    return (
-        documents.join(listed, DOCUMENT_KEY)
-        .select(*DOCUMENT_KEY, rule.tokens(), "hits")
-        .select(*DOCUMENT_KEY, "tokens", F.inline("hits"))
-        .withColumn("context_start", F.greatest(F.col("position") - rule.window, F.lit(0)))
-        .withColumn("context", F.slice("tokens", F.col("context_start") + 1, 2 * rule.window))
-        .drop("tokens")
-    )
+    tokenized = documents.join(listed, DOCUMENT_KEY).select(*DOCUMENT_KEY, rule.tokens(), "hits")
+    return tokenized.select(*DOCUMENT_KEY, "tokens", F.inline("hits"))
 
 
-def _verify(contexts: DataFrame, windows: DataFrame, rule: OverlapRule) -> DataFrame:
+def _verify(hits: DataFrame, windows: DataFrame, rule: OverlapRule) -> DataFrame:
     """The token ranges, `start` to `end`, that differ from a window of `item_id` in few enough places."""
-    aligned = contexts.join(windows, "seed").withColumn("start", F.col("position") - F.col("shift"))
+    contexts = stage(
+        hits.withColumn("context_start", F.greatest(F.col("position") - rule.window, F.lit(0)))
+        .withColumn("context", F.slice("tokens", F.col("context_start") + 1, 2 * rule.window))
+        .drop("tokens")
+    )
+    candidates = lookup(contexts, windows, "seed", "inner").select(*contexts.columns, F.inline("candidates"))
+    aligned = candidates.withColumn("start", F.col("position") - F.col("shift"))
     at, size = F.col("start") - F.col("context_start"), F.size("window")
     differences = sum(
         F.when(F.get("context", at + index) != F.get("window", index), 1).otherwise(0) for index in range(rule.window)
