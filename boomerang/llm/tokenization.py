@@ -3,6 +3,7 @@
 import json
 import os
 from functools import cache, partial
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +19,8 @@ from boomerang.llm.frames import text_function, valid_text
 
 ID_TYPE = np.dtype("<u4")
 PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
-# Each Python worker remembers the ids of this many words, in about 150 MB.
-REMEMBERED_WORDS = 1_000_000
+# Each Python worker remembers the ids of this many words, in about 100 MB.
+REMEMBERED_WORDS = 600_000
 MAX_REMEMBERED_BYTES = 40
 
 
@@ -42,7 +43,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_i
     pieces. Other columns are ignored, and an empty table gives an empty result.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    cut = text_function(partial(_pieces, definition=definition, capacity=capacity, end_id=end_id), PIECES, 1 << 21)
+    cut = text_function(partial(_pieces, definition=definition, capacity=capacity, end_id=end_id), PIECES, 1 << 20)
     return docs.select("doc_id", F.inline(cut(valid_text())))
 
 
@@ -85,7 +86,8 @@ class WordEncoder:
 
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
         if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
+            # The words met first are mostly the common ones.
+            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS * 3 // 4))
         return [ids or self._learn(word) for word, ids in zip(words, map(self._known.get, words))]
 
     def _learn(self, word: bytes) -> bytes:
