@@ -14,8 +14,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ from boomerang.errors import ModelError
 
 MAX_PASSES = 100
 
-# The sums of one pass, over all models, meet in one place. This many take 400 MB.
+# The sums of one pass, over all models, meet in one place. This many take 800 MB.
 MAX_SUMS = 50_000_000
 
 # Convergence is quadratic, so after a step of this size about its square is left.
@@ -154,18 +152,12 @@ def _sum_derivatives(design: DataFrame, width: int, fits: Sequence[Fit]) -> Entr
         for batch in batches:
             totals = [sum_by(*map(np.concatenate, zip(*totals, *entries_of(batch))))]
         for keys, values in totals:
-            lists = pa.ListArray.from_arrays(np.arange(0, values.size + 1, len(windows)), values.ravel())
-            yield pa.record_batch({"entry": keys, "values": lists})
-
-    sums = (
-        design.mapInArrow(sum_partition, "entry long, values array<double>")
-        .groupBy("entry")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("values")))).alias("values"))
-        .limit(MAX_SUMS // len(fits) + 1)
-        .toArrow()
-    )
-    if len(sums) > MAX_SUMS // len(fits):
+            cells = keys[:, None] * len(windows) + np.arange(len(windows))
+            yield pa.record_batch({"cell": cells.ravel(), "value": values.ravel()})
+
+    partial_sums = design.mapInArrow(sum_partition, "cell long, value double")
+    sums = partial_sums.groupBy("cell").agg(F.sum("value").alias("value")).limit(MAX_SUMS + 1).toArrow()
+    if len(sums) > MAX_SUMS:
         raise ModelError("Too many pairs of categories occur together: text features seem to hold identifiers.")
-    sums = sums.sort_by("entry")
-    values = sums["values"].combine_chunks().flatten().to_numpy().reshape(-1, len(fits))
-    return Entries(*np.divmod(sums["entry"].to_numpy(), stride), values)
+    cells, values = (column.to_numpy().reshape(-1, len(fits)) for column in sums.sort_by("cell").columns)
+    return Entries(*np.divmod(cells[:, 0] // len(fits), stride), values)
