@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +70,17 @@ def text_function(kernel: Callable[..., pa.Array], returns: str, max_bytes: int
     return F.arrow_udf(in_chunks, returns)
 
 
+def number_function(kernel: Callable[..., np.ndarray], returns: str, max_rows: int = 256) -> Callable[..., Column]:
+    """A column function that runs `kernel` on NumPy arrays of numbers without nulls, `max_rows` at a time."""
+    _prepare_workers(SparkSession.active())
+
+    def in_chunks(*columns: pa.Array) -> pa.Array:
+        values, starts = [column.to_numpy() for column in columns], range(0, len(columns[0]), max_rows)
+        return pa.array(np.concatenate([kernel(*(value[at : at + max_rows] for value in values)) for at in starts]))
+
+    return F.arrow_udf(in_chunks, returns)
+
+
 def map_batches(df: DataFrame, kernel: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """`mapInArrow` with a function of this library."""
     _prepare_workers(df.sparkSession)

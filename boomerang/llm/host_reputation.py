@@ -6,12 +6,13 @@ the rates at that level really differ. So one bad page condemns nobody, and a ne
 """
 
 from collections.abc import Sequence
-from statistics import NormalDist
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boomerang.llm.frames import stage
+from boomerang.llm.beta import beta_quantile
+from boomerang.llm.frames import number_function, stage
 from boomerang.operators.joins import lookup
 
 # Common public suffixes of more than one label. Pass the whole Public Suffix List for a real crawl.
@@ -41,10 +42,9 @@ def host_reputation(
     strength = prior_strength(sites)
     bad = F.col("n_bad") + strength * F.col("prior")
     good = F.col("n_pages") - F.col("n_bad") + strength * (1 - F.col("prior"))
-    # The log-odds of a beta distribution are close to normal.
-    log_odds = F.log(bad / good) - NormalDist().inv_cdf(confidence) * F.sqrt(1 / bad + 1 / good)
-    rates = (bad / (bad + good)).alias("bad_rate"), (1 / (1 + F.exp(-log_odds))).alias("bad_rate_bound")
-    return sites.select("site", "domain", "suffix", "n_pages", "n_bad", *rates)
+    bound = number_function(partial(beta_quantile, level=1 - confidence), "double")
+    rates = (bad / (bad + good)).alias("bad_rate"), bound(bad, good).alias("bad_rate_bound")
+    return stage(sites.select("site", "domain", "suffix", "n_pages", "n_bad", *rates))
 
 
 def prior_strength(level: DataFrame) -> float:

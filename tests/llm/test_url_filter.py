@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from boomerang.llm import jobs
+from boomerang.llm.beta import beta_quantile
 from boomerang.llm.host_reputation import host_reputation, prior_strength
 from boomerang.llm.url_filter import Rule, filter_urls, judge_content
 from tests.llm.support import checked_rows, prose, with_clashes
@@ -53,6 +54,14 @@ def test_hosts_are_judged_by_their_pages_and_their_kin(spark):
     assert {row.url: row.verdict for row in judged.collect()} == verdicts
 
 
+def test_a_domain_without_one_good_page_is_blocked(spark):
+    counts = {f"{sub}.good{number}.test": (bad, 30) for number in range(12) for sub, bad in (("a", 0), ("b", 9))}
+    counts |= {f"host{number}.farm.test": (200, 200) for number in range(50)}
+    urls = ["http://host0.farm.test/", "http://new.farm.test/"]
+    judged = filter_urls(pages(spark, urls), outcomes(spark, counts)).collect()
+    assert [(row.verdict, round(row.bad_rate_bound, 2)) for row in judged] == [("block", 1.0)] * 2
+
+
 def test_a_posterior_worked_by_hand_and_its_bound(spark):
     rows = [("a.shop.co.uk", page < 3) for page in range(8)] + [("192.0.2.1", None)]
     address, shop = records(host_reputation(spark.createDataFrame(rows, "site string, bad boolean")), "site")
@@ -63,6 +72,15 @@ def test_a_posterior_worked_by_hand_and_its_bound(spark):
     assert shop["bad_rate_bound"] == pytest.approx(np.quantile(draws, 0.05), abs=0.003)
 
 
+@pytest.mark.parametrize("level", [0.01, 0.05, 0.5, 0.95])
+def test_beta_quantiles_match_the_closed_forms_from_tiny_to_huge_shapes(level):
+    shapes, ones = np.logspace(-9, 10, 58), np.ones(58)
+    assert beta_quantile(shapes, ones, level) == pytest.approx(level ** (1 / shapes), abs=2e-4)
+    assert beta_quantile(ones, shapes, level) == pytest.approx(1 - (1 - level) ** (1 / shapes), abs=2e-4)
+    assert beta_quantile(ones / 2, ones / 2, level) == pytest.approx(np.sin(np.pi * level / 2) ** 2, abs=2e-4)
+    assert beta_quantile(ones * 1e10, ones * 3e10, level) == pytest.approx(0.25, abs=1e-5)
+
+
 def test_the_strength_of_a_beta_prior_is_recovered(spark):
     chance = np.random.default_rng(0)
     n_pages = chance.integers(1, 60, 20_000)
