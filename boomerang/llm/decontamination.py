@@ -75,12 +75,15 @@ def find_contamination(
     """
     corpus = KeyedCorpus.of(docs)
     windows = stage(_benchmark_windows(benchmark, rule))
-    seeds = windows.select("seed")
+    seeded = stage(_benchmark_seeds(windows, rule))
+    seeds = seeded.select("seed").distinct()
     find_hits = _hits_by_broadcast if seeds.count() <= max_broadcast_seeds else _hits_by_shuffle
-    overlaps = _verify(find_hits(corpus.documents, seeds, rule), windows, rule)
+    overlaps = stage(_verify(find_hits(corpus.documents, seeds, rule), seeded, rule))
 
-    tokens = overlaps.select("*", F.explode(F.sequence("start", F.col("end") - 1)).alias("token"))
-    found = tokens.groupBy(*DOCUMENT_KEY).agg(
+    tokens = overlaps.select(*DOCUMENT_KEY, F.explode(F.sequence("start", F.col("end") - 1)).alias("token"))
+    phrases = overlaps.select(*DOCUMENT_KEY, "phrase").distinct()
+    items = lookup(phrases, windows.select("phrase", "item_id"), "phrase", "inner", keys_from=overlaps)
+    found = tokens.unionByName(items, allowMissingColumns=True).groupBy(*DOCUMENT_KEY).agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.size(F.collect_set("token")).alias("n_tokens")
     )
     return unpack_row(
@@ -92,13 +95,17 @@ def find_contamination(
 
 
 def _benchmark_windows(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    """For each `seed`, the `candidates`: every item's `window` that holds it, and its `shift` in that window."""
+    """Each different `window` of tokens of each `item_id`, also joined into a `phrase`."""
     items = benchmark.select("item_id", rule.tokens()).where(F.size("tokens") >= rule.min_item_tokens)
     starts = items.select("*", _positions("tokens", rule.window).alias("start"))
     windows = starts.select("item_id", F.slice("tokens", F.col("start") + 1, rule.window).alias("window")).distinct()
-    shifted = windows.select("*", _positions("window", min(map(len, rule.masks))).alias("shift"))
-    seeded = shifted.select("*", rule.seeds("window", "shift"))
-    return seeded.groupBy("seed").agg(F.collect_list(F.struct("item_id", "window", "shift")).alias("candidates"))
+    return windows.select("*", _phrase())
+
+
+def _benchmark_seeds(windows: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The `seed` at each `shift` of each `window`. A window that many items share, as of a template, comes once."""
+    shifts = _positions("window", min(map(len, rule.masks))).alias("shift")
+    return windows.select("window").distinct().select("*", shifts).select("*", rule.seeds("window", "shift"))
 
 
 def _corpus_seeds(documents: DataFrame, rule: OverlapRule) -> DataFrame:
@@ -121,22 +128,25 @@ def _hits_by_shuffle(documents: DataFrame, seeds: DataFrame, rule: OverlapRule)
     return tokenized.select(*DOCUMENT_KEY, "tokens", F.inline("hits"))
 
 
-def _verify(hits: DataFrame, windows: DataFrame, rule: OverlapRule) -> DataFrame:
-    """The token ranges, `start` to `end`, that differ from a window of `item_id` in few enough places."""
+def _verify(hits: DataFrame, seeded: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The token ranges, `start` to `end`, that differ from a `phrase` of the benchmark in few enough places."""
     contexts = stage(
         hits.withColumn("context_start", F.greatest(F.col("position") - rule.window, F.lit(0)))
         .withColumn("context", F.slice("tokens", F.col("context_start") + 1, 2 * rule.window))
         .drop("tokens")
     )
-    candidates = lookup(contexts, windows, "seed", "inner").select(*contexts.columns, F.inline("candidates"))
-    aligned = candidates.withColumn("start", F.col("position") - F.col("shift"))
+    aligned = lookup(contexts, seeded, "seed", "inner").withColumn("start", F.col("position") - F.col("shift"))
     at, size = F.col("start") - F.col("context_start"), F.size("window")
     differences = sum(
         F.when(F.get("context", at + index) != F.get("window", index), 1).otherwise(0) for index in range(rule.window)
     )
     allowed = F.when(size == rule.window, rule.substitutions).otherwise(0)
     matches = aligned.where((at >= 0) & (at + size <= F.size("context")) & (differences <= allowed))
-    return matches.select(*DOCUMENT_KEY, "item_id", "start", (F.col("start") + size).alias("end")).distinct()
+    return matches.select(*DOCUMENT_KEY, _phrase(), "start", (F.col("start") + size).alias("end")).distinct()
+
+
+def _phrase() -> Column:
+    return F.array_join("window", " ").alias("phrase")
 
 
 def _positions(tokens: str, width: int) -> Column:

@@ -59,6 +59,14 @@ def test_every_overlap_within_the_tolerance_is_found_and_no_other(spark, as_if_l
         assert (row["contaminated"], row["item_ids"], row["n_overlap_tokens"]) == wanted
 
 
+def test_a_template_that_many_items_share_names_them_all(spark, as_if_large):
+    own = {number: " ".join(f"q{number}x{at}" for at in range(15)) for number in range(300)}
+    items = [(number, f"{' '.join(ITEM)} {words}") for number, words in own.items()]
+    found = find_contamination(documents(spark, [(1, " ".join(ITEM * 2)), (2, own[7])]), benchmark(spark, items))
+    results = {row.doc_id: (row.item_ids, row.n_overlap_tokens) for row in found.collect()}
+    assert results == {1: (list(own), 60), 2: ([7], 15)}
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     assert not find_contamination(documents(spark, [(1, " ".join(ITEM))]), benchmark(spark, [])).first().contaminated
 
