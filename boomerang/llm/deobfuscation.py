@@ -1,5 +1,6 @@
 """Undoing the usual disguises of identifiers, while remembering where each character came from."""
 
+import html
 import re
 import sys
 import unicodedata
@@ -17,13 +18,35 @@ LOOKALIKES = {
     "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ": "ABEZHIKMNOPTYX",
     "‐‑‒–—−。": "------.",
 }
-DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
-
-_DIGIT = rf"(?ai:{'|'.join(DIGIT_WORDS)})\b"
-_SPELLED_DIGIT = rf"\b({_DIGIT})(?:[ -](?={_DIGIT}))?"
+# Latin letters that stand in for digits within a number.
+DIGIT_LOOKALIKES = str.maketrans("OoIl", "0011")
+# The names of the digits from 0 to 9.
+DIGIT_WORDS = {
+    "en": "zero one two three four five six seven eight nine".split(),
+    "de": "null eins zwei drei vier fünf sechs sieben acht neun".split(),
+    "es": "cero uno dos tres cuatro cinco seis siete ocho nueve".split(),
+    "fr": "zéro un deux trois quatre cinq six sept huit neuf".split(),
+}
+REPEAT_WORDS = {"double": 2, "triple": 3}
+
+_DIGIT_OF = {"oh": "0"} | {word: str(digit) for words in DIGIT_WORDS.values() for digit, word in enumerate(words)}
+_NAMES = {lang: rf"(?ai:{'|'.join(words)})\b" for lang, words in DIGIT_WORDS.items()}
+_REPEAT = rf"(?:(?ai:{'|'.join(REPEAT_WORDS)})[ -])?"
+# Outside English it takes three digits in a row, since words such as "un" and "null" have other uses.
+_SPELLED_NUMBER = r"\b(?=\w)(?:{})".format(
+    "|".join(
+        rf"{_REPEAT}{name}(?:[ -]{_REPEAT}(?:{name}|(?ai:oh)\b))*" if lang == "en" else rf"{name}(?:[ -]{name}){{2,}}"
+        for lang, name in _NAMES.items()
+    )
+)
+_ESCAPE = r"&(?:#[0-9]{2,7}|#[xX][0-9a-fA-F]{2,6}|commat|period|plus);"
 _DOT = r" ?[\[({<] ?(?i:dot|\.) ?[\])}>] ?|\b (?i:dot) \b"
-# A bare "at" is an everyday word, so it counts only before a name whose dot is disguised too.
-_AT = rf" ?[\[({{<] ?(?i:at|@) ?[\])}}>] ?|\b (?:@|AT) \b|\b (?i:at) (?=[\w.-]+(?:{_DOT}))"
+# A bare "at" is an everyday word. It counts only before a name with a disguised dot and a usual ending.
+_BARE_AT = (
+    r"\b (?i:at) (?!(?i:a|an|any|each|every|that|the|this) )"
+    rf"(?=[\w.-]+(?:{_DOT}))(?=(?:[\w-]+(?:{_DOT}|\.)){{1,8}}(?i:biz|com|edu|gov|info|net|org|[a-z][a-z])\b)"
+)
+_AT = rf" ?[\[({{<] ?(?i:at|@) ?[\])}}>] ?|\b (?:@|AT) \b|{_BARE_AT}"
 
 
 class Edit(NamedTuple):
@@ -67,11 +90,23 @@ def _homoglyphs() -> dict[int, str]:
     return table | {ord(odd): plain for pair in LOOKALIKES.items() for odd, plain in zip(*pair, strict=True)}
 
 
-# In this order: invisible characters, homoglyphs, spelled digits, and the signs plus, at and dot.
+def _read_number(match: re.Match) -> str:
+    """A word of digits and their lookalikes as a number, if it has a real digit."""
+    return match[0] if match[0].isalpha() else match[0].translate(DIGIT_LOOKALIKES)
+
+
+def _read_spelled_number(match: re.Match) -> str:
+    words = re.split("[ -]", match[0].lower())
+    return "".join(_DIGIT_OF.get(word, "") * REPEAT_WORDS.get(before, 1) for before, word in zip(["", *words], words))
+
+
+# In this order: HTML escapes, invisible characters, homoglyphs, spelled digits, and the signs plus, at and dot.
 TRANSDUCERS = (
+    Transducer(re.compile(_ESCAPE), lambda match: html.unescape(match[0])),
     Transducer(re.compile(r"[\xad\u200b-\u200f\u2060\ufeff]"), lambda match: ""),
     Transducer(re.compile(r"[\xa0\u0370-\U0010ffff]+"), lambda match: match[0].translate(_homoglyphs())),
-    Transducer(re.compile(_SPELLED_DIGIT), lambda match: str(DIGIT_WORDS.index(match[1].lower()))),
+    Transducer(re.compile(r"[0-9OoIl](?<!\w.)[0-9OoIl]+\b"), _read_number),
+    Transducer(re.compile(_SPELLED_NUMBER), _read_spelled_number),
     Transducer(re.compile(r"\b(?i:plus) ?(?=[0-9])"), lambda match: "+"),
     Transducer(re.compile(_AT), lambda match: "@"),
     Transducer(re.compile(_DOT), lambda match: "."),

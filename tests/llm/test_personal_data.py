@@ -50,11 +50,18 @@ def test_plain_identifiers_are_those_of_the_simple_patterns(text):
         ("email", "ann @ example.org"),
         ("email", "аnn＠еxample．org"),
         ("email", "a\u200bnn\u200b\u200b@exam\xadple.org"),
+        ("email", "&#97;nn&commat;example&#x2e;org"),
+        ("ip", "l92.0.2.lO7"),
         ("ip", "one nine two dot zero dot two dot seven"),
         ("ip", "192[.]0[.]2[.]7"),
         ("card", "Four one one one 1111 1111 1 1 1 ONE"),
         ("card", "٤" + "\U0001d7cf" * 15),
         ("phone", "plus one two-zero-two five five five 0143"),
+        ("phone", "plus one two oh two triple five oh one double four"),
+        ("phone", "+1 2O2 555 Ol43"),
+        ("phone", "plus eins zwei null zwei fünf fünf fünf null eins vier drei"),
+        ("phone", "+1 deux zéro deux cinq cinq cinq 0143"),
+        ("card", "cuatro uno uno uno 1111 1111 1111"),
     ],
 )
 def test_a_disguise_maps_back_to_exactly_its_source_characters(kind, disguise):
@@ -65,7 +72,15 @@ def test_a_disguise_maps_back_to_exactly_its_source_characters(kind, disguise):
 
 
 @pytest.mark.parametrize(
-    "text", ["Meet at noon. Look at example.org for one dot", "we are at ann.lee@example.org", "host AT 192.0.2.7"]
+    "text",
+    [
+        "Meet at noon. Look at example.org for one dot",
+        "we are at ann.lee@example.org",
+        "host AT 192.0.2.7",
+        "Look at the dot product, or aim at a dot in the middle",
+        "She laughed at polka dot dresses",
+        "Appelez le +1 202 555 0143 un jour, lol",
+    ],
 )
 def test_everyday_words_add_nothing(text):
     assert not any(span.disguised for span in find_spans(text))
@@ -77,7 +92,9 @@ def test_a_partly_disguised_address_keeps_its_plain_span_and_gets_one_placeholde
     assert redact(text, find_spans(text)) == "[EMAIL]!"
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1 ", "0.", "+1(", "@a", "x at ", "one "])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1 ", "0.", "+1(", "@a", "x at ", "one ", "x at y dot ", "l", "double ", "&#1"]
+)
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     find_spans(unit * 100_000 + ".1.1.1")
