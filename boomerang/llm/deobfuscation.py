@@ -32,14 +32,17 @@ REPEAT_WORDS = {"double": 2, "triple": 3}
 _DIGIT_OF = {"oh": "0"} | {word: str(digit) for words in DIGIT_WORDS.values() for digit, word in enumerate(words)}
 _NAMES = {lang: rf"(?ai:{'|'.join(words)})\b" for lang, words in DIGIT_WORDS.items()}
 _REPEAT = rf"(?:(?ai:{'|'.join(REPEAT_WORDS)})[ -])?"
+_OPENING = "".join(f"[{''.join(word[at] for word in (*_DIGIT_OF, *REPEAT_WORDS))}]" for at in (0, 1))
 # Outside English it takes three digits in a row, since words such as "un" and "null" have other uses.
-_SPELLED_NUMBER = r"\b(?=\w)(?:{})".format(
+_SPELLED_NUMBER = r"\b(?=(?ai:{}))(?:{})".format(
+    _OPENING,
     "|".join(
         rf"{_REPEAT}{name}(?:[ -]{_REPEAT}(?:{name}|(?ai:oh)\b))*" if lang == "en" else rf"{name}(?:[ -]{name}){{2,}}"
         for lang, name in _NAMES.items()
-    )
+    ),
 )
 _ESCAPE = r"&(?:#[0-9]{2,7}|#[xX][0-9a-fA-F]{2,6}|commat|period|plus);"
+_BRACKETS = (b"[", b"(", b"{", b"<")
 _DOT = r" ?[\[({<] ?(?i:dot|\.) ?[\])}>] ?|\b (?i:dot) \b"
 # A bare "at" is an everyday word. It counts only before a name with a disguised dot and a usual ending.
 _BARE_AT = (
@@ -60,14 +63,20 @@ class Edit(NamedTuple):
 
 @dataclass(frozen=True)
 class Transducer:
-    """Rewrites each match of a pattern. A replacement as long as its match maps to it character by character."""
+    """Rewrites each match of a pattern. A replacement as long as its match maps to it character by character.
+
+    With `clues`, the pattern can only match a text that holds one of them in some case, so others are not searched.
+    """
 
     pattern: re.Pattern
     rewrite: Callable[[re.Match], str]
+    clues: tuple[bytes, ...] = ()
 
     def apply(self, text: str) -> tuple[str, list[Edit]]:
         """The rewritten text, and the edits that moved its offsets."""
         edits = []
+        if self.clues and not any(map(text.encode(errors="replace").lower().__contains__, self.clues)):
+            return text, edits
 
         def replace(match: re.Match) -> str:
             replacement = self.rewrite(match)
@@ -107,9 +116,9 @@ TRANSDUCERS = (
     Transducer(re.compile(r"[\xa0\u0370-\U0010ffff]+"), lambda match: match[0].translate(_homoglyphs())),
     Transducer(re.compile(r"[0-9OoIl](?<!\w.)[0-9OoIl]+\b"), _read_number),
     Transducer(re.compile(_SPELLED_NUMBER), _read_spelled_number),
-    Transducer(re.compile(r"\b(?i:plus) ?(?=[0-9])"), lambda match: "+"),
-    Transducer(re.compile(_AT), lambda match: "@"),
-    Transducer(re.compile(_DOT), lambda match: "."),
+    Transducer(re.compile(r"\b(?ai:plus) ?(?=[0-9])"), lambda match: "+", (b"plus",)),
+    Transducer(re.compile(_AT), lambda match: "@", (*_BRACKETS, b" @ ", b" at ")),
+    Transducer(re.compile(_DOT), lambda match: ".", (*_BRACKETS, b" dot ")),
 )
 
 
