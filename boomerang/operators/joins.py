@@ -24,7 +24,7 @@ MAX_INLINE_ENTRIES = 64
 def lookup(
     facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """Join `facts` to a `dimension` that has one row per key: left, inner, left_semi or left_anti.
+    """Join `facts` to a `dimension`, which usually has one row per key: left, inner, left_semi or left_anti.
 
     A dimension within the session's broadcast threshold is broadcast by Spark. If only the facts are
     that small, as in a micro-batch, their keys first thin out the dimension. Otherwise both sides are
