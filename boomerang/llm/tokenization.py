@@ -2,12 +2,13 @@
 
 import json
 import os
+from collections.abc import Callable
 from functools import cache, partial
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,12 @@ from boomerang.llm.frames import text_function, valid_text
 
 ID_TYPE = np.dtype("<u4")
 PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
-# Each Python worker remembers the ids of this many words, in about 100 MB.
+# Each Python worker remembers the ids of this many words, in about 40 MB.
 REMEMBERED_WORDS = 600_000
 MAX_REMEMBERED_BYTES = 40
+SLOT_BITS = 22
+# The tokenizer gets this many bytes of new words at a time.
+ASKED_BYTES = 1 << 13
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,8 +51,59 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_i
     return docs.select("doc_id", F.inline(cut(valid_text())))
 
 
+class _ByteStrings:
+    """Numbered byte strings in one buffer that grows in place. Number 0 is the empty string."""
+
+    def __init__(self, last_number: int):
+        self._offsets, self._data = np.zeros(last_number + 2, np.int32), bytearray()
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        """The strings of these numbers."""
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), numbers.max(initial=0) + 1, buffers).take(numbers)
+
+    def replace_from(self, first: int, strings: pa.Array) -> None:
+        """Put these strings in place of all from the number `first` on."""
+        data, offsets = arrays.flat_bytes(strings)
+        self._data[self._offsets[first] :] = data.tobytes()
+        self._offsets[first : first + len(offsets)] = self._offsets[first] + offsets
+
+
+class WordMemory:
+    """The ids of the words met so far, in flat arrays. A word's hash names a slot, which stays with its first word."""
+
+    def __init__(self, max_words: int = REMEMBERED_WORDS, slot_bits: int = SLOT_BITS):
+        self._max_words, self._shift = max_words, np.uint64(64 - slot_bits)
+        # Free slots point to the empty word, which has no ids.
+        self._entry_of_slot = np.zeros(1 << slot_bits, np.int32)
+        self._words, self._ids, self._size = _ByteStrings(max_words), _ByteStrings(max_words), 0
+
+    def ids_of(self, words: pa.Array, tokenize: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """Each word's ids: the remembered ones if its slot holds that very word, or else those from `tokenize`."""
+        slots = _hashes(words) >> self._shift
+        entries = self._entry_of_slot[slots]
+        is_new = pc.not_equal(self._words.take(entries), words)
+        new = words.filter(is_new)
+        learned = pa.chunked_array([tokenize(new[rows]) for rows in arrays.chunks(new, ASKED_BYTES)], pa.binary())
+        ids = pc.replace_with_mask(self._ids.take(entries), is_new, learned.combine_chunks())
+        has_slot = (entries == 0) & (pc.binary_length(words).to_numpy() <= MAX_REMEMBERED_BYTES)
+        chosen = np.flatnonzero(has_slot)[: self._make_room()]
+        self._entry_of_slot[slots[chosen]] = self._size + 1 + np.arange(len(chosen))
+        self._words.replace_from(self._size + 1, words.take(chosen))
+        self._ids.replace_from(self._size + 1, ids.take(chosen))
+        self._size += len(chosen)
+        return ids
+
+    def _make_room(self) -> int:
+        """How many more words fit. A full memory forgets its last quarter, as the common words mostly came first."""
+        if self._size == self._max_words:
+            self._size = self._max_words * 3 // 4
+            self._entry_of_slot[self._entry_of_slot > self._size] = 0
+        return self._max_words - self._size
+
+
 class WordEncoder:
-    """Gives a tokenizer's own ids, but asks it about each different word only once.
+    """Gives a tokenizer's own ids, but asks it only about the words that it does not remember.
 
     A byte-level tokenizer never lets a token run from a visible character into a space, or from a letter into
     punctuation, so texts can be cut there. With any other tokenizer, a text is one word.
@@ -58,7 +113,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._memory = WordMemory()
 
         settings = json.loads(definition)
         splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
@@ -80,21 +135,24 @@ class WordEncoder:
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
         words = arrays.as_binary(data, bounds).dictionary_encode()
-        encoded = pa.array(self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        encoded = self._memory.ids_of(words.dictionary, self._tokenize)
         ids, id_offsets = arrays.flat_bytes(encoded.take(words.indices))
         return ids.view(ID_TYPE), id_offsets[np.searchsorted(bounds, offsets)] // ID_TYPE.itemsize
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_WORDS:
-            # The words met first are mostly the common ones.
-            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS * 3 // 4))
-        return [ids or self._learn(word) for word, ids in zip(words, map(self._known.get, words))]
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """The ids of each word by itself."""
+        strings = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return arrays.as_binary(np.array(encoding.ids, ID_TYPE).view(np.uint8), offsets * ID_TYPE.itemsize)
 
-    def _learn(self, word: bytes) -> bytes:
-        ids = np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids, ID_TYPE).tobytes()
-        if len(word) <= MAX_REMEMBERED_BYTES:
-            self._known[word] = ids
-        return ids
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each word: the sum of the hashes of its bytes in their places."""
+    data, offsets = arrays.flat_bytes(words)
+    places = arrays.ranges(np.ones(len(words), np.int64), np.diff(offsets))
+    terms = arrays.scramble((256 * places + data).view(np.uint64))
+    return arrays.sum_per_row(terms.view(np.int64), offsets).view(np.uint64)
 
 
 def _starts_word(data: np.ndarray) -> np.ndarray:

@@ -9,13 +9,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyarrow import array, string
+from pyarrow import array, binary, string
 from tokenizers import Tokenizer
 
 from boomerang.errors import MissingInputError, SchemaError
 from boomerang.llm import jobs
 from boomerang.llm.packing import assemble_sequences, pack_pieces, place_lengths
-from boomerang.llm.tokenization import WordEncoder, cut_pieces, tokenizer_file
+from boomerang.llm.tokenization import WordEncoder, WordMemory, cut_pieces, tokenizer_file
 from tests.llm.support import checked_rows, documents, odd_rows, prose, with_clashes
 from tests.support import records, sample_rows
 
@@ -54,6 +54,24 @@ def test_word_by_word_encoding_gives_the_tokenizers_ids(name, texts):
     assert [row.tolist() for row in np.split(ids, offsets[1:-1])] == wanted
 
 
+def doubled(words):
+    return array([2 * word for word in words.to_pylist()], binary())
+
+
+@settings(max_examples=100, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.lists(st.binary(max_size=2) | st.just(b"long" * 20), max_size=9, unique=True), max_size=9))
+def test_words_keep_their_own_ids_when_slots_clash_and_the_memory_overflows(calls):
+    memory = WordMemory(max_words=5, slot_bits=3)
+    for words in (array(call, binary()) for call in calls * 2):
+        assert memory.ids_of(words, doubled) == doubled(words)
+
+
+def test_remembered_words_are_not_tokenized_again():
+    memory, words = WordMemory(), array([b"ka", b"ak", b" ka"])
+    memory.ids_of(words, doubled)
+    assert memory.ids_of(words, lambda new: pytest.fail(f"asked again for {new}")) == doubled(words)
+
+
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(st.dictionaries(st.integers(1, 24), st.integers(1, 12)))
 def test_packing_by_counts_equals_packing_one_by_one(histogram):
