@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from boomerang.llm.arrays import CHUNK_BYTES, chunks
 from boomerang.operators.joins import lookup
-from boomerang.session import materialize, scratch_folder
+from boomerang.session import materialize, scratch_folder, task_count
 from boomerang.sources.files import Files
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -39,6 +39,23 @@ def stage(df: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
+def stage_in_parts(df: DataFrame, order: str) -> DataFrame:
+    """Store each partition sorted by `order`, and add its number, `part`, and each row's `place` in it.
+
+    The table is bucketed by `part`, so a join on that column shuffles only the other side. Spark records buckets
+    in the catalog, where the table has an entry until it has been opened.
+    """
+    spark, folder = df.sparkSession, scratch_folder(df.sparkSession)
+    name = f"boomerang_{Path(folder).name}"
+    buckets = min(task_count(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = df.withColumn("part", F.spark_partition_id()).write.bucketBy(buckets, "part").sortBy(order)
+    writer.saveAsTable(name, "parquet", path=folder, maxRecordsPerFile=0)
+    try:
+        return spark.table(name).select("*", F.col("_metadata.row_index").alias("place"))
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def _prepare_workers(spark: SparkSession) -> None:
     """Keep the batches for Python workers small, unless the session sets their size, and send them this library.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boomerang.errors import SchemaError
-from boomerang.llm.frames import stage, unpack_row, whole_row
+from boomerang.llm.frames import stage, stage_in_parts, unpack_row, whole_row
 
 
 class Placement(NamedTuple):
@@ -30,26 +30,22 @@ class Placement(NamedTuple):
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add a `sequence_id` and a gapless `offset` to each row with a `length` from 1 to `capacity`.
 
-    Any other length, or null, is an error. Other columns are carried along, so drop the ids if only the layout
-    is wanted. Every row gets a place of its own, repeated rows too. Which of several equally long pieces takes
+    Any other length, or null, is an error. Other columns are carried along; the rows are stored once and never
+    shuffled. Every row gets a place of its own, repeated rows too. Which of several equally long pieces takes
     which place depends on the input's partitions, but survives retries. An empty table gives an empty result.
     """
     # A piece's partition splits up the common lengths. Storing the pieces fixes that split, and their order in it.
-    origin = F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("arrival")
-    stored = stage(pieces.select(whole_row(), F.col("length").cast("long"), *origin))
-    sizes = stored.groupBy("length", "part").count()
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
-    sizes = stage(sizes.withColumn("before", before))
+    stored = stage_in_parts(pieces.select(whole_row(), F.col("length").cast("long")), "length")
+    sizes = stage(stored.groupBy("length", "part").agg(F.count("*").alias("count"), F.min("place").alias("first")))
     histogram = dict(sizes.groupBy("length").sum("count").take(capacity + 1))
     if not all(length is not None and 1 <= length <= capacity for length in histogram):
         raise SchemaError(f"Every piece needs a length from 1 to {capacity}.")
 
     schema = ", ".join(f"{name} long" for name in Placement._fields)
     placements = pieces.sparkSession.createDataFrame(place_lengths(histogram, capacity), schema)
-    in_part = Window.partitionBy("length", "part").orderBy("arrival")
     placed = (
-        stored.join(sizes, ["length", "part"])
-        .withColumn("rank", F.col("before") + F.row_number().over(in_part) - 1)
+        stored.join(_rank_shifts(sizes).hint("shuffle_hash"), "part")
+        .select("row", "length", F.expr("place + shifts[length] AS rank"))
         .join(F.broadcast(placements), "length")
         .where("rank >= first_rank AND rank < first_rank + n_pieces")
     )
@@ -60,6 +56,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     )
 
 
+def _rank_shifts(sizes: DataFrame) -> DataFrame:
+    """One row per `part`. For each length, `shifts` leads from a piece's place there to its rank in the corpus."""
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
+    entries = sizes.select("part", F.struct("length", (before - F.col("first")).alias("shift")).alias("entry"))
+    return stage(entries.groupBy("part").agg(F.map_from_entries(F.collect_list("entry")).alias("shifts")))
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per `sequence_id`: its `length`, its pieces' `doc_ids` and `offsets`, and their `ids` end to end."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")

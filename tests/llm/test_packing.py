@@ -17,7 +17,7 @@ from boomerang.llm import jobs
 from boomerang.llm.packing import assemble_sequences, pack_pieces, place_lengths
 from boomerang.llm.tokenization import WordEncoder, WordMemory, cut_pieces, tokenizer_file
 from tests.llm.support import checked_rows, documents, odd_rows, prose, with_clashes
-from tests.support import records, sample_rows
+from tests.support import configured, records, sample_rows
 
 FRAGMENTS = [*" \n\t.,'sé1\x85\xa0\x1c\u2003\u3000\u1680中🙂", "  ", "Word", "'ll", "<|endoftext|>"]
 
@@ -111,6 +111,21 @@ def test_odd_rows_all_get_places_of_their_own(spark):
     assert max(filled.values()) == 2048 and 4 * filled.total() == sum(len(token_bytes(text)) for _, text in rows)
 
 
+def test_pieces_of_a_hot_length_are_placed_without_being_shuffled(spark, as_if_large):
+    pieces = spark.range(0, 3000, 1, 20).selectExpr("id", "if(id % 3 = 0, 7, 1 + id % 64) AS length")
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": "50"}):
+        packed, filled = pack_pieces(pieces, capacity=64), Counter()
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan and "Sort" not in plan
+    rows = records(packed, "offset")
+    for row in rows:
+        assert row["offset"] == filled[row["sequence_id"]]
+        filled[row["sequence_id"]] += row["length"]
+    assert sorted(row["id"] for row in rows) == list(range(3000))
+    assert sorted(filled.values()) == loads_one_by_one([row["length"] for row in rows], 64)
+    assert not spark.catalog.listTables(pattern="boomerang_*")
+
+
 @pytest.mark.parametrize("length", ["NULL", "0", "2049"])
 def test_pieces_that_fit_no_sequence_are_refused(spark, length):
     with pytest.raises(SchemaError, match="length from 1 to 2048"):
