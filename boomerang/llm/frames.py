@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from boomerang.llm.arrays import CHUNK_BYTES, chunks
 from boomerang.operators.joins import lookup
-from boomerang.session import materialize, scratch_folder, task_count
+from boomerang.session import fits_broadcast, materialize, scratch_folder, task_count
 from boomerang.sources.files import Files
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -21,6 +21,8 @@ BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 DOCUMENT_KEY = ["id", "variant"]
 LAST_ID = (1 << 63) - 1
 UNDETERMINED = "und"
+# A task hashes at most this many document keys, in about 100 MB.
+MAX_HASHED_KEYS = 1_000_000
 
 _shipped_to: set[str] = set()
 
@@ -56,6 +58,16 @@ def stage_in_parts(df: DataFrame, order: str) -> DataFrame:
         spark.sql(f"DROP TABLE {name}")
 
 
+def filter_by_keys(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The left_semi or left_anti join to a stored table of different document keys.
+
+    As long as a partition's keys fit a hash table, the texts stream past it and are not sorted.
+    """
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashed = not fits_broadcast(keys) and keys.count() <= MAX_HASHED_KEYS * partitions
+    return documents.join(keys.hint("shuffle_hash") if hashed else keys, DOCUMENT_KEY, how)
+
+
 def _prepare_workers(spark: SparkSession) -> None:
     """Keep the batches for Python workers small, unless the session sets their size, and send them this library.
 

@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from boomerang.llm import arrays
 from boomerang.llm.components import connected_components
-from boomerang.llm.frames import DOCUMENT_KEY, KeyedCorpus, stage, text_function
+from boomerang.llm.frames import DOCUMENT_KEY, KeyedCorpus, filter_by_keys, stage, text_function
 from boomerang.llm.gray_index import near_links
 from boomerang.operators.joins import lookup
 
@@ -49,7 +49,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     documents = KeyedCorpus.of(docs).documents
     prints = stage(documents.select(*DOCUMENT_KEY, fingerprint("text", shingle_words).alias("fingerprint")))
     leaders = _leaders(prints, F.struct(*DOCUMENT_KEY), max_distance).where("first = leader").select("leader.*")
-    return documents.join(leaders, DOCUMENT_KEY, "left_semi").select("row.*")
+    return filter_by_keys(documents, leaders, "left_semi").select("row.*")
 
 
 def _leaders(prints: DataFrame, name: Column, max_distance: int) -> DataFrame:
