@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boomerang.errors import ModelError
-from boomerang.llm.frames import DOCUMENT_KEY, KeyedCorpus, stage, unpack_row
+from boomerang.llm.frames import DOCUMENT_KEY, KeyedCorpus, filter_by_keys, stage, unpack_row
 from boomerang.operators.joins import lookup
 
 
@@ -75,10 +75,7 @@ def find_contamination(
     """
     corpus = KeyedCorpus.of(docs)
     windows = stage(_benchmark_windows(benchmark, rule))
-    seeded = stage(_benchmark_seeds(windows, rule))
-    seeds = seeded.select("seed").distinct()
-    find_hits = _hits_by_broadcast if seeds.count() <= max_broadcast_seeds else _hits_by_shuffle
-    overlaps = stage(_verify(find_hits(corpus.documents, seeds, rule), seeded, rule))
+    overlaps = stage(_overlaps(corpus.documents, windows, rule, max_broadcast_seeds).distinct())
 
     tokens = overlaps.select(*DOCUMENT_KEY, F.explode(F.sequence("start", F.col("end") - 1)).alias("token"))
     phrases = overlaps.select(*DOCUMENT_KEY, "phrase").distinct()
@@ -94,6 +91,26 @@ def find_contamination(
     )
 
 
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), max_broadcast_seeds: int = 4_000_000
+) -> DataFrame:
+    """The rows, unchanged, that `find_contamination` does not flag. Odd rows are judged as they are there.
+
+    No items are listed, so a template that all items share costs no more than one item.
+    """
+    corpus = KeyedCorpus.of(docs)
+    overlaps = _overlaps(corpus.documents, _benchmark_windows(benchmark, rule), rule, max_broadcast_seeds)
+    return filter_by_keys(corpus.rows, stage(overlaps.select(*DOCUMENT_KEY).distinct()), "left_anti").select("row.*")
+
+
+def _overlaps(documents: DataFrame, windows: DataFrame, rule: OverlapRule, max_broadcast_seeds: int) -> DataFrame:
+    """The verified overlaps with the benchmark's windows, once for each seed that found them."""
+    seeded = stage(_benchmark_seeds(windows, rule))
+    seeds = seeded.select("seed").distinct()
+    find_hits = _hits_by_broadcast if seeds.count() <= max_broadcast_seeds else _hits_by_shuffle
+    return _verify(find_hits(documents, seeds, rule), seeded, rule)
+
+
 def _benchmark_windows(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """Each different `window` of tokens of each `item_id`, also joined into a `phrase`."""
     items = benchmark.select("item_id", rule.tokens()).where(F.size("tokens") >= rule.min_item_tokens)
@@ -142,7 +159,7 @@ def _verify(hits: DataFrame, seeded: DataFrame, rule: OverlapRule) -> DataFrame:
     )
     allowed = F.when(size == rule.window, rule.substitutions).otherwise(0)
     matches = aligned.where((at >= 0) & (at + size <= F.size("context")) & (differences <= allowed))
-    return matches.select(*DOCUMENT_KEY, _phrase(), "start", (F.col("start") + size).alias("end")).distinct()
+    return matches.select(*DOCUMENT_KEY, _phrase(), "start", (F.col("start") + size).alias("end"))
 
 
 def _phrase() -> Column:

@@ -8,7 +8,7 @@ other null columns pass through, and an empty table gives an empty result at eve
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boomerang.llm.decontamination import find_contamination
+from boomerang.llm.decontamination import drop_contaminated
 from boomerang.llm.frames import stage, whole_row
 from boomerang.llm.jobs import TOKENIZER
 from boomerang.llm.packing import pack_pieces
@@ -31,8 +31,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that overlap an item of the folder's benchmark."""
-    found = find_contamination(docs.select("doc_id", "text", whole_row()), read_table(spark, sf_dir, "benchmark"))
-    return found.where("NOT contaminated").select("row.*")
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

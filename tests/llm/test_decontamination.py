@@ -1,13 +1,14 @@
 """Spaced-seed decontamination, against comparing all windows. The benchmark items are made up."""
 
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from boomerang.errors import ModelError
 from boomerang.llm import jobs
-from boomerang.llm.decontamination import OverlapRule, find_contamination
+from boomerang.llm.decontamination import OverlapRule, drop_contaminated, find_contamination
 from tests.llm.support import checked_rows, documents, odd_rows, prose, with_clashes
 from tests.support import sample_rows
 
@@ -59,6 +60,14 @@ def test_every_overlap_within_the_tolerance_is_found_and_no_other(spark, as_if_l
         assert (row["contaminated"], row["item_ids"], row["n_overlap_tokens"]) == wanted
 
 
+def test_exactly_the_rows_without_an_overlap_stay(spark, as_if_large):
+    leaks = [" ".join(ITEM), " ".join(["other", *ITEM[1:12], "other"]), ITEMS[3][1], ITEMS[-1][1]]
+    rows = [*enumerate(leaks), *odd_rows(), (0, "clean text under a contaminated id"), (None, leaks[0]), (1, leaks[1])]
+    clean = [row for row in rows if not overlaps(row[1])[0]]
+    kept = checked_rows(drop_contaminated(documents(spark, rows), benchmark(spark)), clean)
+    assert Counter((row["doc_id"], row["text"]) for row in kept) == Counter(clean) and len(clean) == len(rows) - 6
+
+
 def test_a_template_that_many_items_share_names_them_all(spark, as_if_large):
     own = {number: " ".join(f"q{number}x{at}" for at in range(15)) for number in range(300)}
     items = [(number, f"{' '.join(ITEM)} {words}") for number, words in own.items()]
