@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from boomerang.llm.arrays import CHUNK_BYTES, chunks
 from boomerang.operators.joins import lookup
@@ -59,7 +61,7 @@ def stage_in_parts(df: DataFrame, order: str) -> DataFrame:
 
 
 def filter_by_keys(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """The left_semi or left_anti join to a stored table of different document keys.
+    """The inner, left_semi or left_anti join to a stored table of different document keys.
 
     As long as a partition's keys fit a hash table, the texts stream past it and are not sorted.
     """
@@ -88,26 +90,44 @@ def _prepare_workers(spark: SparkSession) -> None:
     _shipped_to.add(application)
 
 
+def batch_function(kernel: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+    """A column function that runs `kernel` on whole batches, as Arrow arrays."""
+    _prepare_workers(SparkSession.active())
+
+    def on_batch(*columns: pa.Array) -> pa.Array:
+        return kernel(*columns)
+
+    return F.arrow_udf(on_batch, returns)
+
+
+def row_function(kernel: Callable, returns: str) -> Callable[..., Column]:
+    """A column function for a search that cannot be vectorised. Rows travel in batches, and `kernel` gets each."""
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+
+    def by_row(*columns: pa.Array) -> pa.Array:
+        return pa.array(list(map(kernel, *(column.to_pylist() for column in columns))), arrow_type)
+
+    return batch_function(by_row, returns)
+
+
 def text_function(kernel: Callable[..., pa.Array], returns: str, max_bytes: int = CHUNK_BYTES) -> Callable[..., Column]:
     """A column function that runs `kernel` on Arrow arrays, in chunks sized by the texts of its first argument."""
-    _prepare_workers(SparkSession.active())
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
         parts = chunks(columns[0], max_bytes)
         return pa.concat_arrays([kernel(*(column[rows] for column in columns)) for rows in parts])
 
-    return F.arrow_udf(in_chunks, returns)
+    return batch_function(in_chunks, returns)
 
 
 def number_function(kernel: Callable[..., np.ndarray], returns: str, max_rows: int = 256) -> Callable[..., Column]:
     """A column function that runs `kernel` on NumPy arrays of numbers without nulls, `max_rows` at a time."""
-    _prepare_workers(SparkSession.active())
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
         values, starts = [column.to_numpy() for column in columns], range(0, len(columns[0]), max_rows)
         return pa.array(np.concatenate([kernel(*(value[at : at + max_rows] for value in values)) for at in starts]))
 
-    return F.arrow_udf(in_chunks, returns)
+    return batch_function(in_chunks, returns)
 
 
 def map_batches(df: DataFrame, kernel: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:

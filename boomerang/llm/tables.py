@@ -12,6 +12,8 @@ SCHEMAS = {
     "labels": {"doc_id": "long", "quality": "int"},
     "benchmark": {"item_id": "long", "text": "string"},
     "pages": {"page_id": "long", "url": "string", "html": "string"},
+    "conversations": {"conv_id": "long", "turn": "long", "role": "string", "text": "string"},
+    "embeddings": {"vec_id": "long", "embedding": "array<double>"},
 }
 
 
