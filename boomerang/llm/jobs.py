@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boomerang.functions.literals import literal
+from boomerang.llm.conversation_repair import repair_conversations, repair_report
 from boomerang.llm.decontamination import find_contamination
 from boomerang.llm.language_id import fit_language_filters, identify_languages
+from boomerang.llm.minhash import MinHashScheme
+from boomerang.llm.minhash_dedup import minhash_groups
 from boomerang.llm.packing import pack_pieces
 from boomerang.llm.personal_data import DETECTORS, find_personal_data
 from boomerang.llm.quality_ranker import classify_quality
@@ -16,6 +20,7 @@ from boomerang.llm.tables import read_table
 from boomerang.llm.text_stats import STATISTICS
 from boomerang.llm.tokenization import cut_pieces, tokenizer_file
 from boomerang.llm.url_filter import Rule, filter_urls, judge_content
+from boomerang.llm.whitening import fit_whitening, is_usable, whiten
 
 TOKENIZER = "byte_bpe_50k.json"
 QUALITY_THRESHOLD = 0.3
@@ -98,6 +103,43 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def conversation_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each conversation's faults, the cheapest edits that repair it, and a digest of the result."""
+    return repair_report(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing at least 80% of their four-word shingles."""
+    return minhash_groups(read_table(spark, data_dir, "documents"), MinHashScheme(shingle_words=4))
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten the embeddings, in whole steps of 1/256, and give each one's place on the four leading components.
+
+    `deviation` is a vector's squared distance from the mean, times the squared number `n` of different vectors.
+    It is exact, or null where it outgrows 64 bits. Vectors that cannot be whitened get no rows.
+    """
+    usable = read_table(spark, data_dir, "embeddings").where(is_usable())
+    vectors = usable.selectExpr("vec_id", "transform(embedding, entry -> floor(256 * entry)) AS embedding")
+    model = fit_whitening(vectors, n_components=4)
+
+    def scaled_gap(entry: Column, total: Column) -> Column:
+        return F.try_subtract(F.try_multiply(entry, F.lit(model.count)), total.try_cast("long"))
+
+    gaps = F.zip_with("embedding", literal(model.sums.tolist(), "array<double>"), scaled_gap)
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    measured = whiten(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened")
+    return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(literal(model.explained.tolist(), "array<double>"), "place").alias("explained"),
+        F.lit(model.identity_error()).alias("identity_error"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a row's `doc_id` falls in this fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
