@@ -1,8 +1,10 @@
 """Spark helpers that the corpus operators share."""
 
 import io
+import threading
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -25,8 +27,13 @@ LAST_ID = (1 << 63) - 1
 UNDETERMINED = "und"
 # A task hashes at most this many document keys, in about 100 MB.
 MAX_HASHED_KEYS = 1_000_000
+# A sieve has at most this many 64-bit words, whatever the number of its keys.
+SIEVE_WORDS = 1 << 20
 
 _shipped_to: set[str] = set()
+# For each session, what to restore when each of its running stages ends, the last one first.
+_cleanup_settings: dict[SparkSession, list[str]] = {}
+_cleanup_lock = threading.Lock()
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -34,13 +41,21 @@ def stage(df: DataFrame) -> DataFrame:
 
     Later steps read the stored table, so a lost executor never sends the job back beyond this point.
     """
-    settings = df.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with _dropping_shuffle_files(df.sparkSession):
         return materialize(df)
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Turn the cleanup on while any thread is inside, and give the session its own setting back after the last."""
+    with _cleanup_lock:
+        _cleanup_settings.setdefault(spark, []).append(spark.conf.get(SHUFFLE_CLEANUP))
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        with _cleanup_lock:
+            spark.conf.set(SHUFFLE_CLEANUP, _cleanup_settings[spark].pop())
 
 
 def stage_in_parts(df: DataFrame, order: str) -> DataFrame:
@@ -70,6 +85,34 @@ def filter_by_keys(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame
     return documents.join(keys.hint("shuffle_hash") if hashed else keys, DOCUMENT_KEY, how)
 
 
+def sieve(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the keys, and those that certainly have none. Nothing is shuffled.
+
+    The keys set bits in a broadcast Bloom filter of bounded size. Beyond some ten million of them it fills up,
+    and more and more rows fall into the first part.
+    """
+    hashed = f"xxhash64({', '.join(on)})"
+    place = {
+        "sieve_word": F.expr(f"({hashed} >>> 12) % {SIEVE_WORDS}"),
+        "sieve_bits": F.expr(f"shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int({hashed} >>> 6 & 63))"),
+    }
+    words = keys.withColumns(place).groupBy("sieve_word").agg(F.bit_or("sieve_bits").alias("set_bits"))
+    tested = rows.withColumns(place).join(F.broadcast(words), "sieve_word", "left")
+    may_match = F.expr("(set_bits & sieve_bits) <=> sieve_bits")
+    return tested.where(may_match).select(rows.columns), tested.where(~may_match).select(rows.columns)
+
+
+def with_keys(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """The inner join to a stored table of different document keys. Few of the other documents are shuffled."""
+    return filter_by_keys(sieve(documents, keys, DOCUMENT_KEY)[0], keys, "inner")
+
+
+def without_keys(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose key is not in a stored table of different ones. Few of those that stay are shuffled."""
+    suspects, others = sieve(documents, keys, DOCUMENT_KEY)
+    return others.unionByName(filter_by_keys(suspects, keys, "left_anti"))
+
+
 def _prepare_workers(spark: SparkSession) -> None:
     """Keep the batches for Python workers small, unless the session sets their size, and send them this library.
 

@@ -7,7 +7,8 @@ pages, and tasks search the levels within them.
 
 The bits are also cut into two more blocks than the distance allows differences, so near fingerprints agree
 on two whole blocks. The index is built once for each such pair of blocks, the key, which leads the order and
-tolerates no difference. That keeps the surviving pairs of nodes in proportion to the fingerprints.
+tolerates no difference. With the default distance a key has about 21 bits, so the surviving pairs of nodes per
+fingerprint rise slowly: from a handful to some hundreds at ten billion fingerprints.
 """
 
 from collections.abc import Iterator

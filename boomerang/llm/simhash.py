@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from boomerang.llm import arrays
 from boomerang.llm.components import connected_components
-from boomerang.llm.frames import DOCUMENT_KEY, KeyedCorpus, filter_by_keys, stage, text_function
+from boomerang.llm.frames import DOCUMENT_KEY, KeyedCorpus, stage, text_function, without_keys
 from boomerang.llm.gray_index import near_links
 from boomerang.operators.joins import lookup
 
@@ -44,12 +44,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Keep exactly one row, unchanged, of each group of `near_duplicate_groups`: the one with the smallest id.
 
-    Null ids come last, and ties go to the text with the smallest hash.
+    Null ids come last, and ties go to the text with the smallest hash. Null and blank texts are one group, and of
+    repeated rows one stays. Long texts are read whole. All columns pass through, whatever their names, and an
+    empty table gives an empty result. Hardly any text that stays is shuffled.
     """
     documents = KeyedCorpus.of(docs).documents
     prints = stage(documents.select(*DOCUMENT_KEY, fingerprint("text", shingle_words).alias("fingerprint")))
-    leaders = _leaders(prints, F.struct(*DOCUMENT_KEY), max_distance).where("first = leader").select("leader.*")
-    return filter_by_keys(documents, leaders, "left_semi").select("row.*")
+    leaders = _leaders(prints, F.struct(*DOCUMENT_KEY), max_distance)
+    followers = lookup(prints, leaders, "fingerprint").where(F.struct(*DOCUMENT_KEY) != F.col("leader"))
+    return without_keys(documents, stage(followers.select(*DOCUMENT_KEY))).select("row.*")
 
 
 def _leaders(prints: DataFrame, name: Column, max_distance: int) -> DataFrame:

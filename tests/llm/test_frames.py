@@ -1,8 +1,11 @@
 """The Spark helpers that the corpus operators share."""
 
+from functools import partial
+
 import pytest
 
 from boomerang.llm import frames
+from boomerang.session import concurrently
 
 
 @pytest.mark.parametrize("max_keys, join", [(1000, "ShuffledHashJoin"), (1, "SortMergeJoin")])
@@ -13,3 +16,18 @@ def test_keys_are_hashed_only_while_they_fit(spark, as_if_large, monkeypatch, ma
     kept = frames.filter_by_keys(documents, keys, how)
     assert join in kept._jdf.queryExecution().executedPlan().toString()
     assert sorted(row.id for row in kept.collect()) == list(range(first_kept, 100, 2))
+
+
+@pytest.mark.parametrize("words, most_suspects", [(1, 1000), (1 << 20, 340)])
+def test_a_sieve_changes_no_join_even_when_it_is_full(spark, as_if_large, monkeypatch, words, most_suspects):
+    monkeypatch.setattr(frames, "SIEVE_WORDS", words)
+    documents, keys = (spark.range(0, 1000, step).selectExpr("id", "id % 2 AS variant") for step in (1, 3))
+    assert frames.sieve(documents, keys, frames.DOCUMENT_KEY)[0].count() <= most_suspects
+    assert sorted(row.id for row in frames.with_keys(documents, keys).collect()) == list(range(0, 1000, 3))
+    assert sorted(row.id for row in frames.without_keys(documents, keys).collect()) == [n for n in range(1000) if n % 3]
+
+
+def test_stages_side_by_side_leave_the_session_as_it_was(spark):
+    before = spark.conf.get(frames.SHUFFLE_CLEANUP)
+    concurrently(spark, [partial(frames.stage, spark.range(10**power)) for power in range(6)])
+    assert spark.conf.get(frames.SHUFFLE_CLEANUP) == before == "false"
