@@ -1,171 +1,163 @@
 """Finding benchmark passages in training documents with spaced seeds, in Spark SQL functions only.
 
-A mask such as 1111011 hashes the tokens under its ones and ignores the others, so a substituted word does
-not hide an overlap. Hashes of the corpus are joined to those of the benchmark, and the tokens around each
-hit are then compared.
+The seeds of the corpus (see `spaced_seeds`) are joined to those of the benchmark. The passages around the hits
+are cut out, and each different one is verified once, against the few windows that have its seed in its place.
+
+A template that many items share puts the same seed in very many different windows. Those are not compared one
+by one. Both sides blank out every tolerated choice of tokens, and patterns that are then equal are overlaps. So
+the work grows with documents plus items, not with their product.
 """
 
-from dataclasses import dataclass
-from itertools import combinations
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boomerang.errors import ModelError
-from boomerang.llm.frames import DOCUMENT_KEY, KeyedCorpus, filter_by_keys, stage, unpack_row
+from boomerang.functions.literals import literal
+from boomerang.llm.frames import DOCUMENT_KEY, KeyedCorpus, stage, unpack_row, without_keys
+from boomerang.llm.spaced_seeds import OverlapRule, seed
 from boomerang.operators.joins import lookup
 
-
-def _ones(mask: str) -> list[int]:
-    return [index for index, symbol in enumerate(mask) if symbol == "1"]
-
-
-@dataclass(frozen=True)
-class OverlapRule:
-    """An overlap is a run of `window` tokens of an item, found with at most `substitutions` of them changed.
-
-    An item shorter than the window must be found whole and unchanged, and one below `min_item_tokens` is no
-    evidence at all. Tokens are what lies between `separators`, in lower case. Masks that could miss an
-    overlap are refused.
-    """
-
-    window: int = 13
-    substitutions: int = 2
-    min_item_tokens: int = 8
-    masks: tuple[str, ...] = ("1111011", "111010011")
-    separators: str = r"[^\p{L}\p{N}]+"
-
-    def __post_init__(self):
-        seeds = [
-            {shift + index for index in _ones(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        changes = combinations(range(self.window), self.substitutions)
-        if not all(any(seed.isdisjoint(changed) for seed in seeds) for changed in changes):
-            raise ModelError(f"These masks miss some windows with {self.substitutions} substitutions.")
-        if min(map(len, self.masks)) > self.min_item_tokens:
-            raise ModelError(f"No mask fits an item of {self.min_item_tokens} tokens.")
-
-    def tokens(self) -> Column:
-        """The tokens of the `text` column."""
-        return F.array_remove(F.split(F.lower("text"), self.separators), "").alias("tokens")
-
-    def seeds(self, tokens: str, position: str) -> Column:
-        """One row per mask, with the hash of the tokens that it selects from `position` on."""
-        hashes = (
-            F.xxhash64(F.lit(number), *(F.get(tokens, F.col(position) + index) for index in _ones(mask)))
-            for number, mask in enumerate(self.masks)
-        )
-        return F.explode(F.array(*hashes)).alias("seed")
+# With more windows than this, a seed's passages are verified by patterns. The result is the same.
+COMPARED_WINDOWS = 8
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), max_broadcast_seeds: int = 4_000_000
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: OverlapRule = OverlapRule(),
+    max_broadcast_seeds: int = 2_000_000,
+    list_items: bool = True,
 ) -> DataFrame:
     """Compare every whole text with every item (`item_id`, `text`) of the benchmark.
 
-    Adds `contaminated`, the sorted `item_ids` found, and `n_overlap_tokens`, the text's tokens inside any
-    overlap. Up to `max_broadcast_seeds` benchmark hashes are broadcast, so that only hits are shuffled. More
-    are joined by a shuffle, with the same result.
+    Adds `contaminated`, the smallest id found as `first_item_id`, `n_overlap_tokens` (the text's tokens inside any
+    overlap) and `longest_match`, the size of its longest window, by which hits of very short items can be told.
+    `list_items` also adds all sorted `item_ids`, which for a shared template are many. Up to `max_broadcast_seeds`
+    benchmark hashes are broadcast, so that only hits are shuffled. More are joined by a shuffle, with the same result.
 
-    Null and empty texts overlap nothing, on either side. An item without an id contaminates but is not listed,
-    and repeated items count once. Repeated rows get one result, and different texts under one id, null
-    included, their own. An empty benchmark flags nothing, and an empty corpus gives an empty result.
+    Texts without tokens, null ones too, overlap nothing, on either side. An item without an id contaminates but
+    is not named, and repeated items count once. Repeated rows get one result, and different texts under one id,
+    null included, their own. An empty benchmark flags nothing, and an empty corpus gives an empty result. A result
+    column replaces an input column of its name.
     """
-    corpus = KeyedCorpus.of(docs)
-    windows = stage(_benchmark_windows(benchmark, rule))
-    overlaps = stage(_overlaps(corpus.documents, windows, rule, max_broadcast_seeds).distinct())
-
-    tokens = overlaps.select(*DOCUMENT_KEY, F.explode(F.sequence("start", F.col("end") - 1)).alias("token"))
-    phrases = overlaps.select(*DOCUMENT_KEY, "phrase").distinct()
-    items = lookup(phrases, windows.select("phrase", "item_id"), "phrase", "inner", keys_from=overlaps)
-    found = tokens.unionByName(items, allowMissingColumns=True).groupBy(*DOCUMENT_KEY).agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.size(F.collect_set("token")).alias("n_tokens")
-    )
-    return unpack_row(
-        corpus.rows.join(stage(found), DOCUMENT_KEY, "left"),
-        F.col("n_tokens").isNotNull().alias("contaminated"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-        F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_overlap_tokens"),
-    )
+    corpus, index = KeyedCorpus.of(docs), _BenchmarkIndex(benchmark, rule)
+    places = index.candidate_places(corpus.documents, max_broadcast_seeds)
+    matches = index.verify(places)
+    firsts = index.patterns.groupBy("pattern").agg(F.min("item_id").alias("first"))
+    verified = stage(lookup(matches, firsts, "pattern").groupBy("phrase").agg(F.min("first").alias("first")))
+
+    token = F.explode(F.sequence("start", F.expr("start + size - 1")))
+    findings = lookup(places, verified, "phrase", "inner").withColumn("token", token)
+    figures = [F.min("first").alias("first"), F.max("size").alias("size"), F.size(F.collect_set("token")).alias("n")]
+    results = [
+        F.expr("n IS NOT NULL AS contaminated"),
+        F.expr("first AS first_item_id"),
+        F.expr("bigint(nvl(n, 0)) AS n_overlap_tokens"),
+        F.expr("nvl(size, 0) AS longest_match"),
+    ]
+    if list_items:
+        items = stage(lookup(index.patterns, matches, "pattern", "inner").select("phrase", "item_id").distinct())
+        findings = findings.unionByName(lookup(places, items, "phrase", "inner"), allowMissingColumns=True)
+        figures.append(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        results.append(F.coalesce("item_ids", F.array()).alias("item_ids"))
+    found = stage(findings.groupBy(*DOCUMENT_KEY).agg(*figures))
+    return unpack_row(corpus.rows.join(found, DOCUMENT_KEY, "left"), *results)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), max_broadcast_seeds: int = 4_000_000
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), max_broadcast_seeds: int = 2_000_000
 ) -> DataFrame:
-    """The rows, unchanged, that `find_contamination` does not flag. Odd rows are judged as they are there.
+    """The rows, unchanged and with all their columns, that `find_contamination` does not flag.
 
-    No items are listed, so a template that all items share costs no more than one item.
+    Null, empty and long texts, repeated rows and empty tables are judged as they are there.
     """
-    corpus = KeyedCorpus.of(docs)
-    overlaps = _overlaps(corpus.documents, _benchmark_windows(benchmark, rule), rule, max_broadcast_seeds)
-    return filter_by_keys(corpus.rows, stage(overlaps.select(*DOCUMENT_KEY).distinct()), "left_anti").select("row.*")
-
-
-def _overlaps(documents: DataFrame, windows: DataFrame, rule: OverlapRule, max_broadcast_seeds: int) -> DataFrame:
-    """The verified overlaps with the benchmark's windows, once for each seed that found them."""
-    seeded = stage(_benchmark_seeds(windows, rule))
-    seeds = seeded.select("seed").distinct()
-    find_hits = _hits_by_broadcast if seeds.count() <= max_broadcast_seeds else _hits_by_shuffle
-    return _verify(find_hits(documents, seeds, rule), seeded, rule)
+    corpus, index = KeyedCorpus.of(docs), _BenchmarkIndex(benchmark, rule)
+    places = index.candidate_places(corpus.documents, max_broadcast_seeds)
+    overlaps = lookup(places, index.verify(places).select("phrase").distinct(), "phrase", "left_semi")
+    return without_keys(corpus.rows, stage(overlaps.select(*DOCUMENT_KEY).distinct())).select("row.*")
 
 
-def _benchmark_windows(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Each different `window` of tokens of each `item_id`, also joined into a `phrase`."""
-    items = benchmark.select("item_id", rule.tokens()).where(F.size("tokens") >= rule.min_item_tokens)
-    starts = items.select("*", _positions("tokens", rule.window).alias("start"))
-    windows = starts.select("item_id", F.slice("tokens", F.col("start") + 1, rule.window).alias("window")).distinct()
-    return windows.select("*", _phrase())
-
-
-def _benchmark_seeds(windows: DataFrame, rule: OverlapRule) -> DataFrame:
-    """The `seed` at each `shift` of each `window`. A window that many items share, as of a template, comes once."""
-    shifts = _positions("window", min(map(len, rule.masks))).alias("shift")
-    return windows.select("window").distinct().select("*", shifts).select("*", rule.seeds("window", "shift"))
-
-
-def _corpus_seeds(documents: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Every `seed` at every `position` of each document's `tokens`."""
-    tokenized = documents.select(*DOCUMENT_KEY, rule.tokens())
-    positions = tokenized.select("*", _positions("tokens", min(map(len, rule.masks))).alias("position"))
-    return positions.select("*", rule.seeds("tokens", "position"))
-
-
-def _hits_by_broadcast(documents: DataFrame, seeds: DataFrame, rule: OverlapRule) -> DataFrame:
-    """The `_corpus_seeds` that the benchmark shares. All of this is one generated stage, so tokens are not copied."""
-    return _corpus_seeds(documents, rule).join(F.broadcast(seeds), "seed", "left_semi")
-
-
-def _hits_by_shuffle(documents: DataFrame, seeds: DataFrame, rule: OverlapRule) -> DataFrame:
-    """The same rows. The tokens stay out of the shuffle, and are made again for the documents with hits."""
-    hits = lookup(_corpus_seeds(documents, rule).drop("tokens"), seeds, "seed", "left_semi")
-    listed = stage(hits.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("position", "seed")).alias("hits")))
-    tokenized = documents.join(listed, DOCUMENT_KEY).select(*DOCUMENT_KEY, rule.tokens(), "hits")
-    return tokenized.select(*DOCUMENT_KEY, "tokens", F.inline("hits"))
+class _BenchmarkIndex:
+    """The benchmark's windows and their seeds. On both sides, a run of `size` tokens is written as a `phrase`.
 
+    `patterns` names the `item_id`s of each window, and of each blanked form of a window with a crowded seed.
+    """
 
-def _verify(hits: DataFrame, seeded: DataFrame, rule: OverlapRule) -> DataFrame:
-    """The token ranges, `start` to `end`, that differ from a `phrase` of the benchmark in few enough places."""
-    contexts = stage(
-        hits.withColumn("context_start", F.greatest(F.col("position") - rule.window, F.lit(0)))
-        .withColumn("context", F.slice("tokens", F.col("context_start") + 1, 2 * rule.window))
-        .drop("tokens")
-    )
-    aligned = lookup(contexts, seeded, "seed", "inner").withColumn("start", F.col("position") - F.col("shift"))
-    at, size = F.col("start") - F.col("context_start"), F.size("window")
-    differences = sum(
-        F.when(F.get("context", at + index) != F.get("window", index), 1).otherwise(0) for index in range(rule.window)
-    )
-    allowed = F.when(size == rule.window, rule.substitutions).otherwise(0)
-    matches = aligned.where((at >= 0) & (at + size <= F.size("context")) & (differences <= allowed))
-    return matches.select(*DOCUMENT_KEY, _phrase(), "start", (F.col("start") + size).alias("end"))
+    def __init__(self, benchmark: DataFrame, rule: OverlapRule):
+        self.rule = rule
+        items = benchmark.select("item_id", rule.tokens()).where(F.size("tokens") > 0)
+        sized = items.withColumn("size", F.least(F.size("tokens"), F.lit(rule.window)))
+        starts = sized.withColumn("start", _positions(rule.window))
+        windows = stage(starts.select("item_id", "size", _phrase()).distinct())
+        self.sizes = [row.size for row in windows.select("size").distinct().collect()] or [rule.window]
+
+        self.seeded = stage(self._with_seeds(windows.select("phrase", "size").distinct()))
+        self.crowded = stage(self.seeded.groupBy("slot").count().where(F.col("count") > COMPARED_WINDOWS))
+        templated = lookup(self.seeded, self.crowded, "slot", "left_semi").select("phrase").distinct()
+        blanked = self._blanked(lookup(windows, templated, "phrase", "left_semi")).select("item_id", "pattern")
+        self.patterns = stage(blanked.union(windows.select("item_id", "phrase")).distinct())
+
+    def candidate_places(self, documents: DataFrame, max_broadcast_seeds: int) -> DataFrame:
+        """The document key, `start`, `size` and `phrase` of every passage that has a window's seed in its place."""
+        flags = (F.expr(f"bit_or(shiftleft(1L, {name})) AS {name}s") for name in ("shift", "size"))
+        seeds = stage(self.seeded.groupBy("seed").agg(*flags))
+        if seeds.count() <= max_broadcast_seeds:
+            # All of this is one generated stage, so a text's tokens are not copied for each position.
+            hits = self._corpus_seeds(documents).join(F.broadcast(seeds), "seed")
+        else:
+            found = lookup(self._corpus_seeds(documents).drop("tokens"), seeds, "seed", "inner")
+            listed = F.collect_list(F.struct("position", "shifts", "sizes")).alias("hits")
+            texts = documents.join(stage(found.groupBy(*DOCUMENT_KEY).agg(listed)), DOCUMENT_KEY)
+            hits = texts.select(*DOCUMENT_KEY, self.rule.tokens(), "hits").select("*", F.inline("hits"))
+        for name, values in {"shift": list(range(self.rule.window)), "size": self.sizes}.items():
+            hits = hits.withColumn(name, F.explode(F.lit(values))).where(f"getbit({name}s, {name}) = 1")
+        inside = hits.withColumn("start", F.expr("position - shift")).where("start BETWEEN 0 AND size(tokens) - size")
+        return stage(inside.select(*DOCUMENT_KEY, "start", "size", _phrase()).distinct())
+
+    def verify(self, places: DataFrame) -> DataFrame:
+        """Each `phrase` of these places that is an overlap, with the `pattern`s that it matches."""
+        seeded = self._with_seeds(stage(places.select("phrase", "size").distinct()))
+        few = lookup(self.seeded, self.crowded, "slot", "left_anti").selectExpr("slot", "phrase AS pattern")
+        pairs = lookup(seeded.select("slot", "phrase", "size"), stage(few), "slot", "inner").drop("slot").distinct()
+        differences = "size(filter(zip_with(split(phrase, ' '), split(pattern, ' '), (a, b) -> a != b), d -> d))"
+        compared = pairs.where(f"{differences} * {self.rule.window} <= size * {self.rule.substitutions}")
+
+        templated = lookup(seeded, self.crowded, "slot", "left_semi").select("phrase", "size").distinct()
+        known = self.patterns.select("pattern").distinct()
+        blanked = lookup(self._blanked(stage(templated)), known, "pattern", "left_semi")
+        return stage(compared.unionByName(blanked).drop("size"))
+
+    def _corpus_seeds(self, documents: DataFrame) -> DataFrame:
+        """The `seed` of each mask that the benchmark needs, at every `position` of each document's `tokens`."""
+        masks = sorted({placement["mask"] for size in self.sizes for placement in self.rule.placements(size)})
+        tokenized = documents.select(*DOCUMENT_KEY, self.rule.tokens())
+        positions = tokenized.withColumn("position", _positions(masks[0].bit_length()))
+        masked = positions.withColumn("mask", F.explode(literal(masks, "array<long>")))
+        return masked.select("*", seed("position", masks[-1].bit_length()))
+
+    def _with_seeds(self, phrases: DataFrame) -> DataFrame:
+        """Each phrase's `seed` at each `shift`. The `slot` stands for all three of seed, shift and size."""
+        placements = self._by_size(self.rule.placements, "struct<mask: long, shift: int>")
+        laid = phrases.withColumn("tokens", F.split("phrase", " ")).select("*", F.inline(placements))
+        seeded = laid.select("phrase", "size", "shift", seed("shift", self.rule.window))
+        return seeded.withColumn("slot", F.xxhash64("seed", "shift", "size"))
+
+    def _blanked(self, phrases: DataFrame) -> DataFrame:
+        """Each phrase with a `pattern` for every choice of tokens that may be changed."""
+        pattern = "array_join(transform(split(phrase, ' '), (token, i) -> if(getbit(change, i) = 1, '', token)), ' ')"
+        changed = phrases.withColumn("change", F.explode(self._by_size(self.rule.changes, "long")))
+        return changed.withColumn("pattern", F.expr(pattern)).drop("change")
+
+    def _by_size(self, values: Callable[[int], list], element_type: str) -> Column:
+        lists = [values(size) if size in self.sizes else [] for size in range(self.rule.window + 1)]
+        return F.get(literal(lists, f"array<array<{element_type}>>"), "size")
 
 
 def _phrase() -> Column:
-    return F.array_join("window", " ").alias("phrase")
+    return F.expr("array_join(slice(tokens, start + 1, size), ' ') AS phrase")
 
 
-def _positions(tokens: str, width: int) -> Column:
-    """One row for each position, from 0, at which `width` tokens start. A shorter list has position 0."""
-    return F.explode(F.sequence(F.lit(0), F.greatest(F.size(tokens) - width, F.lit(0))))
+def _positions(width: int) -> Column:
+    """One row for each position, from 0, at which `width` of the `tokens` start. A shorter list has position 0."""
+    return F.explode(F.sequence(F.lit(0), F.greatest(F.size("tokens") - width, F.lit(0))))

@@ -7,8 +7,9 @@ from itertools import combinations
 import pytest
 
 from boomerang.errors import ModelError
-from boomerang.llm import jobs
-from boomerang.llm.decontamination import OverlapRule, drop_contaminated, find_contamination
+from boomerang.llm import decontamination, jobs
+from boomerang.llm.decontamination import drop_contaminated, find_contamination
+from boomerang.llm.spaced_seeds import OverlapRule
 from tests.llm.support import checked_rows, documents, odd_rows, prose, with_clashes
 from tests.support import sample_rows
 
@@ -21,24 +22,37 @@ ITEMS = [
     (4, "too short"),
     (5, None),
     (6, ""),
+    (7, " ".join(f"v{number}" for number in range(12))),
+    (8, "Which of these seven words is last?"),
+    (9, "下列哪一项是这道虚构的题目的正确答案，请说明理由。"),
     (None, prose(7, 20, "east")),
 ]
 
 
 def tokens(text: str | None) -> list[str]:
-    return re.findall(r"[^\W_]+", (text or "").lower())
+    return re.findall(r"[一-鿿]|[^\W_一-鿿]+", (text or "").lower())
 
 
-def overlaps(text: str | None) -> tuple[set, int]:
-    words, items, covered = tokens(text), set(), set()
-    for item_id, item in ((item_id, tokens(item)) for item_id, item in ITEMS if len(tokens(item)) >= 8):
+def overlaps(text: str | None, benchmark_items: list[tuple] = ITEMS) -> tuple[set, int, int]:
+    words, items, covered, longest = tokens(text), set(), set(), 0
+    for item_id, item in ((item_id, tokens(item)) for item_id, item in benchmark_items if tokens(item)):
         size = min(len(item), 13)
         for window in (item[at : at + size] for at in range(len(item) - size + 1)):
             for start in range(len(words) - size + 1):
-                if sum(a != b for a, b in zip(window, words[start : start + size])) <= (2 if size == 13 else 0):
+                if sum(a != b for a, b in zip(window, words[start : start + size])) / size <= 2 / 13:
                     items.add(item_id)
                     covered.update(range(start, start + size))
-    return items, len(covered)
+                    longest = max(longest, size)
+    return items, len(covered), longest
+
+
+def changed_copies(words: list[str], count: int) -> list[str]:
+    choices = combinations(range(len(words)), count)
+    return [" ".join("other" if at in changed else word for at, word in enumerate(words)) for changed in choices]
+
+
+def templated(count: int) -> list[tuple]:
+    return [(number, " ".join([*ITEM[:20], *(f"q{number}x{at}" for at in range(9))])) for number in range(count)]
 
 
 def benchmark(spark, items=ITEMS):
@@ -52,12 +66,16 @@ def test_every_overlap_within_the_tolerance_is_found_and_no_other(spark, as_if_l
     texts += [f"{prose(1, 40)} {', '.join(ITEM).upper()} {prose(2, 40)}"]
     texts += [" ".join(ITEM[3:15]), "too short", ITEMS[-1][1]]
     texts += ["So: is this short made up item found whole", "Is this short made-up item found changed?"]
+    for short in (dict(ITEMS)[item_id] for item_id in (3, 4, 7, 8)):
+        texts += [text for count in range(3) for text in changed_copies(tokens(short), count)]
+    texts += [f"他问：{dict(ITEMS)[9]}然后", dict(ITEMS)[9].replace("虚构", "真实"), dict(ITEMS)[9][:12]]
     rows = [*enumerate(texts), *odd_rows(), (0, "clean text under a contaminated id"), (None, texts[0])]
     found = find_contamination(documents(spark, rows), benchmark(spark), max_broadcast_seeds=max_broadcast_seeds)
     for row in checked_rows(found, rows):
-        items, covered = overlaps(row["text"])
-        wanted = bool(items), sorted(items - {None}), covered
-        assert (row["contaminated"], row["item_ids"], row["n_overlap_tokens"]) == wanted
+        items, covered, longest = overlaps(row["text"])
+        wanted = bool(items), sorted(items - {None}), covered, longest
+        assert (row["contaminated"], row["item_ids"], row["n_overlap_tokens"], row["longest_match"]) == wanted
+        assert row["first_item_id"] == min(row["item_ids"], default=None)
 
 
 def test_exactly_the_rows_without_an_overlap_stay(spark, as_if_large):
@@ -76,6 +94,34 @@ def test_a_template_that_many_items_share_names_them_all(spark, as_if_large):
     assert results == {1: (list(own), 60), 2: ([7], 15)}
 
 
+def test_passages_across_the_end_of_a_template_are_verified_exactly(spark):
+    items = templated(12)
+    rows = list(enumerate(text for count in (1, 2, 3) for text in changed_copies(tokens(items[5][1])[10:23], count)))
+    for row in checked_rows(find_contamination(documents(spark, rows), benchmark(spark, items)), rows):
+        assert row["item_ids"] == sorted(overlaps(row["text"], items)[0])
+
+
+def test_ten_times_the_templated_items_do_not_multiply_the_candidates(spark, monkeypatch):
+    joined, lookup, verify = [], decontamination.lookup, decontamination._BenchmarkIndex.verify
+
+    def counted_lookup(facts, dimension, key, how="left"):
+        joined[-1] += facts.join(dimension, key).count() if how != "left_anti" else 0
+        return lookup(facts, dimension, key, how)
+
+    def counted_verify(index, places):
+        joined.append(places.count())
+        with monkeypatch.context() as patch:
+            patch.setattr(decontamination, "lookup", counted_lookup)
+            return verify(index, places)
+
+    monkeypatch.setattr(decontamination._BenchmarkIndex, "verify", counted_verify)
+    rows = [(n, f"{prose(n, 9)} {' '.join(ITEM[n % 2 * 10 : 20])} {prose(n + 500, 9)}") for n in range(200)]
+    for count in (20, 200):
+        kept = drop_contaminated(documents(spark, rows), benchmark(spark, templated(count)))
+        assert sorted(row.doc_id for row in kept.collect()) == list(range(1, 200, 2))
+    assert joined[0] == joined[1]
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     assert not find_contamination(documents(spark, [(1, " ".join(ITEM))]), benchmark(spark, [])).first().contaminated
 
@@ -83,8 +129,17 @@ def test_an_empty_benchmark_flags_nothing(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ModelError, match="miss some windows"):
         OverlapRule(masks=("11111",))
-    with pytest.raises(ModelError, match="No mask fits"):
-        OverlapRule(min_item_tokens=5)
+    with pytest.raises(ModelError, match="more than it has substitutions"):
+        OverlapRule(window=2)
+
+
+@pytest.mark.parametrize("rule", [OverlapRule(), OverlapRule(8, 0, ("11111111",)), OverlapRule(6, 5, ("1",))])
+def test_every_tolerated_change_of_every_size_spares_a_mask(rule):
+    for size in range(1, rule.window + 1):
+        laid = [placement["mask"] << placement["shift"] for placement in rule.placements(size)]
+        assert all(0 < mask < 1 << size for mask in laid)
+        tolerated = (bits for bits in range(1 << size) if bits.bit_count() * rule.window <= size * rule.substitutions)
+        assert all(any(not mask & changed for mask in laid) for changed in tolerated)
 
 
 def test_the_job_flags_the_planted_items_of_the_sample(spark, sample_dir):
