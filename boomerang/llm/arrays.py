@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 # Working arrays take some tens of bytes per byte of text. In chunks of this size they stay in the processor's cache.
 CHUNK_BYTES = 1 << 16
@@ -112,6 +113,13 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return as_lists(parts.flatten().filter(is_word), offsets_of(count_per_row(is_word, list_offsets(parts))))
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each word."""
+    encoded = words.cast(pa.binary()).dictionary_encode()
+    hashes = np.fromiter(map(xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+    return hashes[encoded.indices.to_numpy()]
+
+
 def class_numbers(values: pa.Array | np.ndarray) -> np.ndarray:
     """Number values from 0 in order of first appearance, so that equal values get equal numbers."""
     return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)

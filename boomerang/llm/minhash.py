@@ -12,7 +12,7 @@ from math import sqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
 from boomerang.errors import ModelError
 from boomerang.llm import arrays
@@ -93,13 +93,7 @@ class MinHashScheme:
 
 def hashed_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's different shingles as sorted 64-bit hashes, and the texts' offsets among them."""
-
-    def hash_words(words: pa.Array) -> np.ndarray:
-        encoded = words.cast(pa.binary()).dictionary_encode()
-        hashes = np.fromiter(map(xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-        return hashes[encoded.indices.to_numpy()]
-
-    return _shingle_sets(texts, width, hash_words, lambda words: arrays.window_hashes(words, width))
+    return _shingle_sets(texts, width, arrays.word_hashes, lambda words: arrays.window_hashes(words, width))
 
 
 def numbered_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

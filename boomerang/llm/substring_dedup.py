@@ -12,7 +12,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +34,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, block_words:
 
     A null or blank text has no words, and an empty table gives an empty result. Texts of any length are
     parsed whole; `block_words` changes only the layout. Repeated rows are one document and get one result.
-    Different texts under one id are ordered by their hash, and null ids come last.
+    Different texts under one id are ordered by their hash, and null ids come last. A result column replaces an
+    input column of its name.
     """
     corpus = KeyedCorpus.of(docs)
     blocks = _blocks(corpus.documents, min_words, block_words)
@@ -124,9 +124,7 @@ def _references(blocks: DataFrame, min_words: int) -> DataFrame:
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = arrays.split_words(texts)
-    encoded = words.flatten().cast(pa.binary()).dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    return hashes[encoded.indices.to_numpy()], arrays.list_offsets(words)
+    return arrays.word_hashes(words.flatten()), arrays.list_offsets(words)
 
 
 def _excerpts(texts: pa.Array, stretches: pa.Array) -> pa.Array:

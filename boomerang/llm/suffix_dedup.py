@@ -5,25 +5,28 @@ segment (see `anchors`) travel together, under the leading bytes of the one that
 Sampled splitters range-partition them, each bucket sorts its suffixes by multikey quicksort, and suffixes
 that tie with a neighbour are repeats. Where a splitter falls among equal leading bytes, as it does for a very
 common passage, the suffixes on both sides of the boundary are compared in a second step.
+
+The same sort runs over words, each as a four-byte hash, to report shared passages that are too short to remove.
 """
 
 import hashlib
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boomerang.llm import arrays
-from boomerang.llm.anchors import SPANS, merge_spans, shared_segments, with_spans
+from boomerang.llm.anchors import SPANS, Symbols, merge_spans, shared_segments, with_spans
 from boomerang.llm.frames import DOCUMENT_KEY, KeyedCorpus, fields, map_batches, stage, text_function, unpack_row
 from boomerang.operators.joins import lookup
 from boomerang.session import task_count
 
 # Shorter anchors also select common lines that are too short to count, and longer ones make more segments.
-ANCHOR_BYTES = 128
+ANCHOR_SHARE = 0.32
 LEADING_BYTES = 16
 # The quicksort compares this many bytes at a time.
 KEY_BYTES = 40
@@ -31,29 +34,64 @@ KEY_BYTES = 40
 FINDINGS = "id long, variant long, start long, end long, digest binary"
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = 1 << 20) -> DataFrame:
+class _Match(NamedTuple):
+    """A repeat is `length` equal tokens of `unit` bytes each, as `tokens` makes them of a text."""
+
+    tokens: Symbols
+    unit: int
+    length: int
+
+
+def remove_repeated_bytes(
+    docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = 1 << 20, report_words: int | None = None
+) -> DataFrame:
     """Remove each byte in a string of `min_bytes` UTF-8 bytes that also starts anywhere else in the corpus.
 
     Adds `n_bytes`, `n_removed`, `removed_spans` (maximal half-open byte ranges) and `kept_bytes`, which is
     binary because a cut may fall inside a character. All occurrences go, the first too. They may overlap, and
     never cross documents. Within a bucket bytes are compared, and across a boundary their SHA-256.
 
+    Fifty short words take fewer than 400 bytes. With `report_words`, a second sort adds `n_repeated_words`: the
+    input's words in a run of that many that also starts elsewhere, removed or not.
+
     A null text is empty, and an empty table gives an empty result. Texts of any length are searched whole;
     `bucket_bytes` changes only the layout. Repeated rows are one document and get one result. Different
-    texts under one id, null included, are different documents.
+    texts under one id, null included, are different documents. A result column replaces an input column of its name.
     """
     corpus = KeyedCorpus.of(docs)
+    rows = with_spans(corpus, _repeated_spans(corpus.documents, _Match(arrays.flat_bytes, 1, min_bytes), bucket_bytes))
+    cut = text_function(_cut_bytes, f"n_bytes long, n_removed long, removed_spans {SPANS}, kept_bytes binary")
+    results = [fields(cut("text", "spans"))]
+    if report_words:
+        passages = _repeated_spans(corpus.documents, _Match(_word_tokens, 4, report_words), bucket_bytes)
+        rows = rows.join(_covered_tokens(passages), DOCUMENT_KEY, "left")
+        results.append(F.expr("nvl(n_covered, 0) AS n_repeated_words"))
+    return unpack_row(rows, *results)
+
+
+def _repeated_spans(documents: DataFrame, match: _Match, bucket_bytes: int) -> DataFrame:
+    """The document key, `start` and `end` of spans, in tokens, that together cover exactly the repeats."""
     # The last keys let a splitter fall among the copies of one segment, so no bucket outgrows the others.
     order = ["leading", "anchor", F.xxhash64("bytes"), *DOCUMENT_KEY]
-    ranged = _segments(corpus.documents, min_bytes).repartitionByRange(task_count(docs.sparkSession), *order)
-    sort = partial(_sort_buckets, length=min_bytes, bucket_bytes=bucket_bytes)
+    ranged = _segments(documents, match).repartitionByRange(task_count(documents.sparkSession), *order)
+    sort = partial(_sort_buckets, match=match, bucket_bytes=bucket_bytes)
     found = stage(map_batches(ranged.sortWithinPartitions(*order), sort, FINDINGS))
 
     at_boundaries = found.where("digest IS NOT NULL")
     shared = stage(at_boundaries.groupBy("digest").count().where("count > 1"))
-    spans = found.where("digest IS NULL").unionByName(lookup(at_boundaries, shared, "digest", "left_semi"))
-    cut = text_function(_cut_bytes, f"n_bytes long, n_removed long, removed_spans {SPANS}, kept_bytes binary")
-    return unpack_row(with_spans(corpus, spans), fields(cut("text", "spans")))
+    return found.where("digest IS NULL").unionByName(lookup(at_boundaries, shared, "digest", "left_semi"))
+
+
+def _covered_tokens(spans: DataFrame) -> DataFrame:
+    """Per document, `n_covered`: the number of tokens in any of its spans."""
+    earlier = Window.partitionBy(*DOCUMENT_KEY).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    added = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
+    return stage(spans.withColumn("added", added).groupBy(*DOCUMENT_KEY).agg(F.sum("added").alias("n_covered")))
+
+
+def _word_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = arrays.split_words(texts)
+    return arrays.word_hashes(words.flatten()).astype(np.uint32), arrays.list_offsets(words)
 
 
 def multikey_quicksort(
@@ -91,33 +129,34 @@ def multikey_quicksort(
         sizes, depths = split.ravel(), (depths[:, None] + [0, width, 0]).ravel()
 
 
-def _segments(documents: DataFrame, length: int) -> DataFrame:
+def _segments(documents: DataFrame, match: _Match) -> DataFrame:
     """The segments that can hold a repeat: document key, `start`, `anchor`, its `leading` bytes, and all `bytes`."""
-    segments = shared_segments(documents, arrays.flat_bytes, length, min(ANCHOR_BYTES, (length + 1) // 2))
+    anchor_tokens = max(round(ANCHOR_SHARE * match.length), 1)
+    segments = shared_segments(documents, match.tokens, match.length, anchor_tokens)
     listed = F.collect_list(F.struct("start", "n_windows", "anchor", "anchor_at")).alias("segments")
     joined = documents.join(stage(segments.groupBy(*DOCUMENT_KEY).agg(listed)), DOCUMENT_KEY)
     excerpts = text_function(
-        partial(_excerpts, length=length), "array<struct<start: int, anchor: long, anchor_at: int, bytes: binary>>"
+        partial(_excerpts, match=match), "array<struct<start: int, anchor: long, anchor_at: int, bytes: binary>>"
     )
-    leading = F.substring("bytes", F.col("anchor_at") + 1, min(LEADING_BYTES, (length + 1) // 2))
+    leading = F.substring("bytes", F.col("anchor_at") * match.unit + 1, min(LEADING_BYTES, anchor_tokens * match.unit))
     cut = joined.select(*DOCUMENT_KEY, F.inline(excerpts("text", "segments")))
     return stage(cut.withColumn("leading", leading).drop("anchor_at"))
 
 
-def _excerpts(texts: pa.Array, segments: pa.Array, length: int) -> pa.Array:
-    (data, text_offsets), offsets = arrays.flat_bytes(texts), arrays.list_offsets(segments)
+def _excerpts(texts: pa.Array, segments: pa.Array, match: _Match) -> pa.Array:
+    (data, text_offsets), offsets = match.tokens(texts), arrays.list_offsets(segments)
     starts, n_windows, anchors, anchor_at = (field.to_numpy() for field in segments.flatten().flatten())
-    sizes = n_windows + length - 1
+    sizes = n_windows + match.length - 1
     positions = arrays.ranges(text_offsets[arrays.row_numbers(offsets)] + starts, sizes)
-    excerpts = arrays.as_binary(data[positions], arrays.offsets_of(sizes))
+    excerpts = arrays.as_binary(data[positions].view(np.uint8), match.unit * arrays.offsets_of(sizes))
     structs = arrays.as_structs(start=starts, anchor=anchors, anchor_at=anchor_at, bytes=excerpts)
     return arrays.as_lists(structs, offsets)
 
 
-def _sort_buckets(batches: Iterator[pa.RecordBatch], length: int, bucket_bytes: int) -> Iterator[pa.RecordBatch]:
+def _sort_buckets(batches: Iterator[pa.RecordBatch], match: _Match, bucket_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in arrays.chunks(batch["bytes"], bucket_bytes):
-            bucket = _Bucket(batch[rows], length)
+            bucket = _Bucket(batch[rows], match)
             yield bucket.repeated_spans()
             yield bucket.boundary_suffixes()
 
@@ -125,12 +164,13 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch], length: int, bucket_bytes:
 class _Bucket:
     """Consecutive segments in the order of their leading bytes. Copies of a segment are held once."""
 
-    def __init__(self, rows: pa.RecordBatch, length: int):
-        self.rows, self.length = rows, length
+    def __init__(self, rows: pa.RecordBatch, match: _Match):
+        self.rows, self.length, self.n_bytes = rows, match.length, match.length * match.unit
         self.segment_of_row = arrays.class_numbers(rows["bytes"])
         _, self.first_row, self.copies = np.unique(self.segment_of_row, return_index=True, return_counts=True)
         self.data, self.offsets = arrays.flat_bytes(rows["bytes"].take(self.first_row))
-        self.suffixes, self.suffix_offsets = arrays.window_starts(self.offsets, length)
+        starts, self.suffix_offsets = arrays.window_starts(self.offsets // match.unit, match.length)
+        self.suffixes = starts * match.unit
         self.segment_of_suffix = arrays.row_numbers(self.suffix_offsets)
         self.anchors = rows["anchor"].to_numpy()[self.first_row]
 
@@ -147,7 +187,7 @@ class _Bucket:
         at_boundary = np.isin(self.anchors, self.anchors[[0, -1]])
         chosen = np.flatnonzero(at_boundary[self.segment_of_suffix])
         data = self.data.tobytes()
-        digests = (hashlib.sha256(data[at : at + self.length]).digest() for at in self.suffixes[chosen].tolist())
+        digests = (hashlib.sha256(data[at : at + self.n_bytes]).digest() for at in self.suffixes[chosen].tolist())
         distinct = dict(zip(digests, chosen.tolist()))
         chosen = np.fromiter(distinct.values(), np.int64)
         return self._spans(self.first_row[self.segment_of_suffix[chosen]], chosen, chosen, list(distinct))
@@ -160,7 +200,7 @@ class _Bucket:
         firsts = self.suffix_offsets[first_segments]
         sizes = np.diff(firsts, append=len(self.suffixes))[undecided]
         chosen = arrays.ranges(firsts[undecided], sizes)
-        order, ties = multikey_quicksort(self.data, self.suffixes[chosen], sizes, self.length)
+        order, ties = multikey_quicksort(self.data, self.suffixes[chosen], sizes, self.n_bytes)
         repeated[chosen[order[ties | np.roll(ties, -1)]]] = True
         return repeated
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from boomerang.llm import jobs
 from boomerang.llm.suffix_dedup import multikey_quicksort, remove_repeated_bytes
-from tests.llm.support import checked_rows, documents, odd_rows, prose
+from tests.llm.support import checked_rows, documents, odd_rows, prose, words_of
 from tests.support import sample_rows
 
 
@@ -29,6 +29,16 @@ def kept_and_runs(rows: list[tuple], length: int) -> dict[tuple, tuple[bytes, in
     return results
 
 
+def repeated_words(rows: list[tuple], length: int) -> dict[tuple, int]:
+    texts = {row: words_of(row[1]) for row in rows}
+    windows = {row: [tuple(w[at : at + length]) for at in range(len(w) - length + 1)] for row, w in texts.items()}
+    counts = Counter(window for own in windows.values() for window in own)
+    return {
+        row: len({at + shift for at, window in enumerate(own) if counts[window] > 1 for shift in range(length)})
+        for row, own in windows.items()
+    }
+
+
 def assert_exact(spark, rows: list[tuple], length: int, **layout) -> None:
     wanted = kept_and_runs(rows, length)
     for row in checked_rows(remove_repeated_bytes(documents(spark, rows), length, **layout), rows):
@@ -68,7 +78,22 @@ def test_repeats_are_found_across_bucket_boundaries(spark, as_if_large, bucket_b
     assert_exact(spark, rows + [(100 + copy, rows[0][1]) for copy in range(20)], 13, bucket_bytes=bucket_bytes)
 
 
+def test_passages_too_short_to_remove_are_counted_in_words(spark):
+    short = [f"w{number}" for number in range(60)]
+    rows = [(1, f"{prose(1, 9)} {' '.join(short)}"), (2, "\n".join(short[:51])), (3, " ".join(short[:50]))]
+    rows += [(number, f"{prose(number, 30)} {prose(4, 55)} {prose(number + 50, 5)}") for number in range(10, 40)]
+    rows += [(4, "la " * 52), *odd_rows()]
+    wanted, deduped = repeated_words(rows, 51), remove_repeated_bytes(documents(spark, rows), 400, 2000, 51)
+    found = {(row["doc_id"], row["text"]): row for row in checked_rows(deduped, rows)}
+    assert {key: row["n_repeated_words"] for key, row in found.items()} == wanted
+    assert [(found[row]["n_removed"], wanted[row]) for row in rows[:3]] == [(0, 51), (0, 51), (0, 0)]
+
+
 def test_the_job_on_the_sample(spark, sample_dir):
-    wanted = kept_and_runs([(row["doc_id"], row["text"]) for row in sample_rows("documents")], 400)
-    found = {row.doc_id: (row.kept_sha256, row.n_spans) for row in jobs.suffix_array_dedup(spark, sample_dir).collect()}
-    assert found == {doc_id: (hashlib.sha256(kept).hexdigest(), runs) for (doc_id, _), (kept, runs) in wanted.items()}
+    rows = [(row["doc_id"], row["text"]) for row in sample_rows("documents")]
+    found = {row.doc_id: row for row in jobs.suffix_array_dedup(spark, sample_dir).collect()}
+    n_words = repeated_words(rows, 51)
+    for (doc_id, text), (kept, runs) in kept_and_runs(rows, 400).items():
+        has_repeat = kept != text.encode() or n_words[doc_id, text] > 0
+        assert found[doc_id][3:] == (runs, hashlib.sha256(kept).hexdigest(), n_words[doc_id, text], has_repeat)
+    assert len(found) == len(rows)
