@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from boomerang.errors import ModelError
 from boomerang.llm import arrays
-from boomerang.llm.frames import language, stage, text_function, unpack_row, whole_row
+from boomerang.llm.frames import language, sieve, stage, text_function, unpack_row, whole_row
 from boomerang.llm.ngrams import count_ngrams
 from boomerang.operators.joins import lookup
 from boomerang.operators.reports import union_all
@@ -33,11 +33,9 @@ BEGIN, END = 0xFF, 0xFE
 MAX_ORDER = 7
 # Weights are whole multiples of this many nats, so their sum does not depend on the order of adding.
 UNIT = 2.0**-32
-SHARD_ENTRIES = 1 << 16
+SHARD_ENTRIES = 1 << 11
 # A task remembers the total weights of up to 2 ** RECENT_BITS n-grams, so most need no search.
 RECENT_BITS = 19
-# A text whose copies make up more than this share of its language's rows would be learned by heart.
-DOMINANT_SHARE = 0.001
 
 MISSING_ENTRIES = "array<struct<hash: long, uses: long>>"
 
@@ -99,7 +97,7 @@ class KneserNeyModel:
 def fit_kneser_ney(docs: DataFrame, order: int = 4) -> KneserNeyModel:
     """Estimate a model from every byte of every document's `text`, per `lang`.
 
-    Nothing is pruned. A text with so many copies that it would dominate its language counts once.
+    Nothing is pruned. Each different text of a language counts once, so that copies are not learned by heart.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ModelError(f"The order must be from 1 to {MAX_ORDER}.")
@@ -110,8 +108,9 @@ def fit_kneser_ney(docs: DataFrame, order: int = 4) -> KneserNeyModel:
     hashed = F.arrow_udf(_hash_column, "long")("key", "salt").alias("hash")
     weight, tier = F.round(F.col("weight") / UNIT).cast("long"), F.floor(F.log2("uses"))
     entries = stage(weights.select(hashed, weight.alias("weight"), tier.alias("tier")))
-    n_shards = entries.count() // SHARD_ENTRIES + 1
-    shards = entries.groupBy("tier", F.pmod("hash", n_shards)).agg(
+    # There are at most 64 tiers.
+    sized = entries.join(F.broadcast(entries.groupBy("tier").count()), "tier")
+    shards = sized.groupBy("tier", F.expr(f"pmod(hash, count div {SHARD_ENTRIES} + 1)")).agg(
         F.sort_array(F.collect_list(F.struct("hash", "weight"))).alias("entries")
     )
     as_arrays = shards.selectExpr("tier", "entries.hash AS hashes", "entries.weight AS weights")
@@ -119,13 +118,11 @@ def fit_kneser_ney(docs: DataFrame, order: int = 4) -> KneserNeyModel:
 
 
 def _training_texts(docs: DataFrame) -> DataFrame:
-    """All rows, but each dominant text once. A language has few of those, so the texts need no shuffle."""
-    texts = docs.select(language().alias("lang"), "text").withColumn("content", F.xxhash64("lang", "text"))
-    copies = stage(texts.groupBy("lang", "content").count())
-    compared = lookup(copies.where("count > 1"), copies.groupBy("lang").agg(F.sum("count").alias("total")), "lang")
-    dominant = stage(compared.where(F.col("count") > DOMINANT_SHARE * F.col("total")).select("content"))
-    once = lookup(texts, dominant, "content", "left_semi").distinct()
-    return lookup(texts, dominant, "content", "left_anti").unionByName(once)
+    """Each different text of each language. A text whose hash is certain to be unique is counted where it lies."""
+    texts = docs.select(language().alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    hashed = texts.withColumn("content", F.xxhash64("lang", "text"))
+    suspects, unique = sieve(hashed, stage(hashed.groupBy("content").count().where("count > 1")), ["content"])
+    return unique.unionByName(suspects.distinct())
 
 
 def _continuation_counts(counts: DataFrame, order: int) -> DataFrame:

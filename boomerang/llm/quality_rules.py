@@ -4,17 +4,17 @@ Garbled or foreign text is harder to predict than the prose of its language, and
 There is a band per byte and one per word, since predictable filler hides from the first but not the second.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boomerang.llm.frames import language, stage, text_function, unpack_row, whole_row
+from boomerang.llm.frames import language, stage, text_function, unpack_row
 from boomerang.llm.kneser_ney import KneserNeyModel, fit_kneser_ney
-from boomerang.llm.text_stats import STATISTICS, text_statistics, word_counts
+from boomerang.llm.text_stats import STATISTICS, text_statistics
 from boomerang.operators.joins import lookup
-from boomerang.operators.reports import evaluated_once
 
 UNITS = ("byte", "word")
 # Difficulties are counted in steps of this size, so a language's histogram has some thousand rows at most.
@@ -41,14 +41,26 @@ class QualityRules:
     min_below: float = 0.35
 
 
-def fit_perplexity_bands(scored: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """One row per `lang` of all scored documents, with a band for each of the `UNITS`.
+def measure_documents(
+    docs: DataFrame, model: KneserNeyModel, rules: QualityRules = QualityRules(), carry: Sequence[str] = ("*",)
+) -> DataFrame:
+    """Store each text's `lang`, `n_bytes`, `perplexity` and `STATISTICS`, with the columns to `carry` as `row`."""
+    measure = text_function(
+        partial(text_statistics, repeat_window=rules.repeat_window), ", ".join(f"{name} long" for name in STATISTICS)
+    )
+    texts = docs.select(F.struct(*carry).alias("carried"), "text", language().alias("lang"))
+    measured = model.score(texts).withColumn("counts", measure("text"))
+    n_bytes = "nvl(octet_length(text), 0) AS n_bytes"
+    return stage(measured.selectExpr("carried AS row", "lang", n_bytes, "perplexity", "counts.*"))
+
+
+def fit_perplexity_bands(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """One row per `lang` of all rows of `measure_documents`, with a band for each of the `UNITS`.
 
     A band has its `center`, its reach `above` and `below`, and the `typical_words` of a text. Exact copies count
     once, so they cannot pull it towards themselves.
     """
-    counted = scored.withColumn("n_words", text_function(word_counts, "long")("text"))
-    texts = stage(counted.select(language().alias("lang"), "n_words", _difficulties().alias("values")))
+    texts = measured.select("lang", "n_words", _difficulties().alias("values"))
     values = texts.distinct().select("lang", "n_words", F.posexplode("values").alias("unit", "value"))
     histogram = values.groupBy("lang", "unit", (F.round(F.col("value") / STEP) * STEP).alias("value")).agg(
         F.count("*").alias("n_texts"), F.sum(F.log1p("n_words")).alias("log_words")
@@ -74,33 +86,28 @@ def apply_quality_rules(
     rules: QualityRules = QualityRules(),
     model: KneserNeyModel | None = None,
     bands: DataFrame | None = None,
+    carry: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Judge every whole `text` as a document of its `lang`. The model and bands default to those of `docs`.
 
     Adds the `perplexity` per byte; `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` and `n_repeat_words`;
     `base_failed` for too few words or too many repeated ones; `band`, which is above, below or within; and
     `kept`. A short text's perplexity is noisy, so its bands are widened by the square root of how much shorter
-    than typical it is. Texts are scanned several times, but not shuffled as long as the model can be broadcast.
+    than typical it is. Each text is scored once. Its figures are stored with the input columns to `carry`, so leave
+    out the text if it is not needed afterwards.
 
     A null text is empty and fails. A null language is a language of its own, and one without bands has no
     perplexity limits. A value on a limit passes. Repeated rows and ids, null ones too, are judged one by one,
-    and an empty table gives an empty result.
+    and an empty table gives an empty result. A result column replaces an input column of its name.
     """
-    scored = (model or fit_kneser_ney(docs)).score(docs)
-    bands = fit_perplexity_bands(scored, rules) if bands is None else bands
-    measure = text_function(
-        partial(text_statistics, repeat_window=rules.repeat_window), ", ".join(f"{name} long" for name in STATISTICS)
-    )
-    measured = scored.select(whole_row(), "text", language().alias("lang"), measure("text").alias("counts"))
-    # Otherwise a filter on the verdict would start a second Python worker per task, to measure the texts again.
-    figures = {"perplexity": F.col("row.perplexity"), **{name: F.col("counts")[name] for name in STATISTICS}}
-    rows = lookup(evaluated_once(measured, figures), bands, "lang")
+    measured = measure_documents(docs, model or fit_kneser_ney(docs), rules, carry)
+    rows = lookup(measured, fit_perplexity_bands(measured, rules) if bands is None else bands, "lang")
 
     distances = [_distance(_difficulties()[number], F.col(unit)) for number, unit in enumerate(UNITS)]
     band = F.when(F.greatest(*distances) > 1, "above").when(F.least(*distances) < -1, "below").otherwise("within")
     base_failed = F.expr(f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words")
-    kept = ~base_failed & (band == "within")
-    return unpack_row(rows, *STATISTICS, base_failed.alias("base_failed"), band.alias("band"), kept.alias("kept"))
+    verdict = base_failed.alias("base_failed"), band.alias("band"), (~base_failed & (band == "within")).alias("kept")
+    return unpack_row(rows, "perplexity", *STATISTICS, *verdict)
 
 
 def _distance(difficulty: Column, band: Column) -> Column:
@@ -113,5 +120,5 @@ def _distance(difficulty: Column, band: Column) -> Column:
 def _difficulties() -> Column:
     """A text's difficulty in each of the `UNITS`. Its end counts as one more byte and word."""
     per_byte = F.log(F.greatest(F.log("perplexity"), F.lit(1e-9)))
-    bytes_per_word = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1) / (F.col("n_words") + 1)
+    bytes_per_word = (F.col("n_bytes") + 1) / (F.col("n_words") + 1)
     return F.array(per_byte, per_byte + F.log(bytes_per_word))

@@ -24,11 +24,6 @@ def text_statistics(texts: pa.Array, repeat_window: int) -> pa.StructArray:
     )
 
 
-def word_counts(texts: pa.Array) -> pa.Array:
-    """The number of words in each text."""
-    return pa.array(np.diff(arrays.list_offsets(arrays.split_words(texts))))
-
-
 def duplicate_lines(texts: pa.Array) -> np.ndarray:
     """How many lines of each text have a word and equal an earlier line."""
     split = pc.split_pattern(texts.fill_null(""), "\n")

@@ -5,6 +5,7 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from boomerang.llm import jobs
 from boomerang.llm.kneser_ney import fit_kneser_ney
-from boomerang.llm.quality_rules import apply_quality_rules
+from boomerang.llm.quality_rules import apply_quality_rules, fit_perplexity_bands
 from boomerang.llm.text_stats import text_statistics
 from tests.llm.support import checked_rows, documents, gibberish, odd_rows, prose, words_of
 from tests.support import assert_same_rows, data_folder, sample_rows
@@ -85,6 +86,29 @@ def test_perplexities_are_the_textbooks_whether_broadcast_or_joined(spark, order
     assert_same_rows(dataclasses.replace(model, max_broadcast_entries=20).score(docs), model.score(docs), tolerance=0)
 
 
+def test_a_text_counts_once_whatever_the_size_of_the_table(spark):
+    others = spark.range(6000).selectExpr("conv(id, 10, 7) AS text", "'north' AS lang")
+    copies = spark.range(5).selectExpr("'kakikuta' AS text", "'north' AS lang")
+    once, five_times = (fit_kneser_ney(others.union(copies.limit(count)), 2).score(copies) for count in (1, 5))
+    assert_same_rows(five_times, once, tolerance=0)
+
+
+def test_the_bands_are_numpys_robust_spread_of_the_different_texts(spark):
+    chance, rows, wanted = np.random.default_rng(0), [], {}
+    for lang, spread in {"narrow": 0.01, "wide": 0.3}.items():
+        n_words, perplexity = chance.integers(5, 900, 301), np.exp(chance.lognormal(0.5, spread, 301))
+        texts = list(zip([lang] * 301, n_words.tolist(), (6 * n_words + 5).tolist(), perplexity.tolist()))
+        rows += texts + texts[:1] * 200
+        for unit, bytes_each, least in (("byte", 1, 0.05), ("word", 6, 0.12)):
+            lower, center, upper = np.quantile(np.log(bytes_each * np.log(perplexity)), [0.25, 0.5, 0.75])
+            reach = max(4 * (upper - lower) / 1.349, least)
+            wanted[lang, unit] = center, reach, max(reach, 0.35), np.exp(np.log1p(n_words).mean())
+    measured = spark.createDataFrame(rows, "lang string, n_words long, n_bytes long, perplexity double")
+    bands = {row.lang: row for row in fit_perplexity_bands(measured).collect()}
+    for (lang, unit), limits in wanted.items():
+        assert tuple(bands[lang][unit]) == pytest.approx(limits, abs=0.003)
+
+
 def test_junk_goes_while_prose_and_its_many_copies_stay(spark):
     clean = [(number, prose(number, 40 + number), "north") for number in range(100)]
     clean += [(number, prose(number, 100, "east"), None) for number in range(100, 130)]
@@ -97,7 +121,9 @@ def test_junk_goes_while_prose_and_its_many_copies_stay(spark):
     }
     on_the_limits = [(401, prose(401, 20)), (402, f"{prose(402, 15)} {prose(403, 70)} {prose(402, 15)}")]
     rows = [*clean, *on_the_limits, *((doc_id, case[0]) for doc_id, case in junk.items()), *odd_rows()]
-    for row in checked_rows(apply_quality_rules(documents(spark, rows).selectExpr("*", "'old' AS kept")), rows):
+    judged = apply_quality_rules(documents(spark, rows).selectExpr("*", "'old' AS kept", "0 AS perplexity"))
+    assert "Python" not in judged._jdf.queryExecution().executedPlan().toString()
+    for row in checked_rows(judged, rows):
         assert statistics(row["text"]).items() <= row.items()
         if row["doc_id"] in junk:
             assert (row["band"], row["base_failed"], row["kept"]) == (*junk[row["doc_id"]][1:], False)
