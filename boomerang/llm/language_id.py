@@ -1,6 +1,6 @@
 """Language identification with bit-sliced Bloom filters over letter n-grams.
 
-Each language has a Bloom filter of its common n-grams. The filters share their hash functions, and a slot
+Each language has a Bloom filter of all its n-grams. The filters share their hash functions, and a slot
 holds one bit per language. So the AND of an n-gram's slots is the set of all languages that contain it.
 """
 
@@ -18,10 +18,12 @@ from boomerang.llm import arrays
 from boomerang.llm.frames import UNDETERMINED, fields, text_function, unpack_row, valid_text, whole_row
 from boomerang.llm.ngrams import count_ngrams
 
-# An n-gram's slots are three slices of its 64-bit hash. Eight languages share 2 MB.
-SLOT_BITS = 21
-SLOTS = 1 << SLOT_BITS
-SLOT_SHIFTS = (1, 22, 43)
+# An n-gram's slots are the low bits of these shifts of its 64-bit hash.
+SLOT_SHIFTS = (0, 17, 34)
+MAX_SLOTS = 1 << 30
+# The fullest filter then has a false positive in 1,400 lookups at worst.
+SLOTS_PER_NGRAM = 32
+MIN_SLOTS = 1 << 21
 SPACE = ord(" ")
 
 
@@ -36,11 +38,11 @@ class LanguageFilters:
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """The `lang_pred` and `score` of each text."""
-        symbols, offsets = _letters(texts)
+        (symbols, offsets), last_slot = _letters(texts), self.planes.shape[1] - 1
         hits, totals = np.zeros((len(texts), len(self.languages))), np.zeros((len(texts), 1))
         for order in self.orders:
             grams, gram_offsets = _ngrams(symbols, offsets, order)
-            slots = [(grams >> np.uint64(shift)).view(np.int64) & (SLOTS - 1) for shift in SLOT_SHIFTS]
+            slots = [(grams >> np.uint64(shift)).view(np.int64) & last_slot for shift in SLOT_SHIFTS]
             masks = (np.bitwise_and.reduce([plane[slot] for slot in slots]) for plane in self.planes)
             hits += arrays.bit_counts(masks, gram_offsets)[:, : len(self.languages)]
             totals[:, 0] += np.diff(gram_offsets)
@@ -54,13 +56,13 @@ class LanguageFilters:
 
 
 def fit_language_filters(
-    docs: DataFrame, orders: tuple[int, ...] = (2, 4), min_share: float = 1e-5, max_languages: int = 256
+    docs: DataFrame, orders: tuple[int, ...] = (2, 4), max_languages: int = 256, max_bytes: int = 1 << 28
 ) -> LanguageFilters:
     """Learn filters from the whole `text` of all documents that have a `lang`. Repeated rows count repeatedly.
 
-    A language contains an n-gram that makes up `min_share` of its text. That keeps quoted foreign passages
-    out, and bounds each filter's load by 1 / `min_share`. More than `max_languages` is an error, which bounds
-    what is broadcast. Without any training text, the only language is `und`.
+    No n-gram is left out: the filters are sized for the language that has the most, at a byte per slot for
+    every eight languages. More than `max_languages` or `max_bytes` is an error, which bounds what is broadcast.
+    Without any training text, the only language is `und`.
     """
 
     def all_ngrams(texts: pa.Array) -> np.ndarray:
@@ -68,27 +70,29 @@ def fit_language_filters(
         return np.concatenate([_ngrams(*letters, order)[0] for order in orders])
 
     counts = count_ngrams(docs.where("lang IS NOT NULL").select("lang", valid_text().alias("text")), all_ngrams)
-    by_size = counts.groupBy("lang").agg(F.sum("count").alias("total")).orderBy(F.desc("total"), "lang")
-    totals = dict(by_size.take(max_languages + 1)) or {UNDETERMINED: 0}
-    if len(totals) > max_languages:
+    sizes = counts.groupBy("lang").agg(F.count("*").alias("n_grams"), F.sum("count").alias("total"))
+    n_grams = dict(sizes.orderBy(F.desc("total"), "lang").drop("total").take(max_languages + 1)) or {UNDETERMINED: 0}
+    if len(n_grams) > max_languages:
         raise ModelError(f"The documents name more than {max_languages} languages. Clean `lang` or raise the limit.")
+    n_planes = -(-len(n_grams) // 8)
+    n_slots = max(1 << (SLOTS_PER_NGRAM * max(n_grams.values())).bit_length(), MIN_SLOTS)
+    if n_planes * n_slots > max_bytes or n_slots > MAX_SLOTS:
+        raise ModelError(f"The filters need {n_planes * n_slots:,} bytes. Use shorter n-grams or raise the limit.")
 
-    numbered = counts.withColumn("number", F.array_position(F.lit(list(totals)), F.col("lang")).cast("int") - 1)
-    least_count = F.get(F.lit([min_share * total for total in totals.values()]), "number")
-    slots = F.array(*(F.shiftrightunsigned("gram", shift) % SLOTS for shift in SLOT_SHIFTS))
+    numbered = counts.withColumn("number", F.array_position(F.lit(list(n_grams)), F.col("lang")) - 1)
+    slots = F.array(*(F.shiftright("gram", shift).bitwiseAND(n_slots - 1) for shift in SLOT_SHIFTS))
     words = (
-        numbered.where(F.col("count") >= least_count)
-        .select("number", F.explode(slots).alias("slot"))
-        .selectExpr(f"((number div 8) * {SLOTS} + slot) * 8 + number % 8 AS bit")
+        numbered.select("number", F.explode(slots).alias("slot"))
+        .selectExpr(f"((number div 8) * {n_slots} + slot) * 8 + number % 8 AS bit")
         .groupBy(F.expr("bit div 64").alias("index"))
         .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("word"))
         .toArrow()
     )
-    bits = np.zeros(-(-len(totals) // 8) * SLOTS // 8, "<i8")
+    bits = np.zeros(n_planes * n_slots // 8, "<i8")
     bits[words["index"].to_numpy()] = words["word"].to_numpy()
-    planes = bits.view(np.uint8).reshape(-1, SLOTS)
-    filled = arrays.bit_counts(planes, np.array([0, SLOTS]))[0, : len(totals)] / (SLOTS + 1)
-    return LanguageFilters(tuple(totals), orders, planes, filled ** len(SLOT_SHIFTS))
+    planes = bits.view(np.uint8).reshape(-1, n_slots)
+    filled = [np.count_nonzero(planes[number // 8] & (1 << number % 8)) / n_slots for number in range(len(n_grams))]
+    return LanguageFilters(tuple(n_grams), orders, planes, np.array(filled) ** len(SLOT_SHIFTS))
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -96,7 +100,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     Only the text is read, all of it, and nothing is shuffled. A text that is null or has no letter is `und`
     with score 0. Ties go to the language with more training text. Repeated rows and ids, null ones too, are
-    judged one by one, and an empty table gives an empty result.
+    judged one by one, and an empty table gives an empty result. A result column replaces an input column of its name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
     predict = text_function(lambda texts: shared.value.predict(texts), "lang_pred string, score double")

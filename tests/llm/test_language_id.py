@@ -1,9 +1,12 @@
 """Language identification, by held-out accuracy and against exact sets of n-grams."""
 
 import dataclasses
+import random
 import re
+import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -11,7 +14,7 @@ from boomerang.errors import ModelError
 from boomerang.llm import jobs
 from boomerang.llm.language_id import fit_language_filters, identify_languages
 from tests.llm.support import SYLLABLES, checked_rows, documents, odd_rows, prose
-from tests.support import data_folder, sample_rows
+from tests.support import assert_same_rows, data_folder, sample_rows
 
 TRAINING = [(number, prose(number, 300 - 50 * number, lang), lang) for number, lang in enumerate(SYLLABLES)]
 
@@ -34,6 +37,21 @@ def test_scores_are_the_shares_that_exact_sets_give(filters):
         assert found == {"lang_pred": lang, "score": pytest.approx(share, abs=1e-6)}
 
 
+def test_large_languages_lose_no_rare_ngram(spark):
+    def letters(seed: int, count: int) -> str:
+        return "".join(random.Random(seed).choices([chr(0x4E00 + number) for number in range(300)], k=count))
+
+    training = [(seed, f"{letters(seed, 150_000)} {'ka ' * 100_000}", f"lang{seed}") for seed in (1, 2)]
+    filters, known = fit_language_filters(documents(spark, training)), [set(ngrams(row[1])) for row in training]
+    assert min(map(len, known)) > 200_000 and filters.false_positive_rates.max() < 1e-3
+    assert filters.predict(pa.array(row[1] for row in training)).field("score").to_pylist() == [1.0, 1.0]
+    mixed = training[1][1][:3000] + letters(3, 2000)
+    share = pytest.approx(np.mean([gram in known[1] for gram in ngrams(mixed)]), abs=1e-3)
+    assert filters.predict(pa.array([mixed])).to_pylist() == [{"lang_pred": "lang2", "score": share}]
+    with pytest.raises(ModelError, match="8,388,608 bytes"):
+        fit_language_filters(documents(spark, training), max_bytes=1 << 22)
+
+
 def test_a_nearly_full_filter_does_not_win_by_false_positives(filters):
     noise = (np.random.default_rng(0).random(filters.planes.shape) < 0.9).astype(np.uint8) << 2
     crowded = dataclasses.replace(filters, planes=filters.planes | noise)
@@ -64,7 +82,12 @@ def test_without_training_text_nothing_is_determined(spark):
     assert identify_languages(docs, fit_language_filters(docs)).first().lang_pred == "und"
 
 
-def test_held_out_accuracy_on_the_sample(spark):
-    truth = {row["doc_id"]: row["lang"] for row in sample_rows("documents", "sf0.01")}
-    held_out = jobs.language_id(spark, data_folder("sf0.01")).where("held_out").collect()
-    assert len(held_out) > 200 and np.mean([row.lang_pred == truth[row.doc_id] for row in held_out]) > 0.98
+def test_held_out_languages_are_predicted_and_never_learned(spark, tmp_path):
+    docs = pd.DataFrame(sample_rows("documents", "sf0.01"))
+    predicted = jobs.language_id(spark, data_folder("sf0.01"))
+    held_out = predicted.where("held_out").toPandas().merge(docs)
+    assert len(held_out) > 200 and (held_out["lang_pred"] == held_out["lang"]).mean() > 0.98
+
+    is_learned = docs["doc_id"].map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 4 != 2)
+    docs.assign(lang=docs["lang"].where(is_learned, "none"), source="none").to_parquet(tmp_path / "documents.parquet")
+    assert_same_rows(jobs.language_id(spark, tmp_path), predicted, tolerance=0)
