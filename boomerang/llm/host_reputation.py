@@ -17,18 +17,22 @@ from boomerang.operators.joins import lookup
 
 # Common public suffixes of more than one label. Pass the whole Public Suffix List for a real crawl.
 COMPOUND_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "org.uk")
-# A prior is worth this many pages at least and at most.
-MIN_STRENGTH, MAX_STRENGTH = 2.0, 200.0
+# By default a prior is worth this many pages at least and at most. A few groups alone can estimate 0 or infinity.
+STRENGTHS = (2.0, 200.0)
 
 
 def host_reputation(
-    outcomes: DataFrame, confidence: float = 0.95, compound_suffixes: Sequence[str] = COMPOUND_SUFFIXES
+    outcomes: DataFrame,
+    confidence: float = 0.95,
+    compound_suffixes: Sequence[str] = COMPOUND_SUFFIXES,
+    strengths: tuple[float, float] = STRENGTHS,
 ) -> DataFrame:
     """Rate each `site` in a table of pages with a boolean `bad`, which is null for a page that was not judged.
 
     Returns `site`, `domain`, `suffix`, `n_pages`, `n_bad`, the posterior mean `bad_rate`, and `bad_rate_bound`,
     which the true rate exceeds with the given confidence. Each prior leaves out the pages that it is then
-    updated with, so that none counts twice. Every row counts, repeated ones too.
+    updated with, so that none counts twice. Its worth in pages is estimated within `strengths`. Every row
+    counts, repeated ones too.
     """
     counted = outcomes.groupBy("site").agg(F.count("bad").alias("n_pages"), F.count_if("bad").alias("n_bad"))
     sites = stage(_with_lineage(counted, compound_suffixes))
@@ -36,10 +40,10 @@ def host_reputation(
     overall = sites.agg(F.expr("(nvl(sum(n_bad), 0) + 1) / (nvl(sum(n_pages), 0) + 2)")).first()[0]
 
     suffixes = stage(sites.groupBy("suffix").agg(*totals).withColumn("prior", F.lit(overall)))
-    domains = _inherit(sites.groupBy("domain", "suffix").agg(*totals), suffixes, "suffix")
-    sites = _inherit(sites, domains, "domain")
+    domains = _inherit(sites.groupBy("domain", "suffix").agg(*totals), suffixes, "suffix", strengths)
+    sites = _inherit(sites, domains, "domain", strengths)
 
-    strength = prior_strength(sites)
+    strength = prior_strength(sites, strengths)
     bad = F.col("n_bad") + strength * F.col("prior")
     good = F.col("n_pages") - F.col("n_bad") + strength * (1 - F.col("prior"))
     bound = number_function(partial(beta_quantile, level=1 - confidence), "double")
@@ -47,7 +51,7 @@ def host_reputation(
     return stage(sites.select("site", "domain", "suffix", "n_pages", "n_bad", *rates))
 
 
-def prior_strength(level: DataFrame) -> float:
+def prior_strength(level: DataFrame, strengths: tuple[float, float] = STRENGTHS) -> float:
     """How many pages the `prior` of these groups is worth, by the method of moments.
 
     Under a beta prior of strength s, two pages of one group have the correlation 1 / (s + 1). Each group with
@@ -56,12 +60,13 @@ def prior_strength(level: DataFrame) -> float:
     squares = "n_bad * pow(1 - prior, 2) + (n_pages - n_bad) * pow(prior, 2)"
     covariance = f"(pow(n_bad - n_pages * prior, 2) - ({squares})) / n_pages / (n_pages - 1)"
     correlation = level.where("n_pages > 1").agg(F.expr(f"sum({covariance}) / sum(prior * (1 - prior))")).first()[0]
-    return max(1 / max(correlation or 0, 1 / (MAX_STRENGTH + 1)) - 1, MIN_STRENGTH)
+    weakest, strongest = strengths
+    return max(1 / max(correlation or 0, 1 / (strongest + 1)) - 1, weakest)
 
 
-def _inherit(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def _inherit(children: DataFrame, parents: DataFrame, key: str, strengths: tuple[float, float]) -> DataFrame:
     """Give each child a `prior`: its parent's posterior mean without the child's own pages."""
-    strength = prior_strength(parents)
+    strength = prior_strength(parents, strengths)
     evidence = parents.select(
         key,
         (F.col("n_bad") + strength * F.col("prior")).alias("parent_bad"),

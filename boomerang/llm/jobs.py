@@ -11,7 +11,7 @@ from boomerang.llm.minhash import MinHashScheme
 from boomerang.llm.minhash_dedup import minhash_groups
 from boomerang.llm.packing import pack_pieces
 from boomerang.llm.personal_data import DETECTORS, find_personal_data
-from boomerang.llm.quality_ranker import classify_quality
+from boomerang.llm.quality_ranker import classify_quality, learn_quality
 from boomerang.llm.quality_rules import apply_quality_rules
 from boomerang.llm.simhash import near_duplicate_groups
 from boomerang.llm.substring_dedup import remove_repeated_passages
@@ -39,9 +39,13 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page's URL, by the rules or else by how its host's pages have turned out."""
-    pages = read_table(spark, data_dir, "pages")
-    return filter_urls(pages.select("page_id", "url"), judge_content(pages), URL_RULES).drop("url")
+    """Allow or block each page's URL, by the rules or else by how its host's pages have turned out.
+
+    Pages have no labels of their own, so each is judged by the quality ranker learned from the labelled documents.
+    """
+    pages, docs, labels = (read_table(spark, data_dir, name) for name in ("pages", "documents", "labels"))
+    outcomes = judge_content(pages, *learn_quality(docs, labels))
+    return filter_urls(pages.select("page_id", "url"), outcomes, URL_RULES).drop("url")
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -52,15 +56,25 @@ def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the documents that hold 13 consecutive words of a benchmark item, with up to two of them changed."""
-    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    return found.select("doc_id", "contaminated", F.size("item_ids").alias("n_items"), "n_overlap_tokens")
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    found = find_contamination(docs, benchmark, list_items=False)
+    return found.select("doc_id", "contaminated", "first_item_id", "n_overlap_tokens", "longest_match")
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report what is left of each document once every 400-byte string that occurs twice is removed everywhere."""
-    deduped = remove_repeated_bytes(read_table(spark, data_dir, "documents"))
-    n_spans = F.size("removed_spans").cast("long").alias("n_spans")
-    return deduped.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+    """Report what is left of each document once every 400-byte string that occurs twice is removed everywhere.
+
+    Passages of more than fifty words that occur twice are counted as well, also where they are too short to go.
+    """
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents"), report_words=51).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+        "n_repeated_words",
+        "n_removed > 0 OR n_repeated_words > 0 AS has_repeat",
+    )
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +107,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by its length, its repetitions, and its perplexity under a model of its language."""
-    judged = apply_quality_rules(read_table(spark, data_dir, "documents"))
+    judged = apply_quality_rules(read_table(spark, data_dir, "documents"), carry=["doc_id"])
     return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "perplexity", "band")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boomerang.llm import arrays
-from boomerang.llm.frames import stage, text_function
+from boomerang.llm.frames import sieve, stage, text_function
 from boomerang.llm.text_stats import SYMBOLS, duplicate_lines, repeated_words
 from boomerang.operators.joins import lookup
 
@@ -31,7 +31,7 @@ BYTE_CLASSES = (
 )
 N_FEATURES = len(BYTE_CLASSES) + 9
 
-# Utilities are counted in steps of this size and within this distance of 0, which bounds their histogram.
+# The histogram of utilities has steps of this size. Its outermost take in all that lies farther from 0.
 STEP = 1 / 256
 MAX_UTILITY = 128
 GROUP_SIZE = 64
@@ -45,8 +45,7 @@ class Ranker:
 
     def utility(self) -> Column:
         """The utility of the `features` column."""
-        total = sum(F.col("features")[index] * weight for index, weight in enumerate(self.weights))
-        return F.least(F.greatest(total, F.lit(-MAX_UTILITY)), F.lit(MAX_UTILITY))
+        return sum(F.col("features")[index] * weight for index, weight in enumerate(self.weights))
 
 
 def with_features(docs: DataFrame) -> DataFrame:
@@ -107,7 +106,8 @@ def quantile_cut(corpus: DataFrame, ranker: Ranker, reject_share: float | None =
     one. Without labels either, nothing is rejected.
     """
     label = F.col("label") if reject_share is None else F.lit(None)
-    steps = corpus.groupBy(F.floor(ranker.utility() / STEP).alias("step"))
+    bounded = F.least(F.greatest(ranker.utility(), F.lit(-MAX_UTILITY)), F.lit(MAX_UTILITY))
+    steps = corpus.groupBy(F.floor(bounded / STEP).alias("step"))
     histogram = steps.agg(F.count("*"), F.count_if(label == 1), F.count_if(label == 0)).toArrow().sort_by("step")
     step, rows, good, bad = (column.to_numpy() for column in histogram.columns)
     if not len(step):
@@ -142,12 +142,25 @@ def classify_quality(
     null ones too, are scored one by one. Other columns are ignored, and an empty table gives an empty result.
     """
     featured = stage(with_features(docs.select("doc_id", "text")).drop("text"))
-    agreed = labels.groupBy("doc_id").agg(F.expr("if(min(quality) = max(quality), min(quality), NULL) AS label"))
-    corpus = lookup(featured, stage(agreed), "doc_id")
+    corpus = lookup(featured, _agreed_labels(labels), "doc_id")
     ranker = fit_ranker(pairs_from_labels(corpus), max_pairs)
     return score_quality(featured, ranker, quantile_cut(corpus, ranker, reject_share), threshold).drop("features")
 
 
+def learn_quality(docs: DataFrame, labels: DataFrame, max_pairs: int = 100_000) -> tuple[Ranker, float]:
+    """The ranker of `classify_quality` and the cut that suits the labels best, for judging other texts than `docs`."""
+    agreed = _agreed_labels(labels)
+    texts, _ = sieve(docs.select(F.col("doc_id").cast("long"), "text"), agreed, ["doc_id"])
+    examples = stage(lookup(stage(with_features(texts).drop("text")), agreed, "doc_id", "inner"))
+    ranker = fit_ranker(pairs_from_labels(examples), max_pairs)
+    return ranker, quantile_cut(examples, ranker)
+
+
+def _agreed_labels(labels: DataFrame) -> DataFrame:
+    by_document = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    return stage(by_document.agg(F.expr("if(min(quality) = max(quality), min(quality), NULL) AS label")))
+
+
 def _features(texts: pa.Array) -> pa.Array:
     """Square roots of shares, which spread out the small values where prose lies, and two logarithms of sizes."""
     histograms = arrays.byte_histograms(*arrays.flat_bytes(texts))

@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boomerang.llm.frames import unpack_row, whole_row
-from boomerang.llm.host_reputation import COMPOUND_SUFFIXES, host_reputation
+from boomerang.llm.host_reputation import COMPOUND_SUFFIXES, STRENGTHS, host_reputation
+from boomerang.llm.quality_ranker import Ranker, with_features
 from boomerang.operators.joins import lookup
 
-# Words that mark gambling, pharmacy and adult spam.
-SPAM_WORDS = ("bets", "casino", "jackpot", "pills", "porn", "viagra", "xxx")
-MARKUP = r"(?is)<(script|style)\b.*?(</\1\s*>|\z)|<[^<>]*>"
+# What a page does not show, or shows around its content: comments and these elements, each to its end.
+HIDDEN = r"(?is)<!--.*?(-->|\z)|<(aside|footer|nav|script|style|title)\b.*?(</\2\s*>|\z)"
+# The tags that end a line.
+LINE_BREAKS = r"(?i)(</?(article|blockquote|br|div|h[1-6]|li|p|section|td|tr)\b[^<>]*>)++"
+# The escapes that every HTML writer uses. The ampersand is undone last.
+ESCAPES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&#x27;": "'", "&nbsp;": " ", "&amp;": "&"}
 
 
 class Rule(NamedTuple):
@@ -31,6 +35,7 @@ def filter_urls(
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
     compound_suffixes: Sequence[str] = COMPOUND_SUFFIXES,
+    strengths: tuple[float, float] = STRENGTHS,
 ) -> DataFrame:
     """Judge each page's `url`, given `outcomes`: the `url` and a boolean `bad` of any judged pages.
 
@@ -40,12 +45,13 @@ def filter_urls(
 
     A URL that is null or lacks `://` has an empty host and path, and all those share one reputation. Among rules
     of equal length, block wins. Null outcomes are ignored, and without any, only the rules block. Repeated rows
-    get the same verdict, and an empty table gives an empty result.
+    get the same verdict, URLs of any length are read whole, and an empty table gives an empty result. A result
+    column replaces an input column of its name.
     """
     host, path = _split_url()
     site = F.regexp_replace(host, r"(?s)^.*@|\.?(:[0-9]*)?\z", "").alias("site")
     evidence = outcomes.select(site, "bad").unionByName(pages.select(site), allowMissingColumns=True)
-    reputation = host_reputation(evidence, confidence, compound_suffixes)
+    reputation = host_reputation(evidence, confidence, compound_suffixes, strengths)
     rated = lookup(pages.select(whole_row(), host.alias("host"), path.alias("path"), site), reputation, "site")
 
     by_reputation = F.when(F.col("bad_rate_bound") > max_bad_rate, "block").otherwise("allow")
@@ -60,21 +66,24 @@ def filter_urls(
     )
 
 
-def judge_content(
-    pages: DataFrame, spam_words: Sequence[str] = SPAM_WORDS, max_symbol_share: float = 0.05, min_variety: float = 0.2
-) -> DataFrame:
-    """Outcomes for a crawl that nobody has labelled: each page's `url`, and whether its visible `html` text is `bad`.
+def judge_content(pages: DataFrame, ranker: Ranker, cut: float) -> DataFrame:
+    """Outcomes for a crawl that nobody has labelled: each page's `url`, and whether its `visible_text` is `bad`.
 
-    It is if it holds a spam word, is full of symbols, or has too few different words. One such judgement is
-    crude; a host's reputation pools many. A page without visible text is not judged.
+    It is if the ranker, learned from labelled documents, puts it below the cut. One such judgement can be wrong;
+    a host's reputation pools many. Pages of any length are read whole. One without visible text, or with null
+    `html`, is not judged. Repeated rows are judged one by one, and other columns are ignored.
     """
-    text = F.trim(F.regexp_replace("html", MARKUP, " "))
-    visible = pages.select("url", F.nullif(text, F.lit("")).alias("text"))
-    split = visible.withColumn("words", F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
-    is_spam = F.arrays_overlap("words", F.lit(list(spam_words)).cast("array<string>"))
-    is_noisy = F.regexp_count("text", F.lit("[#*$%|!]")) > max_symbol_share * F.length("text")
-    is_monotonous = F.size(F.array_distinct("words")) < min_variety * F.size("words")
-    return split.select("url", (is_spam | is_noisy | is_monotonous).alias("bad"))
+    texts = pages.select("url", F.explode(F.array(visible_text())).alias("text"))
+    featured = with_features(texts.withColumn("has_text", F.col("text") != ""))
+    return featured.select("url", F.when(F.col("has_text"), ranker.utility() < cut).alias("bad"))
+
+
+def visible_text(html: str = "html") -> Column:
+    """The content of a page as lines of plain text, without its title, menus and footer."""
+    text = F.regexp_replace(F.regexp_replace(F.regexp_replace(html, HIDDEN, ""), LINE_BREAKS, "\n"), "<[^<>]*>", "")
+    for escape, character in ESCAPES.items():
+        text = F.replace(text, F.lit(escape), F.lit(character))
+    return F.btrim(text, F.lit(string.whitespace))
 
 
 def _split_url() -> tuple[Column, Column]:

@@ -33,6 +33,31 @@ def test_the_cut_is_a_quantile_of_all_rows_and_keeps_ties_together(spark):
         assert scored.where("predicted = 0 AND score < 0.3").count() == rejected
 
 
+def test_the_fit_and_the_cut_are_those_of_plain_gradient_descent_and_search(spark):
+    chance = np.random.default_rng(1)
+    features = chance.normal(size=(300, N_FEATURES)) * np.linspace(0.1, 5, N_FEATURES)
+    is_good = features[:, -1] + 3 * features[:, 2] + chance.normal(size=300) > 0
+    better, worse = (features[chance.choice(np.flatnonzero(is_good == side), 400)] for side in (True, False))
+    ranker = fit_ranker(spark.createDataFrame(pd.DataFrame({"better": better.tolist(), "worse": worse.tolist()})))
+
+    scales = np.sqrt(((better - worse) ** 2).mean(axis=0)) + 1e-3
+    gaps, weights = (better - worse) / scales, np.zeros(N_FEATURES)
+    for _ in range(10_000):
+        weights += 0.003 * (gaps.T @ (1 / (1 + np.exp(gaps @ weights))) - weights)
+    assert ranker.weights == pytest.approx(weights / scales, abs=1e-6)
+
+    utilities = features @ (weights / scales)
+    corpus = spark.createDataFrame(pd.DataFrame({"features": features.tolist(), "label": is_good.astype(int)}))
+    misplaced = [np.sum((utilities >= cut) != is_good) for cut in (quantile_cut(corpus, ranker), *utilities)]
+    assert misplaced[0] == min(misplaced)
+
+
+def test_extreme_utilities_keep_their_order(spark):
+    corpus = spark.createDataFrame([([value],) for value in (-1e4, -300.0, -200.0, 0.0)], "features array<double>")
+    scores = [row.score for row in score_quality(corpus, Ranker((1.0,)), 0.0).collect()]
+    assert scores == sorted(set(scores)) and scores[0] == 0
+
+
 def test_odd_rows_and_unusable_labels(spark):
     good = [(number, prose(number, 50 + number)) for number in range(20)]
     bad = [(number, prose(number, 30 + number).replace(" ", "$$$ ")) for number in range(20, 40)]

@@ -1,5 +1,9 @@
 """URL rules and host reputation, against hand-worked cases and simulated hosts. All URLs are made up."""
 
+import html
+import re
+from collections import defaultdict
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,9 +11,11 @@ import pytest
 from boomerang.llm import jobs
 from boomerang.llm.beta import beta_quantile
 from boomerang.llm.host_reputation import host_reputation, prior_strength
-from boomerang.llm.url_filter import Rule, filter_urls, judge_content
+from boomerang.llm.quality_ranker import learn_quality, with_features
+from boomerang.llm.tables import read_table
+from boomerang.llm.url_filter import Rule, filter_urls, judge_content, visible_text
 from tests.llm.support import checked_rows, prose, with_clashes
-from tests.support import records
+from tests.support import data_folder, records, sample_rows
 
 
 def pages(spark, urls):
@@ -87,16 +93,77 @@ def test_the_strength_of_a_beta_prior_is_recovered(spark):
     n_bad = chance.binomial(n_pages, chance.beta(3, 9, 20_000))
     level = pd.DataFrame({"n_pages": n_pages, "n_bad": n_bad, "prior": 0.25})
     assert prior_strength(spark.createDataFrame(level)) == pytest.approx(12, rel=0.1)
+    assert prior_strength(spark.createDataFrame(level), strengths=(1, 5)) == pytest.approx(5)
+
+
+@pytest.fixture(scope="module")
+def learned(spark):
+    return learn_quality(*(read_table(spark, data_folder("sf0.01"), name) for name in ("documents", "labels")))
+
+
+def test_the_visible_text_is_the_content_in_lines(spark):
+    page = "<title>T</title><nav><p>menu</nav><!-- <p>x --><h1>A &amp;lt; B</h1><P>in<b>line</b><br><p>&lt;end&gt;"
+    [text] = spark.createDataFrame([(page,)], "html string").select(visible_text()).first()
+    assert text == "A &lt; B\ninline\n<end>"
 
 
-def test_pages_are_judged_by_their_visible_text(spark):
+def test_pages_are_judged_by_what_was_learned_from_labelled_documents(spark, learned):
+    texts = {row["doc_id"]: row["text"] for row in sample_rows("documents")}
+    pages = {f"<p>{html.escape(texts[row['doc_id']])}": row["quality"] == 0 for row in sample_rows("labels")}
+    good = next(page for page, is_bad in pages.items() if not is_bad)
     cases = {
-        f"<script>casino('</p>')</script><p class='xxx'>{prose(1, 50)}</p>": False,
-        f"<p>{prose(2, 50)} Casino</p>": True,
+        f"<script>{'$$$(</p>)' * 100_000}</script>{'<p><b>' * 50_000}{good} The doctor said to take the pills.": False,
         "<p>" + prose(3, 50).replace(" ", "$$$ "): True,
         "word " * 50: True,
         "<br> <style>unclosed": None,
         None: None,
     }
-    judged = judge_content(spark.createDataFrame([(html, html) for html in cases], "url string, html string"))
-    assert dict(judged.collect()) == cases
+    rows = spark.createDataFrame([(page, page) for page in pages | cases], "url string, html string")
+    judged = dict(judge_content(rows, *learned).collect())
+    assert cases.items() <= judged.items() and len(pages.items() & judged.items()) > 0.95 * len(pages)
+
+
+def plain_posteriors(outcomes: dict[str, list[bool]]) -> dict[str, tuple[float, float]]:
+    """Each host's two beta parameters. Its suffix is its last label, and its domain the last two."""
+    everything = sum(outcomes.values(), [])
+    posteriors = {}
+    for labels in (1, 2, 99):
+        name, pages = {host: tuple(host.split(".")[-labels:]) for host in outcomes}, defaultdict(list)
+        for host in outcomes:
+            pages[name[host]] += outcomes[host]
+        priors = dict.fromkeys(pages, (sum(everything) + 1) / (len(everything) + 2))
+        for host, (bad, good) in posteriors.items():
+            priors[name[host]] = (bad - sum(pages[name[host]])) / (bad + good - len(pages[name[host]]))
+
+        covariance = variance = 0
+        for group, own in pages.items():
+            if len(own) > 1:
+                residuals = np.array(own) - priors[group]
+                covariance += np.outer(residuals, residuals)[np.triu_indices(len(own), 1)].mean()
+                variance += priors[group] * (1 - priors[group])
+        strength = np.clip(variance / covariance - 1, 2, 200) if covariance > 0 else 200
+        for host, group in name.items():
+            bad = sum(pages[group]) + strength * priors[group]
+            posteriors[host] = bad, len(pages[group]) + strength - bad
+    return posteriors
+
+
+def test_the_job_equals_plain_rules_and_a_plain_three_level_posterior(spark, learned):
+    pages = read_table(spark, data_folder("sf0.01"), "pages").withColumn("text", visible_text())
+    places, outcomes = {}, defaultdict(list)
+    for page in with_features(pages).collect():
+        host, path = re.search("://([^/?#]*)([^?#]*)", page.url).groups()
+        places[page.page_id] = host.lower(), path
+        outcomes[host.lower()] += [np.dot(page.features, learned[0].weights) < learned[1]] * bool(page.text)
+    posteriors, chance = plain_posteriors(outcomes), np.random.default_rng(0)
+    bounds = {host: np.quantile(chance.beta(*shapes, 200_000), 0.05) for host, shapes in posteriors.items()}
+
+    found = jobs.url_filter(spark, data_folder("sf0.01")).collect()
+    assert {row.page_id: (row.host, row.path) for row in found} == places
+    for row in found:
+        rules = [r for r in jobs.URL_RULES if f".{row.host}".endswith(f".{r.host}") and row.path.startswith(r.path)]
+        fitting = [(rule.host + rule.path, rule.verdict) for rule in rules]
+        by_reputation = None, "block" if bounds[row.host] > 0.5 else "allow"
+        assert (row.rule, row.verdict) == max(fitting, key=lambda rule: len(rule[0]), default=by_reputation)
+        assert row.bad_rate == pytest.approx(posteriors[row.host][0] / sum(posteriors[row.host]))
+        assert row.bad_rate_bound == pytest.approx(bounds[row.host], abs=0.003)
