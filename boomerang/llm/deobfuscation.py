@@ -9,6 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters, and some punctuation, with the ASCII characters that they look like.
 LOOKALIKES = {
@@ -42,14 +43,21 @@ _SPELLED_NUMBER = r"\b(?=(?ai:{}))(?:{})".format(
     ),
 )
 _ESCAPE = r"&(?:#[0-9]{2,7}|#[xX][0-9a-fA-F]{2,6}|commat|period|plus);"
+# The signs at, plus, hyphen and dot as a URL writes them.
+_URL_ESCAPE = r"%(?:40|2[BbDdEe])"
 _BRACKETS = (b"[", b"(", b"{", b"<")
-_DOT = r" ?[\[({<] ?(?i:dot|\.) ?[\])}>] ?|\b (?i:dot) \b"
+_BRACKETED = r"[ \t]{{0,4}}+[\[({{<] {{0,2}}(?i:{}) {{0,2}}[\])}}>][ \t]{{0,4}}"
+_JOINED_DOT = r"(?i:_dot_|-dot-)"
+_DOT = rf"{_BRACKETED.format('dot|[.]')}|\b (?i:dot) \b"
+_ENDING = r"(?i:biz|com|edu|gov|info|net|org|[a-z][a-z])\b"
 # A bare "at" is an everyday word. It counts only before a name with a disguised dot and a usual ending.
 _BARE_AT = (
     r"\b (?i:at) (?!(?i:a|an|any|each|every|that|the|this) )"
-    rf"(?=[\w.-]+(?:{_DOT}))(?=(?:[\w-]+(?:{_DOT}|\.)){{1,8}}(?i:biz|com|edu|gov|info|net|org|[a-z][a-z])\b)"
+    rf"(?=[\w.-]+(?:{_DOT}))(?=(?:[\w-]+(?:{_DOT}|\.)){{1,8}}{_ENDING})"
 )
-_AT = rf" ?[\[({{<] ?(?i:at|@) ?[\])}}>] ?|\b (?:@|AT) \b|{_BARE_AT}"
+_AT = rf"{_BRACKETED.format('at|@')}|\b (?:@|AT) \b|{_BARE_AT}"
+# So are "created_at_utc" and "stay-at-home". These count only before a whole host name, and not as file names.
+_JOINED_AT = rf"(?i:_at_|-at-)(?=[\w.-]{{1,63}}?(?:{_JOINED_DOT}{_ENDING}|\.(?i:biz|com|edu|gov|net|org)\b))"
 
 
 class Edit(NamedTuple):
@@ -109,16 +117,18 @@ def _read_spelled_number(match: re.Match) -> str:
     return "".join(_DIGIT_OF.get(word, "") * REPEAT_WORDS.get(before, 1) for before, word in zip(["", *words], words))
 
 
-# In this order: HTML escapes, invisible characters, homoglyphs, spelled digits, and the signs plus, at and dot.
+# In this order: escapes, invisible characters, homoglyphs, spelled digits, and the signs plus, at and dot.
 TRANSDUCERS = (
     Transducer(re.compile(_ESCAPE), lambda match: html.unescape(match[0])),
+    Transducer(re.compile(_URL_ESCAPE), lambda match: unquote(match[0])),
     Transducer(re.compile(r"[\xad\u200b-\u200f\u2060\ufeff]"), lambda match: ""),
     Transducer(re.compile(r"[\xa0\u0370-\U0010ffff]+"), lambda match: match[0].translate(_homoglyphs())),
     Transducer(re.compile(r"[0-9OoIl](?<!\w.)[0-9OoIl]+\b"), _read_number),
     Transducer(re.compile(_SPELLED_NUMBER), _read_spelled_number),
     Transducer(re.compile(r"\b(?ai:plus) ?(?=[0-9])"), lambda match: "+", (b"plus",)),
     Transducer(re.compile(_AT), lambda match: "@", (*_BRACKETS, b" @ ", b" at ")),
-    Transducer(re.compile(_DOT), lambda match: ".", (*_BRACKETS, b" dot ")),
+    Transducer(re.compile(_JOINED_AT), lambda match: "@", (b"_at_", b"-at-")),
+    Transducer(re.compile(f"{_DOT}|{_JOINED_DOT}"), lambda match: ".", (*_BRACKETS, b" dot ", b"_dot_", b"-dot-")),
 )
 
 

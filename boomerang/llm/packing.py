@@ -32,7 +32,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     Any other length, or null, is an error. Other columns are carried along; the rows are stored once and never
     shuffled. Every row gets a place of its own, repeated rows too. Which of several equally long pieces takes
-    which place depends on the input's partitions, but survives retries. An empty table gives an empty result.
+    which place depends on the input's partitions, but survives retries. An empty table gives an empty result. A
+    result column replaces an input column of its name.
     """
     # A piece's partition splits up the common lengths. Storing the pieces fixes that split, and their order in it.
     stored = stage_in_parts(pieces.select(whole_row(), F.col("length").cast("long")), "length")
@@ -64,7 +65,11 @@ def _rank_shifts(sizes: DataFrame) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per `sequence_id`: its `length`, its pieces' `doc_ids` and `offsets`, and their `ids` end to end."""
+    """One row per `sequence_id`: its `length`, its pieces' `doc_ids` and `offsets`, and their `ids` end to end.
+
+    A sequence holds at most the capacity, however long its documents. Null and repeated document ids are listed as
+    they are. Other columns are ignored, and an empty table gives an empty result.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), in_order).selectExpr(
         "sequence_id",

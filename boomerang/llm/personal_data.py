@@ -21,6 +21,7 @@ IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NAMED_ENDING = re.compile(r"\.[A-Za-z]{2,}$")
+NEIGHBOURING_WORD = re.compile(r"| [^\W\d]+|[^\W\d]+ ")
 
 SPAN_LISTS = pa.list_(
     pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("disguised", pa.bool_())])
@@ -46,7 +47,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     share one placeholder. Nothing is shuffled, and the time is linear in a text's length.
 
     Null and empty texts have no spans and stay as they are. Repeated rows and ids, null ones too, are handled
-    one by one, and an empty table gives an empty result.
+    one by one, and an empty table gives an empty result. A result column replaces an input column of its name.
     """
     scan = text_function(_scan, RESULT)
     return unpack_row(docs.select(whole_row(), "text"), fields(scan(F.make_valid_utf8("text"))))
@@ -63,7 +64,7 @@ def find_spans(text: str) -> list[Span]:
             for start, end in (detect(normalized.text) if normalized.text != text else ())
             if kind != "email" or NAMED_ENDING.search(normalized.text, start, end)
         ]
-        spans += sorted(plain + [span for span in revealed if _is_new(span, plain)])
+        spans += sorted(plain + [span for span in revealed if _is_new(span, plain, text)])
     return spans
 
 
@@ -77,11 +78,17 @@ def redact(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[position:]])
 
 
-def _is_new(span: Span, plain: list[Span]) -> bool:
-    """Whether a revealed span adds to the plain ones of its kind: it neither repeats one nor ends inside one."""
+def _is_new(span: Span, plain: list[Span], text: str) -> bool:
+    """Whether a revealed span adds to the plain ones of its kind.
+
+    It must not end inside one, and must be more than one with a word beside it, as in "+1 202 555 0143 one of ours".
+    """
     index = bisect_left(plain, span.end, key=lambda other: other.start)
     last = plain[index - 1] if index else None
-    return last is None or last.end < span.end or (last.end == span.end and span.start < last.start)
+    if last is None or last.end <= span.start:
+        return True
+    added = text[span.start : last.start], text[last.end : span.end]
+    return last.end <= span.end and not all(map(NEIGHBOURING_WORD.fullmatch, added))
 
 
 def _emails(text: str) -> Ranges:

@@ -10,6 +10,8 @@ from hypothesis import strategies as st
 
 from boomerang.llm import jobs
 from boomerang.llm.personal_data import find_personal_data, find_spans, redact
+from boomerang.llm.tables import SCHEMAS
+from boomerang.sources.schemas import ddl
 from tests.llm.support import checked_rows, documents, odd_rows
 from tests.support import sample_rows
 
@@ -20,6 +22,31 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 FRAGMENTS = [*"@.+- a1é", "b@c.de", "1.2", "256", "0000", "4111 1111 1111 1111", "+1 (555) 010", " at ", " dot ", "one"]
+DISGUISES = [
+    ("email", "ann [at] example [dot] org"),
+    ("email", "ann(AT)example{.}org"),
+    ("email", "ann dot lee at mail dot example dot org"),
+    ("email", "ann @ example.org"),
+    ("email", "аnn＠еxample．org"),
+    ("email", "a\u200bnn\u200b\u200b@exam\xadple.org"),
+    ("email", "&#97;nn&commat;example&#x2e;org"),
+    ("email", "ann_at_example_dot_org"),
+    ("email", "ann-dot-lee-at-mail-dot-example-dot-org"),
+    ("email", "ann-AT-example.org"),
+    ("email", "ann%40example%2Eorg"),
+    ("email", "ann  [at]  example  ( dot )  org"),
+    ("ip", "l92.0.2.lO7"),
+    ("ip", "one nine two dot zero dot two dot seven"),
+    ("ip", "192[.]0[.]2[.]7"),
+    ("card", "Four one one one 1111 1111 1 1 1 ONE"),
+    ("card", "٤" + "\U0001d7cf" * 15),
+    ("phone", "plus one two-zero-two five five five 0143"),
+    ("phone", "plus one two oh two triple five oh one double four"),
+    ("phone", "+1 2O2 555 Ol43"),
+    ("phone", "plus eins zwei null zwei fünf fünf fünf null eins vier drei"),
+    ("phone", "+1 deux zéro deux cinq cinq cinq 0143"),
+    ("card", "cuatro uno uno uno 1111 1111 1111"),
+]
 
 
 def is_valid(kind: str, found: str) -> bool:
@@ -41,29 +68,7 @@ def test_plain_identifiers_are_those_of_the_simple_patterns(text):
     assert [span[:3] for span in find_spans(text) if not span.disguised] == plain_spans(text)
 
 
-@pytest.mark.parametrize(
-    "kind, disguise",
-    [
-        ("email", "ann [at] example [dot] org"),
-        ("email", "ann(AT)example{.}org"),
-        ("email", "ann dot lee at mail dot example dot org"),
-        ("email", "ann @ example.org"),
-        ("email", "аnn＠еxample．org"),
-        ("email", "a\u200bnn\u200b\u200b@exam\xadple.org"),
-        ("email", "&#97;nn&commat;example&#x2e;org"),
-        ("ip", "l92.0.2.lO7"),
-        ("ip", "one nine two dot zero dot two dot seven"),
-        ("ip", "192[.]0[.]2[.]7"),
-        ("card", "Four one one one 1111 1111 1 1 1 ONE"),
-        ("card", "٤" + "\U0001d7cf" * 15),
-        ("phone", "plus one two-zero-two five five five 0143"),
-        ("phone", "plus one two oh two triple five oh one double four"),
-        ("phone", "+1 2O2 555 Ol43"),
-        ("phone", "plus eins zwei null zwei fünf fünf fünf null eins vier drei"),
-        ("phone", "+1 deux zéro deux cinq cinq cinq 0143"),
-        ("card", "cuatro uno uno uno 1111 1111 1111"),
-    ],
-)
+@pytest.mark.parametrize("kind, disguise", DISGUISES)
 def test_a_disguise_maps_back_to_exactly_its_source_characters(kind, disguise):
     text = f"🙂 one [dot] zero\u200b width: {disguise}, and more"
     [span] = find_spans(text)
@@ -80,6 +85,8 @@ def test_a_disguise_maps_back_to_exactly_its_source_characters(kind, disguise):
         "Look at the dot product, or aim at a dot in the middle",
         "She laughed at polka dot dresses",
         "Appelez le +1 202 555 0143 un jour, lol",
+        "Call +1 202 555 0143 one of ours",
+        "The stay-at-home dad opened created_at_utc.py and a polka-dot-dress",
     ],
 )
 def test_everyday_words_add_nothing(text):
@@ -93,7 +100,8 @@ def test_a_partly_disguised_address_keeps_its_plain_span_and_gets_one_placeholde
 
 
 @pytest.mark.parametrize(
-    "unit", ["a", "1", "1 ", "0.", "+1(", "@a", "x at ", "one ", "x at y dot ", "l", "double ", "&#1"]
+    "unit",
+    ["a", "1", "1 ", "0.", "+1(", "@a", "x at ", "one ", "x at y dot ", "l", "double ", "&#1", "-at-x-dot-", "  ["],
 )
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
@@ -115,3 +123,11 @@ def test_the_job_on_the_sample(spark, sample_dir):
         listed = ",".join("{}:{}:{}".format(*span) for span in wanted[row.doc_id])
         assert (row.spans, row.base_sha256) == (listed, hashlib.sha256(listed.encode()).hexdigest())
         assert [row[f"n_{kind}"] for kind in PATTERNS] == [listed.count(kind) for kind in PATTERNS]
+
+
+def test_the_job_lists_the_source_spans_of_disguises_beside_the_plain_ones(spark, tmp_path):
+    rows = [(number, f"é {disguise}, or 192.0.2.9", None, None, 0) for number, (_, disguise) in enumerate(DISGUISES)]
+    spark.createDataFrame(rows, ddl(SCHEMAS["documents"])).write.parquet(f"{tmp_path}/documents.parquet")
+    for row, (kind, disguise) in zip(sorted(jobs.personal_data(spark, tmp_path).collect()), DISGUISES, strict=True):
+        end = 2 + len(disguise)
+        assert set(row.spans.split(",")) == {f"{kind}:2:{end}", f"ip:{end + 5}:{end + 14}"} and row[1:5] == (0, 1, 0, 0)
