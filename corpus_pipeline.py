@@ -2,7 +2,8 @@
 
 Each stage works on all that the one before it kept, and all but the last return the columns that they were
 given. Null and empty texts end in the first stage, and repeated rows in the second. Null or repeated ids and
-other null columns pass through, and an empty table gives an empty result at every stage.
+other null columns pass through, and so do further columns, whatever their names. Every stage reads very long texts
+whole, and only the last cuts them into pieces. An empty table gives an empty result at every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +36,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers with placeholders, and bring `n_chars` up to date."""
+    """Replace identifiers with placeholders, and bring `n_chars` up to date if there is one."""
     text = F.col("redacted_text")
-    masked = F.col("row").withField("text", text).withField("n_chars", F.length(text).cast("long"))
+    masked = F.col("row").withField("text", text)
+    if "n_chars" in docs.columns:
+        masked = masked.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
     return find_personal_data(docs.select("text", whole_row())).select(masked.alias("row")).select("row.*")
 
 
