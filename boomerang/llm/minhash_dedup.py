@@ -15,12 +15,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boomerang.llm import arrays
 from boomerang.llm.components import connected_components
-from boomerang.llm.frames import DOCUMENT_KEY, KeyedCorpus, fields, filter_by_keys, map_batches, stage, text_function
+from boomerang.llm.frames import DOCUMENT_KEY, KeyedCorpus, fields, map_batches, stage, text_function, with_keys
 from boomerang.llm.minhash import SKETCH, MinHashScheme, hashed_shingles, numbered_shingles
 from boomerang.operators.joins import lookup
 from boomerang.operators.ordered import running_totals
@@ -30,6 +31,9 @@ from boomerang.session import task_count
 NODE_BYTES = 1 << 13
 SKETCHED_BYTES = 1 << 19
 
+TALLIES = "block string, shingle long, uses long, lowest long, highest long"
+PREFIXES = "block string, node long, component long, size long, shingle long, reach long"
+
 
 def minhash_groups(docs: DataFrame, scheme: MinHashScheme = MinHashScheme(), block_bytes: int = 1 << 22) -> DataFrame:
     """Every row's `doc_id`, `n_shingles`, `component_id` (the smallest id that links lead to) and `kept`.
@@ -48,13 +52,13 @@ def minhash_groups(docs: DataFrame, scheme: MinHashScheme = MinHashScheme(), blo
     sketches = stage(corpus.rows.select("row.doc_id", *DOCUMENT_KEY, weight, fields(sketch("text"))))
     nodes, members = _nodes_and_buckets(sketches)
     blocks = _laid_out(_with_homes(nodes, members), ["node"], block_bytes)
-    texts = stage(filter_by_keys(corpus.documents, blocks, "inner").select("node", "signature", "text"))
+    texts = stage(with_keys(corpus.documents, blocks).select("node", "signature", "text"))
 
     roots = connected_components(_confirmed_links(_seats_in_blocks(blocks), texts, scheme))
     crowded = _unsettled(blocks.join(roots, "node", "left"), members)
     if not crowded.isEmpty():
-        seats = _seats_by_rare_shingles(_laid_out(crowded, ["root", "size", "node"], block_bytes), texts, scheme)
-        roots = connected_components(_confirmed_links(seats, texts, scheme).union(roots))
+        prefixes = _prefixes(_laid_out(crowded, ["root", "size", "node"], block_bytes), texts, scheme)
+        roots = connected_components(_confirmed_links(_seats_by_prefixes(prefixes), texts, scheme).union(roots))
 
     rooted = stage(nodes.join(roots, "node", "left").selectExpr("digest", "first_id", "nvl(root, node) AS root"))
     leaders = lookup(rooted, rooted.groupBy("root").agg(F.min("first_id").alias("leader")), "root")
@@ -101,25 +105,53 @@ def _unsettled(nodes: DataFrame, members: DataFrame) -> DataFrame:
     return stage(nodes.join(lookup(members, buckets, "bucket", "left_semi"), "node", "left_semi").drop("block"))
 
 
-def _seats_by_rare_shingles(nodes: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """Seat each node with every `other` block in which it could have a link to another component.
+def _prefixes(nodes: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """Each node's rarest shingles among those that other components have too.
 
     If a shingle is the rarest that two sets share, they share at most it and the commoner ones. That bounds the
     partner's size: the node's `reach` through this shingle. Through all but its rarest it reaches no partner.
+    A block's texts are alike, so each of its shingles is counted there and shuffled once.
     """
-    percent = scheme.min_percent
-    sets = text_function(partial(_hashed_sets, width=scheme.shingle_words), "array<long>", SKETCHED_BYTES)
-    listed = stage(nodes.join(texts, "node").select("node", "component", sets("text").alias("shingles")))
-    shingles = listed.select("node", "component", F.explode("shingles").alias("shingle"))
-    is_shared = F.expr("min(component) != max(component) AS is_shared")
-    shared = stage(shingles.groupBy("shingle").agg(F.count("*").alias("uses"), is_shared).where("is_shared"))
-    overlap = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("uses"), "shingle"))
-    ranked = lookup(shingles.drop("component"), shared, "shingle", "inner").withColumn("overlap", overlap)
-    reaching = ranked.join(nodes, "node").selectExpr(
-        "node", "component", "block", "size", "shingle", f"overlap * {100 + percent}L div {percent} - size AS reach"
-    )
-    prefixes = stage(reaching.where(f"100 * reach >= {percent} * size"))
-
+    dealt = nodes.join(texts, "node").repartition(task_count(nodes.sparkSession), "block")
+    blocks = stage(dealt.groupBy("block").agg(F.collect_list(F.struct("node", "component", "text")).alias("members")))
+    tallies = stage(map_batches(blocks, partial(_tally_shingles, scheme=scheme), TALLIES))
+    totals = tallies.groupBy("shingle").agg(F.expr("sum(uses) AS uses"), F.expr("min(lowest) < max(highest) AS mixed"))
+    shared = lookup(tallies.select("block", "shingle"), stage(totals.where("mixed")), "shingle", "inner")
+    commonest_first = F.sort_array(F.collect_list(F.struct("uses", "shingle")), asc=False)["shingle"]
+    ordered = blocks.join(shared.groupBy("block").agg(commonest_first.alias("order")), "block")
+    return stage(map_batches(ordered, partial(_cut_prefixes, scheme=scheme), PREFIXES))
+
+
+def _shingles_of_block(block: pa.StructScalar, scheme: MinHashScheme) -> pa.Table:
+    """One row per member and shingle, in the order of the members."""
+    nodes, components, texts = block["members"].values.flatten()
+    shingles, offsets = hashed_shingles(texts, scheme.shingle_words)
+    members = {"block": pa.repeat(block["block"], len(nodes)), "node": nodes, "component": components}
+    rows = pa.table(members | {"size": np.diff(offsets)}).take(arrays.row_numbers(offsets))
+    return rows.append_column("shingle", pa.array(shingles.view(np.int64)))
+
+
+def _tally_shingles(batches: Iterator[pa.RecordBatch], scheme: MinHashScheme) -> Iterator[pa.RecordBatch]:
+    figures = {"uses": ("node", "count"), "lowest": ("component", "min"), "highest": ("component", "max")}
+    for block in (block for batch in batches for block in batch.to_struct_array()):
+        groups = _shingles_of_block(block, scheme).group_by(["block", "shingle"], use_threads=False)
+        yield from groups.aggregate(list(figures.values())).rename_columns(["block", "shingle", *figures]).to_batches()
+
+
+def _cut_prefixes(batches: Iterator[pa.RecordBatch], scheme: MinHashScheme) -> Iterator[pa.RecordBatch]:
+    for block in (block for batch in batches for block in batch.to_struct_array()):
+        rows = _shingles_of_block(block, scheme)
+        ranked = rows.append_column("rank", pc.index_in(rows["shingle"], block["order"].values)).drop_null()
+        rows = ranked.sort_by([("node", "ascending"), ("rank", "ascending")]).drop_columns("rank")
+        _, n_shared = np.unique(rows["node"].to_numpy(), return_counts=True)
+        overlaps, sizes = arrays.ranges(np.ones_like(n_shared), n_shared), rows["size"].to_numpy()
+        reach = overlaps * (100 + scheme.min_percent) // scheme.min_percent - sizes
+        reaching = rows.append_column("reach", pa.array(reach)).filter(100 * reach >= scheme.min_percent * sizes)
+        yield from reaching.to_batches()
+
+
+def _seats_by_prefixes(prefixes: DataFrame) -> DataFrame:
+    """Seat each node with every `other` block in which it could have a link to another component."""
     ranges = [F.min("size"), F.max("reach"), F.min("component"), F.max("component")]
     names = ["block", "smallest", "farthest", "lowest", "highest"]
     cells = stage(prefixes.groupBy("shingle", "block").agg(*ranges).toDF("shingle", *names))
@@ -184,8 +216,3 @@ class _FullSets:
         self.marks[own] = False
         common = np.add.reduceat(is_common, arrays.offsets_of(sizes)[:-1], dtype=np.int64)
         return others[100 * common >= self.min_percent * (len(own) + sizes - common)]
-
-
-def _hashed_sets(texts: pa.Array, width: int) -> pa.Array:
-    shingles, offsets = hashed_shingles(texts, width)
-    return arrays.as_lists(shingles.view(np.int64), offsets)
