@@ -1,28 +1,25 @@
 """Penalised logistic regression by Newton's method, for many models in the same passes over the data.
 
-Each pass is one Spark aggregation of every model's loss, gradient and Hessian, and about six passes
-reach the optimum at any width. Rows and Hessians stay sparse: a row adds only to the entries of its own
-numbers and categories, and two categories have an entry only if they occur together. The Newton step is
-then found by conjugate gradients, which need no further pass. With every category encoded, some directions
-are held only by the penalty. There MLlib's L-BFGS needs hundreds of passes per model, and still misses the
-sixth place of some scores.
+Each pass is one Spark aggregation of every model's loss, gradient and Hessian (see `derivatives`), and about six
+passes reach the optimum at any width. The Newton steps are found by conjugate gradients, which only multiply the
+Hessians by vectors and need no further pass over the rows. With every category encoded, some directions are held
+only by the penalty. There MLlib's L-BFGS needs hundreds of passes per model, and still misses the sixth place of
+some scores.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from boomerang.errors import ModelError
+from boomerang.models.derivatives import Derivatives, sum_derivatives
 
 MAX_PASSES = 100
 
-# The sums of one pass, over all models, meet in one place. This many take 800 MB.
-MAX_SUMS = 50_000_000
+# The Hessian among this many of the most curved columns is fetched, and preconditions the steps.
+HEAD_COLUMNS = 256
 
 # Convergence is quadratic, so after a step of this size about its square is left.
 LAST_STEP = 1e-5
@@ -31,16 +28,11 @@ LAST_STEP = 1e-5
 LOSS_NOISE = 1e-11
 
 # Conjugate gradients stop once the residual has shrunk to this share.
-STEP_RESIDUAL = 1e-11
-MAX_STEP_ITERATIONS = 10_000
+STEP_RESIDUAL = 1e-6
+MAX_STEP_ITERATIONS = 1000
 
-
-class Entries(NamedTuple):
-    """The lower triangle of a symmetric matrix."""
-
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
+# Takes and returns one vector per model, as the columns of a matrix.
+LinearMap = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass
@@ -55,109 +47,85 @@ class Fit:
     _best_loss: float = np.inf
     _best_weights: np.ndarray | None = field(default=None, repr=False)
 
-    def advance(self, loss: float, gradient: np.ndarray, hessian: Entries) -> None:
-        """Take a Newton step from the current weights, or go half the way back if the last one overshot."""
+    def accepts(self, loss: float) -> bool:
+        """Whether the current weights are the best so far. If the last step overshot, go half the way back."""
         loss += self.penalties @ self.weights**2 / 2
-        if not loss <= self._best_loss * (1 + LOSS_NOISE):
-            if self._best_weights is None:
-                raise ModelError("The training rows hold missing or infinite feature values.")
-            self.weights = (self.weights + self._best_weights) / 2
-            return
-        own = np.full(len(gradient), -1)
-        own[self.columns] = np.arange(len(self.columns))
-        rows, columns = own[hessian.rows], own[hessian.columns]
-        used = (rows >= 0) & (columns >= 0)
-        curvature = Entries(rows[used], columns[used], hessian.values[used])
-        step = solve(curvature, self.penalties, gradient[self.columns] + self.penalties * self.weights)
-        self._best_loss, self._best_weights = loss, self.weights
-        self.weights = self.weights - step
+        if loss <= self._best_loss * (1 + LOSS_NOISE):
+            self._best_loss, self._best_weights = loss, self.weights
+            return True
+        if self._best_weights is None:
+            raise ModelError("The training rows hold missing or infinite feature values.")
+        self.weights = (self.weights + self._best_weights) / 2
+        return False
+
+    def advance(self, step: np.ndarray) -> None:
+        """Take a Newton step, given for all design columns."""
+        self.weights = self.weights - step[self.columns]
         self.is_done = bool(np.abs(step).max() < LAST_STEP)
 
 
 def converge(design: DataFrame, width: int, fits: Sequence[Fit]) -> None:
-    """Advance all `fits` to their optimum.
-
-    `design` has `window`, the label `returned`, the leading design columns as the array `numbers`,
-    and in the rising array `ones` the positions of the later columns that are 1. There are `width` in all.
-    """
+    """Advance all `fits` to their optimum, on a `design` of `width` columns as `sum_derivatives` takes it."""
+    head = np.arange(width)[:HEAD_COLUMNS]
     for _ in range(MAX_PASSES):
         unfinished = [fit for fit in fits if not fit.is_done]
         if not unfinished:
             return
-        rows, columns, sums = _sum_derivatives(design, width, unfinished)
-        in_hessian = rows < width
-        for fit, values in zip(unfinished, sums.T):
-            last_row = np.bincount(columns[~in_hessian], values[~in_hessian], width + 1)
-            fit.advance(last_row[-1], last_row[:-1], Entries(rows[in_hessian], columns[in_hessian], values[in_hessian]))
+        weights, penalties, is_free = np.zeros((3, width, len(unfinished)))
+        for number, fit in enumerate(unfinished):
+            weights[fit.columns, number], penalties[fit.columns, number] = fit.weights, fit.penalties
+
+        sums = sum_derivatives(design, weights, np.array([fit.window for fit in unfinished]), head)
+        for number, fit in enumerate(unfinished):
+            is_free[fit.columns, number] = fit.accepts(sums.losses[number])
+        steps = _newton_steps(sums, weights, penalties, is_free)
+        for number in np.flatnonzero(is_free.any(axis=0)):
+            unfinished[number].advance(steps[:, number])
+        head = np.sort(np.argsort(-sums.diagonals.sum(axis=1), kind="stable")[:HEAD_COLUMNS])
     raise ModelError(f"The logistic fit did not converge in {MAX_PASSES} passes.")
 
 
-def solve(matrix: Entries, ridge: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Solve (matrix + diag(ridge)) x = target by conjugate gradients, preconditioned with the diagonal."""
-    size, on_diagonal = len(target), matrix.rows == matrix.columns
-    diagonal = ridge + np.bincount(matrix.rows[on_diagonal], matrix.values[on_diagonal], size)
-    rows, columns, values = (part[~on_diagonal] for part in matrix)
-
-    solution, residual, direction = np.zeros(size), target.copy(), target / diagonal
-    norm = first_norm = residual @ direction
+def conjugate_gradients(multiply: LinearMap, precondition: LinearMap, targets: np.ndarray) -> np.ndarray:
+    """Solve one positive definite system per column of `targets`. All systems share each product."""
+    solutions, residuals, directions = np.zeros_like(targets), targets.copy(), precondition(targets)
+    norms = first_norms = (residuals * directions).sum(axis=0)
     for _ in range(MAX_STEP_ITERATIONS):
-        if not norm > STEP_RESIDUAL**2 * first_norm:
+        is_open = norms > STEP_RESIDUAL**2 * first_norms
+        if not is_open.any():
             break
-        product = diagonal * direction + np.bincount(rows, values * direction[columns], size)
-        product += np.bincount(columns, values * direction[rows], size)
-        length = norm / (direction @ product)
-        solution += length * direction
-        residual -= length * product
-        previous_norm, norm = norm, residual @ (residual / diagonal)
-        direction = residual / diagonal + norm / previous_norm * direction
-    return solution
-
-
-def _sum_derivatives(design: DataFrame, width: int, fits: Sequence[Fit]) -> Entries:
-    """The Hessians, with one value per fit in each entry. An extra row holds the gradients, then the losses."""
-    windows, stride = np.array([fit.window for fit in fits]), width + 1
-    weights = np.zeros((width, len(fits)))
-    for column, fit in zip(weights.T, fits):
-        column[fit.columns] = fit.weights
-
-    # Closures over plain arrays, so that executors need NumPy but not this package.
-    def sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        distinct, groups = np.unique(keys, return_inverse=True)
-        return distinct, np.column_stack([np.bincount(groups, column) for column in values.T])
-
-    def entries_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        numbers, ones = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("numbers", "ones"))
-        features, dense = ones.T.astype(np.int64), np.arange(numbers.shape[1])
-        labels, seen = batch["returned"].to_numpy()[:, None], batch["window"].to_numpy()[:, None] <= windows
-        log_odds = sum((weights[categories] for categories in features), numbers @ weights[dense])
-        softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
-        probability = np.exp(log_odds - softplus)
-        errors = np.asfortranarray(seen * (probability - labels))
-        curvatures = np.asfortranarray(seen * probability * (1 - probability))
-
-        yield [width * stride + width], (seen * (softplus - labels * log_odds)).sum(axis=0, keepdims=True)
-        yield width * stride + dense, numbers.T @ errors
-        for row in dense:
-            yield row * stride + dense[: row + 1], (numbers[:, : row + 1] * numbers[:, [row]]).T @ curvatures
-        for place, categories in enumerate(features):
-            yield sum_by(width * stride + categories, errors)
-            for others in features[: place + 1]:
-                yield sum_by(categories * stride + others, curvatures)
-            order = np.argsort(categories)
-            for members in np.split(order, np.flatnonzero(np.diff(categories[order])) + 1):
-                yield categories[members[0]] * stride + dense, numbers[members].T @ curvatures[members]
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = []
-        for batch in batches:
-            totals = [sum_by(*map(np.concatenate, zip(*totals, *entries_of(batch))))]
-        for keys, values in totals:
-            cells = keys[:, None] * len(windows) + np.arange(len(windows))
-            yield pa.record_batch({"cell": cells.ravel(), "value": values.ravel()})
-
-    partial_sums = design.mapInArrow(sum_partition, "cell long, value double")
-    sums = partial_sums.groupBy("cell").agg(F.sum("value").alias("value")).limit(MAX_SUMS + 1).toArrow()
-    if len(sums) > MAX_SUMS:
-        raise ModelError("Too many pairs of categories occur together: text features seem to hold identifiers.")
-    cells, values = (column.to_numpy().reshape(-1, len(fits)) for column in sums.sort_by("cell").columns)
-    return Entries(*np.divmod(cells[:, 0] // len(fits), stride), values)
+        products = multiply(directions)
+        lengths = is_open * norms / np.where(is_open, (directions * products).sum(axis=0), 1)
+        solutions += lengths * directions
+        residuals -= lengths * products
+        guesses, previous_norms = precondition(residuals), np.where(is_open, norms, np.inf)
+        norms = (residuals * guesses).sum(axis=0)
+        directions = guesses + norms / previous_norms * directions
+    return solutions
+
+
+def _newton_steps(sums: Derivatives, weights: np.ndarray, penalties: np.ndarray, is_free: np.ndarray) -> np.ndarray:
+    """Each model's step within its free columns. The others get a ridge of 1 and nothing else, so they stay."""
+    ridges, head = np.where(is_free, penalties, 1), sums.head
+    blocks = sums.head_blocks * is_free[head].T[:, :, None] * is_free[head].T[:, None, :]
+    inverses = _inverted(blocks + ridges[head].T[:, :, None] * np.eye(len(head)))
+
+    def multiply(vectors: np.ndarray) -> np.ndarray:
+        return is_free * sums.hessians_times(vectors) + ridges * vectors
+
+    def precondition(vectors: np.ndarray) -> np.ndarray:
+        guesses = vectors / (sums.diagonals + ridges)
+        guesses[head] = np.einsum("mij,jm->im", inverses, vectors[head])
+        return guesses
+
+    return conjugate_gradients(multiply, precondition, is_free * (sums.gradients + penalties * weights))
+
+
+def _inverted(matrices: np.ndarray) -> np.ndarray:
+    """Invert positive definite matrices by the sweep operator. LAPACK's threads can spin for minutes on a busy host."""
+    swept = matrices.copy()
+    for at in range(swept.shape[1]):
+        pivots, rows = swept[:, at, [at]], swept[:, at].copy()
+        swept -= rows[:, :, None] * (rows / pivots)[:, None, :]
+        swept[:, at] = swept[:, :, at] = rows / pivots
+        swept[:, at, [at]] = -1 / pivots
+    return -swept

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from boomerang.economics.policies import THRESHOLDS
 from boomerang.errors import MissingInputError, ModelError, SchemaError
-from boomerang.models import encoding, experiments, newton
+from boomerang.models import derivatives, encoding, experiments, newton
 from boomerang.models.importance import logistic_importance
 from boomerang.models.logistic import LogisticModel
 from boomerang.models.training import Recipe, fit_logistic, fit_logistic_models
@@ -109,8 +109,8 @@ def test_the_fit_copes_with_constant_and_extreme_features(spark):
 def test_thousands_of_categories_reach_the_same_optimum_in_shared_passes(spark, monkeypatch):
     rows = toy_rows(spark, 4200).withColumn("city", F.lit(""))
     table = rows.toPandas().assign(city=lambda frame: (frame.index % 2003).astype(str))
-    features, passes, sum_derivatives = ("useful", "kind", "city"), [], newton._sum_derivatives
-    monkeypatch.setattr(newton, "_sum_derivatives", lambda *args: passes.append(args) or sum_derivatives(*args))
+    features, passes, sum_derivatives = ("useful", "kind", "city"), [], newton.sum_derivatives
+    monkeypatch.setattr(newton, "sum_derivatives", lambda *args: passes.append(args) or sum_derivatives(*args))
     recipes = [Recipe(features, date(2025, month, 1)) for month in (10, 11, 12)] + [Recipe(features)]
     rows = spark.createDataFrame(table, rows.schema)
     model = fit_logistic_models(rows, recipes)[recipes[-1]]
@@ -125,6 +125,29 @@ def test_thousands_of_categories_reach_the_same_optimum_in_shared_passes(spark,
         assert errors.groupby(scored[feature]).sum().to_dict() == pytest.approx(weights, abs=1e-8)
 
 
+def test_products_in_spark_give_the_same_models_while_only_vectors_are_fetched(spark, monkeypatch):
+    shops = {name: F.expr(f"string(pmod(xxhash64(useful, '{name}'), 40))") for name in ("city", "family")}
+    rows, features = materialize(toy_rows(spark, 3000).withColumns(shops).coalesce(1)), ("useful", *shops)
+    recipes = [Recipe(features), Recipe(features[:2], date(2025, 11, 1))]
+    wanted, fetched, to_arrow = fit_logistic_models(rows, recipes), [], type(rows).toArrow
+    monkeypatch.setattr(newton, "HEAD_COLUMNS", 2)
+    monkeypatch.setattr(derivatives, "TASK_SUMS", 1)
+    monkeypatch.setattr(type(rows), "toArrow", lambda df: fetched.append(to_arrow(df)) or fetched[-1])
+    found = fit_logistic_models(rows, recipes)
+
+    # Each model has a gradient and a diagonal of 82 columns, but some 1,300 pairs of categories.
+    assert max(map(len, fetched)) <= len(recipes) * (2 * 82 + 2)
+    for recipe in recipes:
+        assert_same_rows(found[recipe].score(rows), wanted[recipe].score(rows))
+
+
+def test_conjugate_gradients_solve_several_systems_together():
+    factors = np.random.default_rng(0).normal(size=(3, 40, 12))
+    matrices, targets = factors.transpose(0, 2, 1) @ factors, np.outer(np.arange(12), [1.0, 0.0, 1e-9])
+    found = newton.conjugate_gradients(lambda vectors: np.einsum("mij,jm->im", matrices, vectors), np.copy, targets)
+    assert found.T == pytest.approx(np.linalg.solve(matrices, targets.T[..., None])[..., 0], rel=1e-4, abs=0)
+
+
 def test_a_small_spread_around_a_huge_mean_is_measured(spark):
     rows = spark.range(1000).selectExpr("int(id % 3) AS window", "1e9 + id % 2 AS amount")
     assert encoding.fit_nested_encoders(rows, ["amount"], 3)[-1].scales["amount"].spread == pytest.approx(0.5)
