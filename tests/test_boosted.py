@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from boomerang.errors import MissingInputError, ModelError
 from boomerang.models import boosted, experiments
+from boomerang.models.importance import boosted_importance, permutation_importance
+from boomerang.models.trees import Ensemble
 from boomerang.operators.features import FEATURES
+from boomerang.operators.sampling import with_random_partners
 from boomerang.plans import steps
 from boomerang.plans.experiments import jobs
 from boomerang.session import materialize
@@ -61,6 +64,32 @@ def test_the_loss_curve_is_the_log_loss_of_each_shorter_fit(rows, model):
     assert model.loss_by_round(validation)[1::2] == pytest.approx(wanted)
 
 
+def test_the_challenger_is_the_model_that_a_refit_would_give(rows, monkeypatch):
+    monkeypatch.setattr(boosted, "improvements", lambda losses: [True, True, False])
+    challenger, trace = boosted.fit_challenger(rows, FEATURES, max_rounds=4)
+    refitted = boosted.fit_boosted(rows.where(FIT_PERIOD.contains()), FEATURES, 2)
+    assert challenger.rounds == trace.rounds == 2 and challenger.unused_features == refitted.unused_features
+    assert challenger.loss_by_round(rows) == pytest.approx(refitted.loss_by_round(rows))
+    assert_same_rows(challenger.score(rows), refitted.score(rows), tolerance=0)
+
+
+def test_rescoring_changed_branches_gives_mllibs_scores_of_the_changed_rows(spark, rows, model):
+    features = model.features
+    indexed = model.index(rows.withColumn("payment_mode", F.expr("if(order_hour = 9, 'barter', payment_mode)")))
+    paired = with_random_partners(indexed.select(features), rows.count(), repeats=1)
+    sides = (F.array(*(F.col(prefix + name).cast("double") for name in features)) for prefix in ("", "partner."))
+    log_odds = Ensemble.of(spark, model.pipeline.stages[-1]).rescorer(spark)(*sides)
+    changed = paired.select("*", F.posexplode(log_odds)).selectExpr(
+        "col", *(f"if(pos = {number}, partner.{name}, {name}) AS {name}" for number, name in enumerate(features, 1))
+    )
+    assert model.score_indexed(changed).selectExpr("max(abs(score - 1 / (1 + exp(-col))))").first()[0] < 1e-12
+
+
+def test_incremental_importance_equals_scoring_every_variant_in_full(rows, model):
+    in_full = permutation_importance(model.index(rows), model.score_indexed, model.features, repeats=2)
+    assert_same_rows(*(drops.drop("importance_rank") for drops in (boosted_importance(rows, model, 2), in_full)))
+
+
 def test_a_shared_training_set_hides_later_days_and_left_out_features(rows):
     flipped = rows.withColumn("returned", F.abs(F.col("returned") - VALIDATION_PERIOD.contains().cast("int")))
     features = ["payment_mode", "discount_pct"]
