@@ -1,7 +1,6 @@
 """Judging and answering scoring requests. No request can affect another one or stop the job."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +8,14 @@ from pyspark.sql import functions as F
 from boomerang.decisions.evidence import ReasonStats
 from boomerang.decisions.explain import REASON_COLUMNS, explain
 from boomerang.decisions.labels import LABEL_COLUMNS, with_labels
+from boomerang.decisions.order_rules import RANGES, WHOLE_ORDER_RULES, presence_rule, range_rule
 from boomerang.functions.literals import literal
 from boomerang.functions.text import strip
 from boomerang.models.logistic import LogisticModel
 from boomerang.operators.enrich import with_customers, with_products
 from boomerang.operators.features import add_features, lacks_feature, prepare_orders
 from boomerang.operators.joins import lookup
-from boomerang.operators.reports import evaluated_once
+from boomerang.operators.rules import FAILED, Rule, check_rules
 from boomerang.sources.requests import REQUIRED_FIELDS, parse_bodies, peek_ids
 from boomerang.sources.schemas import REQUEST_FIELDS
 
@@ -34,26 +34,6 @@ DECISION_COLUMNS = (
 )
 QUARANTINE_COLUMNS = ("request_id", "received_at", "status", "errors", "order_id", "message", "body")
 
-
-class Rule(NamedTuple):
-    """What a field's value must satisfy, as the end of a SQL predicate and in words."""
-
-    test: str
-    wording: str
-
-
-# The allowed range of each field. Text is stripped of white space first.
-RULES = {
-    "discount_pct": Rule("BETWEEN 0 AND 90", "from 0 to 90"),
-    "qty": Rule("BETWEEN 1 AND 20", "from 1 to 20"),
-    "order_value_inr": Rule("> 0", "above 0"),
-    "promised_delivery_days": Rule("BETWEEN 1 AND 30", "from 1 to 30"),
-    "delivery_pincode": Rule("RLIKE '^[0-9]{6}$'", "six digits"),
-    "is_gift": Rule("IN ('Y', 'N')", "Y or N"),
-    "customer_prior_orders": Rule(">= 0", "0 or more"),
-    "customer_prior_returns": Rule(">= 0", "0 or more"),
-}
-
 TYPE_WORDINGS = {
     "string": "text",
     "timestamp_ntz": "a time like 2026-07-01 14:30",
@@ -61,42 +41,42 @@ TYPE_WORDINGS = {
     "int": "a whole number",
 }
 
+
+def _value_rules(field: str, data_type: str) -> list[Rule]:
+    is_typed = f"find_in_set('{field}', invalid_fields) = 0"
+    typed = Rule(f"invalid:{field}", is_typed, f"{field} must be {TYPE_WORDINGS[data_type]}")
+    return [typed, range_rule(field)] if field in RANGES else [typed]
+
+
+REQUEST_STAGES = (
+    [Rule("malformed", "well_formed", "the body is malformed, it must be one JSON object")],
+    [
+        *(presence_rule(field, f"find_in_set('{field}', missing_fields) = 0") for field in REQUIRED_FIELDS),
+        *(rule for field, data_type in REQUEST_FIELDS.items() for rule in _value_rules(field, data_type)),
+    ],
+    *([rule] for rule in WHOLE_ORDER_RULES),
+)
+
 MESSAGES = {
-    "malformed": "the body is malformed, it must be one JSON object",
-    **{f"missing:{name}": f"{name} is missing" for name in REQUIRED_FIELDS},
-    **{f"invalid:{name}": f"{name} must be {TYPE_WORDINGS[kind]}" for name, kind in REQUEST_FIELDS.items()},
-    **{f"range:{name}": f"{name} must be {rule.wording}" for name, rule in RULES.items()},
-    "returns_exceed_orders": "customer_prior_returns must not exceed customer_prior_orders",
-    "unknown_customer": "customer_id names an unknown customer",
-    "unknown_sku": "sku names an unknown product",
+    **{rule.name: rule.complaint for stage in REQUEST_STAGES for rule in stage},
     "incomplete_features": "the customer or the product lacks an attribute that the model needs",
 }
 
 
-def validate(requests: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def validate(
+    requests: DataFrame, customers: DataFrame, products: DataFrame, traffic: DataFrame | None = None
+) -> DataFrame:
     """Parse and check requests, adding their fields, `status`, `errors` and a readable `message`.
 
     `errors` lists the codes of the first stage that fails: the body, the single fields, the two
-    history counts together, the customer, the product.
+    history counts together, the customer, the product. A stream cannot be sampled for its hot customers and
+    products, so they are sought in `traffic`, a table of similar requests.
     """
     parsed = parse_bodies(requests).withColumns({name: strip(name) for name in ("delivery_pincode", "is_gift")})
-    keys = peek_ids(requests)
+    keys = peek_ids(requests if traffic is None else traffic)
     known = with_products(with_customers(parsed, customers, keys_from=keys), products, keys_from=keys)
-
-    codes = ["if(missing_fields = '', NULL, 'missing:' || replace(missing_fields, ',', ',missing:'))"]
-    for name in REQUEST_FIELDS:
-        out_of_range = f"WHEN NOT {name} {RULES[name].test} THEN 'range:{name}'" if name in RULES else ""
-        codes.append(f"CASE WHEN find_in_set('{name}', invalid_fields) > 0 THEN 'invalid:{name}' {out_of_range} END")
-    errors = """CASE
-        WHEN NOT well_formed THEN 'malformed'
-        WHEN field_errors != '' THEN field_errors
-        WHEN customer_prior_returns > customer_prior_orders THEN 'returns_exceed_orders'
-        WHEN unknown_customer THEN 'unknown_customer'
-        WHEN unknown_sku THEN 'unknown_sku'
-        ELSE ''
-    END"""
-    checked = known.withColumn("field_errors", F.expr(f"concat_ws(',', {', '.join(codes)})"))
-    return _with_status(evaluated_once(checked, {"errors": F.expr(errors)}).drop("field_errors"))
+    checked = check_rules(known, *REQUEST_STAGES)
+    return _with_status(checked.withColumn("errors", F.array_join(FAILED, ",")).drop(FAILED))
 
 
 def score_requests(requests: DataFrame, customers: DataFrame, products: DataFrame, model: LogisticModel) -> DataFrame:
@@ -106,10 +86,15 @@ def score_requests(requests: DataFrame, customers: DataFrame, products: DataFram
 
 
 def decide(
-    requests: DataFrame, customers: DataFrame, products: DataFrame, model: LogisticModel, stats: ReasonStats
+    requests: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    model: LogisticModel,
+    stats: ReasonStats,
+    traffic: DataFrame | None = None,
 ) -> DataFrame:
     """`score_requests` with reasons, reduced to the columns of the decisions and of the quarantine."""
-    explained = explain(_with_features(validate(requests, customers, products)), model, stats)
+    explained = explain(_with_features(validate(requests, customers, products, traffic)), model, stats)
     notes = {"model_version": F.lit(MODEL_VERSION), "limits": F.lit(LIMITS)}
     answers = explained.withColumns(notes).select(*dict.fromkeys(DECISION_COLUMNS + QUARANTINE_COLUMNS))
     return _blank_rejected(answers, [*LABEL_COLUMNS, *REASON_COLUMNS, *notes])

@@ -1,16 +1,22 @@
 """Building the feature tables, and the sanity checks on the deduplicated orders behind them."""
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boomerang.audit import drift, plausibility, rates
 from boomerang.audit.datasets import DATASETS, both_datasets
+from boomerang.decisions.order_rules import STORED_ORDER_RULES
 from boomerang.functions.times import month_label
 from boomerang.operators import dedupe
-from boomerang.operators.features import quarantined_rows, repaired_value
-from boomerang.operators.reports import with_empty_groups
+from boomerang.operators.enrich import with_customers, with_products
+from boomerang.operators.features import lacks_feature, prepare_orders, quarantined_rows, repaired_value
+from boomerang.operators.reports import stack, with_empty_groups
+from boomerang.operators.rules import FAILED, Rule, check_rules, failing, passing, rule_report
 from boomerang.plans import steps
-from boomerang.session import cached
+from boomerang.session import cached, concurrently, materialize
 from boomerang.sources.tables import ORDER_INPUTS, Tables
 from boomerang.sources.workspace import Workspace
 
@@ -47,6 +53,34 @@ def quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return both_datasets(*(quarantined_rows(steps.prepared(tables, dataset)) for dataset in DATASETS))
 
 
+def enforce_order_rules(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Sequence[Rule] = STORED_ORDER_RULES,
+    datasets: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Gate the stored orders with named rules, and report how many failing ones the batch model uses anyway.
+
+    The rules default to the decision service's, and the `datasets` to the labelled and the unlabelled orders. A rule
+    may use the customer's and the product's attributes too. Writes each dataset's passing rows unchanged as
+    `DATASET_passed`, the others with their `failed_rules` as `DATASET_failed`, and `rule_report`.
+    """
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
+    datasets = datasets or {"labelled": tables.labelled, "unlabelled": tables.unlabelled}
+
+    def enforce(name: str, orders: DataFrame) -> DataFrame:
+        known = with_products(with_customers(orders, tables.customers), tables.products, keys_from=orders)
+        checked = materialize(check_rules(known, rules))
+        as_given = checked.select(*orders.columns, FAILED)
+        workspace.write_all({f"{name}_passed": passing(as_given), f"{name}_failed": failing(as_given)})
+        modelled = prepare_orders(checked, tables.customers, tables.products).where(~lacks_feature())
+        return rule_report(checked, rules, {"modelled_rows": modelled})
+
+    reports = concurrently(spark, [partial(enforce, *dataset) for dataset in datasets.items()])
+    return workspace.write("rule_report", stack(**dict(zip(datasets, reports))))
+
+
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates, size and return rate of the fit and validation periods."""
     return rates.split_summary(dedupe.drop_feed_copies(Tables(spark, data_dir).labelled))
