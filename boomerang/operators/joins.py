@@ -30,15 +30,16 @@ def lookup(
     that small, as in a micro-batch, their keys first thin out the dimension. Otherwise both sides are
     shuffled, and the rows of hot or null keys are salted over many tasks. Hot keys are sought in
     `keys_from`, which may be any cheaper table with about the same keys as `facts`. A streaming frame
-    can be neither measured nor sampled and gets a plain join, so the streams call this per batch.
+    can be neither measured nor sampled, so it is salted only if `keys_from` is a table.
     """
-    if facts.isStreaming or fits_broadcast(dimension):
+    keys_from = facts if keys_from is None else keys_from
+    if keys_from.isStreaming or fits_broadcast(dimension):
         return facts.join(dimension, key, how)
-    if fits_broadcast(facts):
+    if not facts.isStreaming and fits_broadcast(facts):
         return facts.join(dimension.join(facts.select(key), key, "left_semi"), key, how)
 
     salts = min(task_count(facts.sparkSession), MAX_SALTS)
-    is_hot = F.col(key).isin(hot_keys(facts if keys_from is None else keys_from, key))
+    is_hot = F.col(key).isin(hot_keys(keys_from, key))
     # The input partition is the salt: it is the same after a retry, and it separates identical rows.
     fact_salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))

@@ -26,8 +26,8 @@ def decide_request_stream(
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     deployment = _deployment(tables)
     stats = artifacts.load_reason_stats(Workspace(spark, stats_dir or workspace.root))
-    answers = DecisionLog(workspace)
-    answers.start(read_stream(tables, "scoring_requests", workspace, BATCHES), deployment, stats).awaitTermination()
+    answers, stream = DecisionLog(workspace), read_stream(tables, "scoring_requests", workspace, BATCHES)
+    answers.start(stream, deployment, stats, traffic=tables.as_stored("scoring_requests")).awaitTermination()
     return answers.read()
 
 

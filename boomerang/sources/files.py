@@ -35,10 +35,6 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
-    def matches(self, pattern: str) -> list[str]:
-        """The paths that match a glob pattern."""
-        return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or []]
-
     def fingerprint(self, path: str) -> str:
         """A digest of the name, size and time of a file, or of every file under a folder."""
         listing, files = self._system.listFiles(self._path(path), True), []

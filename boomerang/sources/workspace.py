@@ -42,12 +42,6 @@ class Workspace:
         """The sorted names inside a table's folder."""
         return self._files.children(f"{self.root}/{name}")
 
-    def child_paths(self, name: str) -> list[str]:
-        """The newest finished version of every table inside a folder, from one listing."""
-        markers = (path.split("/")[-3:-1] for path in self._files.matches(f"{self.root}/{name}/*/v[0-9]*/_SUCCESS"))
-        newest = dict(sorted(markers, key=lambda marker: int(marker[1][1:])))
-        return [f"{self.root}/{name}/{child}/{version}" for child, version in newest.items()]
-
     def read(self, name: str, schema: StructType | str | None = None, file_format: str = "parquet") -> DataFrame:
         """Read the table's newest finished version."""
         return self._load(self.path(name), schema, file_format)

@@ -1,4 +1,4 @@
-"""Streams over scoring requests. Each batch runs the same code as the batch job."""
+"""Streams over scoring requests. They run the same code as the batch jobs."""
 
 from dataclasses import dataclass
 
@@ -11,8 +11,6 @@ from boomerang.decisions.evidence import ReasonStats
 from boomerang.decisions.labels import CALL_ACTION
 from boomerang.functions.numbers import ratio
 from boomerang.models.logistic import LogisticModel
-from boomerang.operators.reports import union_all
-from boomerang.session import cached
 from boomerang.sources.workspace import Workspace
 from boomerang.streaming import runner
 from boomerang.streaming.sinks import AppendTable, UpsertTable
@@ -32,40 +30,43 @@ class Deployment:
 
 
 class DecisionLog:
-    """One answer per request: decisions with their reasons, and a quarantine for rejected requests."""
+    """One answer per request, in one table partitioned by status: the decisions, and a quarantine for the rest.
+
+    A batch commits both partitions in one step, so no request is ever in neither or in both.
+    """
 
     def __init__(self, workspace: Workspace):
-        self._workspace = workspace
-        self.decisions = AppendTable(
-            workspace,
-            "stream_decisions",
-            "request_id bigint, status string, errors string, order_id string, score double, display_score string,"
+        schema = (
+            "request_id bigint, errors string, order_id string, score double, display_score string,"
             " risk_band string, recommended_action string, groups_up string, groups_down string,"
-            " reasons_up array<string>, reasons_down array<string>, model_version string, limits string",
-        )
-        self.quarantine = AppendTable(
-            workspace,
-            "stream_quarantine",
-            "request_id bigint, received_at timestamp_ntz, status string, errors string, order_id string,"
-            " message string, body string",
+            " reasons_up array<string>, reasons_down array<string>, model_version string, limits string,"
+            " received_at timestamp_ntz, message string, body string, status string"
         )
+        self._answers = AppendTable(workspace, "stream_answers", schema, ["status"])
 
     def start(
-        self, stream: DataFrame, deployment: Deployment, stats: ReasonStats, interval: str | None = None
+        self,
+        stream: DataFrame,
+        deployment: Deployment,
+        stats: ReasonStats,
+        interval: str | None = None,
+        traffic: DataFrame | None = None,
     ) -> StreamingQuery:
-        """Begin or resume answering."""
-
-        def answer(batch: DataFrame, batch_id: int) -> None:
-            answers = requests.decide(batch, deployment.customers, deployment.products, deployment.model, stats)
-            with cached(answers):
-                self.decisions.append(requests.accepted(answers).select(*requests.DECISION_COLUMNS), batch_id)
-                self.quarantine.append(requests.quarantined(answers), batch_id)
-
-        return runner.start(stream, answer, self._workspace, "decision_log", interval)
+        """Begin or resume answering. The lookups salt the keys that are hot in `traffic`, the requests so far."""
+        answers = requests.decide(stream, deployment.customers, deployment.products, deployment.model, stats, traffic)
+        return self._answers.start(answers.withColumn("body", F.expr("if(status = 'rejected', body, NULL)")), interval)
 
     def read(self) -> DataFrame:
         """The answers so far, accepted and rejected."""
-        return union_all([self.decisions.read(), self.quarantine.read()]).select(*requests.DECISION_COLUMNS)
+        return self._answers.read().select(*requests.DECISION_COLUMNS)
+
+    def decisions(self) -> DataFrame:
+        """The accepted requests with their scores and reasons. Only their partition is read."""
+        return requests.accepted(self.read())
+
+    def quarantine(self) -> DataFrame:
+        """The rejected requests with their bodies and messages. Only their partition is read."""
+        return requests.quarantined(self._answers.read())
 
 
 class LatestDecisions:

@@ -3,9 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from boomerang.session import estimated_bytes
+from boomerang.session import SMALLEST_TASK_BYTES, estimated_bytes
 from boomerang.sources.files import Files
 from boomerang.sources.schemas import TABLES, ddl
 from boomerang.sources.tables import Tables, as_declared, csv_options
@@ -39,7 +39,8 @@ def read_stream(tables: Tables, name: str, workspace: Workspace, batches: int =
 def _replay(tables: Tables, name: str, workspace: Workspace, batches: int) -> DataFrame:
     workspace.pin_input(name, tables.fingerprint(name))
     replay, rows = f"replay_{name}", tables.read(name)
-    files_per_batch = 1 + estimated_bytes(rows) // (batches * REPLAY_FILE_BYTES)
+    batch_bytes, cores = estimated_bytes(rows) // batches, tables.spark.sparkContext.defaultParallelism
+    files_per_batch = max(1 + batch_bytes // REPLAY_FILE_BYTES, min(cores, batch_bytes // SMALLEST_TASK_BYTES))
     if not workspace.has(replay):
         workspace.write(replay, rows.repartition(batches * files_per_batch))
     reader = tables.spark.readStream.schema(ddl(TABLES[name]))
@@ -49,16 +50,14 @@ def _replay(tables: Tables, name: str, workspace: Workspace, batches: int) -> Da
 def start(
     stream: DataFrame, handler: BatchHandler, workspace: Workspace, name: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Pass every batch to `handler`, which must cope with seeing the same batch id again after a failure.
+    """Pass every batch to `handler`, which must cope with seeing the same batch id again after a failure."""
+    return checkpointed(stream, workspace, name, interval).foreachBatch(handler).outputMode("update").start()
 
-    With an `interval` such as "1 minute" the query runs until it is stopped. Without one it ends
-    once it has caught up. Either way the next start continues where it left off.
+
+def checkpointed(stream: DataFrame, workspace: Workspace, name: str, interval: str | None) -> DataStreamWriter:
+    """A writer whose next start continues where it left off.
+
+    With an `interval` such as "1 minute" its query runs until it is stopped. Without one it ends once it has caught up.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(handler)
-        .outputMode("update")
-        .option("checkpointLocation", f"{workspace.root}/checkpoints/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    return stream.writeStream.option("checkpointLocation", f"{workspace.root}/checkpoints/{name}").trigger(**trigger)

@@ -1,8 +1,4 @@
-"""Parquet outputs that take each micro-batch exactly once.
-
-A batch is stored as a workspace table named after its id. A batch that is run again after a failure
-becomes a newer version of that table, so readers never see it twice or half written.
-"""
+"""Parquet outputs that take each micro-batch exactly once."""
 
 from __future__ import annotations
 
@@ -10,26 +6,36 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from boomerang.sources.schemas import ddl
 from boomerang.sources.workspace import Workspace
+from boomerang.streaming.runner import checkpointed
 
 
 class AppendTable:
-    """The rows of all batches."""
+    """All rows of a stream, in Spark's own file sink.
+
+    The sink logs the files of each finished batch and compacts that log. Readers go by the log, so they list no
+    folders and never see the files of a batch that failed. It holds absolute paths: do not move the folder.
+    """
 
-    def __init__(self, workspace: Workspace, name: str, schema: str):
+    def __init__(self, workspace: Workspace, name: str, schema: str, partition_by: Sequence[str] = ()):
         self._workspace = workspace
         self._name = name
         self._schema = schema
+        self._partition_by = partition_by
+        self._folder = f"{workspace.root}/{name}"
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        self._workspace.write(f"{self._name}/batch-{batch_id:010d}", rows)
+    def start(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Begin or resume appending a stream."""
+        writer = checkpointed(rows, self._workspace, self._name, interval)
+        return writer.partitionBy(*self._partition_by).start(self._folder, "parquet", "append")
 
     def read(self) -> DataFrame:
         """Everything that finished batches have stored."""
-        return self._workspace.spark.read.schema(self._schema).parquet(*self._workspace.child_paths(self._name))
+        folders = [self._folder] if self._workspace.children(self._name) else []
+        return self._workspace.spark.read.schema(self._schema).parquet(*folders)
 
 
 class UpsertTable:
@@ -38,6 +44,9 @@ class UpsertTable:
     `merge` reduces any rows to one per key, whatever their order or grouping. A batch stores only
     its own changes, and readers merge them into the last snapshot. After `max_pending` such batches
     the next one stores a new snapshot, which bounds the number of parts that a reader has to merge.
+
+    Each part is a workspace table named after its batch. A batch that is run again after a failure becomes a newer
+    version of that table, so readers never see it twice or half written.
     """
 
     def __init__(

@@ -10,22 +10,21 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from boomerang.errors import ChangedInputError, MissingInputError
+from boomerang.operators import joins
 from boomerang.plans.decisions.jobs import decide_requests_from_history
 from boomerang.plans.streams import jobs
 from boomerang.sources.workspace import Workspace
-from boomerang.streaming.sinks import AppendTable, UpsertTable
+from boomerang.streaming.requests import DecisionLog
+from boomerang.streaming.sinks import UpsertTable
 from tests.rough_data import rough_tables
 from tests.support import arrow_table, assert_same_rows, expected, order, records, sample_rows, write_tables
 
-every_stream = pytest.mark.parametrize(
-    "job, table",
-    [
-        (jobs.decide_request_stream_from_history, "scoring_requests"),
-        (jobs.stream_latest_decisions, "scoring_requests"),
-        (jobs.stream_daily_decision_monitor, "scoring_requests"),
-        (jobs.stream_monthly_return_rate, "labelled_orders"),
-    ],
-)
+UPSERTING_STREAMS = [
+    (jobs.stream_latest_decisions, "scoring_requests"),
+    (jobs.stream_daily_decision_monitor, "scoring_requests"),
+    (jobs.stream_monthly_return_rate, "labelled_orders"),
+]
+ALL_STREAMS = [(jobs.decide_request_stream_from_history, "scoring_requests"), *UPSERTING_STREAMS]
 
 
 def batch_result(spark, job, data_dir: str):
@@ -39,7 +38,7 @@ def deliver(data_dir: str, table: str, rows: list[dict]) -> None:
     pq.write_table(arrow_table(table, rows), folder / f"delivery-{len(list(folder.iterdir()))}.parquet")
 
 
-@every_stream
+@pytest.mark.parametrize("job, table", UPSERTING_STREAMS)
 def test_a_crash_between_storing_and_committing_a_batch_changes_nothing(
     spark, rough_dir, tmp_path, monkeypatch, job, table
 ):
@@ -62,7 +61,43 @@ def test_a_crash_between_storing_and_committing_a_batch_changes_nothing(
     assert_same_rows(job(spark, data_dir, tmp_path), batch_result(spark, job, rough_dir))
 
 
-@every_stream
+def test_answers_survive_crashes_before_and_after_the_sink_commits(spark, rough_dir, tmp_path):
+    tables, job = rough_tables(), jobs.decide_request_stream_from_history
+    rows, answers = tables["scoring_requests"], DecisionLog(Workspace(spark, tmp_path))
+    random.Random(2).shuffle(rows)
+    data_dir = write_tables(tmp_path / "data", **tables | {"scoring_requests": None})
+    assert answers.read().isEmpty()
+    for half in (rows[::2], rows[1::2]):
+        deliver(data_dir, "scoring_requests", half)
+        job(spark, data_dir, tmp_path)
+
+    # A batch writes its files, then the sink's log, then the checkpoint. A crash leaves the later steps undone.
+    wanted, checkpoint = batch_result(spark, job, rough_dir).toArrow(), "checkpoints/stream_answers/commits"
+    for unwritten in ([checkpoint], [checkpoint, "stream_answers/_spark_metadata"]):
+        for entry in (tmp_path / log / name for log in unwritten for name in ("1", ".1.crc")):
+            entry.unlink()
+        assert_same_rows(job(spark, data_dir, tmp_path), wanted)
+
+    written = list((tmp_path / "stream_answers").rglob("*.parquet"))
+    assert {path.parent.name for path in written} == {"status=accepted", "status=rejected"}
+    assert len(answers.read().inputFiles()) < len(written)
+    bodies = {row.request_id: row.body for row in answers.quarantine().where("message IS NOT NULL").collect()}
+    assert bodies.items() <= {(row["request_id"], row["body"]) for row in rows}
+    assert len(bodies) + answers.decisions().count() == len(rows)
+
+
+def test_a_stream_salts_the_hot_customers_of_its_traffic(spark, as_if_large, sample_dir, monkeypatch):
+    found, hot_keys = [], joins.hot_keys
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr(joins, "HOT_KEY_MIN_SAMPLED", 10)
+    monkeypatch.setattr(joins, "hot_keys", lambda df, key: found.append((df, hot_keys(df, key))) or found[-1][1])
+    job = jobs.decide_request_stream_from_history
+    streamed = job(spark, sample_dir)
+    assert any("scoring_requests" in "".join(df.inputFiles()) and keys for df, keys in found)
+    assert_same_rows(streamed, batch_result(spark, job, sample_dir))
+
+
+@pytest.mark.parametrize("job, table", ALL_STREAMS)
 def test_a_file_added_to_a_csv_folder_is_counted_once(spark, tmp_path, job, table):
     # CSV cannot tell an empty text from a missing one.
     rows = [row for row in sample_rows(table) if row.get("body") != ""]
@@ -101,18 +136,15 @@ def test_answering_does_not_start_without_a_model(spark, tmp_path):
         jobs.decide_request_stream(spark, write_tables(tmp_path, model_terms=None))
 
 
-def test_sinks_take_a_repeated_batch_once_and_snapshots_bound_the_reading(spark, tmp_path):
+def test_upserts_take_a_repeated_batch_once_and_snapshots_bound_the_reading(spark, tmp_path):
     workspace, schema = Workspace(spark, tmp_path), "key bigint, total bigint"
-    log = AppendTable(workspace, "log", schema)
     totals = UpsertTable(
         workspace, "totals", schema, lambda rows: rows.groupBy("key").agg(F.expr("sum(total) AS total")), max_pending=2
     )
-    assert log.read().isEmpty() and totals.read().isEmpty()
+    assert totals.read().isEmpty()
     for batch_id in (0, 0, 1, 2, 2, 3, 3, 4):
         batch = spark.range(1).selectExpr(f"{batch_id % 2}L AS key", f"{10**batch_id}L AS total")
-        log.append(batch, batch_id)
         totals.upsert(batch, batch_id)
-    assert log.read().count() == 5
     assert dict(totals.read().collect()) == {0: 10101, 1: 1010}
     read_from = {Path(path).parts[-3] for path in totals.read().inputFiles()}
     assert read_from == {"batch-0000000003-snapshot", "batch-0000000004-changes"}
