@@ -1,4 +1,8 @@
-"""Exact ranking and probability metrics, all read off one distributed score curve."""
+"""Exact ranking and probability metrics, all read off one distributed score curve.
+
+Where a function takes `weight`, it names a column that says how many orders each row stands for. Weights may be
+fractional. A null one is 0, and a negative or non-finite one stops the job.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -21,20 +25,24 @@ def _log(probability: str) -> str:
     return f"ln(least(greatest({probability}, {LOG_LOSS_MARGIN!r}D), {1 - LOG_LOSS_MARGIN!r}D))"
 
 
+def _mean(total: str) -> str:
+    return f"try_divide(sum({total}), sum(order_count))"
+
+
+_PRECISION = "try_divide(running_return_count, running_order_count)"
+
 # Each metric as an aggregate over the rows of a score curve.
 METRICS = {
     "order_count": "sum(order_count)",
     "return_count": "sum(return_count)",
-    "return_rate": "sum(return_count) / sum(order_count)",
-    "mean_score": "sum(order_count * score) / sum(order_count)",
+    "return_rate": _mean("return_count"),
+    "mean_score": _mean("order_count * score"),
     "roc_auc": f"try_divide(sum({_KEPT} * (running_return_count - return_count / 2)), {_PAIRS})",
-    "average_precision": (
-        f"if({_PAIRS} > 0, sum(return_count * (running_return_count / running_order_count)) / sum(return_count), NULL)"
-    ),
-    "brier": f"sum(return_count * (1 - score) * (1 - score) + {_KEPT} * score * score) / sum(order_count)",
-    "log_loss": f"-sum(return_count * {_log('score')} + {_KEPT} * {_log('1 - score')}) / sum(order_count)",
-    "accuracy": f"sum(if(score >= 0.5, return_count, {_KEPT})) / sum(order_count)",
-    "never_returned_accuracy": f"sum({_KEPT}) / sum(order_count)",
+    "average_precision": f"if({_PAIRS} > 0, sum(return_count * {_PRECISION}) / sum(return_count), NULL)",
+    "brier": _mean(f"return_count * (1 - score) * (1 - score) + {_KEPT} * score * score"),
+    "log_loss": "-" + _mean(f"return_count * {_log('score')} + {_KEPT} * {_log('1 - score')}"),
+    "accuracy": _mean(f"if(score >= 0.5, return_count, {_KEPT})"),
+    "never_returned_accuracy": _mean(_KEPT),
 }
 RANKING_METRICS = ("roc_auc", "average_precision")
 QUALITY_METRICS = (*RANKING_METRICS, "brier", "log_loss", "accuracy", "never_returned_accuracy")
@@ -46,14 +54,21 @@ def by_model(scored: DataFrame, score_columns: Mapping[str, str]) -> DataFrame:
     return unfold(scored, ({"model": model, "score": F.col(name)} for model, name in score_columns.items()), others)
 
 
-def score_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def score_counts(scored: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Orders and returns per group and distinct score. Six-place scores give at most a million rows a group."""
-    return scored.groupBy(*by, "score").agg(F.count("*").alias("order_count"), F.sum("returned").alias("return_count"))
+    orders, returns = F.count("*"), F.sum("returned")
+    if weight is not None:
+        given = F.coalesce(F.col(weight).cast("double"), F.lit(0.0))
+        complaint = F.raise_error(F.concat(F.lit("A weight must be finite and not negative, but one is "), given))
+        checked = F.when((given >= 0) & (given < float("inf")), given).otherwise(complaint)
+        orders, returns = F.sum(checked), F.sum(checked * F.col("returned"))
+    return scored.groupBy(*by, "score").agg(orders.alias("order_count"), returns.alias("return_count"))
 
 
-def score_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def score_curve(scored: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """`score_counts` with running totals from the highest score down."""
-    return running_totals(score_counts(scored, by), by, ["score"], ["order_count", "return_count"], descending=True)
+    counts = score_counts(scored, by, weight)
+    return running_totals(counts, by, ["score"], ["order_count", "return_count"], descending=True)
 
 
 def metric_columns(names: Sequence[str]) -> list[Column]:
@@ -61,35 +76,42 @@ def metric_columns(names: Sequence[str]) -> list[Column]:
     return [F.expr(f"{METRICS[name]} AS {name}") for name in names]
 
 
-def evaluate(scored: DataFrame, by: Sequence[str] = (), metrics: Sequence[str] = QUALITY_METRICS) -> DataFrame:
+def evaluate(
+    scored: DataFrame, by: Sequence[str] = (), metrics: Sequence[str] = QUALITY_METRICS, weight: str | None = None
+) -> DataFrame:
     """The named `METRICS` per group. Tied scores count half in ROC-AUC, and average precision is a step sum.
 
-    Both are null for a group that lacks one of the outcomes.
+    Both are null for a group that lacks one of the outcomes. A pair of rows weighs the product of their weights, and
+    a group without any weight has no means either.
     """
-    return score_curve(scored, by).groupBy(*by).agg(*metric_columns(metrics))
+    return score_curve(scored, by, weight).groupBy(*by).agg(*metric_columns(metrics))
 
 
-def threshold_table(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def threshold_table(scored: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """What each distinct score would flag and catch if it were the threshold."""
-    return score_curve(scored, by).selectExpr(
+    return score_curve(scored, by, weight).selectExpr(
         *by,
         "score AS threshold",
         "order_count AS rows_at",
         "return_count AS returns_at",
         "running_order_count AS flagged_count",
         "running_return_count AS flagged_returns",
-        "running_return_count / running_order_count AS flagged_precision",
+        f"{_PRECISION} AS flagged_precision",
         "try_divide(running_return_count, total_return_count) AS recall",
         "try_divide(running_order_count - running_return_count, total_order_count - total_return_count)"
         " AS false_positive_rate",
     )
 
 
-def evaluate_slices(scored: DataFrame, by: Sequence[str] = (), columns: Sequence[str] = SLICE_COLUMNS) -> DataFrame:
+def evaluate_slices(
+    scored: DataFrame, by: Sequence[str] = (), columns: Sequence[str] = SLICE_COLUMNS, weight: str | None = None
+) -> DataFrame:
     """Quality within every non-null value of each of the text `columns`."""
-    slices = scored.unpivot([*by, "score", "returned"], list(columns), "slice_column", "slice_value")
+    carried = [*by, "score", "returned", *([weight] if weight else [])]
+    slices = scored.unpivot(carried, list(columns), "slice_column", "slice_value")
     return evaluate(
         slices.dropna(subset="slice_value"),
         [*by, "slice_column", "slice_value"],
         ["order_count", "return_count", "return_rate", "mean_score", *RANKING_METRICS, "brier"],
+        weight,
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from boomerang.audit.duplicates import unmatched_orders
-from boomerang.evaluation import approximate, bootstrap, calibration, lift, metrics, monitoring, thresholds
+from boomerang.evaluation import approximate, bootstrap, calibration, forecast, lift, metrics, monitoring, thresholds
 from boomerang.operators.dedupe import drop_feed_copies
 from boomerang.operators.reports import monthly_and_pooled
 from boomerang.plans import steps
@@ -34,6 +34,15 @@ def slice_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.evaluate_slices(_logged_scores(spark, data_dir), ["model"])
 
 
+def forecast_current_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before outcomes arrive, estimate each model's quality and the calls' saving on the unlabelled orders.
+
+    Past scores are reweighted to those orders' mix of payment mode, membership, product family and channel.
+    """
+    tables = Tables(spark, data_dir)
+    return forecast.forecast_quality(tables.past_scores, steps.unlabelled_features(tables), LOGGED_MODELS)
+
+
 def bootstrap_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% intervals on each model's metrics, from a thousand resamples."""
     return bootstrap.metric_intervals(_logged_scores(spark, data_dir))

@@ -144,3 +144,41 @@ def test_predictions_pass_only_with_exactly_the_right_columns(spark):
     keys = predictions.select("order_id")
     variants = [predictions, predictions.select("score", "order_id"), predictions.withColumnRenamed("score", "risk")]
     assert [monitoring.prediction_check(table, keys).first().passed for table in variants] == [True, False, False]
+
+
+def test_fractional_weights_match_a_weighted_brute_force_in_every_slice(spark, as_if_large):
+    chance = np.random.default_rng(5)
+    scores, shops = chance.integers(1, 40, 600) / 40, chance.choice(["north", "south"], 600)
+    labels, weights = (chance.random(600) < scores).astype(int), chance.exponential(size=600) * (scores < 0.95)
+    rows = scored(spark, scores, labels, w=weights, shop=shops)
+    slices = {row["slice_value"]: row for row in records(metrics.evaluate_slices(rows, columns=["shop"], weight="w"))}
+    for row in records(metrics.evaluate(rows, ["shop"], list(metrics.METRICS), weight="w")):
+        p, y, w = (values[(shops == row["shop"]) & (weights > 0)] for values in (scores, labels, weights))
+        at_least = p >= p[:, None]
+        wanted = {
+            "order_count": w.sum(),
+            "roc_auc": np.average((np.sign(p[:, None] - p) + 1) / 2, weights=np.outer(w * y, w * (1 - y))),
+            "average_precision": np.average((at_least * w * y).sum(axis=1) / (at_least * w).sum(axis=1), weights=w * y),
+            "brier": np.average((p - y) ** 2, weights=w),
+            "return_rate": np.average(y, weights=w),
+        }
+        assert {name: slices[row["shop"]][name] for name in wanted} == pytest.approx(wanted)
+        wanted["log_loss"] = np.average(-np.log(np.where(y, p, 1 - p)), weights=w)
+        wanted["accuracy"] = np.average((p >= 0.5) == y, weights=w)
+        assert {name: row[name] for name in wanted} == pytest.approx(wanted)
+
+
+def test_whole_weights_equal_repeated_rows(spark):
+    rows = scored(spark, [0.9, 0.9, 0.5, 0.5, 0.2, 0.1], [1, 0, 1, 0, 0, 1], w=[3, 1, 2, 4, 5, 1])
+    repeated = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "w")))
+    for report in (metrics.evaluate, metrics.threshold_table):
+        weighted, plain = sorted(report(rows, weight="w").collect()), sorted(report(repeated).collect())
+        assert np.array(weighted) == pytest.approx(np.array(plain))
+
+
+def test_groups_without_weight_have_no_metrics_and_bad_weights_are_refused(spark):
+    rows = scored(spark, [0.9, 0.1], [1, 0]).withColumn("w", F.expr("if(returned = 1, 0D, NULL)"))
+    assert set(metrics.evaluate(rows, weight="w").first()) == {None}
+    for weight in (-1.0, float("nan")):
+        with pytest.raises(Exception, match="finite and not negative"):
+            metrics.evaluate(rows.withColumn("w", F.lit(weight)), weight="w")
