@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boomerang.audit import drift, history
 from boomerang.operators.dedupe import drop_feed_copies
+from boomerang.operators.point_in_time import with_known_history
 from boomerang.plans import steps
-from boomerang.session import cached
+from boomerang.session import cached, materialize
 from boomerang.sources.tables import Tables
 from boomerang.sources.workspace import Workspace
 
@@ -29,6 +30,17 @@ def diagnose_customer_history(spark: SparkSession, data_dir: str, output_dir: st
         return workspace.write_all(findings)["history_summary"]
 
 
+def rebuild_customer_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count from the order log what was known of each customer when each order was placed.
+
+    Writes `customer_history`, with these counts beside the unreliable counters that the orders report.
+    """
+    shown = ["dataset", "order_id", "order_placed_at", "customer_id", "customer_prior_orders", "customer_prior_returns"]
+    outcome = ["returned", "pickup_scheduled_at"]
+    orders = materialize(steps.kept_and_unlabelled(Tables(spark, data_dir)).select(*shown, *outcome))
+    return Workspace(spark, output_dir).write("customer_history", with_known_history(orders).drop(*outcome))
+
+
 def signup_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders placed before signup against membership, to see whether only members are affected."""
     return history.late_signups_by_membership(steps.kept_with_customers(Tables(spark, data_dir)))

@@ -80,6 +80,9 @@ def test_job_without_sql_returns_nothing_from_empty_tables(spark, empty_dir, job
         "score_metrics",
         "lift_table",
         "calibration_table",
+        "enforce_order_rules",
+        "rebuild_customer_history",
+        "forecast_current_quality",
     ],
 )
 def test_job_matches_sql_with_shuffled_joins_and_many_slices(spark, as_if_large, rough_dir, job):
