@@ -1,44 +1,30 @@
-"""Reading delivered CSV files record by record, so that a broken record costs only itself.
+"""Reading delivered CSV files record by record, so that a broken record costs only itself."""
 
-Spark's multi-line CSV reader lets one stray quote swallow the records after it. Here such a quote spoils
-just its own line.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boomerang.operators.reports import evaluated_once
+from boomerang.sources.csv_records import is_well_quoted, read_records, split_fields
 from boomerang.sources.exports import typed_records
 from boomerang.sources.schemas import TABLES
 
 DELIVERED_TABLES = ("labelled_orders", "unlabelled_orders", "customer_accounts", "product_catalog", "expected_keys")
 
-# The parts of a record. Possessive repeats keep the matching linear, whatever a field's length.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
-_WHOLE_RECORD = rf"\A(?:{_FIELD},)*+{_FIELD}\r?\z"
-_OPEN_RECORD = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
-
 
 def read_deliveries(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Every record under `folder/TABLE`, where each file, or each folder of files, is one `delivery`.
 
     Rows have `file_name`, `line_no`, `record_text`, `status`, the `reason` for a rejection, and the table's typed
-    columns. Each file's first line and the empty lines between records have the status `skipped`. The files are
-    scanned in splits; the lines of one file are then put in order by one task, which spills if it must.
+    columns. Each file's first line and the empty lines between records have the status `skipped`.
     """
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    lines = spark.read.text(f"{folder}/{table}", lineSep="\n", recursiveFileLookup=True).select(
-        F.substring_index(path, f"/{table}/", -1).alias("file_name"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.col("value").alias("text"),
-    )
-    records = _records(lines)
+    path = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
+    file_name = F.substring_index(path, f"/{table}/", -1).alias("file_name")
+    records = read_records(spark, f"{folder}/{table}").select(file_name, "line_no", "record_text")
     text = F.col("record_text")
     is_skipped = (F.col("line_no") == 1) | (text == "")
-    split = evaluated_once(records, {"values": _fields(text)})
+    split = evaluated_once(records, {"values": split_fields(text)})
     is_miscounted = F.size("values") != len(TABLES[table])
-    misshapen = F.when(~text.rlike(_WHOLE_RECORD), "quoting").when(is_miscounted, "field_count")
+    misshapen = F.when(~is_well_quoted(text), "quoting").when(is_miscounted, "field_count")
     fields = F.struct(*(F.get("values", place).alias(name) for place, name in enumerate(TABLES[table])))
     typed = typed_records(split.withColumn("fields", fields), table, misshapen, records.columns)
     return typed.withColumns(
@@ -58,48 +44,6 @@ def delivery_report(records: DataFrame, table: str) -> DataFrame:
     )
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record whose quoted fields span several. Any other line stands alone.
-
-    Whether a line ends inside quotes can depend on whether it begins inside them. Each line either settles
-    that state, keeps it or flips it, so the state is the last settled one, flipped as often as since then.
-    """
-    in_file = Window.partitionBy("file_name").orderBy("place")
-    so_far = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    continued = F.concat(F.lit('"'), "text")
-    marked = (
-        lines.withColumns(
-            {
-                "opens": F.col("text").rlike(_OPEN_RECORD),
-                "continues": continued.rlike(_OPEN_RECORD),
-                "closes": continued.rlike(_WHOLE_RECORD),
-            }
-        )
-        .withColumn("line_no", F.count("*").over(so_far))
-        .withColumn("opens", F.expr("opens AND line_no > 1"))
-        .withColumn("stays", F.expr("continues OR opens AND NOT closes"))
-        .withColumn("flips", F.count_if(F.expr("opens AND NOT stays")).over(so_far))
-        .withColumn("settled", F.last(F.expr("if(opens = stays, int(opens) + flips, NULL)"), True).over(so_far))
-        .withColumn("begins_inside", F.lag(F.expr("(nvl(settled, 0) + flips) % 2 = 1"), 1, False).over(in_file))
-        .withColumn("first_line", F.max(F.expr("if(begins_inside AND (continues OR closes), 0, line_no)")).over(so_far))
-    )
-    is_closed = F.max(F.expr("begins_inside AND closes")).over(Window.partitionBy("file_name", "first_line"))
-    numbered = marked.withColumn("record", F.when(is_closed, F.col("first_line")).otherwise(F.col("line_no")))
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
-    records = numbered.groupBy("file_name", "record").agg(F.regexp_replace(joined, r"\r\z", "").alias("record_text"))
-    return records.withColumnRenamed("record", "line_no")
-
-
-def _fields(record: Column) -> Column:
-    """The fields without their quotes. An empty one is null."""
-
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
-
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), unquoted)
-
-
 def _delivery(file_name: Column) -> Column:
     """The first part of a file's path. Spark's own way to name a folder, `delivery=NAME`, gives NAME."""
     first = F.substring_index(file_name, "/", 1)

@@ -3,15 +3,19 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boomerang.errors import MissingInputError, SchemaError
+from boomerang.operators.reports import evaluated_once
+from boomerang.session import materialize
+from boomerang.sources.csv_records import is_well_quoted, read_records, split_fields
 from boomerang.sources.files import CSV_OPTIONS, Files
 from boomerang.sources.schemas import OPTIONAL_COLUMNS, TABLES
 
 # The tables that features are built from.
 ORDER_INPUTS = ("labelled_orders", "unlabelled_orders", "customer_accounts", "product_catalog")
 
-# Only free text holds line breaks. The CSV files of other tables can be split among tasks.
+# Only free text holds line breaks. Spark's own reader can split the CSV files of other tables among tasks.
 FREE_TEXT_COLUMNS = {"delivery_note", "body", "line_text"}
 
 # A record with too few or too many fields stops the job, whichever columns it reads, and so does a file
@@ -24,10 +28,10 @@ def csv_options(name: str) -> dict[str, str]:
     return CSV_OPTIONS | STRICT_CSV | {"multiLine": str(not FREE_TEXT_COLUMNS.isdisjoint(TABLES[name]))}
 
 
-def as_declared(stored: DataFrame, name: str) -> DataFrame:
+def as_declared(stored: DataFrame, name: str, origin: str = "_metadata.file_path") -> DataFrame:
     """Rows read from files, under a table's declared schema. Columns are matched by name, and types never guessed.
 
-    A value that is not of its type stops the job, with its file and column.
+    A value that is not of its type stops the job, with its column and the row's `origin`.
     """
     stored_types = dict(stored.dtypes)
     optional = OPTIONAL_COLUMNS.get(name, {})
@@ -36,7 +40,7 @@ def as_declared(stored: DataFrame, name: str) -> DataFrame:
         raise SchemaError(f"Table {name} lacks the columns {', '.join(absent)}.")
     return stored.selectExpr(
         *(
-            _conversion(column, stored_types[column], declared)
+            _conversion(column, stored_types[column], declared, origin)
             for column, declared in {**TABLES[name], **optional}.items()
             if column in stored_types
         )
@@ -91,7 +95,10 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """The table under its declared schema."""
-        return as_declared(self.as_stored(name), name)
+        path, stored = self.path(name), self.as_stored(name)
+        if path.endswith(".csv") and not FREE_TEXT_COLUMNS.isdisjoint(TABLES[name]):
+            return materialize(as_declared(_split_among_tasks(self.spark, path, stored.columns), name, "_origin"))
+        return as_declared(stored, name)
 
     def fingerprint(self, name: str) -> str:
         """A digest that changes whenever a file of the table is added, removed or rewritten."""
@@ -105,12 +112,28 @@ class Tables:
         return MissingInputError(f"Missing input {', '.join(names)}: no such Parquet or CSV table in {self.data_dir}.")
 
 
-def _conversion(column: str, stored: str, declared: str) -> str:
+def _split_among_tasks(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
+    """The rows, as text, of CSV files whose fields may span lines, and each row's file and line as `_origin`."""
+    text, origin = F.col("record_text"), F.format_string("%s, line %d", "file_path", "line_no")
+    split = evaluated_once(read_records(spark, path).where(text != ""), {"values": split_fields(text)})
+    # Spark names a column without a name by its position.
+    names = F.expr("transform(values, (name, place) -> nvl(name, '_c' || place))")
+    fault = (
+        F.when(~is_well_quoted(text), "a quoted field does not end properly")
+        .when((F.col("line_no") == 1) & (names != F.lit(header)), "the header differs from that of another file")
+        .when(F.size("values") != len(header), f"a record must have {len(header)} fields")
+    )
+    is_row = F.when(fault.isNull(), F.col("line_no") > 1).otherwise(F.raise_error(F.concat_ws(": ", origin, fault)))
+    columns = (F.get("values", place).alias(name) for place, name in enumerate(header))
+    return split.where(is_row).select(*columns, origin.alias("_origin"))
+
+
+def _conversion(column: str, stored: str, declared: str, origin: str) -> str:
     if stored == declared:
         return column
     # pandas writes 6.0 for 6 as soon as a column has a gap. A real fraction still fails the cast.
     source = f"regexp_replace({column}, '[.]0*$', '')" if (stored, declared) == ("string", "int") else column
-    complaint = f"raise_error(concat(_metadata.file_path, ': {column} must be {declared}, not ', {column}))"
+    complaint = f"raise_error(concat({origin}, ': {column} must be {declared}, not ', {column}))"
     typed = f"if({column} IS NULL, NULL, coalesce(try_cast({source} AS {declared}), {complaint}))"
     # Text exports spell a missing number NaN, which Spark would rank above every threshold.
     return f"nanvl({typed}, NULL) AS {column}" if declared == "double" else f"{typed} AS {column}"

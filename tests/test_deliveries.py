@@ -1,11 +1,14 @@
 """Loading CSV deliveries. All damaged records here are made up for the tests."""
 
+import gzip
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from boomerang.errors import MissingInputError
 from boomerang.plans.ingest.jobs import load_csv_deliveries
+from boomerang.sources import csv_records
 from boomerang.sources.deliveries import DELIVERED_TABLES, read_deliveries
 from boomerang.sources.schemas import TABLES
 from boomerang.sources.workspace import Workspace
@@ -31,7 +34,9 @@ def read_record(text: str, at: int) -> tuple[list[str] | None, int]:
     return fields, at
 
 
-def test_random_quoting_is_read_as_a_character_by_character_parser_reads_it(spark, tmp_path):
+@pytest.mark.parametrize("run_lines", [1, 3, 1000])
+def test_random_quoting_is_read_as_a_character_by_character_parser_reads_it(spark, tmp_path, monkeypatch, run_lines):
+    monkeypatch.setattr(csv_records, "RUN_LINES", run_lines)
     chance, wanted = random.Random(1), {}
     (tmp_path / "expected_keys").mkdir()
     for name in ("a.csv", "b c+d%.csv", "e.csv"):
@@ -48,6 +53,20 @@ def test_random_quoting_is_read_as_a_character_by_character_parser_reads_it(spar
     assert {(row["delivery"], row["line_no"]): row["order_id"] for row in found} == wanted
 
 
+@pytest.mark.parametrize("name, encode", [("one.csv", bytes), ("one.csv.gz", gzip.compress)])
+def test_one_file_is_parsed_by_many_tasks_and_quotes_may_cross_splits(spark, tmp_path, monkeypatch, name, encode):
+    monkeypatch.setattr(csv_records, "RUN_LINES", 100)
+    plain = [f"key{number}" for number in range(2000)]
+    wanted = ["header", *plain, '"' + "\n".join(plain) + '","and\nmore"', '"stray', *plain, '"quoted"', '"open', *plain]
+    (tmp_path / name).write_bytes(encode("\n".join(wanted).encode()))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        parsed = csv_records.read_records(spark, str(tmp_path / name))
+    found = records(parsed.withColumn("task", F.spark_partition_id()), "line_no")
+    assert [row["record_text"] for row in found] == wanted
+    assert [row["line_no"] for row in found] == [*range(1, 2003), *range(4003, 8006)]
+    assert len({row["task"] for row in found}) >= 6
+
+
 def test_deliveries_are_typed_quarantined_and_reported_once(spark, tmp_path):
     with pytest.raises(MissingInputError, match="product_catalog"):
         load_csv_deliveries(spark, tmp_path)

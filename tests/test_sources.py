@@ -38,6 +38,34 @@ def test_csv_tables_keep_leading_zeros_padding_and_line_breaks(spark, tmp_path):
     assert_same_rows(Tables(spark, tmp_path).labelled, wanted)
 
 
+def test_one_csv_file_of_orders_is_read_by_many_tasks(spark, tmp_path):
+    changes = [{"order_id": f"O{number}", "delivery_note": 'a "b",\n' * (1 + number % 40)} for number in range(300)]
+    lines = [",".join(ORDER), *(csv_line(**change) for change in changes)]
+    (tmp_path / "labelled_orders.csv").write_text("\n".join(lines))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        orders = Tables(spark, tmp_path).labelled
+    assert_same_rows(orders, arrow_table("labelled_orders", [order(**change) for change in changes]))
+    assert len(orders.inputFiles()) >= 5
+
+
+@pytest.mark.parametrize(
+    "lines, complaint",
+    [
+        # Deliberately damaged files, made up for the test.
+        ([",".join(ORDER), csv_line(), '"stray' + csv_line()], "line 3: a quoted field does not end"),
+        ([",".join(ORDER), "", csv_line(qty="two")], "line 3: qty must be int, not two"),
+        ([",".join(ORDER), csv_line() + ","], "line 2: a record must have 19 fields"),
+        ([",".join(reversed(ORDER))], "line 1: the header differs"),
+    ],
+)
+def test_a_broken_record_among_orders_is_named_with_its_line(spark, tmp_path, lines, complaint):
+    (tmp_path / "labelled_orders.csv").mkdir()
+    (tmp_path / "labelled_orders.csv" / "good.csv").write_text("\n".join([",".join(ORDER), csv_line()]))
+    (tmp_path / "labelled_orders.csv" / "bad.csv").write_text("\n".join(lines))
+    with pytest.raises(Exception, match=complaint):
+        Tables(spark, tmp_path).labelled.select("order_id").collect()
+
+
 def test_absent_tables_and_columns_are_named(spark, tmp_path):
     (tmp_path / "customer_accounts.csv").write_text("customer_id,city,state\nC1,Alpha,AA\n")
     tables = Tables(spark, tmp_path)
