@@ -2,6 +2,9 @@
 
 Each language has a Bloom filter of all its n-grams. The filters share their hash functions, and a slot
 holds one bit per language. So the AND of an n-gram's slots is the set of all languages that contain it.
+
+In a large corpus, quoted passages put the n-grams of every language into every other's filter. So each language
+has a second filter, of the n-grams that are typical of it, and the counts of both decide.
 """
 
 import sys
@@ -10,7 +13,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boomerang.errors import ModelError
@@ -24,12 +27,17 @@ MAX_SLOTS = 1 << 30
 # The fullest filter then has a false positive in 1,400 lookups at worst.
 SLOTS_PER_NGRAM = 32
 MIN_SLOTS = 1 << 21
+# An n-gram is typical of a language if no other uses it more than this many times as often, for its amount of text.
+TYPICAL_FACTOR = 4
 SPACE = ord(" ")
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """The filters of `languages`, largest first. Language i is bit i % 8 of the bytes in `planes[i // 8]`."""
+    """The filters of `languages`, largest first, and then their filters of typical n-grams.
+
+    Filter i is bit i % 8 of the bytes in `planes[i // 8]`.
+    """
 
     languages: tuple[str, ...]
     orders: tuple[int, ...]
@@ -39,20 +47,22 @@ class LanguageFilters:
     def predict(self, texts: pa.Array) -> pa.Array:
         """The `lang_pred` and `score` of each text."""
         (symbols, offsets), last_slot = _letters(texts), self.planes.shape[1] - 1
-        hits, totals = np.zeros((len(texts), len(self.languages))), np.zeros((len(texts), 1))
+        n_filters = 2 * len(self.languages)
+        hits, totals = np.zeros((len(texts), n_filters)), np.zeros((len(texts), 1))
         for order in self.orders:
             grams, gram_offsets = _ngrams(symbols, offsets, order)
             slots = [(grams >> np.uint64(shift)).view(np.int64) & last_slot for shift in SLOT_SHIFTS]
             masks = (np.bitwise_and.reduce([plane[slot] for slot in slots]) for plane in self.planes)
-            hits += arrays.bit_counts(masks, gram_offsets)[:, : len(self.languages)]
+            hits += arrays.bit_counts(masks, gram_offsets)[:, :n_filters]
             totals[:, 0] += np.diff(gram_offsets)
 
         # A filter also answers yes to a share of the n-grams that it lacks, and a fuller filter to more.
         known = (hits / np.maximum(totals, 1) - self.false_positive_rates) / (1 - self.false_positive_rates)
-        known = np.clip(known, 0, 1)
-        best = np.where(np.diff(offsets) > 1, known.argmax(axis=1), len(self.languages))
+        known, typical = np.hsplit(np.clip(known, 0, 1), 2)
+        best = np.where(np.diff(offsets) > 1, (known + typical).argmax(axis=1), len(self.languages))
         names = pa.array([*self.languages, UNDETERMINED])
-        return arrays.as_structs(lang_pred=names.take(best), score=known.max(axis=1))
+        scores = (known * (best[:, None] == np.arange(len(self.languages)))).sum(axis=1)
+        return arrays.as_structs(lang_pred=names.take(best), score=scores)
 
 
 def fit_language_filters(
@@ -61,7 +71,7 @@ def fit_language_filters(
     """Learn filters from the whole `text` of all documents that have a `lang`. Repeated rows count repeatedly.
 
     No n-gram is left out: the filters are sized for the language that has the most, at a byte per slot for
-    every eight languages. More than `max_languages` or `max_bytes` is an error, which bounds what is broadcast.
+    every four languages. More than `max_languages` or `max_bytes` is an error, which bounds what is broadcast.
     Without any training text, the only language is `und`.
     """
 
@@ -71,18 +81,22 @@ def fit_language_filters(
 
     counts = count_ngrams(docs.where("lang IS NOT NULL").select("lang", valid_text().alias("text")), all_ngrams)
     sizes = counts.groupBy("lang").agg(F.count("*").alias("n_grams"), F.sum("count").alias("total"))
-    n_grams = dict(sizes.orderBy(F.desc("total"), "lang").drop("total").take(max_languages + 1)) or {UNDETERMINED: 0}
-    if len(n_grams) > max_languages:
+    by_size = sizes.orderBy(F.desc("total"), "lang").take(max_languages + 1) or [(UNDETERMINED, 0, 1)]
+    languages, n_grams, totals = zip(*by_size)
+    if len(languages) > max_languages:
         raise ModelError(f"The documents name more than {max_languages} languages. Clean `lang` or raise the limit.")
-    n_planes = -(-len(n_grams) // 8)
-    n_slots = max(1 << (SLOTS_PER_NGRAM * max(n_grams.values())).bit_length(), MIN_SLOTS)
+    n_planes, n_slots = -(-len(languages) // 4), max(1 << (SLOTS_PER_NGRAM * max(n_grams)).bit_length(), MIN_SLOTS)
     if n_planes * n_slots > max_bytes or n_slots > MAX_SLOTS:
         raise ModelError(f"The filters need {n_planes * n_slots:,} bytes. Use shorter n-grams or raise the limit.")
 
-    numbered = counts.withColumn("number", F.array_position(F.lit(list(n_grams)), F.col("lang")) - 1)
+    numbered = counts.withColumn("number", F.array_position(F.lit(list(languages)), F.col("lang")).cast("int") - 1)
+    frequency = F.col("count") / F.get(F.lit(list(map(float, totals))), "number")
+    is_typical = TYPICAL_FACTOR * frequency >= F.max(frequency).over(Window.partitionBy("gram"))
     slots = F.array(*(F.shiftright("gram", shift).bitwiseAND(n_slots - 1) for shift in SLOT_SHIFTS))
     words = (
-        numbered.select("number", F.explode(slots).alias("slot"))
+        numbered.withColumn("last", F.col("number") + len(languages) * is_typical.cast("int"))
+        .withColumn("number", F.expr(f"explode(sequence(number, last, {len(languages)}))"))
+        .select("number", F.explode(slots).alias("slot"))
         .selectExpr(f"((number div 8) * {n_slots} + slot) * 8 + number % 8 AS bit")
         .groupBy(F.expr("bit div 64").alias("index"))
         .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("word"))
@@ -91,12 +105,12 @@ def fit_language_filters(
     bits = np.zeros(n_planes * n_slots // 8, "<i8")
     bits[words["index"].to_numpy()] = words["word"].to_numpy()
     planes = bits.view(np.uint8).reshape(-1, n_slots)
-    filled = [np.count_nonzero(planes[number // 8] & (1 << number % 8)) / n_slots for number in range(len(n_grams))]
-    return LanguageFilters(tuple(n_grams), orders, planes, np.array(filled) ** len(SLOT_SHIFTS))
+    filled = [np.count_nonzero(planes[bit // 8] & (1 << bit % 8)) / n_slots for bit in range(2 * len(languages))]
+    return LanguageFilters(languages, orders, planes, np.array(filled) ** len(SLOT_SHIFTS))
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """Add `lang_pred`, the language that contains the largest share of the text's n-grams, and that share as `score`.
+    """Add `lang_pred`, the language whose filters hold most of the text's n-grams, and as `score` the share it has.
 
     Only the text is read, all of it, and nothing is shuffled. A text that is null or has no letter is `und`
     with score 0. Ties go to the language with more training text. Repeated rows and ids, null ones too, are

@@ -52,10 +52,17 @@ def test_large_languages_lose_no_rare_ngram(spark):
         fit_language_filters(documents(spark, training), max_bytes=1 << 22)
 
 
+def test_a_language_that_a_larger_one_quotes_in_full_is_still_told_apart(spark):
+    south = prose(1, 300, "south")
+    docs = documents(spark, [(1, south, "south"), (2, f"{prose(2, 3000)} {south}", "north")])
+    predicted = identify_languages(docs, fit_language_filters(docs))
+    assert predicted.where("lang_pred = lang AND score = 1").count() == 2
+
+
 def test_a_nearly_full_filter_does_not_win_by_false_positives(filters):
-    noise = (np.random.default_rng(0).random(filters.planes.shape) < 0.9).astype(np.uint8) << 2
+    noise = (np.random.default_rng(0).random(filters.planes.shape) < 0.9).astype(np.uint8) * 0b100_100
     crowded = dataclasses.replace(filters, planes=filters.planes | noise)
-    corrected = dataclasses.replace(crowded, false_positive_rates=np.array([0, 0, 0.9**3]))
+    corrected = dataclasses.replace(crowded, false_positive_rates=np.array([0, 0, 0.9**3] * 2))
     foreign = "".join(map(chr, range(0x4E00, 0x5000)))
     text = pa.array([f"{prose(60, 60, filters.languages[0])} {foreign}"])
     assert crowded.predict(text)[0].as_py()["lang_pred"] == filters.languages[2]
