@@ -1,4 +1,4 @@
-"""Operators that turn a raw text corpus into training data for language models.
+"""Operators that turn raw texts, conversations and embeddings into training data for language models.
 
 Each takes and returns DataFrames. Documents need the columns `doc_id` and `text`. Unless an operator's
 docstring says otherwise, it returns one row per input row, with the input's columns and its own. An input

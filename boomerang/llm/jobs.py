@@ -95,6 +95,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(f"bigint(size(filter({plain}, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in DETECTORS),
         f"sha2({listed.format(plain)}, 256) AS base_sha256",
         f"{listed.format('spans')} AS spans",
+        "bigint(size(spans)) AS n_spans",
     )
 
 

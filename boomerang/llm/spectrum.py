@@ -38,7 +38,8 @@ def pivoted_cholesky(matrix: np.ndarray, noise: np.ndarray) -> np.ndarray:
         pivot = eligible.argmax()
         if not eligible[pivot]:
             return columns[:rank]
-        columns[rank] = is_open * (matrix[pivot] - columns[:rank, pivot] @ columns[:rank]) / np.sqrt(remaining[pivot])
+        explained = np.einsum("k,kj->j", columns[:rank, pivot], columns[:rank])
+        columns[rank] = is_open * (matrix[pivot] - explained) / np.sqrt(remaining[pivot])
         remaining -= columns[rank] ** 2
         is_open[pivot] = False
     return columns
