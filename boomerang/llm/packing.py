@@ -9,6 +9,7 @@ from bisect import bisect_left, insort
 from collections.abc import Mapping
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,8 +43,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     if not all(length is not None and 1 <= length <= capacity for length in histogram):
         raise SchemaError(f"Every piece needs a length from 1 to {capacity}.")
 
-    schema = ", ".join(f"{name} long" for name in Placement._fields)
-    placements = pieces.sparkSession.createDataFrame(place_lengths(histogram, capacity), schema)
+    # From a Python list, Spark would start a second pool of Python workers just to read these rows.
+    plan = [placement._asdict() for placement in place_lengths(histogram, capacity)]
+    schema = pa.schema(dict.fromkeys(Placement._fields, pa.int64()))
+    placements = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(plan, schema))
     placed = (
         stored.join(_rank_shifts(sizes).hint("shuffle_hash"), "part")
         .select("row", "length", F.expr("place + shifts[length] AS rank"))
