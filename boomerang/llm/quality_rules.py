@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boomerang.llm.frames import language, stage, text_function, unpack_row
+from boomerang.llm.frames import DOCUMENT_KEY, language, stage, text_function, unpack_row, whole_row, without_keys
 from boomerang.llm.kneser_ney import KneserNeyModel, fit_kneser_ney
 from boomerang.llm.text_stats import STATISTICS, text_statistics
 from boomerang.operators.joins import lookup
@@ -110,6 +110,17 @@ def apply_quality_rules(
     return unpack_row(rows, "perplexity", *STATISTICS, *verdict)
 
 
+def drop_poor_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows, unchanged and with all their columns, that `apply_quality_rules` keeps. No text is stored.
+
+    Null, empty and long texts, repeated rows and ids, and empty tables are judged as they are there.
+    """
+    key = F.xxhash64("doc_id").alias("id"), F.xxhash64(language(), "text").alias("variant")
+    rows = docs.select(*key, "text", "lang", whole_row())
+    rejected = apply_quality_rules(rows, rules, carry=DOCUMENT_KEY).where("NOT kept").select(DOCUMENT_KEY)
+    return without_keys(rows, stage(rejected.distinct())).select("row.*")
+
+
 def _distance(difficulty: Column, band: Column) -> Column:
     """How far a text lies from a band's centre, where 1 and -1 are the edges for a text of its length."""
     reach = F.when(difficulty > band.center, band.above).otherwise(band.below)
