@@ -14,7 +14,7 @@ from boomerang.llm.frames import stage, whole_row
 from boomerang.llm.jobs import TOKENIZER
 from boomerang.llm.packing import pack_pieces
 from boomerang.llm.personal_data import find_personal_data
-from boomerang.llm.quality_rules import apply_quality_rules
+from boomerang.llm.quality_rules import drop_poor_documents
 from boomerang.llm.simhash import drop_near_duplicates
 from boomerang.llm.tables import read_table
 from boomerang.llm.tokenization import cut_pieces, tokenizer_file
@@ -22,7 +22,7 @@ from boomerang.llm.tokenization import cut_pieces, tokenizer_file
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, too repetitive, or outside the perplexity band of its language."""
-    return apply_quality_rules(docs.select("text", "lang", whole_row())).where("kept").select("row.*")
+    return drop_poor_documents(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
