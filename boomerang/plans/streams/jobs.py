@@ -10,7 +10,7 @@ from boomerang.sources.tables import Tables
 from boomerang.sources.workspace import Workspace
 from boomerang.streaming.orders import MonthlyReturnRates
 from boomerang.streaming.requests import DailyMonitor, DecisionLog, Deployment, LatestDecisions
-from boomerang.streaming.runner import read_stream
+from boomerang.streaming.runner import arrived_so_far, read_stream
 
 # A failure while catching up repeats at most one of these steps.
 BATCHES = 3
@@ -27,7 +27,7 @@ def decide_request_stream(
     deployment = _deployment(tables)
     stats = artifacts.load_reason_stats(Workspace(spark, stats_dir or workspace.root))
     answers, stream = DecisionLog(workspace), read_stream(tables, "scoring_requests", workspace, BATCHES)
-    answers.start(stream, deployment, stats, traffic=tables.as_stored("scoring_requests")).awaitTermination()
+    answers.start(stream, deployment, stats, traffic=arrived_so_far(tables, "scoring_requests")).awaitTermination()
     return answers.read()
 
 

@@ -36,6 +36,14 @@ def read_stream(tables: Tables, name: str, workspace: Workspace, batches: int =
     return as_declared(reader.schema(tables.as_stored(name).schema).options(**csv_options(name)).csv(path), name)
 
 
+def arrived_so_far(tables: Tables, name: str) -> DataFrame:
+    """What a stream's source holds now, as stored. A folder may still be empty."""
+    path = tables.path(name)
+    if path.endswith(".parquet"):
+        return tables.spark.read.schema(ddl(TABLES[name])).parquet(path)
+    return tables.as_stored(name)
+
+
 def _replay(tables: Tables, name: str, workspace: Workspace, batches: int) -> DataFrame:
     workspace.pin_input(name, tables.fingerprint(name))
     replay, rows = f"replay_{name}", tables.read(name)

@@ -66,7 +66,8 @@ def test_answers_survive_crashes_before_and_after_the_sink_commits(spark, rough_
     rows, answers = tables["scoring_requests"], DecisionLog(Workspace(spark, tmp_path))
     random.Random(2).shuffle(rows)
     data_dir = write_tables(tmp_path / "data", **tables | {"scoring_requests": None})
-    assert answers.read().isEmpty()
+    Path(data_dir, "scoring_requests.parquet").mkdir()
+    assert answers.read().isEmpty() and job(spark, data_dir, tmp_path).isEmpty()
     for half in (rows[::2], rows[1::2]):
         deliver(data_dir, "scoring_requests", half)
         job(spark, data_dir, tmp_path)
