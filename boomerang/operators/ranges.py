@@ -15,7 +15,7 @@ BIN_RATIO = 8
 def join_ranges(rows: DataFrame, ranges: DataFrame, value: str, start: str = "start", end: str = "end") -> DataFrame:
     """Pair each row with every range from whose `start` until before whose `end` its `value` lies.
 
-    The values are numbers, dates or zoneless times. Ranges may overlap or repeat, and a null bound is open. A null
+    The values are numbers, dates or times. Ranges may overlap or repeat, and a null bound is open. A null
     or NaN value lies in none. Either table may be large. Each range is listed under a few bins of about its own
     width, each row under its one bin of every width in use, and the bins are joined with their hot ones salted.
     So one very wide range does not make the narrow ones dearer.
@@ -53,7 +53,7 @@ def join_ranges(rows: DataFrame, ranges: DataFrame, value: str, start: str = "st
 
 def _position(df: DataFrame, name: str) -> Column:
     """A double that never falls as the column rises. It only picks bins; the columns themselves are compared."""
-    if dict(df.dtypes)[name].startswith(("date", "timestamp")):
+    if dict(df.dtypes)[name] in ("date", "timestamp_ntz"):
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
         return (F.col(name).cast("timestamp_ntz") - epoch).cast("decimal(20, 6)").cast("double")
     return F.col(name).cast("double")

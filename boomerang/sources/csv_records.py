@@ -9,7 +9,6 @@ end a record of an earlier run are handed to that run, and then all runs are par
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from boomerang.operators.joins import lookup
 from boomerang.session import materialize, task_count
 
 # The parts of a record. Possessive repeats keep the matching linear, whatever a field's length.
@@ -29,7 +28,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     comma or a line end; reading goes on with the next line.
     """
     lines = _lines(spark, path)
-    placed = lookup(lines.drop("split"), materialize(_placed_runs(lines)), "run").selectExpr(
+    placed = lines.join(materialize(_placed_runs(lines)), "run").selectExpr(
         "file_path",
         "if(id <= last_handed_over, owner, run) AS run",
         "id + line_shift AS line_no",
