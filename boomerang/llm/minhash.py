@@ -70,7 +70,7 @@ class MinHashScheme:
 
     def estimate(self, signature: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The similarity of one text to others: the share of equal low bits, corrected for chance collisions."""
-        differing = np.bitwise_count(np.bitwise_or.reduce(others ^ signature, axis=1)).sum(axis=1)
+        differing = np.bitwise_count(np.bitwise_or.reduce(others ^ signature, axis=-2)).sum(axis=-1)
         return 1 - differing / self.n_hashes / (1 - 0.5**self.bits)
 
     @property

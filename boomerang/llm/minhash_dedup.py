@@ -4,9 +4,10 @@ Texts with equal sets are collapsed into one node. Nodes that share a band are t
 of bounded size. Within a block, signatures rule pairs out and the full sets confirm the others. A large group
 fills many blocks, each of which also gets the group's most central node, so its cost grows with its size only.
 
-That settles every band whose nodes lie in one block or have become one component. The others are crowded with
-texts that are alike but not linked, such as short ones around a common passage. Their nodes go through an exact
-prefix filter (Xiao et al., 2008): they meet only the blocks with which they share one of their rarest shingles.
+That settles every band whose nodes lie in one block or have become one component, and signatures alone settle
+most of the rest. What remains is crowded with texts that are alike but not linked, such as short ones around a
+common passage. Those go through an exact prefix filter (Xiao et al., 2008): they meet only the blocks with which
+they share one of their rarest shingles.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boomerang.llm import arrays
@@ -55,7 +56,7 @@ def minhash_groups(docs: DataFrame, scheme: MinHashScheme = MinHashScheme(), blo
     texts = stage(with_keys(corpus.documents, blocks).select("node", "signature", "text"))
 
     roots = connected_components(_confirmed_links(_seats_in_blocks(blocks), texts, scheme))
-    crowded = _unsettled(blocks.join(roots, "node", "left"), members)
+    crowded = _unsettled(blocks.join(roots, "node", "left"), members, scheme, block_bytes // NODE_BYTES)
     if not crowded.isEmpty():
         prefixes = _prefixes(_laid_out(crowded, ["root", "size", "node"], block_bytes), texts, scheme)
         roots = connected_components(_confirmed_links(_seats_by_prefixes(prefixes), texts, scheme).union(roots))
@@ -97,12 +98,30 @@ def _seats_in_blocks(blocks: DataFrame) -> DataFrame:
     return seated.selectExpr("node", "node AS component", "block", "block AS other")
 
 
-def _unsettled(nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """The nodes of the buckets that span several blocks and several components."""
-    nodes = stage(nodes.selectExpr("node", "weight", "size", "home", "block", "root", "nvl(root, node) AS component"))
+def _unsettled(nodes: DataFrame, members: DataFrame, scheme: MinHashScheme, block_nodes: int) -> DataFrame:
+    """The nodes that may still have a link to a bucket mate in another block and another component.
+
+    A bucket that would fit into a block is screened by its signatures. Of a larger one, all nodes remain.
+    """
+    nodes = stage(nodes.withColumn("component", F.coalesce("root", "node")))
+    seated = members.join(nodes, "node")
     is_open = F.expr("min(block) != max(block) AND min(component) != max(component) AS is_open")
-    buckets = stage(members.join(nodes, "node").groupBy("bucket").agg(is_open).where("is_open"))
-    return stage(nodes.join(lookup(members, buckets, "bucket", "left_semi"), "node", "left_semi").drop("block"))
+    seated = lookup(seated, stage(seated.groupBy("bucket").agg(is_open).where("is_open")), "bucket", "inner", members)
+    mates = stage(seated.selectExpr("bucket", "count", "struct(node, component, block, signature) AS mate"))
+    few = mates.where(F.col("count") <= block_nodes).repartition(task_count(nodes.sparkSession), "bucket")
+    listed = few.groupBy("bucket").agg(F.collect_list("mate").alias("mates"))
+    likely = map_batches(listed, partial(_screen_buckets, scheme=scheme), "node long")
+    remaining = likely.union(mates.where(F.col("count") > block_nodes).select("mate.node")).distinct()
+    return stage(nodes.join(remaining, "node").select("node", "weight", "size", "home", "root", "component"))
+
+
+def _screen_buckets(batches: Iterator[pa.RecordBatch], scheme: MinHashScheme) -> Iterator[pa.RecordBatch]:
+    for mates in (mates for batch in batches for mates in batch["mates"]):
+        nodes, *groups, packed = mates.values.flatten()
+        signatures, (components, blocks) = scheme.unpack(packed), map(arrays.class_numbers, groups)
+        is_new = (components[:, None] != components) & (blocks[:, None] != blocks)
+        is_likely = scheme.estimate(signatures[:, None], signatures) >= scheme.least_estimate
+        yield pa.record_batch({"node": nodes.filter((is_new & is_likely).any(axis=1))})
 
 
 def _prefixes(nodes: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
@@ -152,17 +171,24 @@ def _cut_prefixes(batches: Iterator[pa.RecordBatch], scheme: MinHashScheme) -> I
 
 def _seats_by_prefixes(prefixes: DataFrame) -> DataFrame:
     """Seat each node with every `other` block in which it could have a link to another component."""
-    ranges = [F.min("size"), F.max("reach"), F.min("component"), F.max("component")]
     names = ["block", "smallest", "farthest", "lowest", "highest"]
-    cells = stage(prefixes.groupBy("shingle", "block").agg(*ranges).toDF("shingle", *names))
+
+    def extremes(*columns: str) -> list[Column]:
+        return [pick(column).alias(name) for pick, column, name in zip([F.min, F.max] * 2, columns, names[1:])]
 
     def can_link(smallest: str, farthest: str, lowest: str, highest: str) -> str:
         sizes_fit = f"{smallest} <= other.farthest AND other.smallest <= {farthest}"
         return f"{sizes_fit} AND least({lowest}, other.lowest) < greatest({highest}, other.highest)"
 
-    # The smaller node of a link reaches its own size. Few do so through a common passage, so the join stays small.
-    hosts = stage(cells.where("smallest <= farthest").select("shingle", F.struct(*names).alias("other")))
-    pairs = lookup(cells, hosts, "shingle", "inner").where(can_link(*names[1:]))
+    cells = stage(prefixes.groupBy("shingle", "block").agg(*extremes("size", "reach", "component", "component")))
+    # The smaller node of a link reaches its own size. Few do so through a common passage, so only those host. The
+    # blocks of one large component are asked as one party, so they are never paired with each other.
+    party = F.expr("concat_ws('/', shingle, if(lowest = highest, string(lowest), block))")
+    hosts = cells.where("smallest <= farthest").withColumn("party", party)
+    parties = hosts.groupBy("shingle", "party").agg(F.struct(*extremes(*names[1:])).alias("other"))
+    asked = stage(lookup(cells, parties, "shingle", "inner").where(can_link(*names[1:])).drop("other"))
+    pairs = lookup(asked, hosts.select("party", F.struct(*names).alias("other")), "party").where(can_link(*names[1:]))
+
     both_ways = F.array(F.struct("block", "other"), F.struct("other.block", F.struct(*names).alias("other")))
     visits = prefixes.join(pairs.select("shingle", F.inline(both_ways)).distinct(), ["shingle", "block"])
     viable = visits.where(can_link("size", "reach", "component", "component"))
