@@ -38,6 +38,13 @@ BOOSTED_ABLATIONS = {
     "no_product_channel": ("family", "warranty_months", "sales_channel", "payment_mode", "shield_member"),
 }
 
+# The pairs of text features whose combinations each interaction experiment adds as categories of their own.
+INTERACTIONS = {
+    "family_by_payment": (("family", "payment_mode"),),
+    "channel_by_membership": (("sales_channel", "shield_member"),),
+    "city_by_family_and_payment": (("city", "family"), ("city", "payment_mode")),
+}
+
 PRIOR_RETURN_CAPS = (4, 3, 2)
 
 BOOSTED_BACKTEST_PERIODS = (*Period(BACKTEST_PERIOD.start, VALIDATION_PERIOD.start).months(), VALIDATION_PERIOD)
@@ -192,15 +199,39 @@ def boosted_backtest(
 
 def logistic_ablation(rows: DataFrame, ablations: Mapping[str, Sequence[str]] = LOGISTIC_ABLATIONS) -> DataFrame:
     """Validation quality of the logistic model without each feature group, against the full model."""
-    recipes = {name: Recipe(kept, FIT_PERIOD.end) for name, kept in _remaining_features(ablations).items()}
-    fitted = fit_logistic_models(rows, recipes.values())
+    return _against_full(_validation_scores(rows, _remaining_features(ablations)), ["feature_count"])
+
+
+def logistic_interactions(
+    rows: DataFrame, interactions: Mapping[str, Sequence[tuple[str, str]]] = INTERACTIONS
+) -> DataFrame:
+    """Validation quality of the production model with each set of crossed categories, against the model as it is.
+
+    Crossing multiplies the `weight_count`, so this shows what the trees' freedom would buy the logistic model.
+    """
+    crossed = {"_by_".join(pair): F.to_json(F.array(*pair)) for pairs in interactions.values() for pair in pairs}
+    variants = {
+        name: (*PRODUCTION_FEATURES, *map("_by_".join, pairs)) for name, pairs in {FULL: (), **interactions}.items()
+    }
+    return _against_full(_validation_scores(rows.withColumns(crossed), variants), ["weight_count"])
+
+
+def _validation_scores(rows: DataFrame, variants: Mapping[str, tuple[str, ...]]) -> DataFrame:
+    """The validation rows once per `experiment`, scored by a logistic model of its features."""
+    recipes = [Recipe(features, FIT_PERIOD.end) for features in variants.values()]
+    fitted = fit_logistic_models(rows, recipes)
+    models = [require_model(fitted, recipe) for recipe in recipes]
     experiments = (
-        {"experiment": name, "feature_count": len(recipe.features), "model_no": number}
-        for number, (name, recipe) in enumerate(recipes.items())
+        {
+            "experiment": name,
+            "feature_count": len(variants[name]),
+            "weight_count": len(model.numeric_weights) + sum(map(len, model.category_weights.values())),
+            "model_no": number,
+        }
+        for number, (name, model) in enumerate(zip(variants, models))
     )
     validation = unfold(rows.where(VALIDATION_PERIOD.contains()), experiments, keep=["*"])
-    models = [require_model(fitted, recipe) for recipe in recipes.values()]
-    return _against_full(score_by_model(validation, models, F.col("model_no")), ["feature_count"])
+    return score_by_model(validation, models, F.col("model_no"))
 
 
 def boosted_ablation(

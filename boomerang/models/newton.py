@@ -27,8 +27,9 @@ LAST_STEP = 1e-5
 # A loss may rise by this share through rounding alone.
 LOSS_NOISE = 1e-11
 
-# Conjugate gradients stop once the residual has shrunk to this share.
-STEP_RESIDUAL = 1e-6
+# Conjugate gradients stop once the residual has shrunk to a share within these bounds, or moves no weight this far.
+STEP_RESIDUALS = (1e-6, 1e-2)
+NEGLIGIBLE_STEP = 1e-12
 MAX_STEP_ITERATIONS = 1000
 
 # Takes and returns one vector per model, as the columns of a matrix.
@@ -43,7 +44,7 @@ class Fit:
     columns: np.ndarray
     penalties: np.ndarray
     weights: np.ndarray
-    is_done: bool = False
+    last_step: float = np.inf
     _best_loss: float = np.inf
     _best_weights: np.ndarray | None = field(default=None, repr=False)
 
@@ -61,14 +62,14 @@ class Fit:
     def advance(self, step: np.ndarray) -> None:
         """Take a Newton step, given for all design columns."""
         self.weights = self.weights - step[self.columns]
-        self.is_done = bool(np.abs(step).max() < LAST_STEP)
+        self.last_step = np.abs(step).max()
 
 
 def converge(design: DataFrame, width: int, fits: Sequence[Fit]) -> None:
     """Advance all `fits` to their optimum, on a `design` of `width` columns as `sum_derivatives` takes it."""
     head = np.arange(width)[:HEAD_COLUMNS]
     for _ in range(MAX_PASSES):
-        unfinished = [fit for fit in fits if not fit.is_done]
+        unfinished = [fit for fit in fits if not fit.last_step < LAST_STEP]
         if not unfinished:
             return
         weights, penalties, is_free = np.zeros((3, width, len(unfinished)))
@@ -78,19 +79,24 @@ def converge(design: DataFrame, width: int, fits: Sequence[Fit]) -> None:
         sums = sum_derivatives(design, weights, np.array([fit.window for fit in unfinished]), head)
         for number, fit in enumerate(unfinished):
             is_free[fit.columns, number] = fit.accepts(sums.losses[number])
-        steps = _newton_steps(sums, weights, penalties, is_free)
+        # Far from the optimum a rough step does as well as an exact one, and takes fewer products.
+        shares = np.clip([fit.last_step**2 / 100 for fit in unfinished], *STEP_RESIDUALS)
+        steps = _newton_steps(sums, weights, penalties, is_free, shares)
         for number in np.flatnonzero(is_free.any(axis=0)):
             unfinished[number].advance(steps[:, number])
         head = np.sort(np.argsort(-sums.diagonals.sum(axis=1), kind="stable")[:HEAD_COLUMNS])
     raise ModelError(f"The logistic fit did not converge in {MAX_PASSES} passes.")
 
 
-def conjugate_gradients(multiply: LinearMap, precondition: LinearMap, targets: np.ndarray) -> np.ndarray:
-    """Solve one positive definite system per column of `targets`. All systems share each product."""
-    solutions, residuals, directions = np.zeros_like(targets), targets.copy(), precondition(targets)
+def conjugate_gradients(
+    multiply: LinearMap, precondition: LinearMap, targets: np.ndarray, shares: np.ndarray | float = STEP_RESIDUALS[0]
+) -> np.ndarray:
+    """Solve a positive definite system per column of `targets`, up to `shares` of it. All share each product."""
+    solutions, residuals = np.zeros_like(targets), targets.copy()
+    directions = guesses = precondition(targets)
     norms = first_norms = (residuals * directions).sum(axis=0)
     for _ in range(MAX_STEP_ITERATIONS):
-        is_open = norms > STEP_RESIDUAL**2 * first_norms
+        is_open = (norms > shares**2 * first_norms) & (np.abs(guesses).max(axis=0) > NEGLIGIBLE_STEP)
         if not is_open.any():
             break
         products = multiply(directions)
@@ -103,7 +109,9 @@ def conjugate_gradients(multiply: LinearMap, precondition: LinearMap, targets: n
     return solutions
 
 
-def _newton_steps(sums: Derivatives, weights: np.ndarray, penalties: np.ndarray, is_free: np.ndarray) -> np.ndarray:
+def _newton_steps(
+    sums: Derivatives, weights: np.ndarray, penalties: np.ndarray, is_free: np.ndarray, shares: np.ndarray
+) -> np.ndarray:
     """Each model's step within its free columns. The others get a ridge of 1 and nothing else, so they stay."""
     ridges, head = np.where(is_free, penalties, 1), sums.head
     blocks = sums.head_blocks * is_free[head].T[:, :, None] * is_free[head].T[:, None, :]
@@ -117,7 +125,7 @@ def _newton_steps(sums: Derivatives, weights: np.ndarray, penalties: np.ndarray,
         guesses[head] = np.einsum("mij,jm->im", inverses, vectors[head])
         return guesses
 
-    return conjugate_gradients(multiply, precondition, is_free * (sums.gradients + penalties * weights))
+    return conjugate_gradients(multiply, precondition, is_free * (sums.gradients + penalties * weights), shares)
 
 
 def _inverted(matrices: np.ndarray) -> np.ndarray:

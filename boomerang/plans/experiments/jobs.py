@@ -179,6 +179,11 @@ def ablate_logistic(spark: SparkSession, data_dir: str, features_dir: str | None
     return experiments.logistic_ablation(_features(spark, data_dir, features_dir))
 
 
+def compare_interactions(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
+    """Whether the production model would gain from crossed categories, such as a weight per city and product family."""
+    return experiments.logistic_interactions(_features(spark, data_dir, features_dir))
+
+
 def ablate_boosted(
     spark: SparkSession,
     data_dir: str,

@@ -143,7 +143,7 @@ def test_products_in_spark_give_the_same_models_while_only_vectors_are_fetched(s
 
 def test_conjugate_gradients_solve_several_systems_together():
     factors = np.random.default_rng(0).normal(size=(3, 40, 12))
-    matrices, targets = factors.transpose(0, 2, 1) @ factors, np.outer(np.arange(12), [1.0, 0.0, 1e-9])
+    matrices, targets = factors.transpose(0, 2, 1) @ factors, np.outer(np.arange(12), [1.0, 0.0, 1e-5])
     found = newton.conjugate_gradients(lambda vectors: np.einsum("mij,jm->im", matrices, vectors), np.copy, targets)
     assert found.T == pytest.approx(np.linalg.solve(matrices, targets.T[..., None])[..., 0], rel=1e-4, abs=0)
 
@@ -257,6 +257,18 @@ def test_ablations_equal_separate_fits(spark, sample_dir):
             assert row[f"delta_{metric}"] == row[metric] - results["full"][metric]
 
 
+def test_a_model_with_crossed_categories_equals_a_dense_fit(spark, sample_dir):
+    results = {row["experiment"]: row for row in records(jobs.compare_interactions(spark, sample_dir))}
+    rows = feature_frame(sample_dir)
+    rows = rows.assign(first=rows["city"] + "/" + rows["family"], second=rows["city"] + "/" + rows["payment_mode"])
+    fit_rows, validation = (rows.query(f"order_placed_at {side} '2026-04-01'") for side in ("<", ">="))
+    scores = DenseLogistic(fit_rows, [*PRODUCTION_FEATURES, "first", "second"]).score(validation)
+    widest = results["city_by_family_and_payment"]
+    assert widest["weight_count"] > newton.HEAD_COLUMNS > results["full"]["weight_count"]
+    assert widest["roc_auc"] == pytest.approx(brute_force.roc_auc(validation["returned"], scores))
+    assert widest["delta_roc_auc"] == widest["roc_auc"] - results["full"]["roc_auc"]
+
+
 def test_importance_agrees_with_shuffling_whole_columns(spark):
     data_dir = data_folder("sf0.01")
     rows = feature_frame(data_dir).query("order_placed_at >= '2026-04-01'")
