@@ -1,6 +1,6 @@
-"""DuckDB SQL that states what the exact dedup jobs return, written without regard to scale, as an independent check.
+"""DuckDB SQL that states what the dedup jobs return, written without regard to scale, as an independent check.
 
-Both statements compare every window with every other by its content, and expect each `doc_id` once.
+The statements compare every window with every other by its content, and expect each `doc_id` once.
 """
 
 WORDS_LEFT_AFTER_EARLIER_PASSAGES = r"""
@@ -57,3 +57,33 @@ SELECT
 FROM documents LEFT JOIN runs USING (doc_id)
 GROUP BY doc_id
 """
+
+GROUPS_OF_NEAR_COPIES = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT
+        doc_id,
+        unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+    FROM split WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), shared AS (
+    SELECT own.doc_id, other.doc_id AS partner, count(*) AS n_shared
+    FROM shingles AS own JOIN shingles AS other USING (shingle) GROUP BY ALL
+), links AS (
+    SELECT shared.doc_id, partner
+    FROM shared JOIN sizes AS own USING (doc_id) JOIN sizes AS other ON other.doc_id = partner
+    WHERE 100 * n_shared >= 80 * (own.n_shingles + other.n_shingles - n_shared)
+), reached AS (
+    SELECT doc_id, doc_id AS via FROM documents
+    UNION
+    SELECT reached.doc_id, partner FROM reached JOIN links ON links.doc_id = via
+)
+SELECT doc_id, n_shingles, min(via) AS component_id, doc_id = min(via) AS kept
+FROM sizes JOIN reached USING (doc_id)
+GROUP BY doc_id, n_shingles
+"""

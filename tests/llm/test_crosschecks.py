@@ -1,4 +1,4 @@
-"""The exact dedup jobs against their SQL, on the sample documents and some odd, made-up ones."""
+"""The dedup jobs against their SQL, on the sample documents and some odd, made-up ones."""
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, sample_rows
 STATEMENTS = {
     jobs.substring_dedup: crosscheck.WORDS_LEFT_AFTER_EARLIER_PASSAGES,
     jobs.suffix_array_dedup: crosscheck.BYTES_LEFT_AFTER_REPEATED_STRINGS,
+    jobs.minhash_dedup: crosscheck.GROUPS_OF_NEAR_COPIES,
 }
 ODD_TEXTS = [None, "", " \t\v\r", "la " * 200, "é" * 200, f"да{prose(1, 60, 'east')}", f"на{prose(1, 70, 'east')}"]
 
@@ -23,5 +24,5 @@ def test_job_matches_sql(spark, tmp_path, job):
     pq.write_table(documents, tmp_path / "documents.parquet")
     with duckdb.connect() as connection:
         wanted = pa.table(connection.register("documents", documents).sql(STATEMENTS[job]))
-    assert any(wanted["n_removed"].to_pylist())
+    assert any(row.get("n_removed") or row.get("kept") is False for row in wanted.to_pylist())
     assert_same_rows(job(spark, str(tmp_path)), wanted)
