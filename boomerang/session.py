@@ -26,6 +26,8 @@ SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A Python worker needs many times the size of its batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates plan-building time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
