@@ -12,6 +12,7 @@ The same sort runs over words, each as a four-byte hash, to report shared passag
 import hashlib
 from collections.abc import Iterator
 from functools import partial
+from math import gcd
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +29,9 @@ from boomerang.session import task_count
 # Shorter anchors also select common lines that are too short to count, and longer ones make more segments.
 ANCHOR_SHARE = 0.32
 LEADING_BYTES = 16
-# The quicksort compares this many bytes at a time.
-KEY_BYTES = 40
+# The quicksort compares this many bytes at a time, for as many keys as stay in the processor's cache.
+KEY_BYTES = 200
+KEYS_AT_ONCE = 512
 # A span that is known to repeat, or, with a digest, one that repeats if another bucket reports the same.
 FINDINGS = "id long, variant long, start long, end long, digest binary"
 
@@ -101,12 +103,11 @@ def multikey_quicksort(
 
     Returns the order, and for each place in it whether the suffix there ties with the one before.
 
-    Each part is split three ways around a pivot's key, and only the equal third moves on to the next key.
-    All unfinished parts take each step together.
+    The parts are first cut by their suffixes' first bytes. Then each is split three ways around a pivot's key,
+    and only the equal third moves on to the next key. All unfinished parts take each step together.
     """
-    order, ties = np.arange(len(suffixes)), np.zeros(len(suffixes), bool)
+    (order, sizes), ties = _by_first_bytes(data, suffixes, sizes, length), np.zeros(len(suffixes), bool)
     width = min(KEY_BYTES, length)
-    keys_at = np.ndarray(len(data) - width + 1, f"S{width}", data, strides=(1,))
     firsts, depths = arrays.offsets_of(sizes)[:-1], np.zeros(len(sizes), np.int64)
     random = np.random.default_rng(0)
     while True:
@@ -119,9 +120,9 @@ def multikey_quicksort(
         offsets = arrays.offsets_of(sizes)
         places, parts = arrays.ranges(firsts, sizes), arrays.row_numbers(offsets)
         members = order[places]
-        keys = keys_at[suffixes[members] + np.minimum(depths, length - width)[parts]]
-        pivots = np.repeat(keys[offsets[:-1] + random.integers(sizes)], sizes)
-        thirds = 3 * parts + (keys >= pivots) + (keys > pivots)
+        keys = suffixes[members] + np.minimum(depths, length - width)[parts]
+        pivots = keys[offsets[:-1] + random.integers(sizes)][parts]
+        thirds = 3 * parts + 1 + _compare(data, keys, pivots, width)
         order[places] = members[np.argsort(thirds, kind="stable")]
 
         split = np.bincount(thirds, minlength=3 * len(sizes)).reshape(-1, 3)
@@ -129,6 +130,29 @@ def multikey_quicksort(
         sizes, depths = split.ravel(), (depths[:, None] + [0, width, 0]).ravel()
 
 
+def _compare(data: np.ndarray, starts: np.ndarray, others: np.ndarray, width: int) -> np.ndarray:
+    """-1, 0 or 1 for how the `width` bytes at each start order against those at the other, eight at a time."""
+    keys_at, word = np.ndarray(len(data) - width + 1, f"V{width}", data, strides=(1,)), gcd(width, 8)
+    equal_words = np.empty(len(starts), np.int64)
+    for at in range(0, len(starts), KEYS_AT_ONCE):
+        left, right = (keys_at[side[at : at + KEYS_AT_ONCE]].view(f"u{word}") for side in (starts, others))
+        equal_words[at : at + KEYS_AT_ONCE] = (left != right).reshape(-1, width // word).argmax(axis=1)
+    words_at = np.ndarray(len(data) - word + 1, f">u{word}", data, strides=(1,))
+    left, right = (words_at[side + word * equal_words] for side in (starts, others))
+    return (left > right).astype(np.int8) - (left < right)
+
+
+def _by_first_bytes(
+    data: np.ndarray, suffixes: np.ndarray, sizes: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The order of each part's suffixes by up to four bytes, and the sizes of the runs that agree in those."""
+    keys = arrays.row_numbers(arrays.offsets_of(sizes))
+    for depth in range(min(4, length)):
+        keys = keys << 8 | data[depth:][suffixes]
+    order = np.argsort(keys)
+    return order, np.diff(np.flatnonzero(arrays.run_starts(keys[order])), append=len(order))
+
+
 def _segments(documents: DataFrame, match: _Match) -> DataFrame:
     """The segments that can hold a repeat: document key, `start`, `anchor`, its `leading` bytes, and all `bytes`."""
     anchor_tokens = max(round(ANCHOR_SHARE * match.length), 1)
