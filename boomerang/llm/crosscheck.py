@@ -28,8 +28,18 @@ FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
 
-BYTES_LEFT_AFTER_REPEATED_STRINGS = """
-WITH places AS (
+BYTES_LEFT_AFTER_REPEATED_STRINGS = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents
+), repeated_passages AS (
+    SELECT doc_id, place
+    FROM (SELECT *, unnest(range(1, len(words) - 49)) AS place FROM split)
+    QUALIFY count(*) OVER (PARTITION BY array_to_string(words[place:place + 50], ' ')) > 1
+), repeated_words AS (
+    SELECT doc_id, count(DISTINCT word_place) AS n_words
+    FROM (SELECT doc_id, unnest(range(place, place + 51)) AS word_place FROM repeated_passages)
+    GROUP BY doc_id
+), places AS (
     SELECT doc_id, encode(text) AS bytes, unnest(range(1, strlen(text) + 1)) AS place FROM documents
 ), strings AS (
     SELECT
@@ -53,8 +63,10 @@ SELECT
     count(byte) AS n_bytes,
     count(*) FILTER (removed) AS n_removed,
     count(*) FILTER (opens_run) AS n_spans,
-    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT removed), ''))) AS kept_sha256
-FROM documents LEFT JOIN runs USING (doc_id)
+    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT removed), ''))) AS kept_sha256,
+    coalesce(max(n_words), 0) AS n_repeated_words,
+    n_removed > 0 OR n_repeated_words > 0 AS has_repeat
+FROM documents LEFT JOIN runs USING (doc_id) LEFT JOIN repeated_words USING (doc_id)
 GROUP BY doc_id
 """
 
