@@ -23,9 +23,14 @@ FREE_TEXT_COLUMNS = {"delivery_note", "body", "line_text"}
 STRICT_CSV = {"mode": "FAILFAST", "columnPruning": "false", "enforceSchema": "false"}
 
 
+def may_span_lines(name: str) -> bool:
+    """Whether a CSV record of this input table can hold line breaks."""
+    return not FREE_TEXT_COLUMNS.isdisjoint(TABLES[name])
+
+
 def csv_options(name: str) -> dict[str, str]:
     """How the CSV files of an input table are read."""
-    return CSV_OPTIONS | STRICT_CSV | {"multiLine": str(not FREE_TEXT_COLUMNS.isdisjoint(TABLES[name]))}
+    return CSV_OPTIONS | STRICT_CSV | {"multiLine": str(may_span_lines(name))}
 
 
 def as_declared(stored: DataFrame, name: str, origin: str = "_metadata.file_path") -> DataFrame:
@@ -96,7 +101,7 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         """The table under its declared schema."""
         path, stored = self.path(name), self.as_stored(name)
-        if path.endswith(".csv") and not FREE_TEXT_COLUMNS.isdisjoint(TABLES[name]):
+        if path.endswith(".csv") and may_span_lines(name):
             return materialize(as_declared(_split_among_tasks(self.spark, path, stored.columns), name, "_origin"))
         return as_declared(stored, name)
 

@@ -5,10 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from boomerang.session import SMALLEST_TASK_BYTES, estimated_bytes
+from boomerang.session import SMALLEST_TASK_BYTES, estimated_bytes, task_count
 from boomerang.sources.files import Files
 from boomerang.sources.schemas import TABLES, ddl
-from boomerang.sources.tables import Tables, as_declared, csv_options
+from boomerang.sources.tables import Tables, as_declared, csv_options, may_span_lines
 from boomerang.sources.workspace import Workspace
 
 MAX_BATCH_BYTES = 256 << 30
@@ -23,6 +23,8 @@ def read_stream(tables: Tables, name: str, workspace: Workspace, batches: int =
     A folder of Parquet or CSV files is followed where it lies, so files added later arrive as new batches.
     A single file is replayed from a copy in the workspace, and refused once it has changed. To catch up in
     smaller, separately committed steps, `batches` limits each batch to that fraction of the table's present size.
+
+    One task cuts a followed CSV file with line breaks into records, which are then dealt out for all further work.
     """
     spark, path, schema = tables.spark, tables.path(name), ddl(TABLES[name])
     if not Files(spark, path).is_folder(path):
@@ -33,7 +35,8 @@ def read_stream(tables: Tables, name: str, workspace: Workspace, batches: int =
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     if path.endswith(".parquet"):
         return reader.schema(schema).parquet(path)
-    return as_declared(reader.schema(tables.as_stored(name).schema).options(**csv_options(name)).csv(path), name)
+    rows = as_declared(reader.schema(tables.as_stored(name).schema).options(**csv_options(name)).csv(path), name)
+    return rows.repartition(task_count(spark)) if may_span_lines(name) else rows
 
 
 def arrived_so_far(tables: Tables, name: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from boomerang.sources.schemas import ddl
 from boomerang.sources.workspace import Workspace
 from boomerang.streaming.runner import checkpointed
 
+# The parts of an upsert table lie in nested folders that span this many batches each.
+FOLDER_SPANS = (1_000_000, 10_000, 100)
+
 
 class AppendTable:
     """All rows of a stream, in Spark's own file sink.
@@ -46,7 +49,8 @@ class UpsertTable:
     the next one stores a new snapshot, which bounds the number of parts that a reader has to merge.
 
     Each part is a workspace table named after its batch. A batch that is run again after a failure becomes a newer
-    version of that table, so readers never see it twice or half written.
+    version of that table, so readers never see it twice or half written. The parts are filed in nested folders
+    and sought from the newest back, so a few short listings find them however long the stream has run.
     """
 
     def __init__(
@@ -74,12 +78,13 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge the rows of one batch."""
-        batch = f"{self._name}/batch-{batch_id:010d}"
+        batch = f"batch-{batch_id:010d}"
+        part = "/".join([self._name, *(f"from-{batch_id // span * span:010d}" for span in FOLDER_SPANS), batch])
         earlier = self._current_paths(before=batch)
         if 0 < len(earlier) <= self._max_pending:
-            self._workspace.write(f"{batch}-changes", self._merge(rows))
+            self._workspace.write(f"{part}-changes", self._merge(rows))
         else:
-            self._workspace.write(f"{batch}-snapshot", self._merge(rows.unionByName(self._load(earlier))))
+            self._workspace.write(f"{part}-snapshot", self._merge(rows.unionByName(self._load(earlier))))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -89,13 +94,19 @@ class UpsertTable:
     def _current_paths(self, before: str | None = None) -> list[str]:
         """The newest finished snapshot and the changes that follow it."""
         paths = []
-        for child in reversed(self._workspace.children(self._name)):
-            part = f"{self._name}/{child}"
-            if (before is None or part < before) and self._workspace.has(part):
-                paths.append(self._workspace.path(part))
-                if part.endswith("-snapshot"):
-                    break
+        for part in filter(self._workspace.has, self._newest_first(self._name, before)):
+            paths.append(self._workspace.path(part))
+            if part.endswith("-snapshot"):
+                break
         return paths
 
+    def _newest_first(self, folder: str, before: str | None) -> Iterator[str]:
+        """The parts at any depth under a folder. A subfolder is listed only once the search gets to it."""
+        for child in reversed(self._workspace.children(folder)):
+            if child.startswith("from-"):
+                yield from self._newest_first(f"{folder}/{child}", before)
+            elif before is None or child < before:
+                yield f"{folder}/{child}"
+
     def _load(self, paths: list[str]) -> DataFrame:
         return self._workspace.spark.read.schema(self._schema).parquet(*paths)

@@ -13,7 +13,9 @@ from boomerang.errors import ChangedInputError, MissingInputError
 from boomerang.operators import joins
 from boomerang.plans.decisions.jobs import decide_requests_from_history
 from boomerang.plans.streams import jobs
+from boomerang.sources.tables import Tables
 from boomerang.sources.workspace import Workspace
+from boomerang.streaming import runner
 from boomerang.streaming.requests import DecisionLog
 from boomerang.streaming.sinks import UpsertTable
 from tests.rough_data import rough_tables
@@ -111,6 +113,18 @@ def test_a_file_added_to_a_csv_folder_is_counted_once(spark, tmp_path, job, tabl
     assert_same_rows(result, batch_result(spark, job, write_tables(tmp_path / "whole", **{table: rows})))
 
 
+def test_the_rows_of_one_followed_csv_file_are_worked_on_by_many_tasks(spark, tmp_path):
+    (tmp_path / "labelled_orders.csv").mkdir()
+    rows = arrow_table("labelled_orders", [order(delivery_note="two\nlines")] * 80)
+    pyarrow.csv.write_csv(rows, tmp_path / "labelled_orders.csv" / "one.csv")
+    workspace, seen = Workspace(spark, tmp_path / "output"), []
+    stream = runner.read_stream(Tables(spark, tmp_path), "labelled_orders", workspace)
+    notes = stream.select("delivery_note", F.spark_partition_id().alias("task"))
+    runner.start(notes, lambda batch, _: seen.extend(batch.collect()), workspace, "notes").awaitTermination()
+    assert [row.delivery_note for row in seen] == ["two\nlines"] * 80
+    assert len({row.task for row in seen}) >= 8
+
+
 def test_a_single_file_that_has_changed_is_refused(spark, tmp_path):
     path = tmp_path / "labelled_orders.parquet"
     pq.write_table(arrow_table("labelled_orders", [order()]), path)
@@ -149,3 +163,32 @@ def test_upserts_take_a_repeated_batch_once_and_snapshots_bound_the_reading(spar
     assert dict(totals.read().collect()) == {0: 10101, 1: 1010}
     read_from = {Path(path).parts[-3] for path in totals.read().inputFiles()}
     assert read_from == {"batch-0000000003-snapshot", "batch-0000000004-changes"}
+
+
+def running_total(workspace: Workspace, max_pending: int = 0) -> UpsertTable:
+    total = F.sum("total").alias("total")
+    return UpsertTable(workspace, "total", "total bigint", lambda rows: rows.agg(total), max_pending)
+
+
+def test_a_long_stream_lists_only_its_newest_batches(spark, tmp_path, monkeypatch):
+    total, one = running_total(Workspace(spark, tmp_path)), spark.range(1, 2).toDF("total")
+    for batch_id in (0, 100, 10_000, 10_100):
+        total.upsert(one, batch_id)
+
+    listed, children = [], Workspace.children
+    monkeypatch.setattr(Workspace, "children", lambda *args: listed.append(children(*args)) or listed[-1])
+    total.upsert(one, 10_101)
+    assert total.read().first().total == 5
+    batches = {name for names in listed for name in names if name.startswith("batch-")}
+    assert batches == {"batch-0000010100-snapshot", "batch-0000010101-snapshot"}
+
+
+def test_parts_are_found_across_folders_and_outside_any(spark, tmp_path):
+    workspace = Workspace(spark, tmp_path)
+    total, one = running_total(workspace, max_pending=3), spark.range(1, 2).toDF("total")
+    workspace.write("total/batch-0000000098-snapshot", one)
+    so_far = []
+    for batch_id in (99, 100, 100, 10_000, 1_000_000, 1_000_000, 1_000_001):
+        total.upsert(one, batch_id)
+        so_far.append(total.read().first().total)
+    assert so_far == [2, 3, 3, 4, 5, 5, 6]
