@@ -31,10 +31,13 @@ VALUES_PER_BLOCK = 512
 ORIGINAL = 0
 
 
-def metric_intervals(scored: DataFrame, resamples: int = RESAMPLES, seed: int = SEED) -> DataFrame:
+def metric_intervals(
+    scored: DataFrame, resamples: int = RESAMPLES, seed: int = SEED, weight: str | None = None
+) -> DataFrame:
     """95% intervals of ROC-AUC, average precision, Brier score and log loss for each `model`.
 
-    Resamples that lack one of the outcomes are skipped.
+    Resamples that lack one of the outcomes are skipped. A `weight` counts as that many observed orders, so larger
+    weights give narrower intervals.
     """
     margin = LOG_LOSS_MARGIN
 
@@ -68,13 +71,13 @@ def metric_intervals(scored: DataFrame, resamples: int = RESAMPLES, seed: int =
             returned=returned.sum(axis=0),
             kept=kept.sum(axis=0),
             pairs_won=np.einsum("sr,sr->r", kept, returned_so_far - returned / 2),
-            precision=np.einsum("sr,sr->r", returned, returned_so_far / np.maximum(orders_so_far, 1)),
+            precision=np.einsum("sr,sr->r", returned, returned_so_far / np.where(orders_so_far > 0, orders_so_far, 1)),
             squared_error=(1 - score) ** 2 @ returned + score**2 @ kept,
             log_likelihood=np.log(score.clip(margin, 1 - margin)) @ returned
             + np.log((1 - score).clip(margin, 1 - margin)) @ kept,
         )
 
-    blocks = _blocks(score_counts(scored, ["model"]), ["model"], "score")
+    blocks = _blocks(score_counts(scored, ["model"], weight), ["model"], "score")
     size_schema = "model string, block long, resample long, returned double, kept double"
     higher_blocks = Window.partitionBy("model", "resample").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     above = _per_block(blocks, ["model"]).applyInArrow(block_sizes, size_schema)

@@ -1,4 +1,8 @@
-"""Whether scores can be read as probabilities: predicted against observed return rates."""
+"""Whether scores can be read as probabilities: predicted against observed return rates.
+
+With a `weight`, rows fill whole places, one per order, from the lowest score up. A place has the score of the row
+that begins it, and quantiles are those of the places. So whole weights give what repeated rows would.
+"""
 
 from collections.abc import Sequence
 from fractions import Fraction
@@ -11,18 +15,22 @@ from boomerang.operators.ordered import running_totals
 from boomerang.operators.quantiles import quantile
 
 
-def calibration_bins(scored: DataFrame, by: Sequence[str] = ("model",), bins: int = 10) -> DataFrame:
+def calibration_bins(
+    scored: DataFrame, by: Sequence[str] = ("model",), bins: int = 10, weight: str | None = None
+) -> DataFrame:
     """Mean score and return rate in each quantile bin of the scores.
 
     Bins are right-closed, equal edges are merged, and equal scores always share a bin.
     """
-    curve = _rising_curve(scored, by).withColumn("_group", F.struct(*by))
-    edges = F.array(*(quantile(Fraction(100 * step, bins), "score", "order_count") for step in range(bins + 1)))
+    curve = _rising_curve(scored, by, weight).withColumn("_group", F.struct(*by))
+    edges = F.array(*(quantile(Fraction(100 * step, bins), "score", "places") for step in range(bins)), F.max("score"))
     edges_per_group = curve.groupBy("_group").agg(F.array_distinct(edges).alias("edges"))
 
     # A score's rank already tells how many edges lie below it, so scores are summed before they meet the edges.
-    edges_below = f"({bins} * (running_order_count - order_count) - 1) div greatest(total_order_count - 1, 1)"
-    stretches = curve.groupBy(*by, "_group", F.expr(f"{edges_below} AS stretch")).agg(
+    # Only a score that begins no place has no rank, and meets them alone.
+    edges_below = f"({bins} * (running_places - places) - 1) div greatest(total_places - 1, 1)"
+    unranked = F.expr("if(places = 0, score, NULL) AS unranked")
+    stretches = curve.groupBy(*by, "_group", F.expr(f"{edges_below} AS stretch"), unranked).agg(
         F.max("score").alias("highest"), *metric_columns(["order_count", "return_count", "mean_score"])
     )
     binned = stretches.join(edges_per_group, "_group").selectExpr(
@@ -40,14 +48,19 @@ def calibration_bins(scored: DataFrame, by: Sequence[str] = ("model",), bins: in
     )
 
 
-def top_calibration(scored: DataFrame, by: Sequence[str] = (), percentile: int = 90) -> DataFrame:
-    """Mean score and return rate of the orders at or above a percentile of their group's scores."""
-    in_top = f"FILTER (WHERE 100 * (running_order_count - 1) >= {percentile} * (total_order_count - 1))"
+def top_calibration(
+    scored: DataFrame, by: Sequence[str] = (), percentile: int = 90, weight: str | None = None
+) -> DataFrame:
+    """Mean score and return rate of the orders at or above a percentile of their group's scores.
+
+    With a `weight`, a score is among them if it reaches into a place at or above that percentile.
+    """
+    in_top = f"FILTER (WHERE 100 * (running_places - 1) >= {percentile} * (total_places - 1))"
     top = (
-        _rising_curve(scored, by)
+        _rising_curve(scored, by, weight)
         .groupBy(*by)
         .agg(
-            quantile(percentile, "score", "order_count").alias("cutoff"),
+            quantile(percentile, "score", "places").alias("cutoff"),
             F.expr(f"sum(order_count) {in_top} AS top_count"),
             F.expr(f"sum(order_count * score) {in_top} / sum(order_count) {in_top} AS mean_score"),
             F.expr(f"sum(return_count) {in_top} / sum(order_count) {in_top} AS return_rate"),
@@ -56,8 +69,18 @@ def top_calibration(scored: DataFrame, by: Sequence[str] = (), percentile: int =
     return top.withColumn("gap", _gap())
 
 
-def _rising_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    return running_totals(score_counts(scored, by), by, ["score"], ["order_count"])
+def _rising_curve(scored: DataFrame, by: Sequence[str], weight: str | None) -> DataFrame:
+    """Each score that has any weight, with its orders, its returns, and the `places` that it begins."""
+    counts = score_counts(scored, by, weight, exact=True).where("order_count > 0")
+    number = "bigint" if weight is None else "double"
+    return running_totals(counts, by, ["score"], ["order_count"]).selectExpr(
+        *by,
+        "score",
+        *(f"{number}({name}) AS {name}" for name in ("order_count", "return_count")),
+        "bigint(ceil(running_order_count) - ceil(running_order_count - order_count)) AS places",
+        "bigint(ceil(running_order_count)) AS running_places",
+        "bigint(ceil(total_order_count)) AS total_places",
+    )
 
 
 def _gap() -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boomerang.economics.costs import Costs
+from boomerang.evaluation.lift import LIFT_PERCENTS, lift_at
 from boomerang.evaluation.metrics import RANKING_METRICS, SLICE_COLUMNS, by_model, metric_columns, score_curve
 from boomerang.operators.joins import lookup
 from boomerang.operators.reports import expand, stack, unfold, with_empty_groups
@@ -68,6 +69,19 @@ def forecast_quality(
     return expand(sizes, model=score_columns).join(priced, keys, "left")
 
 
+def forecast_lift(
+    past: DataFrame,
+    current: DataFrame,
+    score_columns: Mapping[str, str],
+    columns: Sequence[str] = SLICE_COLUMNS,
+    percents: Sequence[int] = LIFT_PERCENTS,
+) -> DataFrame:
+    """The returns that each model can be expected to catch in its top percents of the covered current orders."""
+    weighted = with_weights(past, materialize(cell_sizes(past, current, columns)), columns).where("weight > 0")
+    scored = materialize(weighted.select("order_id", "returned", "weight", *score_columns.values()))
+    return lift_at(by_model(scored, score_columns), percents, "weight")
+
+
 def _by_slice(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = {EVERYTHING: EVERYTHING, **{name: F.col(name).cast("string") for name in columns}}
     slices = ({"slice_column": name, "slice_value": value} for name, value in values.items())

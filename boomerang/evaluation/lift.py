@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boomerang.evaluation.metrics import score_curve
+from boomerang.evaluation.metrics import orders_per_row, score_curve
 from boomerang.functions.numbers import ratio
 from boomerang.operators.ordered import running_totals
 from boomerang.operators.reports import expand
@@ -20,7 +20,7 @@ def top_percent_cutoffs(curve: DataFrame, percents: Sequence[int]) -> DataFrame:
     """
     return (
         expand(curve, top_pct=percents)
-        .withColumn("quota", F.expr("(total_order_count * top_pct + 99) div 100"))
+        .withColumn("quota", F.expr("least(ceil(total_order_count * top_pct / 100), total_order_count)"))
         .where("running_order_count - order_count < quota AND quota <= running_order_count")
     )
 
@@ -40,13 +40,15 @@ def top_percent(scored: DataFrame, percent: int, with_ties: bool = False) -> Dat
     return ranked if with_ties else ranked.where(F.col("risk_rank") <= quota)
 
 
-def lift_at(scored: DataFrame, percents: Sequence[int] = LIFT_PERCENTS) -> DataFrame:
+def lift_at(scored: DataFrame, percents: Sequence[int] = LIFT_PERCENTS, weight: str | None = None) -> DataFrame:
     """Precision, recall and lift of exactly the top percents of each `model`.
 
     Where the cut falls among equal scores, the smaller order ids are taken. Only those tied orders
     are ever ranked one by one, and in slices, since a coarse model can tie most of the table.
+
+    With a `weight`, the percents are of the total weight, and the row on which a cut falls is taken in part.
     """
-    cutoffs = top_percent_cutoffs(score_curve(scored, ["model"]), percents).selectExpr(
+    cutoffs = top_percent_cutoffs(score_curve(scored, ["model"], weight, exact=True), percents).selectExpr(
         "model",
         "score",
         "top_pct",
@@ -56,16 +58,20 @@ def lift_at(scored: DataFrame, percents: Sequence[int] = LIFT_PERCENTS) -> DataF
         "total_order_count AS all_orders",
         "total_return_count AS all_returns",
     )
-    # There is one cutoff per model and percentage.
-    tied = scored.join(F.broadcast(cutoffs), ["model", "score"])
     tie_order = ["order_id", "returned"]
-    copies = tied.groupBy(*cutoffs.columns, *tie_order).agg(F.count("*").alias("copies"))
+    rows = scored.select("model", "score", *tie_order, orders_per_row(weight, exact=True).alias("copies"))
+    # There is one cutoff per model and percentage.
+    tied = rows.join(F.broadcast(cutoffs), ["model", "score"])
+    copies = tied.groupBy(*cutoffs.columns, *tie_order).agg(F.sum("copies").alias("copies"))
     taken = "least(copies, greatest(places_left - (running_copies - copies), 0))"
     caught = (
         running_totals(copies, ["model", "top_pct"], tie_order, ["copies"])
         .groupBy(*cutoffs.columns)
         .agg(F.expr(f"returns_above + sum(returned * {taken}) AS returns_caught"))
     )
+    if weight is not None:
+        totals = ("flagged_count", "returns_caught", "all_orders", "all_returns")
+        caught = caught.withColumns({name: F.col(name).cast("double") for name in totals})
     precision = ratio("returns_caught", "flagged_count")
     return caught.select(
         "model",

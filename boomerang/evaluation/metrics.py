@@ -17,6 +17,9 @@ SLICE_COLUMNS = ("payment_mode", "shield_member", "family", "sales_channel")
 # Probabilities are kept this far from 0 and 1 so that their logarithm is finite.
 LOG_LOSS_MARGIN = 2.0**-52
 
+# Reports that cut at a rank take weights to six places, whose sums are exact in any order.
+EXACT_WEIGHT = "decimal(18, 6)"
+
 _KEPT = "(order_count - return_count)"
 _PAIRS = "(double(sum(return_count)) * sum(order_count - return_count))"
 
@@ -54,20 +57,30 @@ def by_model(scored: DataFrame, score_columns: Mapping[str, str]) -> DataFrame:
     return unfold(scored, ({"model": model, "score": F.col(name)} for model, name in score_columns.items()), others)
 
 
-def score_counts(scored: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+def orders_per_row(weight: str | None, exact: bool = False) -> Column:
+    """How many orders a row stands for: one, or its checked weight as a double or, if `exact`, an `EXACT_WEIGHT`."""
+    if weight is None:
+        return F.lit(1)
+    given = F.coalesce(F.col(weight).cast("double"), F.lit(0.0))
+    complaint = F.raise_error(F.concat(F.lit("A weight must be finite and not negative, but one is "), given))
+    checked = F.when((given >= 0) & (given < float("inf")), given).otherwise(complaint)
+    return checked.cast(EXACT_WEIGHT) if exact else checked
+
+
+def score_counts(
+    scored: DataFrame, by: Sequence[str] = (), weight: str | None = None, exact: bool = False
+) -> DataFrame:
     """Orders and returns per group and distinct score. Six-place scores give at most a million rows a group."""
     orders, returns = F.count("*"), F.sum("returned")
     if weight is not None:
-        given = F.coalesce(F.col(weight).cast("double"), F.lit(0.0))
-        complaint = F.raise_error(F.concat(F.lit("A weight must be finite and not negative, but one is "), given))
-        checked = F.when((given >= 0) & (given < float("inf")), given).otherwise(complaint)
-        orders, returns = F.sum(checked), F.sum(checked * F.col("returned"))
+        each = orders_per_row(weight, exact)
+        orders, returns = F.sum(each), F.sum(each * F.col("returned"))
     return scored.groupBy(*by, "score").agg(orders.alias("order_count"), returns.alias("return_count"))
 
 
-def score_curve(scored: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+def score_curve(scored: DataFrame, by: Sequence[str] = (), weight: str | None = None, exact: bool = False) -> DataFrame:
     """`score_counts` with running totals from the highest score down."""
-    counts = score_counts(scored, by, weight)
+    counts = score_counts(scored, by, weight, exact)
     return running_totals(counts, by, ["score"], ["order_count", "return_count"], descending=True)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boomerang.evaluation.metrics import score_curve
+from boomerang.evaluation.metrics import orders_per_row, score_curve
 from boomerang.functions.numbers import highest_reached, ratio, repeatable_sum
 from boomerang.operators.reports import expand, position, report_sized, with_empty_groups
 
@@ -60,8 +60,10 @@ def flag_totals(
     return totals.fillna(0, ["order_count", "return_count", "flagged_count", "flagged_returns"])
 
 
-def accuracy_by_threshold(scored: DataFrame) -> DataFrame:
+def accuracy_by_threshold(scored: DataFrame, weight: str | None = None) -> DataFrame:
     """Accuracy at every whole-percent threshold, next to that of never predicting a return."""
+    if weight is not None:
+        scored = scored.select("score", "returned", orders_per_row(weight).alias("weight"))
     totals = flag_totals(scored, ACCURACY_THRESHOLDS).selectExpr(
         "*", "order_count - return_count - flagged_count + 2 * flagged_returns AS correct_count"
     )
@@ -76,7 +78,10 @@ def accuracy_by_threshold(scored: DataFrame) -> DataFrame:
 
 
 def precision_for_accuracy(
-    scored: DataFrame, target_percent: float = 95, recall_percents: Sequence[int] = RECALL_PERCENTS
+    scored: DataFrame,
+    target_percent: float = 95,
+    recall_percents: Sequence[int] = RECALL_PERCENTS,
+    weight: str | None = None,
 ) -> DataFrame:
     """The precision that the target accuracy needs at each recall, and the precision really reached there."""
     reaches = "100 * {returns} >= recall_pct * total_return_count"
@@ -84,15 +89,14 @@ def precision_for_accuracy(
         f"{reaches.format(returns='running_return_count')}"
         f" AND NOT {reaches.format(returns='(running_return_count - return_count)')}"
     )
+    precision = "try_divide(double(running_return_count), running_order_count)"
     reached = (
-        expand(with_empty_groups(score_curve(scored)), recall_pct=recall_percents)
+        expand(with_empty_groups(score_curve(scored, weight=weight, exact=True)), recall_pct=recall_percents)
         .groupBy("recall_pct")
         .agg(
-            F.expr("sum(return_count) / sum(order_count) AS return_rate"),
+            F.expr("try_divide(double(sum(return_count)), sum(order_count)) AS return_rate"),
             F.expr(f"max(score) FILTER (WHERE {first_to_reach}) AS threshold"),
-            F.expr(
-                f"max(running_return_count / running_order_count) FILTER (WHERE {first_to_reach}) AS reached_precision"
-            ),
+            F.expr(f"max({precision}) FILTER (WHERE {first_to_reach}) AS reached_precision"),
         )
     )
     recall = F.col("recall_pct") / 100

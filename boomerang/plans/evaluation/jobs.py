@@ -43,6 +43,15 @@ def forecast_current_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_quality(tables.past_scores, steps.unlabelled_features(tables), LOGGED_MODELS)
 
 
+def forecast_current_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before outcomes arrive, estimate how many returns a call team of each size would reach under each model.
+
+    Past scores are reweighted as in `forecast_current_quality`, so the counts are in unlabelled orders.
+    """
+    tables = Tables(spark, data_dir)
+    return forecast.forecast_lift(tables.past_scores, steps.unlabelled_features(tables), LOGGED_MODELS)
+
+
 def bootstrap_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% intervals on each model's metrics, from a thousand resamples."""
     return bootstrap.metric_intervals(_logged_scores(spark, data_dir))

@@ -83,6 +83,7 @@ def test_job_without_sql_returns_nothing_from_empty_tables(spark, empty_dir, job
         "enforce_order_rules",
         "rebuild_customer_history",
         "forecast_current_quality",
+        "forecast_current_lift",
     ],
 )
 def test_job_matches_sql_with_shuffled_joins_and_many_slices(spark, as_if_large, rough_dir, job):
