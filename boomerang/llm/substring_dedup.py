@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boomerang.llm import arrays
@@ -108,13 +108,14 @@ def _blocks(documents: DataFrame, min_words: int, block_words: int) -> DataFrame
 def _references(blocks: DataFrame, min_words: int) -> DataFrame:
     """For each `block` with a repeated window, the earlier blocks that first hold its windows, one per line.
 
-    A block has at most one reference per window, however many copies of it there are.
+    A window gives one reference, however many copies of it there are. The index tells windows apart by 128 bits,
+    so none takes the entry of another. It is searched by 64, where a collision only adds a needless reference.
     """
     tokens = blocks.select("block", F.split("words", " ").alias("words"))
     starts = tokens.select("*", F.explode(F.sequence(F.lit(1), F.size("words") - min_words + 1)).alias("start"))
-    windows = starts.select("block", F.xxhash64(F.slice("words", "start", min_words)).alias("window"))
-    index = windows.groupBy("window").agg(F.min("block").alias("reference"), F.count("*").alias("occurrences"))
-    repeated = stage(index.where("occurrences > 1").drop("occurrences"))
+    windows = starts.select("block", *_hash_halves(F.slice("words", "start", min_words)))
+    index = windows.groupBy("window", "rest").agg(F.min("block").alias("reference"), F.count("*").alias("occurrences"))
+    repeated = stage(index.where("occurrences > 1").select("window", "reference"))
     links = stage(lookup(windows, repeated, "window", "inner").select("block", "reference").distinct())
 
     texts = lookup(links, blocks.select(F.col("block").alias("reference"), "words"), "reference", "inner")
@@ -122,6 +123,10 @@ def _references(blocks: DataFrame, min_words: int) -> DataFrame:
     return texts.groupBy("block").agg(F.array_join(earlier, "\n").alias("references"))
 
 
+def _hash_halves(words: Column) -> tuple[Column, Column]:
+    return F.xxhash64(words).alias("window"), F.xxhash64(F.lit(1), words).alias("rest")
+
+
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = arrays.split_words(texts)
     return arrays.word_hashes(words.flatten()), arrays.list_offsets(words)

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from boomerang.llm import arrays, jobs
+from boomerang.llm import arrays, jobs, substring_dedup
 from boomerang.llm.anchors import cut_segments
 from boomerang.llm.substring_dedup import long_factors, remove_repeated_passages
 from tests.llm.support import checked_rows, documents, odd_rows, prose, words_of
@@ -79,6 +79,17 @@ def test_dense_repeats_across_tiny_blocks_and_shuffled_joins(spark, as_if_large,
     assert_exact(spark, rows + [(100 + copy, rows[1][1]) for copy in range(30)], width, block_words=4)
 
 
+def test_windows_whose_search_keys_collide_keep_their_own_references(spark, monkeypatch):
+    hash_halves = substring_dedup._hash_halves
+
+    def colliding(words):
+        window, rest = hash_halves(words)
+        return (window % 2).alias("window"), rest
+
+    monkeypatch.setattr(substring_dedup, "_hash_halves", colliding)
+    assert_exact(spark, [(number, f"{prose(number // 2, 30)} end{number}") for number in range(8)], 20)
+
+
 def test_of_two_texts_under_one_id_one_keeps_their_passage(spark):
     rows = [(1, f"{prose(1, 25)} one"), (1, f"{prose(1, 25)} two")]
     assert sorted(row.n_removed for row in remove_repeated_passages(documents(spark, rows)).collect()) == [0, 25]
