@@ -111,7 +111,7 @@ def _references(blocks: DataFrame, min_words: int) -> DataFrame:
     A window gives one reference, however many copies of it there are. The index tells windows apart by 128 bits,
     so none takes the entry of another. It is searched by 64, where a collision only adds a needless reference.
     """
-    tokens = blocks.select("block", F.split("words", " ").alias("words"))
+    tokens = blocks.select("block", F.transform(F.split("words", " "), lambda word: F.xxhash64(word)).alias("words"))
     starts = tokens.select("*", F.explode(F.sequence(F.lit(1), F.size("words") - min_words + 1)).alias("start"))
     windows = starts.select("block", *_hash_halves(F.slice("words", "start", min_words)))
     index = windows.groupBy("window", "rest").agg(F.min("block").alias("reference"), F.count("*").alias("occurrences"))
