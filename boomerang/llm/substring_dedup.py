@@ -142,10 +142,15 @@ def _excerpts(texts: pa.Array, stretches: pa.Array) -> pa.Array:
 
 def _parse_blocks(references: pa.Array, blocks: pa.Array, min_words: int) -> pa.Array:
     pairs = zip(blocks.cast(pa.binary()).to_pylist(), references.cast(pa.binary()).to_pylist())
-    factors = [
-        long_factors(block.split(), [line.split() for line in lines.splitlines()], min_words) for block, lines in pairs
-    ]
-    return pa.array(factors, SPAN_LISTS)
+    return pa.array([_parse_block(block, lines.splitlines(), min_words) for block, lines in pairs], SPAN_LISTS)
+
+
+def _parse_block(block: bytes, references: list[bytes], min_words: int) -> list[tuple[int, int]]:
+    """`long_factors` of space-joined words. If one reference holds them all, the first factor is the whole block."""
+    words, whole = block.split(), b" %b " % block
+    if any(whole in b" %b " % reference for reference in references):
+        return [(0, len(words))]
+    return long_factors(words, [reference.split() for reference in references], min_words)
 
 
 def _cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -50,6 +50,13 @@ def test_factors_cover_exactly_the_windows_seen_before(words, references, width)
     assert {position for factor in long_factors(words, references, width) for position in range(*factor)} == earlier
 
 
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.lists(st.sampled_from([b"a", b"aa"]), min_size=2, max_size=8), min_size=1, max_size=4))
+def test_a_block_found_whole_is_the_factor_that_parsing_gives(texts):
+    block, *references = map(b" ".join, texts)
+    assert substring_dedup._parse_block(block, references, 2) == long_factors(texts[0], texts[1:], 2)
+
+
 def test_a_factor_is_the_longest_match_and_one_across_its_end_is_found():
     assert long_factors("abcdefg", ["abc", "abcde", "def"], 3) == [(0, 5), (3, 6)]
 
