@@ -3,6 +3,8 @@
 import json
 import math
 import os
+import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -156,6 +158,24 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.set(key, value)
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended: its Spark `jobs`, and the bytes that they have `shuffled` and `written`."""
+    context, group, usage = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield usage
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = tracker.getJobIdsForGroup(group)
+    usage["jobs"] = len(jobs)
+    for stage in filter(tracker.getStageInfo, {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}):
+        totals = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        usage.update(shuffled=totals.shuffleWriteBytes(), written=totals.outputBytes())
+
+
 def _sorted_rows(table: pa.Table) -> list[dict]:
     inexact = [field.name for field in table.schema if pa.types.is_floating(field.type)]
 
