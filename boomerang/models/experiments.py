@@ -12,7 +12,7 @@ from boomerang.evaluation.metrics import RANKING_METRICS, evaluate, metric_colum
 from boomerang.functions.literals import literal, literal_table
 from boomerang.functions.numbers import cap, round_half_even
 from boomerang.functions.times import Period, month_label
-from boomerang.models.boosted import MAX_ROUNDS, TrainingSet, trace_early_stopping
+from boomerang.models.boosted import MAX_ROUNDS, BoostedModel, Plan, TrainingSet, trace_early_stopping
 from boomerang.models.logistic import score_by_model
 from boomerang.models.training import Recipe, fit_logistic_models, require_model
 from boomerang.operators.features import FEATURES, HISTORY_FEATURES, PRODUCTION_FEATURES, SIGNUP_FEATURES
@@ -247,13 +247,13 @@ def boosted_ablation(
     training = TrainingSet(rows.where(FIT_PERIOD.contains()), FEATURES)
     rounds = rounds or trace_early_stopping(training, rows, max_rounds=max_rounds).rounds
 
-    def score_experiment(name: str, features: Sequence[str]) -> DataFrame:
-        model = training.fit(rounds, features=features)
-        details = {"experiment": F.lit(name), "feature_count": F.lit(len(features)), "rounds": F.lit(rounds)}
+    def score_experiment(name: str, model: BoostedModel) -> DataFrame:
+        details = {"experiment": F.lit(name), "feature_count": F.lit(len(model.features)), "rounds": F.lit(rounds)}
         return model.score(rows.where(VALIDATION_PERIOD.contains())).withColumns(details)
 
-    experiments = [partial(score_experiment, *experiment) for experiment in _remaining_features(ablations).items()]
-    return _against_full(union_all(concurrently(rows.sparkSession, experiments)), ["feature_count", "rounds"])
+    experiments = _remaining_features(ablations)
+    models = training.fit_all([Plan(rounds, features=features) for features in experiments.values()])
+    return _against_full(union_all(map(score_experiment, experiments, models)), ["feature_count", "rounds"])
 
 
 def _remaining_features(ablations: Mapping[str, Sequence[str]]) -> dict[str, tuple[str, ...]]:
