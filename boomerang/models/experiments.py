@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from boomerang.models.logistic import score_by_model
 from boomerang.models.training import Recipe, fit_logistic_models, require_model
 from boomerang.operators.features import FEATURES, HISTORY_FEATURES, PRODUCTION_FEATURES, SIGNUP_FEATURES
 from boomerang.operators.reports import across, report_sized, unfold, union_all
-from boomerang.session import concurrently
 from boomerang.settings import BACKTEST_PERIOD, CALL_THRESHOLD, FIT_PERIOD, VALIDATION_PERIOD
 
 FULL = "full"
@@ -176,8 +174,8 @@ def boosted_backtest(
         if test_rows and 0 < returns < orders
     }
 
-    def score_period(training: TrainingSet, period: Period) -> DataFrame:
-        return training.fit(rounds, period.start).score(rows.where(period.contains())).selectExpr(
+    def score_period(period: Period, model: BoostedModel) -> DataFrame:
+        return model.score(rows.where(period.contains())).selectExpr(
             f"DATE '{period.start}' AS period_start",
             f"DATE '{period.end}' AS period_end",
             f"{train_rows[period]}L AS train_rows",
@@ -189,9 +187,9 @@ def boosted_backtest(
     if train_rows:
         history = Period(None, max(period.start for period in train_rows))
         training = TrainingSet(rows.where(history.contains()), FEATURES)
-        folds = [partial(score_period, training, period) for period in train_rows]
+        folds = map(score_period, train_rows, training.fit_all([Plan(rounds, period.start) for period in train_rows]))
     schema = "period_start date, period_end date, train_rows bigint, score double, returned int"
-    scored = union_all([literal_table(rows.sparkSession, [], schema), *concurrently(rows.sparkSession, folds)])
+    scored = union_all([literal_table(rows.sparkSession, [], schema), *folds])
     metrics = ["order_count", "return_rate", *RANKING_METRICS, "brier"]
     quality = evaluate(scored, ["period_start", "period_end", "train_rows"], metrics)
     return quality.withColumnRenamed("order_count", "test_rows")
