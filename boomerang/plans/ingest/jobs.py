@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boomerang.errors import MissingInputError
 from boomerang.operators.dedupe import drop_feed_copies
@@ -53,7 +54,8 @@ def load_csv_deliveries(spark: SparkSession, data_dir: str, output_dir: str | No
         raise MissingInputError(f"Missing input {', '.join(absent)}: no such folder of deliveries in {folder}.")
 
     def load(table: str) -> DataFrame:
-        records = materialize(read_deliveries(spark, folder, table))
+        rejected_text = F.expr("if(status = 'rejected', record_text, NULL)")
+        records = materialize(read_deliveries(spark, folder, table).withColumn("record_text", rejected_text))
         workspace.write(table, records.where("status = 'accepted'").select(*TABLES[table]))
         rejected = records.where("status = 'rejected'")
         workspace.write(f"{table}_rejects", rejected.select("file_name", "line_no", "record_text", "reason"))

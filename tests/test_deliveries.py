@@ -12,7 +12,7 @@ from boomerang.sources import csv_records
 from boomerang.sources.deliveries import DELIVERED_TABLES, read_deliveries
 from boomerang.sources.schemas import TABLES
 from boomerang.sources.workspace import Workspace
-from tests.support import configured, records
+from tests.support import configured, measured, records
 
 
 def read_record(text: str, at: int) -> tuple[list[str] | None, int]:
@@ -92,3 +92,14 @@ def test_deliveries_are_typed_quarantined_and_reported_once(spark, tmp_path):
     assert (customer["customer_id"], customer["city"], customer["signup_date"].day) == ("007", 'Two\r\nlines, "é"', 29)
     rejects = {row["record_text"]: row["reason"] for row in records(workspace.read("customer_accounts_rejects"))}
     assert rejects == {line: reason for line, reason in lines.items() if reason}
+
+
+def test_only_the_lines_of_longer_records_are_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("boomerang.session.SMALLEST_SPLIT_BYTES", 1)
+    chance = random.Random(2)
+    wanted = [f'"{chance.randbytes(40).hex()}",' + ('"two\nlines"' if no % 100 == 1 else "one") for no in range(20_000)]
+    size = (tmp_path / "orders.csv").write_bytes("\r\n".join(wanted).encode())
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "103"}), measured(spark) as usage:
+        found = records(csv_records.read_records(spark, str(tmp_path)), "line_no")
+    assert [row["record_text"] for row in found] == wanted
+    assert usage["shuffled"] < size / 10
