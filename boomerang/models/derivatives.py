@@ -8,6 +8,7 @@ the memory of Spark's driver linear in the number of weights.
 The functions that run in tasks are closures over plain arrays, so executors need NumPy but not this package.
 """
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -21,6 +22,9 @@ from boomerang.session import materialize
 # A task hands its partial sums on once it holds this many.
 TASK_SUMS = 1 << 22
 
+# The products of all pairs of numbers fit the processor's cache for this many rows.
+ROWS_PER_PRODUCT = 256
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -49,8 +53,7 @@ class Derivatives:
 def sum_derivatives(design: DataFrame, weights: np.ndarray, windows: np.ndarray, head: np.ndarray) -> Derivatives:
     """The derivatives at `weights`, which has a column per model. A model sees the rows up to its window.
 
-    `design` has `window`, the label `returned`, the leading design columns as the array `numbers`,
-    and in the rising array `ones` the positions of the later columns that are 1.
+    `design` is a table of `design_blocks`, whose first number is 1 in every row.
     """
     width, n_models = weights.shape
     partial_sums = design.mapInArrow(_summing(weights, windows), "cell long, value double")
@@ -79,42 +82,70 @@ def sum_derivatives(design: DataFrame, weights: np.ndarray, windows: np.ndarray,
 
 def _summing(weights: np.ndarray, windows: np.ndarray) -> Callable[[Batches], Batches]:
     """Sums the lower triangles of the Hessians. An extra row holds the gradients, and then the losses."""
-    width, stride, task_sums = len(weights), len(weights) + 1, TASK_SUMS
+    width, stride, task_sums, rows_per_product = len(weights), len(weights) + 1, TASK_SUMS, ROWS_PER_PRODUCT
 
     def sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        distinct, groups = np.unique(keys, return_inverse=True)
-        return distinct, np.column_stack([np.bincount(groups, column) for column in values.T])
-
-    def entries_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        numbers, ones = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("numbers", "ones"))
-        features, dense = ones.T.astype(np.int64), np.arange(numbers.shape[1])
-        labels, seen = batch["returned"].to_numpy()[:, None], batch["window"].to_numpy()[:, None] <= windows
-        log_odds = sum((weights[categories] for categories in features), numbers @ weights[dense])
-        softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
-        probability = np.exp(log_odds - softplus)
-        errors = np.asfortranarray(seen * (probability - labels))
-        curvatures = np.asfortranarray(seen * probability * (1 - probability))
-
-        yield [width * stride + width], (seen * (softplus - labels * log_odds)).sum(axis=0, keepdims=True)
-        yield width * stride + dense, numbers.T @ errors
-        for row in dense:
-            yield row * stride + dense[: row + 1], (numbers[:, : row + 1] * numbers[:, [row]]).T @ curvatures
-        for place, categories in enumerate(features):
-            yield sum_by(width * stride + categories, errors)
-            for others in features[: place + 1]:
-                yield sum_by(categories * stride + others, curvatures)
-            order = np.argsort(categories)
-            for members in np.split(order, np.flatnonzero(np.diff(categories[order])) + 1):
-                yield categories[members[0]] * stride + dense, numbers[members].T @ curvatures[members]
+        encoded = pa.array(keys).dictionary_encode()
+        groups = encoded.indices.to_numpy().astype(np.intp)
+        return encoded.dictionary.to_numpy(), np.array([np.bincount(groups, of_model) for of_model in values])
+
+    def merged(entries: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        return sum_by(*map(np.hstack, zip(*entries)))
+
+    def entries_of(own: np.ndarray, labels: np.ndarray, coded: list, bundles: list) -> Iterator[tuple]:
+        """Keys and their sums over a block. These have a row per model, as `own`, the weights, do."""
+        numbers, dense = np.array([values.take(codes) for values, codes in coded]), np.arange(len(coded))
+        codes = [of_bundle.astype(np.intp) for _, of_bundle in bundles]
+        errors, curvatures, losses = own[:, dense] @ numbers, np.empty((len(own), len(labels))), np.empty((len(own), 1))
+        # One model at a time, so that its arrays stay in the processor's cache.
+        for model, log_odds in enumerate(errors):
+            for (members, _), of_bundle in zip(bundles, codes):
+                log_odds += own[model, members].sum(axis=0).take(of_bundle)
+            softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
+            probability, losses[model] = np.exp(log_odds - softplus), (softplus - labels * log_odds).sum()
+            errors[model], curvatures[model] = probability - labels, probability * (1 - probability)
+
+        yield np.array([width * stride + width]), losses
+        yield width * stride + dense, errors @ numbers.T
+        rows, columns = np.tril_indices(len(dense))
+        cuts = range(rows_per_product, len(labels), rows_per_product)
+        pieces = zip(np.hsplit(curvatures, cuts), np.hsplit(numbers, cuts))
+        yield rows * stride + columns, sum(curved @ (part[rows] * part[columns]).T for curved, part in pieces)
+
+        by_row = numbers.T.copy(), curvatures.T.copy()
+        for place, (members, small_codes) in enumerate(bundles):
+            groups = np.split(np.argsort(small_codes, kind="stable"), np.bincount(codes[place]).cumsum()[:-1])
+            with_numbers = np.hstack([by_row[1].take(group, 0).T @ by_row[0].take(group, 0) for group in groups])
+            gradients = np.array([np.bincount(codes[place], of_model) for of_model in errors])
+            for count, categories in enumerate(members, start=1):
+                yield width * stride + categories, gradients
+                yield sum_by((categories[:, None] * stride + dense).ravel(), with_numbers)
+                for others in members[:count]:
+                    yield categories * stride + others, with_numbers[:, :: len(dense)]
+            for (earlier_members, _), earlier_codes in zip(bundles[:place], codes):
+                pairs, sums = sum_by(earlier_codes * len(groups) + codes[place], curvatures)
+                for others in earlier_members:
+                    keys, fewer = sum_by(pairs % len(groups) * stride + others[pairs // len(groups)], sums)
+                    for categories in members:
+                        yield categories[keys // stride] * stride + keys % stride, fewer
+
+    def block_sums(block: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        window, *rows = pickle.loads(block)
+        is_seen = window <= windows
+        if is_seen.any():
+            keys, values = merged(list(entries_of(weights.T[is_seen], *rows)))
+            of_all = np.zeros((len(windows), len(keys)))
+            of_all[is_seen] = values
+            yield keys, of_all
 
     def as_cells(keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-        cells = keys[:, None] * len(windows) + np.arange(len(windows))
+        cells = keys * len(windows) + np.arange(len(windows))[:, None]
         return pa.record_batch({"cell": cells.ravel(), "value": values.ravel()})
 
     def sum_partition(batches: Batches) -> Batches:
         totals = []
-        for batch in batches:
-            totals = [sum_by(*map(np.concatenate, zip(*totals, *entries_of(batch))))]
+        for sums in (sums for batch in batches for block in batch["block"] for sums in block_sums(block.as_py())):
+            totals = [merged([*totals, sums])]
             if totals[0][1].size >= task_sums:
                 yield as_cells(*totals.pop())
         yield from (as_cells(*sums) for sums in totals)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from boomerang.errors import ModelError
 from boomerang.functions.times import Period
 from boomerang.models import newton
+from boomerang.models.design import design_blocks
 from boomerang.models.encoding import Encoder, fit_nested_encoders
 from boomerang.models.logistic import LogisticModel
 from boomerang.operators.features import check_no_leaks
@@ -109,14 +110,10 @@ def _fit_together(
 
 
 def _design(rows: DataFrame, encoder: Encoder, column_of: dict[Term, int]) -> DataFrame:
-    numbers = ["1D", *(f"z_{feature}" for feature, category in column_of if category is None)]
+    numbers = ["1D AS intercept", *(f"z_{feature}" for feature, category in column_of if category is None)]
     ones = [f"idx_{feature} + {column_of[feature, min(values)]}" for feature, values in encoder.vocabularies.items()]
-    return encoder.encode(rows, keep=["window", LABEL]).selectExpr(
-        "window",
-        LABEL,
-        f"array({', '.join(numbers)}) AS numbers",
-        f"CAST(array({', '.join(ones)}) AS array<int>) AS ones",
-    )
+    encoded = encoder.encode(rows, keep=["window", LABEL])
+    return design_blocks(encoded.selectExpr("window", LABEL, *numbers, *ones), len(numbers))
 
 
 def _terms(encoder: Encoder, features: Sequence[str]) -> list[Term]:

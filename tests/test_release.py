@@ -3,9 +3,13 @@
 import pytest
 
 from boomerang.errors import ChangedInputError, MissingInputError
+from boomerang.operators.features import feature_rows
+from boomerang.plans import steps
 from boomerang.plans.training.jobs import rebuild_release
+from boomerang.sources import artifacts
+from boomerang.sources.tables import Tables
 from boomerang.sources.workspace import Workspace
-from tests.support import assert_same_rows, expected, records, sample_rows, write_tables
+from tests.support import assert_same_rows, configured, expected, records, sample_rows, write_tables
 
 
 def test_a_missing_input_is_named_before_anything_is_written(spark, tmp_path):
@@ -53,3 +57,17 @@ def test_a_release_that_crashes_at_every_stage_still_ends_up_right(spark, sample
         wanted = expected(statement, deployed)
         shared = [column for column in wanted.column_names if column in decisions.columns]
         assert_same_rows(decisions.select(shared), wanted.select(shared))
+
+
+def test_one_large_partition_of_prepared_orders_is_read_back_by_many_tasks(spark, sample_dir, tmp_path, monkeypatch):
+    prepared, tasks = steps.prepared(Tables(spark, sample_dir), "labelled").coalesce(1), []
+
+    def counting_tasks(rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return feature_rows(rows)
+
+    monkeypatch.setattr(artifacts, "feature_rows", counting_tasks)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        stored = artifacts.save_features(Workspace(spark, tmp_path), "labelled", prepared)
+    assert tasks[0] > 1
+    assert_same_rows(stored, feature_rows(prepared))
