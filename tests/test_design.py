@@ -29,3 +29,23 @@ def test_a_pass_reads_about_one_byte_per_value(spark, monkeypatch):
     sizes, features = [], (*NUMBERS, "city", "family")
     fit_logistic_models(wide_rows(spark, 30_000), [Recipe(features, date(2025, month, 1)) for month in (10, 11, 12)])
     assert sizes[0] < 1.5 * 30_000 * len(features)
+
+
+def test_the_derivatives_of_many_models_equal_dense_ones(spark, monkeypatch):
+    monkeypatch.setattr(design, "BLOCK_ROWS", 300)
+    monkeypatch.setattr(design, "BUNDLE_SIZE", 40)
+    ones = ["3 + x3 % 3 AS a", "6 + int(family) AS b", "16 + int(city) AS c", "46 + x4 % 4 AS d"]
+    rows = wide_rows(spark, 3000).selectExpr("x5 % 4 AS window", "returned", "1D AS one", "x0 / 9", "x1 / 7", *ones)
+    weights, windows = np.random.default_rng(0).normal(size=(50, 32)), np.arange(32) % 3
+    sums = derivatives.sum_derivatives(design.design_blocks(rows, 3), weights, windows, np.arange(50))
+
+    table = rows.toPandas().to_numpy()
+    for model, window in enumerate(windows):
+        seen = table[table[:, 0] <= window]
+        dense = np.eye(50)[seen[:, 5:].astype(int)].sum(axis=1)
+        dense[:, :3] = seen[:, 2:5]
+        log_odds = dense @ weights[:, model]
+        chances = 1 / (1 + np.exp(-log_odds))
+        assert sums.losses[model] == pytest.approx((np.logaddexp(0, log_odds) - seen[:, 1] * log_odds).sum())
+        assert sums.gradients[:, model] == pytest.approx(dense.T @ (chances - seen[:, 1]))
+        assert sums.head_blocks[model] == pytest.approx(np.einsum("ri,r,rj->ij", dense, chances - chances**2, dense))
