@@ -3,13 +3,14 @@
 A row adds only to the entries of its own numbers and categories, so two categories have an entry only if they
 occur together. Those can still be far more than one machine holds. So the Hessians stay in a Spark table, and are
 multiplied by vectors there. Only the gradients, the diagonals and a block of fixed size are fetched, which keeps
-the memory of Spark's driver linear in the number of weights.
+the memory of Spark's driver linear in the number of weights. If only a few entries lie outside that block, they are
+fetched as well: the more rows there are, the more products a step needs, and each would be a job.
 
 The functions that run in tasks are closures over plain arrays, so executors need NumPy but not this package.
 """
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,9 @@ TASK_SUMS = 1 << 22
 # The products of all pairs of numbers fit the processor's cache for this many rows.
 ROWS_PER_PRODUCT = 256
 
+# Up to this many entries outside the head are fetched, if a product with them is cheaper than inverting the head.
+FETCHED_ENTRIES = 1 << 20
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -33,7 +37,7 @@ class Derivatives:
     """`gradients` and `diagonals` have a column per model, and `head_blocks` each Hessian among the columns `head`.
 
     `rest` has the `row`, `column`, `model` and `value` of all other entries below the diagonals, or is None if the
-    head takes in every column.
+    head takes in every column. It is an Arrow table if it was small enough to fetch.
     """
 
     losses: np.ndarray
@@ -41,7 +45,7 @@ class Derivatives:
     diagonals: np.ndarray
     head: np.ndarray
     head_blocks: np.ndarray
-    rest: DataFrame | None
+    rest: DataFrame | pa.Table | None
 
     def hessians_times(self, vectors: np.ndarray) -> np.ndarray:
         """Each model's Hessian times its column of `vectors`."""
@@ -68,6 +72,8 @@ def sum_derivatives(design: DataFrame, weights: np.ndarray, windows: np.ndarray,
         in_head = F.col("row").isin(head.tolist()) & F.col("column").isin(head.tolist())
         stored, is_fetched = materialize(entries), in_head | F.expr(f"row IN (column, {width})")
         entries, rest = stored.where(is_fetched), stored.where(~is_fetched)
+        if rest.count() <= min(FETCHED_ENTRIES, len(head) ** 3):
+            rest = rest.toArrow()
     rows, columns, models, values = (column.to_numpy() for column in entries.toArrow().columns)
 
     last_row, diagonals = np.zeros((2, width + 1, n_models))
@@ -153,18 +159,26 @@ def _summing(weights: np.ndarray, windows: np.ndarray) -> Callable[[Batches], Ba
     return sum_partition
 
 
-def _symmetric_product(entries: DataFrame, vectors: np.ndarray) -> np.ndarray:
-    """Multiply in Spark: each entry below a diagonal, and its mirror image, adds to one cell of the result."""
-    shared = entries.sparkSession.sparkContext.broadcast(vectors)
+def _symmetric_product(entries: DataFrame | pa.Table, vectors: np.ndarray) -> np.ndarray:
+    """Multiply where the entries are: each one below a diagonal, and its mirror image, adds to a cell of the result."""
 
-    def multiply(batches: Batches) -> Batches:
-        products = np.zeros(shared.value.shape)
+    def product_of(batches: Iterable[pa.RecordBatch], factors: np.ndarray) -> np.ndarray:
+        products, n_models = np.zeros(factors.size), factors.shape[1]
         for batch in batches:
             rows, columns, models, values = (column.to_numpy() for column in batch.columns)
-            np.add.at(products, (rows, models), values * shared.value[columns, models])
-            np.add.at(products, (columns, models), values * shared.value[rows, models])
+            lower, upper = rows * n_models + models, columns * n_models + models
+            np.add.at(products, lower, values * factors.take(upper))
+            np.add.at(products, upper, values * factors.take(lower))
+        return products
+
+    if isinstance(entries, pa.Table):
+        return product_of(entries.to_batches(), vectors).reshape(vectors.shape)
+    shared = entries.sparkSession.sparkContext.broadcast(vectors)
+
+    def multiply(batches: Batches) -> Batches:
+        products = product_of(batches, shared.value)
         cells = np.flatnonzero(products)
-        yield pa.record_batch({"cell": cells, "value": products.ravel()[cells]})
+        yield pa.record_batch({"cell": cells, "value": products[cells]})
 
     try:
         sums = entries.mapInArrow(multiply, "cell long, value double").groupBy("cell").sum("value").toArrow()

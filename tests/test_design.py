@@ -49,3 +49,13 @@ def test_the_derivatives_of_many_models_equal_dense_ones(spark, monkeypatch):
         assert sums.losses[model] == pytest.approx((np.logaddexp(0, log_odds) - seen[:, 1] * log_odds).sum())
         assert sums.gradients[:, model] == pytest.approx(dense.T @ (chances - seen[:, 1]))
         assert sums.head_blocks[model] == pytest.approx(np.einsum("ri,r,rj->ij", dense, chances - chances**2, dense))
+
+
+def test_a_model_a_little_wider_than_the_head_needs_no_job_per_product(spark, monkeypatch):
+    rows = wide_rows(spark, 20_000).withColumn("both", F.concat_ws("/", "city", "family"))
+    features = ("x0", "city", "family", "both")
+    with measured(spark) as usage:
+        model = fit_logistic(rows, features)
+    assert len(model.category_weights["both"]) > newton.HEAD_COLUMNS and usage["jobs"] < 60
+    monkeypatch.setattr(newton, "HEAD_COLUMNS", 400)
+    assert_same_rows(model.to_terms(spark), fit_logistic(rows, features).to_terms(spark), tolerance=1e-8)
