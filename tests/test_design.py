@@ -59,3 +59,12 @@ def test_a_model_a_little_wider_than_the_head_needs_no_job_per_product(spark, mo
     assert len(model.category_weights["both"]) > newton.HEAD_COLUMNS and usage["jobs"] < 60
     monkeypatch.setattr(newton, "HEAD_COLUMNS", 400)
     assert_same_rows(model.to_terms(spark), fit_logistic(rows, features).to_terms(spark), tolerance=1e-8)
+
+
+def test_a_fit_over_many_blocks_with_wide_codes_reaches_the_exact_optimum(spark, monkeypatch):
+    monkeypatch.setattr(design, "BLOCK_ROWS", 400)
+    monkeypatch.setattr(design, "GATHERED_ROWS", 1)
+    rows = wide_rows(spark, 3000).withColumn("amount", F.expr("x0 * 1000 + x1 * 7 + x2 / 100"))
+    features = ("amount", "x3", "city", "family")
+    scored = fit_logistic(rows, features).score(rows).toPandas()
+    assert scored["score"].to_numpy() == pytest.approx(DenseLogistic(scored, features).score(scored), abs=1e-9)
