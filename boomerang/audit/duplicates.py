@@ -5,11 +5,22 @@ from pyspark.sql import functions as F
 
 from boomerang.operators.joins import count_by_key, lookup
 from boomerang.operators.reports import unfold, with_empty_groups
+from boomerang.session import materialize
+
+# The repeated keys are summed up as one hashed bit each, in at most this many 64-bit words.
+FILTER_WORDS = 1 << 19
 
 
 def repeated_rows(df: DataFrame, key: str = "order_id") -> DataFrame:
-    """The rows whose key occurs more than once, such as copied orders or the orders of repeat customers."""
-    return lookup(df, df.groupBy(key).count().where("count > 1").select(key), key, "left_semi")
+    """The rows whose key occurs more than once, such as copied orders or the orders of repeat customers.
+
+    A filter of bounded size first drops most other rows, so that the exact join need not shuffle them.
+    """
+    repeated = materialize(df.groupBy(key).count().where("count > 1").select(key))
+    word, bit = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(FILTER_WORDS)), f"int(xxhash64({key}) & 63)"
+    words = repeated.groupBy(word.alias("_word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"))
+    is_set = (word == F.col("_word")) & F.expr(f"bit_get(_bits, {bit}) = 1")
+    return lookup(df.join(F.broadcast(words), is_set, "left_semi"), repeated, key, "left_semi", keys_from=df)
 
 
 def example_copies(copies: DataFrame, id_count: int = 5) -> DataFrame:

@@ -6,12 +6,12 @@ import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from boomerang.audit import notes
+from boomerang.audit import duplicates, notes
 from boomerang.plans import crosscheck
 from boomerang.plans.audit import jobs
 from boomerang.plans.history.jobs import diagnose_customer_history
 from boomerang.sources.workspace import Workspace
-from tests.support import assert_same_rows, data_folder, expected, records, sample_rows
+from tests.support import assert_same_rows, data_folder, expected, measured, records, sample_rows
 
 
 def stated_sections(workspace: Workspace) -> list[str]:
@@ -91,3 +91,15 @@ def test_frequent_words_agree_with_exact_counts(spark, rough_dir):
     found = jobs.approx_frequent_words(spark, rough_dir).toPandas().set_index(["returned", "word"])
     assert set(shares[shares >= 0.005].index) <= set(found.index) <= set(shares[shares >= 0.004].index)
     assert ((found["estimated_occurrences"] - counts[found.index]).abs() <= 0.001 * found["total_words"]).all()
+
+
+def test_rows_without_copies_are_not_shuffled_and_a_full_filter_changes_nothing(spark, as_if_large, monkeypatch):
+    orders = spark.range(20_000).selectExpr(
+        "CASE WHEN id < 200 THEN id div 2 WHEN id >= 210 THEN id END AS order_id", "sha2(string(id), 512) AS note"
+    )
+    with measured(spark) as usage:
+        copies = duplicates.repeated_rows(orders).toArrow()
+    assert_same_rows(copies, orders.where("order_id < 100"))
+    assert usage["shuffled"] < 20_000 * 128 / 4
+    monkeypatch.setattr(duplicates, "FILTER_WORDS", 1)
+    assert_same_rows(duplicates.repeated_rows(orders), copies)
