@@ -1,10 +1,11 @@
 """The boosted challenger. Most jobs run with few trees here: the protocol is the same for any number."""
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from boomerang.errors import MissingInputError, ModelError
-from boomerang.models import boosted, experiments
+from boomerang.models import boosted, experiments, trees
 from boomerang.models.importance import boosted_importance, permutation_importance
 from boomerang.models.trees import Ensemble
 from boomerang.operators.features import FEATURES
@@ -204,3 +205,13 @@ def test_importance_lists_the_leading_fifteen_features(spark, sample_dir):
     ranking = records(jobs.permutation_importance_boosted(spark, sample_dir, max_rounds=2), "importance_rank")
     assert [row["importance_rank"] for row in ranking] == list(range(1, 16))
     assert ranking[0]["mean_drop"] > 0 and ranking == sorted(ranking, key=lambda row: -row["mean_drop"])
+
+
+def test_scoring_walks_no_tree_and_gives_mllibs_scores(rows, model, monkeypatch):
+    unseen = rows.withColumn("payment_mode", F.expr("if(order_hour = 9, 'barter', payment_mode)"))
+    wanted = model.score_indexed(model.index(unseen)).drop(*FEATURES).toArrow()
+    monkeypatch.setattr(trees, "CHUNK_CELLS", 4 * 7)
+    monkeypatch.setattr(type(model.pipeline.stages[-1]), "transform", lambda *_: pytest.fail("A tree was walked."))
+    assert_same_rows(model.score(unseen).drop(*FEATURES), wanted, tolerance=1e-12)
+    with pytest.raises(PythonException, match="numeric feature is missing"):
+        model.score(rows.withColumn("qty", F.expr("nullif(qty, 1)"))).collect()
