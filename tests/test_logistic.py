@@ -353,3 +353,16 @@ def test_each_month_is_priced_at_the_best_threshold_of_the_months_before(spark,
             flagged, net = (sum(table.loc[month, used[month]] for month in months) for table in (counts, nets))
             wanted = [size, used.get(period), flagged, net * 700 / size, own.idxmax(), own.max() * 700 / size]
             assert list(report[policy, period].values())[2:] == pytest.approx(wanted)
+
+
+def test_the_moments_of_many_features_are_summed_by_compiled_code(spark, monkeypatch):
+    factors = {f"x{factor}": factor for factor in range(1, 21)}
+    rows = spark.range(100).selectExpr(*(f"id * {factor} AS {name}" for name, factor in factors.items()))
+    collected, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda df: collected.append(df) or collect(df))
+    encoder = encoding.fit_encoder(rows, list(factors))
+    assert encoder.row_count == 100 and list(encoder.scales) == list(factors)
+    for name, factor in factors.items():
+        assert encoder.scales[name] == pytest.approx((49.5 * factor, np.arange(100).std() * factor))
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in collected]
+    assert plans and all("*(1) HashAggregate" in plan for plan in plans)
