@@ -26,6 +26,9 @@ TASK_SUMS = 1 << 22
 # The products of all pairs of numbers fit the processor's cache for this many rows.
 ROWS_PER_PRODUCT = 256
 
+# This many factors of at most 2 cannot overflow.
+FACTORS_PER_LOGARITHM = 512
+
 # Up to this many entries outside the head are fetched, if a product with them is cheaper than inverting the head.
 FETCHED_ENTRIES = 1 << 20
 
@@ -89,6 +92,7 @@ def sum_derivatives(design: DataFrame, weights: np.ndarray, windows: np.ndarray,
 def _summing(weights: np.ndarray, windows: np.ndarray) -> Callable[[Batches], Batches]:
     """Sums the lower triangles of the Hessians. An extra row holds the gradients, and then the losses."""
     width, stride, task_sums, rows_per_product = len(weights), len(weights) + 1, TASK_SUMS, ROWS_PER_PRODUCT
+    factors_per_logarithm = FACTORS_PER_LOGARITHM
 
     def sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         encoded = pa.array(keys).dictionary_encode()
@@ -103,13 +107,17 @@ def _summing(weights: np.ndarray, windows: np.ndarray) -> Callable[[Batches], Ba
         numbers, dense = np.array([values.take(codes) for values, codes in coded]), np.arange(len(coded))
         codes = [of_bundle.astype(np.intp) for _, of_bundle in bundles]
         errors, curvatures, losses = own[:, dense] @ numbers, np.empty((len(own), len(labels))), np.empty((len(own), 1))
+        firsts = np.arange(0, len(labels), factors_per_logarithm)
         # One model at a time, so that its arrays stay in the processor's cache.
         for model, log_odds in enumerate(errors):
             for (members, _), of_bundle in zip(bundles, codes):
                 log_odds += own[model, members].sum(axis=0).take(of_bundle)
-            softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
-            probability, losses[model] = np.exp(log_odds - softplus), (softplus - labels * log_odds).sum()
-            errors[model], curvatures[model] = probability - labels, probability * (1 - probability)
+            # The odds and the probability of the less likely outcome.
+            odds = np.exp(-np.abs(log_odds))
+            factors = 1 + odds
+            chance, surprise = odds / factors, np.subtract(~np.signbit(log_odds), labels, dtype=float)
+            losses[model] = np.log(np.multiply.reduceat(factors, firsts)).sum() + (surprise * log_odds).sum()
+            errors[model], curvatures[model] = surprise - np.copysign(chance, log_odds), chance / factors
 
         yield np.array([width * stride + width]), losses
         yield width * stride + dense, errors @ numbers.T

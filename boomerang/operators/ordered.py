@@ -28,8 +28,13 @@ def running_totals(
     carries in what came before it, and the windows run per slice.
     """
     sort_keys = [F.desc(name) if descending else F.asc(name) for name in order]
+    in_ranges = counts.repartitionByRange(*by, *sort_keys)
+    if len(order) == 1:
+        # Spark sorts by a lone number without comparing rows. The windows' sort must compare them, which is slow
+        # unless they arrive in order.
+        in_ranges = in_ranges.sortWithinPartitions(*sort_keys)
     # Range boundaries come from a sample, so they are fixed by storing the slices before both uses.
-    sliced = materialize(counts.repartitionByRange(*by, *sort_keys).withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(in_ranges.withColumn("_slice", F.spark_partition_id()))
     carried = _carried_in(sliced, by, order, measures, descending, previous)
 
     in_slice = Window.partitionBy(*by, "_slice").orderBy(F.desc("_carried"), *sort_keys)

@@ -68,3 +68,15 @@ def test_a_fit_over_many_blocks_with_wide_codes_reaches_the_exact_optimum(spark,
     features = ("amount", "x3", "city", "family")
     scored = fit_logistic(rows, features).score(rows).toPandas()
     assert scored["score"].to_numpy() == pytest.approx(DenseLogistic(scored, features).score(scored), abs=1e-9)
+
+
+@pytest.mark.parametrize("n_models", [1, 12])
+@pytest.mark.parametrize("log_odds", [-800.0, -45.0, 0.0, 45.0, 800.0])
+def test_derivatives_keep_their_precision_at_any_log_odds(spark, log_odds, n_models):
+    rows = spark.range(0, 3000, 1, 1).selectExpr("0 AS window", "int(id % 3 = 0) AS returned", "1D AS one")
+    weights, windows = np.full((1, n_models), log_odds), np.zeros(n_models)
+    sums = derivatives.sum_derivatives(design.design_blocks(rows, 1), weights, windows, np.arange(1))
+    if_returned, if_kept = np.logaddexp(0, [-log_odds, log_odds])
+    assert sums.losses == pytest.approx(1000 * if_returned + 2000 * if_kept, rel=1e-12)
+    assert sums.gradients == pytest.approx(3000 * np.exp(-if_returned) - 1000, rel=1e-12)
+    assert sums.diagonals == pytest.approx(3000 * np.exp(-if_returned - if_kept), rel=1e-12, abs=0)
