@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from boomerang.functions.numbers import band_low, cap, highest_reached, round_half_even
 from boomerang.functions.text import strip, words
-from boomerang.operators import quantiles
+from boomerang.operators import joins, quantiles
 from boomerang.operators.joins import Dictionary, count_by_key, hot_keys, lookup, translate
 from boomerang.operators.ordered import running_totals
 from boomerang.operators.sampling import sample_rows, with_random_partners
@@ -156,3 +156,13 @@ def test_random_partners_are_a_permutation_that_also_mixes_identical_rows(spark)
     for _, repeat in paired.toPandas().groupby("repeat"):
         assert sorted(repeat["row"]) == sorted(repeat["partner"]) == [0] * 5000 + list(range(5000, 15_000))
         assert (repeat.loc[repeat["row"] == 0, "partner"] == 0).mean() == pytest.approx(1 / 3, abs=0.03)
+
+
+@pytest.mark.parametrize("size", [12_000, 48_000])
+def test_the_tasks_of_a_lookup_do_not_grow_with_the_facts(spark, as_if_large, monkeypatch, size):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1000, raising=False)
+    facts = spark.range(0, size, 1, 4).selectExpr("id", "nullif(id div 2, 7) AS key")
+    dimension = spark.range(0, size, 3).selectExpr("id AS key", "-id AS value")
+    joined = lookup(facts, dimension, "key", keys_from=facts).withColumn("task", F.spark_partition_id()).toArrow()
+    assert max(Counter(joined["task"].to_pylist()).values()) < 1300
+    assert_same_rows(joined.drop("task"), facts.join(dimension, "key", "left"))
