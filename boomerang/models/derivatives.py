@@ -26,6 +26,9 @@ TASK_SUMS = 1 << 22
 # The products of all pairs of numbers fit the processor's cache for this many rows.
 ROWS_PER_PRODUCT = 256
 
+# From this many models on, it pays to form those products once for all of them.
+MODELS_SHARING_PRODUCTS = 10
+
 # This many factors of at most 2 cannot overflow.
 FACTORS_PER_LOGARITHM = 512
 
@@ -92,7 +95,7 @@ def sum_derivatives(design: DataFrame, weights: np.ndarray, windows: np.ndarray,
 def _summing(weights: np.ndarray, windows: np.ndarray) -> Callable[[Batches], Batches]:
     """Sums the lower triangles of the Hessians. An extra row holds the gradients, and then the losses."""
     width, stride, task_sums, rows_per_product = len(weights), len(weights) + 1, TASK_SUMS, ROWS_PER_PRODUCT
-    factors_per_logarithm = FACTORS_PER_LOGARITHM
+    models_sharing_products, factors_per_logarithm = MODELS_SHARING_PRODUCTS, FACTORS_PER_LOGARITHM
 
     def sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         encoded = pa.array(keys).dictionary_encode()
@@ -124,7 +127,11 @@ def _summing(weights: np.ndarray, windows: np.ndarray) -> Callable[[Batches], Ba
         rows, columns = np.tril_indices(len(dense))
         cuts = range(rows_per_product, len(labels), rows_per_product)
         pieces = zip(np.hsplit(curvatures, cuts), np.hsplit(numbers, cuts))
-        yield rows * stride + columns, sum(curved @ (part[rows] * part[columns]).T for curved, part in pieces)
+        if len(own) < models_sharing_products:
+            among_numbers = sum((curved[:, None] * part) @ part.T for curved, part in pieces)[:, rows, columns]
+        else:
+            among_numbers = sum(curved @ (part[rows] * part[columns]).T for curved, part in pieces)
+        yield rows * stride + columns, among_numbers
 
         by_row = numbers.T.copy(), curvatures.T.copy()
         for place, (members, small_codes) in enumerate(bundles):

@@ -31,7 +31,7 @@ def train_and_score(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     tables.require(*ORDER_INPUTS, "expected_keys")
-    artifacts.save_model(workspace, fit_logistic(materialize(steps.labelled_features(tables)), PRODUCTION_FEATURES))
+    artifacts.save_model(workspace, fit_logistic(steps.training_rows(tables, PRODUCTION_FEATURES), PRODUCTION_FEATURES))
     predictions = _publish_predictions(steps.unlabelled_features(tables), tables, workspace)
     if tables.has("past_scores"):
         workspace.write("score_drift", monitoring.score_distributions(tables.past_scores, predictions))
@@ -71,7 +71,7 @@ def compare_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a retrained model replaces the deployed one, count the orders whose risk band or action would change."""
     tables = Tables(spark, data_dir)
     deployed = artifacts.load_deployed_model(tables)
-    retrained = fit_logistic(materialize(steps.labelled_features(tables)), PRODUCTION_FEATURES)
+    retrained = fit_logistic(steps.training_rows(tables, PRODUCTION_FEATURES), PRODUCTION_FEATURES)
     scored = steps.unlabelled_features(tables)
     for name, model in (("deployed_score", deployed), ("new_score", retrained)):
         scored = model.score(scored).selectExpr(*scored.columns, f"score AS {name}")

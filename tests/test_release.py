@@ -3,8 +3,9 @@
 import pytest
 
 from boomerang.errors import ChangedInputError, MissingInputError
-from boomerang.operators.features import feature_rows
+from boomerang.operators.features import PRODUCTION_FEATURES, feature_rows
 from boomerang.plans import steps
+from boomerang.plans.training import jobs
 from boomerang.plans.training.jobs import rebuild_release
 from boomerang.sources import artifacts
 from boomerang.sources.tables import Tables
@@ -71,3 +72,12 @@ def test_one_large_partition_of_prepared_orders_is_read_back_by_many_tasks(spark
         stored = artifacts.save_features(Workspace(spark, tmp_path), "labelled", prepared)
     assert tasks[0] > 1
     assert_same_rows(stored, feature_rows(prepared))
+
+
+def test_comparing_releases_stores_every_training_row_but_only_what_the_fit_reads(spark, sample_dir, monkeypatch):
+    stored, fit = [], jobs.fit_logistic
+    monkeypatch.setattr(jobs, "fit_logistic", lambda rows, features: stored.append(rows) or fit(rows, features))
+    assert jobs.compare_releases(spark, sample_dir).count() == 16
+    labelled = steps.labelled_features(Tables(spark, sample_dir))
+    wanted = labelled.select("order_placed_at", *PRODUCTION_FEATURES, "returned")
+    assert_same_rows(spark.read.parquet(*stored[0].inputFiles()), wanted)
